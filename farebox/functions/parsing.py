@@ -5,13 +5,13 @@ A bare cast is too forgiving for raw files: it takes ``'1f'``, ``'NaN'`` and ``'
 
 from __future__ import annotations
 
-import math
 import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from farebox.functions.values import is_finite
 from farebox.schemas import BIGINT, DOUBLE, INT, TEXT, TIME
 
 DIGITS = r"^[+-]?[0-9]+\z"
@@ -30,11 +30,15 @@ def parse_whole_number(text: Column) -> Column:
     return F.when(text.rlike(WHOLE_DECIMAL_NUMBER), text.try_cast("decimal(19,0)").try_cast("bigint"))
 
 
+def parse_number(text: Column) -> Column:
+    """A decimal number like ``'-3'``, ``'.5'`` or ``'1.0'``, as the nearest double."""
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+
+
 def parse_double(text: Column) -> Column:
-    """A decimal number like ``'-3'``, ``'.5'`` or ``'1.0'`` that doesn't overflow."""
-    number = text.try_cast("double")
-    in_range = (F.octet_length(text) <= sys.float_info.max_10_exp) | (F.abs(number) < math.inf)
-    return F.when(text.rlike(DECIMAL_NUMBER) & in_range, number)
+    """Like ``parse_number``, but null for a number that overflows. Only a very long text can."""
+    short = F.octet_length(text) <= sys.float_info.max_10_exp
+    return F.when(short | is_finite(text.try_cast("double")), parse_number(text))
 
 
 def parse_time(text: Column) -> Column:

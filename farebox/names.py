@@ -1,8 +1,11 @@
-"""Column and table names."""
+"""Names of columns, tables and functions."""
 
 from __future__ import annotations
 
+import inspect
 import re
+from collections.abc import Callable
+from types import ModuleType
 
 _WORD_BREAK = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])|[\W_]+")
 
@@ -25,3 +28,12 @@ def qualified(name: str) -> str:
 def text_literal(text: str) -> str:
     """A SQL string literal, for the places in a statement that take no parameter."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module defines without a leading underscore, in its order."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from farebox.operators.lookup import broadcast_if_small
 from farebox.operators.union import stack
 from farebox.schemas import types_of
 
+QUOTED_OFFENDERS = 20
+
 
 def count_failures(rows: DataFrame, failures: Mapping[tuple[str, str], Column]) -> DataFrame:
     """Count in one pass the rows that meet each condition, labelled by test and column name."""
@@ -88,12 +92,17 @@ def require_key(rows: DataFrame, keys: Sequence[str], nullable: bool = False) ->
     """The rows, once ``keys`` are tested to identify each; raises ``CheckFailed`` otherwise."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias("n_records"))
     faults = [F.col("n_records") > 1, *([] if nullable else map(F.isnull, keys))]
-    offenders = counts.where(F.array_contains(F.array(*faults), True)).count()
-    if offenders:
-        raise CheckFailed(f"{offenders} values of the key ({', '.join(keys)}) are repeated or null")
+    require_none(counts.where(reduce(or_, faults)), "keys are repeated or null")
     return rows
 
 
+def require_none(offenders: DataFrame, what: str) -> None:
+    """Raise ``CheckFailed`` if there is any row, saying how many of ``what`` there are and quoting a few."""
+    if count := offenders.count():
+        examples = "".join(f"\n  {row.asDict()}" for row in offenders.take(QUOTED_OFFENDERS))
+        raise CheckFailed(f"{count} {what}:{examples}")
+
+
 @dataclass(frozen=True)
 class Relationship:
     """``columns`` may only hold values of ``parent_key`` in the table ``parent``."""

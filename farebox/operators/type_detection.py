@@ -5,19 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.parsing import (
-    DECIMAL_NUMBER,
-    parse_double,
-    parse_integer,
-    parse_time,
-    parse_whole_number,
-)
+from farebox.functions.parsing import DECIMAL_NUMBER, parse_integer, parse_number, parse_time, parse_whole_number
 from farebox.names import quoted
 
 SAMPLE_LINES = 1000
 MAJORITY_PERCENT = 95
 
-READERS = {"bigint": parse_whole_number, "double": parse_double, "timestamp": parse_time, "string": lambda text: text}
+READERS = {"bigint": parse_whole_number, "double": parse_number, "timestamp": parse_time, "string": lambda text: text}
 
 
 def propose_schemas(lines: DataFrame, sample_lines: int = SAMPLE_LINES) -> DataFrame:

@@ -6,12 +6,13 @@ result. Beside each module, ``<module>_sql`` states the same results in plain Du
 
 from __future__ import annotations
 
-import inspect
 from collections.abc import Callable
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.names import public_functions
+
 Plan = Callable[[SparkSession, str], DataFrame]
 
 AREAS = (
@@ -32,9 +33,4 @@ AREAS = (
 def all_plans() -> dict[str, Plan]:
     """Every plan by name: the public functions of the modules in ``AREAS``."""
     modules = [import_module(f"{__name__}.{area}") for area in AREAS]
-    return {
-        name: member
-        for module in modules
-        for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-    }
+    return {name: plan for module in modules for name, plan in public_functions(module).items()}
