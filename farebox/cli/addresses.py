@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from typing import Literal
-from urllib.parse import urlparse
+from urllib.parse import parse_qsl, urlparse
 
 from pyspark.sql import SparkSession
 
@@ -23,9 +23,9 @@ def database_at(url: str, user: str | None) -> Database:
 
 
 def topic_at(spark: SparkSession, address: str) -> ArchivedTopic | FolderTopic | KafkaTopic:
-    """``kafka://<servers>/<topic>``, an archive ending in ``.parquet``, or else a topic folder."""
+    """``kafka://<servers>/<topic>?<option>=<value>``, an archive ending in ``.parquet``, or else a topic folder."""
     parts = urlparse(address)
     if parts.scheme == "kafka":
-        return KafkaTopic(spark, parts.netloc, parts.path.strip("/"))
+        return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
     address = address.rstrip("/")
     return ArchivedTopic(spark, address) if address.endswith(".parquet") else FolderTopic(spark, address)

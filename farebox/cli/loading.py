@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.cli.addresses import ServiceName, database_at
 from farebox.jobs import landing, loading
+from farebox.operators.type_detection import SAMPLE_LINES, propose_schemas
 from farebox.schemas import FHVHV_FILE, RAW_TABLES, SERVICES
 from farebox.sinks.catalog import create_schema
 from farebox.sinks.database import CHUNK_ROWS
 from farebox.sources import catalog
+from farebox.sources.csv_files import read_head
 from farebox.sources.tables import raw_table
 
 
@@ -25,7 +27,7 @@ def land_months(
 ) -> None:
     """Convert a service's year/month folders of CSV files to typed Parquet folders.
 
-    With 0 files per month, each month gets as many files as its size calls for.
+    With 0 files per month nothing is shuffled: each task writes the files that it reads.
     """
     landing.land_months(spark, source, target, SERVICES[service].file_schema, files_per_month or None)
 
@@ -35,6 +37,11 @@ def land_dispatched(spark: SparkSession, *, source: str, target: str, files: int
     landing.land_evenly(spark, source, target, FHVHV_FILE, files)
 
 
+def propose_schema(spark: SparkSession, *, file: str, sample_lines: int = SAMPLE_LINES) -> DataFrame:
+    """Propose column types for one CSV file from its header and first data lines."""
+    return propose_schemas(read_head(spark, file, sample_lines + 1), sample_lines).orderBy("ordinal")
+
+
 def load_raw_table(spark: SparkSession, *, source: str, table: str) -> DataFrame:
     """Load a folder of CSV files into a table, detecting the column types."""
     return landing.load_raw_table(spark, source, table)

@@ -12,12 +12,13 @@ from typing import Literal
 from pyspark.sql import SparkSession
 
 from farebox.cli.addresses import ServiceName, database_at, topic_at
+from farebox.operators.expectations import Expectation, enforce
 from farebox.sinks.versioned import VersionedTable
 from farebox.streaming import lateness, windows
 from farebox.streaming.database import DatabaseSink
 from farebox.streaming.messages import GREEN_TRIPS, RIDES, green_rows, ride_rows
 from farebox.streaming.runs import RunOptions, append_to_table
-from farebox.streaming.topics import Start
+from farebox.streaming.topics import ArchivedTopic, Start
 from farebox.streaming.watermarked import watermarked_sessions, watermarked_windows
 
 WINDOW_JOBS = {
@@ -46,7 +47,10 @@ StreamName = Literal[tuple(ROW_STREAMS)]
 def publish_messages(spark: SparkSession, *, service: ServiceName, trips: str, topic: str) -> None:
     """Publish raw Parquet trips as JSON messages to a topic folder or to kafka://<servers>/<topic>."""
     messages = GREEN_TRIPS if service == "green" else RIDES
-    topic_at(spark, topic).publish(messages.encode(spark.read.parquet(trips)))
+    target = topic_at(spark, topic)
+    if isinstance(target, ArchivedTopic):
+        raise SystemExit(f"farebox: {topic} names an archive, which takes no new messages")
+    target.publish(messages.encode(spark.read.parquet(trips)))
 
 
 def keep_table(
@@ -73,9 +77,17 @@ def stream_to_table(
     checkpoint: str,
     start: Start = "earliest",
     every: float | None = None,
+    drop_unless: str | None = None,
+    fail_unless: str | None = None,
 ) -> None:
-    """Append decoded messages, or the windows that Spark's watermark has finished, to a catalog table."""
-    feed = (topic_at(spark, topic), ROW_STREAMS[rows])
+    """Append decoded messages, or the windows that Spark's watermark has finished, to a catalog table.
+
+    Two SQL conditions can guard the table: a row that fails one is left out, and a row that fails the other
+    stops the stream before any of its batch is visible.
+    """
+    conditions = {"drop": drop_unless, "fail": fail_unless}
+    rules = [Expectation(f"{action}_unless", text, action) for action, text in conditions.items() if text]
+    feed = (topic_at(spark, topic), lambda messages: enforce(ROW_STREAMS[rows](messages), rules))
     append_to_table([feed], table, checkpoint, _options(start, every)).awaitTermination()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.cli.addresses import ServiceName
 from farebox.jobs import corrections, layouts
 from farebox.schemas import SERVICES
-from farebox.sinks.parquet import write_files
+from farebox.sinks.parquet import require_apart, write_files
 from farebox.sinks.versioned import VersionedTable
 
 
@@ -21,7 +21,7 @@ def append_months(spark: SparkSession, *, table: str, delivery: str, evolve: boo
     if stored.exists():
         corrections.append_new_months(stored, rows, evolve)
     else:
-        stored.overwrite(rows, "file_month")
+        corrections.store_by_month(stored, rows)
 
 
 def replace_month(spark: SparkSession, *, table: str, delivery: str, month: str) -> None:
@@ -47,6 +47,12 @@ def read_table(
     return spark.sql(sql) if sql else stored
 
 
+def table_history(spark: SparkSession, *, table: str, versions: int = 20) -> None:
+    """Print the number, commit time and operation of the newest versions of a versioned table."""
+    for version in VersionedTable(spark, table).history(versions):
+        print(version.number, version.committed_at, version.operation)
+
+
 def unused_folders(spark: SparkSession, *, table: str, keep_versions: int) -> None:
     """Print the folders of a versioned table that its newest versions don't need. Nothing is removed."""
     print(*VersionedTable(spark, table).unused_folders(keep_versions), sep="\n")
@@ -80,5 +86,6 @@ def archive_messages(spark: SparkSession, *, messages: str, table: str) -> None:
 
 def rewrite_files(spark: SparkSession, *, source: str, target: str, files: int) -> DataFrame:
     """Overwrite a folder with a Parquet input as a number of even files, and report their size."""
+    require_apart(spark, target, source)
     write_files(spark.read.parquet(source), target, files, overwrite=True)
     return layouts.file_report(spark, target)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,14 +94,23 @@ def build_warehouse(
 
 
 def update_facts(
-    spark: SparkSession, *, table: str, data_dir: str, green: str | None = None, yellow: str | None = None
+    spark: SparkSession,
+    *,
+    table: str,
+    data_dir: str,
+    green: str | None = None,
+    yellow: str | None = None,
+    lookback_days: float = 0,
 ) -> None:
-    """Create the versioned fact table from raw Parquet trips, or merge in those newer than its latest pickup."""
+    """Create the versioned fact table from raw Parquet trips, or merge in those newer than its latest pickup.
+
+    With a look-back, late and corrected trips of that many days before the latest pickup are merged too.
+    """
     raw = {service: spark.read.parquet(path) for service, path in ((GREEN, green), (YELLOW, yellow)) if path}
     if not raw:
         raise SystemExit("farebox: name green trips, yellow trips or both")
     lookups = zones_in(spark, data_dir), raw_table(spark, data_dir, "payment_type_lookup")
-    incremental.update_facts(VersionedTable(spark, table), raw, *lookups)
+    incremental.update_facts(VersionedTable(spark, table), raw, *lookups, timedelta(days=lookback_days))
 
 
 def train_tips(spark: SparkSession, *, trips: str, model: str) -> DataFrame:

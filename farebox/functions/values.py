@@ -10,6 +10,8 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NULL_KEY_PART = "<null>"
+
 
 def is_finite(number: Column) -> Column:
     """False for infinities and for NaN, which Spark orders above infinity."""
@@ -17,13 +19,13 @@ def is_finite(number: Column) -> Column:
 
 
 def finite_or_null(number: Column) -> Column:
+    """The number, with null for NaN and the infinities."""
     return F.when(is_finite(number), number)
 
 
 def surrogate_key(*columns: str) -> Column:
-    """A repeatable 128-bit id of the given values, in which a null differs from every value."""
-    parts = [F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("")) for name in columns]
-    return F.md5(F.concat_ws("\x1f", *parts))
+    """The customary warehouse key: the MD5 of the values as text, joined by dashes, with a marker for a null."""
+    return F.md5(F.concat_ws("-", *[F.coalesce(F.col(name).cast("string"), F.lit(NULL_KEY_PART)) for name in columns]))
 
 
 def describe_code(code: Column, descriptions: Mapping[int, str]) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.clock import month_of
 from farebox.operators.merge import upsert
+from farebox.operators.partitioning import balance_by_count, rebalance
 from farebox.schemas import Service
 from farebox.sinks.versioned import Version, VersionedTable
 from farebox.warehouse.trips import one_row_per_trip, raw_key
@@ -16,18 +17,28 @@ from farebox.warehouse.trips import one_row_per_trip, raw_key
 BOOKKEEPING = ("pickup_month", "written_in", "replaced_a_row")
 
 
+def store_by_month(table: VersionedTable, trips: DataFrame) -> Version:
+    """Store raw trips unchanged, with a partition per monthly file."""
+    return table.overwrite(_by_month(trips), "file_month")
+
+
+def append_trips(table: VersionedTable, trips: DataFrame, evolve: bool = False) -> Version:
+    """Add raw trips to a table stored by month. New columns are refused unless ``evolve`` is set."""
+    return table.append(_by_month(trips), evolve)
+
+
 def reprocess_month(table: VersionedTable, delivery: DataFrame, month: str) -> Version:
     """Swap one month of a table stored by ``file_month`` for that month of the delivery, in one commit.
 
     Columns that the table doesn't have are not loaded.
     """
     rows = delivery.where(F.col("file_month") == month).select(*table.version().schema.names)
-    return table.replace_partitions(rows, [month])
+    return table.replace_partitions(_by_month(rows), [month])
 
 
 def append_new_months(table: VersionedTable, delivery: DataFrame, evolve: bool = False) -> Version:
-    """Append the delivery's months that the table lacks. New columns are refused unless ``evolve`` is set."""
-    return table.append(delivery.where(~F.col("file_month").isin(table.version().partitions)), evolve)
+    """Append the delivery's months that the table lacks, so that a second run adds nothing."""
+    return append_trips(table, delivery.where(~F.col("file_month").isin(table.version().partitions)), evolve)
 
 
 def store_keyed_trips(table: VersionedTable, trips: DataFrame, service: Service) -> Version:
@@ -36,7 +47,7 @@ def store_keyed_trips(table: VersionedTable, trips: DataFrame, service: Service)
     The table is partitioned by pickup month rather than by file. The pickup is part of the key, so a trip
     never moves between partitions and a merge rewrites only the months that the delivery has pickups in.
     """
-    return table.overwrite(_keyed(trips, service, written_in=None), "pickup_month")
+    return table.overwrite(rebalance(_keyed(trips, service, written_in=None), ["pickup_month"]), "pickup_month")
 
 
 def merge_corrections(table: VersionedTable, delivery: DataFrame, service: Service) -> DataFrame:
@@ -52,6 +63,10 @@ def merge_corrections(table: VersionedTable, delivery: DataFrame, service: Servi
     return table.read(merged.number).withColumn("merge_action", action).drop(*BOOKKEEPING)
 
 
+def _by_month(trips: DataFrame) -> DataFrame:
+    return balance_by_count(trips, ["file_month"])
+
+
 def _keyed(trips: DataFrame, service: Service, written_in: int | None) -> DataFrame:
     values = (month_of(service.pickup), F.lit(written_in).cast("bigint"), F.lit(False))
     return one_row_per_trip(trips, service).withColumns(dict(zip(BOOKKEEPING, values)))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from farebox.functions.clock import day_of, wall_clock
 from farebox.functions.values import range_bucket
+from farebox.operators.partitioning import balance_by_count
 from farebox.schemas import GREEN, YELLOW
 from farebox.sinks.catalog import replace_table_partitions, save_table
-from farebox.sinks.parquet import arrange
 from farebox.sources.files import data_files
 
 TICK = timedelta(microseconds=1)
@@ -30,9 +30,11 @@ class TimeRange:
 
     @classmethod
     def strictly_between(cls, start: datetime, end: datetime) -> TimeRange:
+        """The times after ``start`` and before ``end``."""
         return cls(start + TICK, end - TICK)
 
     def holds(self, time: str) -> Column:
+        """True for rows whose column ``time`` is in the range."""
         return F.col(time).between(wall_clock(self.first), wall_clock(self.last))
 
 
@@ -46,6 +48,7 @@ class TimeLayout:
     cluster_by: Sequence[str] = ()
 
     def store(self, rows: DataFrame, table: str) -> DataFrame:
+        """Replace a table by the rows in this layout. Rows without a time go to the null partition."""
         rows = rows.withColumn(self.partition, self._partition_of(F.col(self.time)))
         return save_table(rows, table, [self.partition], self.cluster_by)
 
@@ -76,7 +79,7 @@ def store_by_range(rows: DataFrame, table: str, column: str, start: int, end: in
 def archive_messages(messages: DataFrame, table: str) -> DataFrame:
     """Store whole days of raw messages under their ``ingestion_date``, replacing only those days."""
     dated = messages.withColumn("ingestion_date", day_of("received_at"))
-    return replace_table_partitions(arrange(dated, ["ingestion_date"]), table, ["ingestion_date"])
+    return replace_table_partitions(balance_by_count(dated, ["ingestion_date"]), table, ["ingestion_date"])
 
 
 def file_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from farebox.errors import CheckFailed
 from farebox.names import qualified
+from farebox.operators.partitioning import balance_by_count
 from farebox.parallel import side_by_side
 from farebox.schemas import RAW_TABLES, Service
 from farebox.sinks.catalog import create_external_table, create_schema, replace_table_partitions, save_table
@@ -28,6 +29,7 @@ def in_months(first: str, last: str) -> Column:
 
 
 def in_year(year: int) -> Column:
+    """True for rows of that year's monthly files, whatever their pickup times."""
     return F.col("file_month").startswith(f"{year}-")
 
 
@@ -37,16 +39,17 @@ def register_raw_tables(spark: SparkSession, data_dir: str, schema: str, names:
         create_external_table(spark, f"{schema}.{name}", table_path(data_dir, name), RAW_TABLES[name])
 
 
-def stage_months(trips: DataFrame, folder: str) -> DataFrame:
-    """Copy each monthly file into a subfolder named after it, replacing an earlier copy; returns the folder's rows."""
-    replace_folders(trips, folder, BY_MONTH)
-    return trips.sparkSession.read.schema(trips.schema).parquet(folder)
+def stage_months(trips: DataFrame, folder: str) -> None:
+    """Copy each monthly file into a subfolder named after it, replacing an earlier copy."""
+    replace_folders(balance_by_count(trips, BY_MONTH), folder, BY_MONTH)
 
 
 def load_months(trips: DataFrame, first: str, last: str, dataset: str, table: str) -> int:
     """Copy monthly files to the dataset folder and make them the whole content of a table; returns its rows."""
     months = in_months(first, last)
-    return save_table(stage_months(trips.where(months), dataset).where(months), table).count()
+    stage_months(trips.where(months), dataset)
+    staged = trips.sparkSession.read.schema(trips.schema).parquet(dataset)
+    return save_table(staged.where(months), table).count()
 
 
 def backfill(
@@ -63,7 +66,7 @@ def backfill(
 
     def load(service: Service) -> DataFrame:
         folder, table = f"{staging}/{service.name}", f"{schema}.{service.table}"
-        replace_folders(trips[service].where(months), folder, BY_MONTH)
+        stage_months(trips[service].where(months), folder)
         create_external_table(spark, f"{table}_ext", folder, trips[service].schema, BY_MONTH)
         staged = spark.table(qualified(f"{table}_ext")).where(months)
         return replace_table_partitions(staged, table, BY_MONTH).where(months)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farebox.errors import CheckFailed
 from farebox.operators.expectations import Expectation, audit, survives
 from farebox.operators.lookup import broadcast_if_small
+from farebox.operators.partitioning import balance_by_count
 from farebox.sinks.catalog import save_table
 from farebox.sinks.versioned import VersionedTable
 
@@ -46,6 +47,7 @@ def publish_updates(
     counts = save_table(audit(rows, expectations, per=[update]), audit_table)
     failed = broadcast_if_small(counts.where(VIOLATED).select(F.col(update).alias("_failed")))
     passing = rows.where(survives(expectations)).join(failed, F.col(update).eqNullSafe(F.col("_failed")), "left_anti")
+    passing = balance_by_count(passing, [update])
     if table.exists():
         table.replace_partitions(passing)
     else:

@@ -6,20 +6,24 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import reduce
+from itertools import chain
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farebox.errors import CheckFailed, SchemaMismatch
 from farebox.functions.clock import MICROS_PER_HOUR, epoch_micros, wall_clock
 from farebox.operators.lookup import broadcast_if_small
-from farebox.operators.union import stack
-from farebox.schemas import types_of
+from farebox.parallel import side_by_side
+from farebox.schemas import BIGINT, TEXT, record, types_of
+from farebox.sources.literals import literal_rows
 
 QUOTED_OFFENDERS = 20
 
+OUTCOME = record(model=TEXT, test=TEXT, column_name=TEXT, failing_rows=BIGINT)
+
 
 def count_failures(rows: DataFrame, failures: Mapping[tuple[str, str], Column]) -> DataFrame:
     """Count in one pass the rows that meet each condition, labelled by test and column name."""
@@ -122,14 +126,19 @@ class Checks:
     relationships: Sequence[Relationship] = ()
 
 
-def run_checks(tables: Mapping[str, DataFrame], declared: Mapping[str, Checks]) -> DataFrame:
-    """One row per model, test and column with its ``failing_rows``. A table's row tests share one scan."""
-    outcomes = [
-        outcome.select(F.lit(model).alias("model"), "test", "column_name", "failing_rows")
+def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], declared: Mapping[str, Checks]) -> DataFrame:
+    """Run the declared tests; returns one row per model, test and column with its ``failing_rows``.
+
+    A table's row tests share one scan. Each scan is a job of its own, since Spark would plan one query over
+    all of them anew after every stage.
+    """
+    scans = [
+        outcome.select(F.lit(model), "test", "column_name", "failing_rows")
         for model, checks in declared.items()
         for outcome in _outcomes(tables[model], checks, tables)
     ]
-    return stack(outcomes).select("*", _passed())
+    outcomes = chain.from_iterable(side_by_side(spark, lambda scan: scan.collect(), scans))
+    return literal_rows(spark, outcomes, OUTCOME).select("*", _passed())
 
 
 def _outcomes(rows: DataFrame, checks: Checks, tables: Mapping[str, DataFrame]) -> list[DataFrame]:

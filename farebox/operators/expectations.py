@@ -25,6 +25,7 @@ class Expectation:
             raise ValueError(f"expectation {self.name} has the unknown action {self.action!r}")
 
     def met(self) -> Column:
+        """True or false for each row, never null."""
         return F.expr(self.condition).eqNullSafe(True)
 
 
@@ -33,6 +34,22 @@ def survives(expectations: Sequence[Expectation]) -> Column:
     return reduce(and_, [rule.met() for rule in expectations if rule.action == "drop"], F.lit(True))
 
 
+def enforce(rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
+    """Apply expectations to rows as they pass, which works on streams too.
+
+    A row that violates a ``fail`` expectation fails its task, so the write or the stream's batch is never
+    committed. The violations of each expectation are reported as the observed metrics ``expectations``.
+    """
+    if not expectations:
+        return rows
+    verdict = survives(expectations)
+    for rule in expectations:
+        if rule.action == "fail":
+            verdict = F.when(rule.met(), verdict).otherwise(F.raise_error(f"expectation {rule.name} failed"))
+    violations = [F.count_if(~rule.met()).alias(rule.name) for rule in expectations]
+    return rows.observe("expectations", *violations).where(verdict)
+
+
 def audit(rows: DataFrame, expectations: Sequence[Expectation], per: Sequence[str] = ()) -> DataFrame:
     """Per group and expectation, the violations among all rows and among the rows not dropped.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Sessions are first formed within stretches of this many gaps: a day, for a gap of five minutes.
@@ -48,16 +48,15 @@ def sessions(events: DataFrame, time: str, gap: timedelta, keys: Sequence[str])
     """
     cells = events.groupBy(F.window(time, duration(gap)), *keys).agg(
         F.min(time).alias("session_start"),
-        (F.max(time) + _interval(gap)).alias("session_end"),
+        (F.max(time) + F.lit(gap)).alias("session_end"),
         F.count("*").alias("num_trips"),
     )
     stretch = F.window("session_start", duration(gap * GAPS_PER_STRETCH))
-    cells = cells.drop("window").withColumn("_stretch", stretch).withColumn("_stretch", F.col("_stretch.start"))
-    partial = join_sessions(cells, ["_stretch", *keys])
-    at_edge = (F.col("session_start") < F.col("_stretch") + _interval(gap)) | (
-        F.col("session_end") >= F.col("_stretch") + _interval(gap * GAPS_PER_STRETCH)
-    )
-    return join_sessions(partial.where(at_edge), keys).unionByName(partial.where(~at_edge).drop("_stretch"))
+    within_stretches = join_sessions(cells.drop("window").withColumn("_stretch", stretch), ["_stretch", *keys])
+    start, end = F.col("_stretch.start"), F.col("_stretch.end")
+    is_final = (F.col("session_start") >= start + F.lit(gap)) & (F.col("session_end") < end)
+    regrouped = within_stretches.withColumn("_stretch", F.when(is_final, start))
+    return join_sessions(regrouped, ["_stretch", *keys]).drop("_stretch")
 
 
 def join_sessions(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -75,7 +74,3 @@ def join_sessions(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
         .select("session_start", "session_end", *keys, "num_trips")
     )
-
-
-def _interval(span: timedelta) -> Column:
-    return F.expr(f"INTERVAL {duration(span)}")

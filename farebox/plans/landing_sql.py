@@ -35,6 +35,19 @@ def _typed(service: str, columns: list[str], more: str = "", integer: str = "int
     """
 
 
+def _rejected(service: str, columns: list[str]) -> str:
+    unreadable = " ".join(
+        f"WHEN fields[{place}] <> '' AND {_value(name, place, 'int')} IS NULL THEN '{name}'"
+        for place, name in enumerate(columns, 1)
+    )
+    return f"""
+        SELECT service, file_name, CASE WHEN len(fields) <> {len(columns)} THEN 'field_count' {unreadable} END AS fault,
+               line
+        FROM (SELECT *, string_split(line, ',') AS fields FROM trip_csv_lines)
+        WHERE service = '{service}' AND line_no <> 1 AND line <> '' AND fault IS NOT NULL
+    """
+
+
 _FOLDERS = ", CAST(file_month[:4] AS int) AS folder_year, CAST(file_month[6:] AS int) AS folder_month"
 
 LAND_GREEN_CSV = _typed("green", GREEN_COLUMNS, _FOLDERS)
@@ -49,6 +62,8 @@ LOAD_YELLOW_MONTH_TO_DATABASE = _typed(
     "yellow", YELLOW_COLUMNS, integer="bigint", where=f"file_month = '2021-01' AND len(fields) = 18 AND {_ALL_READABLE}"
 )
 
+REJECTED_CSV_LINES = f"{_rejected('green', GREEN_COLUMNS)} UNION ALL {_rejected('yellow', YELLOW_COLUMNS)}"
+
 CSV_TO_REVENUE_REPORT = revenue_report(f"""(
     SELECT *, lpep_pickup_datetime AS pickup_datetime, 'green' AS service_type FROM ({LAND_GREEN_CSV})
     UNION ALL BY NAME

@@ -76,6 +76,12 @@ def dq_source_freshness(spark: SparkSession, data_dir: str, checked_at: Sequence
     return report.select("checked_at", "source_table", "max_loaded_at", "age_hours", "status")
 
 
+def dq_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service and pickup month, why the fact table has fewer rows than the raw files."""
+    months = {service.label: trips.reconcile(rows, service) for service, rows in raw_trips(spark, data_dir).items()}
+    return stack_tagged(months, "service_type")
+
+
 def safe_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text codes of for-hire trips that staging turns into null without a word."""
     return unreadable_codes(raw_table(spark, data_dir, "fhv_tripdata"), FHV_STAGING)

@@ -60,6 +60,19 @@ DQ_SOURCE_FRESHNESS = """
           FROM newest)
 """
 
+DQ_ROW_RECONCILIATION = f"""
+    SELECT service_type, CAST(date_trunc('month', pickup_datetime) AS date) AS pickup_month,
+           count(*) FILTER (layer = 'raw') AS raw_rows,
+           raw_rows - count(*) FILTER (layer = 'staged') AS rows_without_vendor,
+           count(*) FILTER (layer = 'staged') - count(*) FILTER (layer = 'facts') AS merged_copies,
+           count(*) FILTER (layer = 'facts') AS trips
+    FROM (SELECT 'raw' AS layer, 'Green' AS service_type, lpep_pickup_datetime AS pickup_datetime FROM green_tripdata
+          UNION ALL SELECT 'raw', 'Yellow', tpep_pickup_datetime FROM yellow_tripdata
+          UNION ALL SELECT 'staged', service_type, pickup_datetime FROM {UNIONED}
+          UNION ALL SELECT 'facts', service_type, pickup_datetime FROM {TRIPS})
+    GROUP BY service_type, pickup_month
+"""
+
 SAFE_CAST_FAILURES = f"""
     SELECT column_name, raw_value, count(*) AS failing_rows
     FROM (UNPIVOT fhv_tripdata ON pulocationid, dolocationid, sr_flag INTO NAME column_name VALUE raw_value)

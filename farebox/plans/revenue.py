@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.jobs import revenue
+from farebox.operators.partitioning import balance_by_count
 from farebox.parallel import side_by_side
-from farebox.schemas import GREEN, YELLOW, Service
-from farebox.sinks.parquet import replace_month_folders, with_month_folders
+from farebox.schemas import GREEN, MONTH_FOLDERS, YELLOW, Service
+from farebox.sinks.parquet import replace_folders, with_month_folders
 from farebox.sources.tables import raw_table, raw_trips, table_path
 from farebox.storage import SharedPath
 from farebox.workspace import Workspace
@@ -37,8 +38,8 @@ def yearly_revenue_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame
     workspace = Workspace(spark, "yearly_revenue")
 
     def lay_out(service: Service) -> str:
-        folder = workspace.path(service.name)
-        replace_month_folders(with_month_folders(raw_table(spark, data_dir, service.table)), folder)
+        trips, folder = with_month_folders(raw_table(spark, data_dir, service.table)), workspace.path(service.name)
+        replace_folders(balance_by_count(trips, MONTH_FOLDERS), folder, MONTH_FOLDERS)
         year_folder = SharedPath(spark, f"{folder}/folder_year={REPORT_YEAR}")
         year_folder.make_folder()
         return str(year_folder)

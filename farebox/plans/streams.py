@@ -15,13 +15,14 @@ from farebox.operators.ranking import top
 from farebox.operators.union import stack_tagged
 from farebox.operators.windows import sessions
 from farebox.schemas import GREEN, YELLOW, Service, widen
+from farebox.session import STREAM_SETTINGS, configured
 from farebox.sinks.versioned import VersionedTable
 from farebox.sources.tables import raw_table, table_path
 from farebox.streaming import lateness, windows
 from farebox.streaming.messages import GREEN_TRIPS, RIDES, MessageFormat, green_rows, ride_rows
 from farebox.streaming.runs import Feed, RunOptions, TableJob, append_to_table
 from farebox.streaming.topics import ArchivedTopic, FolderTopic, in_offset_order
-from farebox.streaming.watermarked import watermarked_windows
+from farebox.streaming.watermarked import watermarked_sessions, watermarked_windows
 from farebox.workspace import Workspace
 
 RIDE_ARCHIVE = "ride_messages"
@@ -110,6 +111,13 @@ def stream_pickup_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drained(spark, data_dir, GREEN_ARCHIVE, windows.PICKUP_SESSIONS)
 
 
+def stream_finished_pickup_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pickup sessions from Spark's own watermark: appended once finished, so the last ones stay open."""
+    feed = (_archive(spark, data_dir, GREEN_ARCHIVE), partial(watermarked_sessions, windows.PICKUP_SESSIONS))
+    with configured(spark, STREAM_SETTINGS):
+        return _appended(spark, [feed], "finished_sessions")
+
+
 def stream_long_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many green trips were streamed, and how many of them went over five miles."""
     return _drained(spark, data_dir, GREEN_ARCHIVE, windows.LONG_TRIPS)

@@ -114,6 +114,10 @@ STREAM_HOURLY_TIPS = f"""
 
 STREAM_PICKUP_SESSIONS = _sessions(_GREEN)
 
+STREAM_FINISHED_PICKUP_SESSIONS = f"""
+    FROM ({STREAM_PICKUP_SESSIONS}) WHERE session_end <= (SELECT max(event_time) - INTERVAL 5 SECOND FROM {_GREEN})
+"""
+
 STREAM_LONG_TRIP_COUNT = f"SELECT count(*) AS trips, count(*) FILTER (trip_distance > 5) AS long_trips FROM {_GREEN}"
 
 STREAM_RESTART_AND_FULL_REFRESH = f"""

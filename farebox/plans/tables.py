@@ -33,7 +33,8 @@ def table_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _stored_by_month(spark, data_dir)
     table.delete(F.isnull("vendorid"))
     table.update(F.isnull("payment_type"), {"payment_type": F.lit(UNRECORDED_PAYMENT_TYPE)})
-    newest = table.append(_delivery(spark, data_dir).where("file_month = '2025-12'").drop("airport_fee"))
+    december = _delivery(spark, data_dir).where("file_month = '2025-12'").drop("airport_fee")
+    newest = corrections.append_trips(table, december)
     versions = stack_tagged({number: table.read(number) for number in range(newest.number + 1)}, "table_version")
     return versions.groupBy("table_version", "file_month").agg(
         F.count("*").alias("row_count"),
@@ -63,7 +64,7 @@ def _new_table(spark: SparkSession) -> VersionedTable:
 
 def _stored_by_month(spark: SparkSession, data_dir: str) -> VersionedTable:
     table = _new_table(spark)
-    table.overwrite(raw_table(spark, data_dir, YELLOW.table), "file_month")
+    corrections.store_by_month(table, raw_table(spark, data_dir, YELLOW.table))
     return table
 
 

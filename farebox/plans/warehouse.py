@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,12 +58,12 @@ def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_trips_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after a first full run and a second one that takes the newer trips of ``yellow_updates``."""
-    table = VersionedTable(spark, Workspace(spark, "incremental").path("fct_trips"))
-    lookups = zones_in(spark, data_dir), raw_table(spark, data_dir, "payment_type_lookup")
-    update_facts(table, raw_trips(spark, data_dir), *lookups)
-    update_facts(table, {YELLOW: raw_table(spark, data_dir, "yellow_updates")}, *lookups)
-    shown = ("pickup_zone", "dropoff_datetime", "tip_amount", "total_amount", "airport_fee")
-    return table.read().select(*trips.TRIP_KEY, *shown)
+    return _updated_facts(spark, data_dir, lookback=timedelta(0))
+
+
+def fct_trips_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table after a second run that also takes the late and corrected trips of its last seven days."""
+    return _updated_facts(spark, data_dir, lookback=timedelta(days=7))
 
 
 def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +116,15 @@ def _identified_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.identified_trips(raw_trips(spark, data_dir), raw_table(spark, data_dir, "payment_type_lookup"))
 
 
+def _updated_facts(spark: SparkSession, data_dir: str, lookback: timedelta) -> DataFrame:
+    table = VersionedTable(spark, Workspace(spark, "incremental").path("fct_trips"))
+    lookups = zones_in(spark, data_dir), raw_table(spark, data_dir, "payment_type_lookup")
+    update_facts(table, raw_trips(spark, data_dir), *lookups)
+    update_facts(table, {YELLOW: raw_table(spark, data_dir, "yellow_updates")}, *lookups, lookback)
+    shown = ("pickup_zone", "dropoff_datetime", "tip_amount", "total_amount", "airport_fee")
+    return table.read().select(*trips.TRIP_KEY, *shown)
+
+
 def _store(rows: DataFrame, model: str) -> DataFrame:
     return save_table(rows, Workspace(rows.sparkSession, "model").table(model))
 

@@ -22,8 +22,8 @@ STG_FHV_TRIPDATA = f"""
 INT_TRIPS_UNIONED = f"SELECT * FROM {UNIONED}"
 
 INT_TRIPS = f"""
-    SELECT md5(concat_ws(chr(31), '=' || service_type, '=' || vendor_id,
-                         coalesce('=' || pickup_datetime, ''), coalesce('=' || pickup_location_id, ''))) AS trip_id,
+    SELECT md5(concat_ws('-', vendor_id, coalesce(CAST(pickup_datetime AS varchar), '<null>'),
+                         coalesce(CAST(pickup_location_id AS varchar), '<null>'), service_type)) AS trip_id,
            vendor_id, service_type, t.* EXCLUDE (vendor_id, service_type, payment_type),
            coalesce(t.payment_type, 0) AS payment_type,
            coalesce((SELECT description FROM payment_type_lookup p WHERE p.payment_type = coalesce(t.payment_type, 0)),
@@ -45,14 +45,28 @@ FCT_TRIPS = f"""
     LEFT JOIN taxi_zone_lookup destination ON destination.locationid = dropoff_location_id
 """
 
+_DELIVERED = staged(first_rows("yellow_updates"), "Yellow", f", {money('airport_fee')} AS airport_fee")
+_UPDATED_COLUMNS = """
+    service_type, vendor_id, pickup_datetime, pickup_location_id, zone AS pickup_zone, dropoff_datetime,
+    tip_amount, total_amount, airport_fee
+"""
+
 FCT_TRIPS_INCREMENTAL = f"""
-    WITH stored AS (SELECT * FROM {TRIPS}),
-         delivered AS ({staged(first_rows("yellow_updates"), "Yellow", f", {money('airport_fee')} AS airport_fee")})
-    SELECT service_type, vendor_id, pickup_datetime, pickup_location_id, zone AS pickup_zone, dropoff_datetime,
-           tip_amount, total_amount, airport_fee
+    WITH stored AS (SELECT * FROM {TRIPS})
+    SELECT {_UPDATED_COLUMNS}
     FROM (SELECT * FROM stored UNION ALL BY NAME
-          SELECT * FROM delivered WHERE pickup_datetime > (SELECT max(pickup_datetime) FROM stored))
+          SELECT * FROM ({_DELIVERED}) WHERE pickup_datetime > (SELECT max(pickup_datetime) FROM stored))
+    LEFT JOIN taxi_zone_lookup ON locationid = pickup_location_id
+"""
+
+FCT_TRIPS_LOOKBACK = f"""
+    WITH stored AS (SELECT * FROM {TRIPS}),
+         recent AS (FROM ({_DELIVERED})
+                    WHERE pickup_datetime > (SELECT max(pickup_datetime) - INTERVAL 7 DAY FROM stored))
+    SELECT {_UPDATED_COLUMNS}
+    FROM (SELECT *, 1 AS run FROM stored UNION ALL BY NAME SELECT *, 2 AS run FROM recent)
     LEFT JOIN taxi_zone_lookup ON locationid = pickup_location_id
+    QUALIFY run = max(run) OVER (PARTITION BY service_type, vendor_id, pickup_datetime, pickup_location_id)
 """
 
 DIM_ZONES = "SELECT * RENAME (locationid AS location_id) FROM taxi_zone_lookup"

@@ -22,6 +22,7 @@ def record(**fields: T.DataType) -> T.StructType:
 
 
 def types_of(schema: T.StructType) -> dict[str, T.DataType]:
+    """Each field's type by its name; the inverse of ``record``."""
     return {field.name: field.dataType for field in schema}
 
 
@@ -84,6 +85,9 @@ FHVHV_FILE = record(
     sr_flag=TEXT,
 )
 
+# The partition columns of a layout with a folder per year and month of delivery.
+MONTH_FOLDERS = ("folder_year", "folder_month")
+
 MESSAGES = record(msg_offset=BIGINT, received_at=TIME, payload=TEXT)
 
 
@@ -135,7 +139,5 @@ class Service:
 
 
 GREEN = Service("green", "Green", "green_tripdata", "lpep_pickup_datetime", "lpep_dropoff_datetime", GREEN_FILE)
-YELLOW = Service(
-    "yellow", "Yellow", "yellow_tripdata", "tpep_pickup_datetime", "tpep_dropoff_datetime", YELLOW_FILE
-)
+YELLOW = Service("yellow", "Yellow", "yellow_tripdata", "tpep_pickup_datetime", "tpep_dropoff_datetime", YELLOW_FILE)
 SERVICES = {service.name: service for service in (GREEN, YELLOW)}

@@ -6,11 +6,16 @@ affect speed.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Each task merges its own events into sessions before the shuffle, so a busy location needs no busy task.
+STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 SETTINGS = {
+    **STREAM_SETTINGS,
     "spark.ui.enabled": "false",
     # Recording the Python call site of each column expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -39,3 +44,25 @@ def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the process that owns the session."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the actions in a block. Their lineage stays, so what a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those settings that the session's owner has left unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from farebox.names import qualified, quoted, text_literal
 from farebox.operators.checks import require_schema
-from farebox.sinks.parquet import arrange
+from farebox.operators.partitioning import balance_by_count
 from farebox.storage import SharedPath
 
 
@@ -24,16 +24,19 @@ def create_schema(spark: SparkSession, schema: str, location: str | None = None)
 def save_table(
     rows: DataFrame, table: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Create or replace a managed Parquet table and return what it holds."""
-    writer = arrange(rows, partition_by, cluster_by).write
-    writer.saveAsTable(qualified(table), "parquet", "overwrite", list(partition_by) or None)
+    """Create or replace a managed Parquet table, each file sorted by ``cluster_by``, and return what it holds."""
+    if partition_by:
+        rows = balance_by_count(rows, partition_by)
+    if cluster_by:
+        rows = rows.sortWithinPartitions(*partition_by, *cluster_by)
+    rows.write.saveAsTable(qualified(table), "parquet", "overwrite", list(partition_by) or None)
     return rows.sparkSession.table(qualified(table))
 
 
 def replace_table_partitions(rows: DataFrame, table: str, partition_by: Sequence[str]) -> DataFrame:
     """Overwrite only the partitions that ``rows`` has rows for, creating the table if it is absent.
 
-    The rows are written as they are distributed, so ``arrange`` them unless they come partition by partition.
+    The rows are written as they are distributed; ``operators.partitioning`` prepares them.
     """
     spark, name = rows.sparkSession, qualified(table)
     definition = _definition(rows.schema, partition_by)
@@ -64,6 +67,7 @@ def create_external_table(
 
 
 def create_view(spark: SparkSession, view: str, query: str) -> None:
+    """Create or replace a view in the catalog, where other sessions find it too."""
     spark.sql(f"CREATE OR REPLACE VIEW {qualified(view)} AS {query}")
 
 

@@ -24,6 +24,8 @@ FINISHED_IN_RUN = "farebox.run_id"
 
 @dataclass(frozen=True)
 class Model:
+    """A declared table or view; ``table`` and ``view`` make one from a function."""
+
     define: Callable[..., DataFrame | str]
     is_view: bool
 
@@ -58,13 +60,16 @@ def build_models(
 
     ``sources`` gives the other inputs, as table names or DataFrames. A finished table is stamped with the
     ``run_id``, so that a stopped run, started again under the same id, goes on at the model that failed.
-    With ``full_refresh``, or without an id, earlier contents and stamps are discarded.
+    With ``full_refresh``, or without an id, every table is written again.
     """
     declared = {model.name: model for model in models}
     inputs = {**sources, **{name: f"{schema}.{name}" for name in declared}}
     if unknown := sorted({name for model in declared.values() for name in model.reads} - inputs.keys()):
         raise ValueError(f"neither a model nor a source: {', '.join(unknown)}")
     location = spark.catalog.getDatabase(qualified(create_schema(spark, schema))).locationUri
+    if full_refresh:
+        for name in declared:
+            _remove_stamp(spark, qualified(inputs[name]))
     changed: list[str] = []
 
     def build(name: str) -> bool:
@@ -73,7 +78,7 @@ def build_models(
         if model.is_view:
             create_view(spark, inputs[name], model.define(*[qualified(inputs[read]) for read in model.reads]))
             return stale
-        if run_id and not (full_refresh or stale) and _stamp_of(spark, target) == run_id:
+        if run_id and not stale and _stamp_of(spark, target) == run_id:
             log.info("reusing %s", inputs[name])
             return False
         rows = model.define(*[_frame(spark, inputs[read]) for read in model.reads])
@@ -100,3 +105,8 @@ def _stamp_of(spark: SparkSession, target: str) -> str | None:
     if not spark.catalog.tableExists(target):
         return None
     return dict(spark.sql(f"SHOW TBLPROPERTIES {target}").collect()).get(FINISHED_IN_RUN)
+
+
+def _remove_stamp(spark: SparkSession, target: str) -> None:
+    if _stamp_of(spark, target):
+        spark.sql(f"ALTER TABLE {target} UNSET TBLPROPERTIES ('{FINISHED_IN_RUN}')")

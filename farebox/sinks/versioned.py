@@ -26,14 +26,17 @@ from pyspark.sql.types import StructType
 
 from farebox.errors import RowsOutsidePartition
 from farebox.operators.checks import require_schema
+from farebox.operators.partitioning import rebalance
 from farebox.schemas import TEXT, record, types_of
-from farebox.sinks.parquet import arrange
 from farebox.sources.literals import literal_rows
 from farebox.storage import ScratchFolder, SharedPath
 
-# Spark's folder name for a null partition value.
+# Spark's folder name for a null or empty partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Appends add a folder each. A partition with more than this many is rewritten as one.
+MAX_FOLDERS = 32
+
 # Partition value, as text, to its folders under ``data``.
 Folders = dict[str, list[str]]
 
@@ -57,7 +60,10 @@ class Version:
 
 
 class VersionedTable:
-    """The table under ``root``; ``overwrite`` or ``reset`` creates it."""
+    """The table under ``root``; ``overwrite`` or ``reset`` creates it.
+
+    Except in ``merge``, rows are written as they are distributed; ``operators.partitioning`` prepares them.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -66,6 +72,7 @@ class VersionedTable:
         self._newest: Version | None = None
 
     def exists(self) -> bool:
+        """Whether any version has been committed."""
         return self._version_file(0).exists()
 
     def version(self, number: int | None = None) -> Version:
@@ -87,6 +94,11 @@ class VersionedTable:
             raise LookupError(f"{self.root} did not exist at {moment}")
         return self.version(earlier - 1)
 
+    def history(self, count: int) -> list[Version]:
+        """The newest ``count`` versions, oldest first."""
+        newest = self.version().number
+        return [self.version(number) for number in range(max(newest - count + 1, 0), newest + 1)]
+
     def read(self, as_of: int | datetime | None = None, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The rows as of a version number or a moment; later changes don't affect the returned frame.
 
@@ -117,8 +129,10 @@ class VersionedTable:
         New columns are refused unless ``evolve`` is set; older rows then read them as null.
         """
         base = self._base(rows, evolve)
-        kept = _without(base.folders, _keys(replacing))
-        return self._commit(base, "append", _together(kept, self._write(rows, base)), notes)
+        folders = _together(_without(base.folders, _keys(replacing)), self._write(rows, base))
+        if crowded := {key: paths for key, paths in folders.items() if len(paths) > MAX_FOLDERS}:
+            folders = _without(folders, crowded) | self._write_balanced(self._load(crowded, base.schema), base)
+        return self._commit(base, "append", folders, notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[Any] | None = None) -> Version:
         """Make ``rows`` the whole content of the named partitions, by default of those that they fall into.
@@ -147,14 +161,14 @@ class VersionedTable:
         further partitions to combine.
         """
         base = self._base(rows, evolve)
-        incoming = self._write(rows, base)
+        incoming = self._write_balanced(rows, base)
         shared = incoming.keys() & base.folders.keys()
         if linked and incoming and base.folders:
             shared |= _keys(linked(self._load(base.folders, base.schema), self._load(incoming, base.schema)))
         folders = _without(base.folders | incoming, shared)
         if shared:
             sides = [self._load(_only(side, shared), base.schema) for side in (base.folders, incoming)]
-            folders = _together(folders, self._write(combine(*sides), base))
+            folders = _together(folders, self._write_balanced(combine(*sides), base))
         return self._commit(base, "merge", folders, notes)
 
     def delete(self, condition: Column) -> Version:
@@ -171,12 +185,12 @@ class VersionedTable:
 
         The folder of a change in progress is among them, so ask while no writer runs.
         """
-        newest = self.version().number
-        kept = map(self.version, range(max(newest - keep_versions + 1, 0), newest + 1))
+        kept = self.history(max(keep_versions, 1))
         used = {folder.partition("/")[0] for version in kept for folder in _flat(version.folders)}
         return [f"{self._data}/{name}" for name in SharedPath(self.spark, self._data).names() if name not in used]
 
     def _rewrite(self, operation: str, condition: Column, change: Callable[[DataFrame], DataFrame]) -> Version:
+        """Rewrite the partitions that have a matching row, file by file and without a shuffle."""
         base = self.version()
         values = self._load(base.folders, base.schema).where(condition).select(F.col(base.partition_by).cast("string"))
         touched = _keys(value for (value,) in values.distinct().collect())
@@ -193,11 +207,14 @@ class VersionedTable:
         return replace(base, schema=record(**stored, **added))
 
     def _write(self, rows: DataFrame, base: Version) -> Folders:
-        arranged = arrange(require_schema(rows, base.schema), [base.partition_by])
+        writer = require_schema(rows, base.schema).write
         folder = ScratchFolder(self.spark, self._data, "write=")
-        arranged.write.parquet(str(folder), "append", base.partition_by)
+        writer.parquet(str(folder), "append", base.partition_by)
         return {unquote(name.partition("=")[2]): [f"{folder.name}/{name}"] for name in folder.names()}
 
+    def _write_balanced(self, rows: DataFrame, base: Version) -> Folders:
+        return self._write(rebalance(rows, [base.partition_by]), base)
+
     def _load(self, folders: Folders, schema: StructType) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], schema)
@@ -232,7 +249,7 @@ class VersionedTable:
 
 
 def _keys(values: Iterable[Any]) -> set[str]:
-    return {NULL_PARTITION if value is None else str(value) for value in values}
+    return {NULL_PARTITION if value in (None, "") else str(value) for value in values}
 
 
 def _only(folders: Folders, keys: Collection[str]) -> Folders:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -37,13 +37,27 @@ BOOK_FIELDS = record(
     ratings_count=BIGINT,
 )
 
+PAGES_PER_BLOCK = 256
+
 EMPTY_ARRAY = r"^[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*\z"
 
 
 def until_empty_page(pages: DataFrame) -> DataFrame:
-    """The pages of each listing before its first empty array; pages after that one are stale."""
-    ends = pages.where(F.col("body").rlike(EMPTY_ARRAY)).groupBy("load_id").agg(F.min("page_no").alias("_end"))
-    return pages.join(ends, "load_id", "left").where("_end IS NULL OR page_no < _end").drop("_end")
+    """The pages of each listing up to its first empty array; pages after that one are stale.
+
+    A listing can be of any length, so its end is found from one row per block of pages and joined back
+    block by block. Only the blocks that hold stale pages take part in the join.
+    """
+    paged = pages.withColumn("_block", F.floor(F.col("page_no") / PAGES_PER_BLOCK))
+    empty_page = F.when(F.col("body").rlike(EMPTY_ARRAY), F.col("page_no"))
+    ends = (
+        paged.groupBy("load_id", "_block")
+        .agg(F.min(empty_page).alias("_end"), F.max("page_no").alias("_last"))
+        .withColumn("_end", F.min("_end").over(Window.partitionBy("load_id")))
+        .where("_last > _end")
+    )
+    current = paged.join(ends, ["load_id", "_block"], "left").where("_end IS NULL OR page_no <= _end")
+    return current.select(*pages.columns)
 
 
 def page_records(pages: DataFrame, fields: StructType, position: str, selector: str | None = None) -> DataFrame:

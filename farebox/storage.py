@@ -26,6 +26,7 @@ class SharedPath:
         return self._text
 
     def absolute(self) -> str:
+        """The path in full, with its file system's scheme."""
         return self._files.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
@@ -75,8 +76,6 @@ class ScratchFolder(SharedPath):
         super().__init__(spark, f"{parent}/{self.name}")
         self.make_folder()
 
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
-
     def remove_at_exit(self) -> None:
+        """Have the folder removed when the Spark application ends."""
         self._files.deleteOnExit(self._path)

@@ -21,9 +21,11 @@ from pyspark.sql.types import StructType
 from farebox.errors import DataError
 from farebox.functions.clock import day_of, epoch_millis, month_of
 from farebox.operators.merge import add_up
+from farebox.operators.partitioning import rebalance
 from farebox.operators.running import with_earlier_max
 from farebox.operators.windows import window_totals
 from farebox.schemas import BIGINT, DATE, TEXT, record, types_of
+from farebox.session import persisted
 from farebox.sinks.versioned import VersionedTable
 from farebox.streaming.runs import TableJob
 from farebox.streaming.windows import HOURLY_RIDES, WindowJob
@@ -47,8 +49,7 @@ class OrderedJob(TableJob):
 
     def apply(self, batch: DataFrame, table: VersionedTable, notes: Mapping[str, Any]) -> None:
         before = table.version().notes
-        events = batch.withColumn("event_ms", epoch_millis(F.col("event_time"))).persist()
-        try:
+        with persisted(batch.withColumn("event_ms", epoch_millis(F.col("event_time")))) as events:
             first, last = events.agg(F.min("msg_offset"), F.max("msg_offset")).first()
             if first is None:
                 return
@@ -56,8 +57,6 @@ class OrderedJob(TableJob):
                 raise DataError(f"offset {first} arrived after {before['last_offset']}; this job needs them in order")
             marked, latest = with_earlier_max(events, "msg_offset", "event_ms", "latest_ms", before.get("latest_ms"))
             self.apply_marked(marked, table, {**notes, "last_offset": last, "latest_ms": latest})
-        finally:
-            events.unpersist()
 
     def missed_its_window(self) -> Column:
         """True for a marked event whose window had ended at or before the watermark when it came."""
@@ -121,7 +120,8 @@ class ClosedWindowJob(OrderedJob):
         passed = epoch_millis(F.col("window_end")) <= notes["latest_ms"] - self.tolerance // MILLISECOND
         state = F.when(F.col("dropped"), "dropped-").when(passed, "closed-")
         section = F.coalesce(F.concat(state, month_of("window_start").cast("string")), F.lit(OPEN))
-        table.append(totals.withColumn("section", section).drop("dropped"), replacing=[OPEN], notes=notes)
+        sections = rebalance(totals.withColumn("section", section).drop("dropped"), ["section"])
+        table.append(sections, replacing=[OPEN], notes=notes)
 
     def results(self, table: VersionedTable) -> DataFrame:
         """The closed windows."""

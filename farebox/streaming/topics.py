@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import Literal, Protocol
 
@@ -53,8 +54,7 @@ class FolderTopic:
 
     def publish(self, payloads: DataFrame) -> None:
         """Add the ``payload`` column as new messages. Tasks number their own rows, so offsets have gaps."""
-        highest = self.read().agg(F.max("msg_offset")).first()[0] if self._segments() else None
-        offset = F.monotonically_increasing_id() + (0 if highest is None else highest + 1)
+        offset = F.monotonically_increasing_id() + self._next_offset()
         self.append(payloads.select(offset.alias("msg_offset"), F.localtimestamp().alias("received_at"), "payload"))
 
     def read(self) -> DataFrame:
@@ -71,6 +71,14 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder).where(F.col("segment") >= int(position.read_text())).drop("segment")
 
+    def _next_offset(self) -> int:
+        """One past the highest offset, which is in the last segment that has any message."""
+        for number in reversed(range(self._segments())):
+            segment = self.spark.read.schema(MESSAGES).parquet(f"{self.folder}/segment={number}")
+            if (highest := segment.agg(F.max("msg_offset")).first()[0]) is not None:
+                return highest + 1
+        return 0
+
     def _segments(self) -> int:
         """The number of the next segment."""
         return max((int(name.partition("=")[2]) + 1 for name in SharedPath(self.spark, self.folder).names()), default=0)
@@ -81,27 +89,34 @@ class KafkaTopic:
     """A topic on a Kafka-compatible broker; needs Spark's ``spark-sql-kafka-0-10`` package.
 
     Offsets are per partition, so the jobs that go by arrival order need a topic with one partition.
+    ``settings`` are further options of Spark's connector, such as ``maxOffsetsPerTrigger``.
     """
 
     spark: SparkSession
     servers: str
     name: str
+    settings: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def publish(self, payloads: DataFrame) -> None:
+        """Send the ``payload`` column. A task that runs again sends its messages again."""
         writer = payloads.select(F.col("payload").alias("value")).write.format("kafka")
-        writer.options(**{"kafka.bootstrap.servers": self.servers, "topic": self.name}).save()
+        writer.options(**self.options(topic=self.name)).save()
 
     def read(self) -> DataFrame:
-        return self.as_messages(self.spark.read.format("kafka").options(**self.options("earliest")).load())
+        """The messages on the topic now."""
+        return self.as_messages(self.spark.read.load(format="kafka", **self.options(subscribe=self.name)))
 
     def stream(self, checkpoint: str, start: Start = "earliest") -> DataFrame:
-        return self.as_messages(self.spark.readStream.format("kafka").options(**self.options(start)).load())
+        options = self.options(subscribe=self.name, startingOffsets=start)
+        return self.as_messages(self.spark.readStream.load(format="kafka", **options))
 
-    def options(self, start: Start) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": start}
+    def options(self, **more: str) -> dict[str, str]:
+        """The options for Spark's connector."""
+        return {"kafka.bootstrap.servers": self.servers, **self.settings, **more}
 
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
+        """The connector's records under the columns that all topics have."""
         return records.select(
             F.col("offset").alias("msg_offset"),
             F.col("timestamp").cast("timestamp_ntz").alias("received_at"),

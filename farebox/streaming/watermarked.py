@@ -26,8 +26,7 @@ def watermarked_windows(job: WindowJob, messages: DataFrame, tolerance: timedelt
 def watermarked_sessions(job: SessionJob, messages: DataFrame, tolerance: timedelta = TOLERANCE) -> DataFrame:
     """The job's finished sessions as an append stream.
 
-    Set ``spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition`` if a key is hot, so that
-    its events are merged before the shuffle.
+    Start the stream under ``session.STREAM_SETTINGS``, or Spark sends all events of a busy key to one task.
     """
     events = _watermarked(job.decode(messages), tolerance)
     counts = events.groupBy(F.session_window("event_time", duration(job.gap)), *job.keys).count()

@@ -64,7 +64,7 @@ def build_warehouse(
 def check_warehouse(spark: SparkSession, target: Target) -> DataFrame:
     """Run the data tests of a built target and store their outcome in its table ``test_results``."""
     tables = {name: spark.table(qualified(f"{target.schema}.{name}")) for name in CHECKS}
-    return save_table(run_checks(tables, CHECKS).hint("rebalance"), f"{target.schema}.test_results")
+    return save_table(run_checks(spark, tables, CHECKS).hint("rebalance"), f"{target.schema}.test_results")
 
 
 def _source(spark: SparkSession, raw_table: str, pickup: str, target: Target) -> str:

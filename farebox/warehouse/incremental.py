@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,25 +10,32 @@ from pyspark.sql import functions as F
 
 from farebox.functions.clock import month_of, wall_clock
 from farebox.operators.merge import upsert
+from farebox.operators.partitioning import rebalance
 from farebox.schemas import DOUBLE, RAW_TABLES
 from farebox.sinks.versioned import Version, VersionedTable
 from farebox.warehouse.marts import trip_facts
 from farebox.warehouse.trips import TripsByService, identified_trips
 
 
-def update_facts(table: VersionedTable, raw: TripsByService, zones: DataFrame, payment_types: DataFrame) -> Version:
+def update_facts(
+    table: VersionedTable,
+    raw: TripsByService,
+    zones: DataFrame,
+    payment_types: DataFrame,
+    lookback: timedelta = timedelta(0),
+) -> Version:
     """Create the fact table from ``raw``, or merge in the trips picked up after its latest pickup.
 
-    Earlier and corrected trips are ignored; ``jobs.corrections`` is for those. Amount columns that the raw
-    files have gained are appended to the table's schema. A run is one commit, so a stopped or repeated run
-    neither loses nor doubles a trip.
+    Late and corrected trips are ignored, unless they were picked up less than ``lookback`` before that
+    pickup. Amount columns that the raw files have gained are appended to the table's schema. A run is one
+    commit, so a stopped or repeated run neither loses nor doubles a trip.
     """
     if not table.exists():
-        return table.overwrite(_facts(raw, zones, payment_types), "pickup_month")
+        return table.overwrite(rebalance(_facts(raw, zones, payment_types), ["pickup_month"]), "pickup_month")
     latest = latest_pickup(table)
     # The pickup is part of the trip key, so filtering before deduplication drops whole trips, in the scan.
     newer = {
-        service: rows.where(F.col(service.pickup) > wall_clock(latest) if latest else F.lit(False))
+        service: rows.where(F.col(service.pickup) > wall_clock(latest) - F.lit(lookback) if latest else F.lit(False))
         for service, rows in raw.items()
     }
     return table.merge(_facts(newer, zones, payment_types), partial(upsert, keys=["trip_id"]), evolve=True)

@@ -7,6 +7,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.functions.clock import month_of
 from farebox.functions.values import surrogate_key
 from farebox.operators.dedup import first_per_key
 from farebox.operators.lookup import look_up
@@ -65,7 +66,9 @@ def distinct_trips(raw: TripsByService, columns: Sequence[str] = STAGED_COLUMNS)
 
 
 def with_trip_id(trips: DataFrame) -> DataFrame:
-    return trips.withColumn("trip_id", surrogate_key(*TRIP_KEY))
+    """Add ``trip_id``, which depends on the ``TRIP_KEY`` alone and so stays the same from build to build."""
+    trip_id = surrogate_key("vendor_id", "pickup_datetime", "pickup_location_id", "service_type")
+    return trips.withColumn("trip_id", trip_id)
 
 
 def identified_trips(raw: TripsByService, payment_types: DataFrame, new_amounts: Sequence[str] = ()) -> DataFrame:
@@ -82,3 +85,15 @@ def identified_trips(raw: TripsByService, payment_types: DataFrame, new_amounts:
         *[name for name in columns if name != "vendor_id"],
         F.coalesce("description", F.lit(UNKNOWN_PAYMENT)).alias("payment_type_description"),
     )
+
+
+def reconcile(raw: DataFrame, service: Service) -> DataFrame:
+    """Per pickup month, what becomes of the ``raw_rows``: dropped for want of a vendor, merged as copies, or trips."""
+    keys = raw.groupBy(*raw_key(service)).count()
+    staged, rows = F.isnotnull(STAGING[service].required), F.col("count")
+    return keys.groupBy(month_of(service.pickup).alias("pickup_month")).agg(
+        F.sum(rows).alias("raw_rows"),
+        F.sum(F.when(staged, 0).otherwise(rows)).alias("rows_without_vendor"),
+        F.sum(F.when(staged, rows - 1).otherwise(0)).alias("merged_copies"),
+        F.count_if(staged).alias("trips"),
+    )
