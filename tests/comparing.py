@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from importlib import import_module
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+from pyarrow import parquet
 from pyspark.sql import DataFrame
 
 from farebox.plans import Plan
@@ -44,6 +47,19 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
+def rows_per_file(folder: Path | str) -> dict[Path, int]:
+    """The Parquet files under a local folder, each with its number of rows."""
+    files = sorted(Path(str(folder).removeprefix("file:")).rglob("part-*.parquet"))
+    return {file: parquet.read_metadata(file).num_rows for file in files}
+
+
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9) or math.isnan(found) and math.isnan(wanted)

@@ -15,6 +15,8 @@ from tests import made_up
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        # A failed task gets a second attempt, as it does on a cluster.
+        "spark.master": "local[8,2]",
         # A zone with daylight saving, to prove that wall-clock times never pass through it.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

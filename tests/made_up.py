@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from math import inf, nan
 from pathlib import Path
@@ -12,10 +12,12 @@ from random import Random
 import pyarrow as pa
 from pyarrow import parquet
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farebox.schemas import DOUBLE, FHVHV_FILE, GREEN_FILE, RAW_TABLES, TEXT, TIME, YELLOW_FILE
+from farebox.sources.literals import literal_rows
 
 Rows = list[dict]
 
@@ -73,6 +75,22 @@ def frame(spark: SparkSession, table: str, rows: Sequence[Mapping]) -> DataFrame
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(RAW_TABLES[table])), RAW_TABLES[table])
 
 
+def rows_of(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows under a schema written as in SQL."""
+    return literal_rows(spark, rows, StructType.fromDDL(columns))
+
+
+def yellow_trip(pickup: str | None = "2024-02-01T08:00", **values) -> dict:
+    """An ordinary yellow trip, delivered in the month of its pickup."""
+    usual = {"vendorid": 1, "pulocationid": 1, "total_amount": 10.0, "file_month": (pickup or "2024-02")[:7]}
+    return usual | {"tpep_pickup_datetime": pickup and at(pickup)} | values
+
+
+def failing_where(rows: DataFrame, condition: str) -> DataFrame:
+    """The rows, but a task that reads the ``total_amount`` of one that meets the condition fails."""
+    return rows.withColumn("total_amount", F.expr(f"if({condition}, raise_error('made-up failure'), total_amount)"))
+
+
 def write_tables(folder: Path, tables: Mapping[str, Rows]) -> str:
     """A data folder with all raw tables; those not given are empty."""
     for name, schema in RAW_TABLES.items():
@@ -186,12 +204,13 @@ def _messages(random: Random, time_field: str, write_time) -> Rows:
 def _api_pages(random: Random) -> Rows:
     def trip() -> dict:
         times = ["2009-06-01 00:00:00", "2009-06-30 23:59:59", "2009-06-31 00:00:00", "2009-03-08 02:30:00"]
+        amounts = ("Trip_Distance", "Fare_Amt", "Tip_Amt", "Total_Amt")
         return {
             "Trip_Pickup_DateTime": random.choice(times),
             "Trip_Dropoff_DateTime": random.choice(times),
             "Passenger_Count": random.choice([1, 2, 1.5]),
             "Payment_Type": random.choice(["Credit", "CREDIT", " credit\r\n", "Cash\t", "Crédit", " ", " "]),
-            **{name: random.choice([0, 2, -1.5, 3.25]) for name in ("Trip_Distance", "Fare_Amt", "Tip_Amt", "Total_Amt")},
+            **{name: random.choice([0, 2, -1.5, 3.25]) for name in amounts},
         }
 
     def book() -> dict:
@@ -213,7 +232,8 @@ def _api_pages(random: Random) -> Rows:
     rows = []
     for load in range(12):
         for page in range(1, 9):
-            trips, books = body(elements(trip), "[]", " [\n] ", "[] x"), body({"docs": elements(book)}, '{"docs": 1}', "[]")
+            trips = body(elements(trip), "[]", " [\n] ", "[] x")
+            books = body({"docs": elements(book)}, '{"docs": 1}', "[]")
             rows.append({"load_id": load, "page_no": page, "endpoint": "taxi_data", "body": trips})
             rows.append({"load_id": 100 + load, "page_no": page, "endpoint": "books", "body": books})
     return rows

@@ -28,6 +28,18 @@ def comparisons(request, spark):
         pool.shutdown(cancel_futures=True)
 
 
+def test_only_the_plans_with_tests_of_their_own_lack_sql():
+    assert all_plans().keys() - PLANS.keys() == {
+        "approx_distinct_counts",
+        "publish_green_messages",
+        "publish_ride_messages",
+        "repartition_file_report",
+        "scan_cost_comparison",
+        "tip_model_predict",
+        "tip_model_train",
+    }
+
+
 @pytest.mark.parametrize("name", PLANS)
 def test_plan_matches_its_sql(comparisons, name):
     comparisons[name].result()
