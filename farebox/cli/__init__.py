@@ -5,10 +5,10 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from farebox.cli import checks, loading, streams, tables, warehouse
-from farebox.cli.options import add_command
+from farebox.cli.options import add_command, dashed
 from farebox.errors import DataError
 from farebox.names import public_functions
 from farebox.session import build_session
@@ -16,7 +16,14 @@ from farebox.session import build_session
 SHOWN_ROWS = 50
 
 
+def all_commands() -> dict[str, Callable]:
+    """Every command's function, by the name that a user types."""
+    modules = (loading, warehouse, tables, checks, streams)
+    return {dashed(name): command for module in modules for name, command in public_functions(module).items()}
+
+
 def make_parser() -> argparse.ArgumentParser:
+    """The parser of the whole command line."""
     parser = argparse.ArgumentParser(prog="farebox", description="Jobs of the taxi-trip warehouse.")
     parser.add_argument("--cores", type=int, help="run on this many local cores instead of the configured master")
     parser.add_argument(
@@ -26,9 +33,8 @@ def make_parser() -> argparse.ArgumentParser:
         help="where table names are kept; in memory they last for one command (default: hive)",
     )
     commands = parser.add_subparsers(required=True, metavar="command")
-    for module in (loading, warehouse, tables, checks, streams):
-        for command in public_functions(module).values():
-            add_command(commands, command)
+    for name, command in all_commands().items():
+        add_command(commands, name, command)
     return parser
 
 

@@ -11,10 +11,10 @@ from typing import Any, Literal, Union, get_args, get_origin, get_type_hints
 READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def add_command(commands, command: Callable) -> None:
+def add_command(commands, title: str, command: Callable) -> None:
     """Add a sub-command with an option for each keyword-only parameter; one without a default is required."""
     text = inspect.getdoc(command).replace("``", "")
-    parser = commands.add_parser(_dashed(command.__name__), help=text.partition("\n")[0], description=text)
+    parser = commands.add_parser(title, help=text.partition("\n")[0], description=text)
     parser.set_defaults(command=command)
     hints = get_type_hints(command)
     for name, parameter in inspect.signature(command).parameters.items():
@@ -24,7 +24,7 @@ def add_command(commands, command: Callable) -> None:
             presence = {"required": True}
         else:
             presence = {"default": parameter.default, "help": "default: %(default)s" if parameter.default else None}
-        parser.add_argument(f"--{_dashed(name)}", **presence, **_value_form(hints[name]))
+        parser.add_argument(f"--{dashed(name)}", **presence, **_value_form(hints[name]))
 
 
 def _value_form(hint: Any) -> dict[str, Any]:
@@ -38,5 +38,6 @@ def _value_form(hint: Any) -> dict[str, Any]:
     return {"action": "store_true"} if hint is bool else {"type": READERS.get(hint, hint)}
 
 
-def _dashed(name: str) -> str:
+def dashed(name: str) -> str:
+    """A Python name as it is typed on the command line."""
     return name.replace("_", "-")

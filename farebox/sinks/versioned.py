@@ -126,9 +126,9 @@ class VersionedTable:
     ) -> Version:
         """Add rows, and in the same commit drop the stored rows of the partitions ``replacing``.
 
-        New columns are refused unless ``evolve`` is set; older rows then read them as null.
+        Their columns must be the table's, unless ``evolve`` is set; what either side lacks then reads as null.
         """
-        base = self._base(rows, evolve)
+        rows, base = self._evolved(rows) if evolve else (rows, self.version())
         folders = _together(_without(base.folders, _keys(replacing)), self._write(rows, base))
         if crowded := {key: paths for key, paths in folders.items() if len(paths) > MAX_FOLDERS}:
             folders = _without(folders, crowded) | self._write_balanced(self._load(crowded, base.schema), base)
@@ -160,7 +160,7 @@ class VersionedTable:
         are touched. If rows can affect those of other partitions, ``linked(stored, incoming)`` names the
         further partitions to combine.
         """
-        base = self._base(rows, evolve)
+        rows, base = self._evolved(rows) if evolve else (rows, self.version())
         incoming = self._write_balanced(rows, base)
         shared = incoming.keys() & base.folders.keys()
         if linked and incoming and base.folders:
@@ -200,11 +200,13 @@ class VersionedTable:
     def _blank(self, schema: StructType, partition_by: str) -> Version:
         return Version(record(**types_of(schema)), partition_by, number=self.version().number if self.exists() else -1)
 
-    def _base(self, rows: DataFrame, evolve: bool) -> Version:
+    def _evolved(self, rows: DataFrame) -> tuple[DataFrame, Version]:
+        """The rows and the newest version, each with the columns that only the other has."""
         base = self.version()
-        stored = types_of(base.schema)
-        added = {name: kind for name, kind in types_of(rows.schema).items() if evolve and name not in stored}
-        return replace(base, schema=record(**stored, **added))
+        stored, given = types_of(base.schema), types_of(rows.schema)
+        added = {name: kind for name, kind in given.items() if name not in stored}
+        absent = {name: F.lit(None).cast(kind) for name, kind in stored.items() if name not in given}
+        return rows.withColumns(absent), replace(base, schema=record(**stored, **added))
 
     def _write(self, rows: DataFrame, base: Version) -> Folders:
         writer = require_schema(rows, base.schema).write

@@ -1,4 +1,4 @@
-"""Staging: standard names, exact amounts and integer codes, and no rows without an operator."""
+"""Staging: standard names and types, exact amounts and integer codes, and no rows without an operator."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from farebox.functions.casts import code_sql, money_sql
-from farebox.schemas import GREEN, YELLOW, Service
+from farebox.schemas import BIGINT, GREEN, INT, MONEY, TEXT, TIME, YELLOW, Service
 
 CHARGES = (
     "fare_amount",
@@ -22,29 +23,61 @@ CHARGES = (
     "total_amount",
 )
 
+# The staged columns of a metered trip, in order.
+TRIP_COLUMNS = {
+    "vendor_id": BIGINT,
+    "rate_code_id": BIGINT,
+    "pickup_location_id": BIGINT,
+    "dropoff_location_id": BIGINT,
+    "pickup_datetime": TIME,
+    "dropoff_datetime": TIME,
+    "store_and_fwd_flag": TEXT,
+    "passenger_count": INT,
+    "trip_distance": MONEY,
+    "trip_type": INT,
+    **dict.fromkeys(CHARGES, MONEY),
+    "payment_type": BIGINT,
+}
+
+# What the raw tables of all services call the staged ids.
+RAW_ID_NAMES = {
+    "vendor_id": "vendorid",
+    "rate_code_id": "ratecodeid",
+    "pickup_location_id": "pulocationid",
+    "dropoff_location_id": "dolocationid",
+}
+
 # Yellow cabs are always hailed in the street (trip type 1) and charge no e-hail fee; their files have neither.
 YELLOW_CONSTANTS = {"trip_type": "1", "ehail_fee": money_sql("0")}
 
 
 @dataclass(frozen=True)
 class Staging:
-    """How a raw table is staged: each staged column's raw ``sources`` column, and which of them are cast."""
+    """How a raw table is staged: the rows that have a ``required`` value, as ``columns`` of the given types.
+
+    ``renamed`` gives a column's raw name where it differs. Amounts, and the ``codes`` that arrive as text,
+    become null where they cannot be read. All other casts are strict and fail the job.
+    """
 
     required: str
-    sources: Mapping[str, str]
-    amounts: Collection[str] = ()
+    columns: Mapping[str, DataType]
+    renamed: Mapping[str, str]
     codes: Collection[str] = ()
 
+    def source(self, name: str) -> str:
+        """The raw column behind a staged one."""
+        return self.renamed.get(name, name)
+
     def expressions(self) -> list[str]:
         """The select list, as SQL."""
-        casts = dict.fromkeys(self.amounts, money_sql) | dict.fromkeys(self.codes, code_sql)
-        return [f"{casts.get(name, str)(source)} AS {name}" for name, source in self.sources.items()]
+        return [f"{self._cast(name)} AS {name}" for name in self.columns]
 
     def admit(self, raw: DataFrame) -> DataFrame:
         """The raw rows that are staged at all."""
         return raw.where(f"{self.required} IS NOT NULL")
 
     def apply(self, raw: DataFrame) -> DataFrame:
+        """The staged rows."""
         return self.admit(raw).selectExpr(*self.expressions())
 
     def query(self, raw_table: str) -> str:
@@ -53,47 +86,45 @@ class Staging:
 
     def with_amounts(self, names: Collection[str]) -> Staging:
         """The staging of a raw table that has gained further amounts."""
-        return replace(self, sources={**self.sources, **dict(zip(names, names))}, amounts=(*self.amounts, *names))
+        return replace(self, columns={**self.columns, **dict.fromkeys(names, MONEY)})
 
-    def only(self, columns: Collection[str]) -> Staging:
+    def only(self, names: Collection[str]) -> Staging:
         """The staging of just these columns."""
-        return replace(self, sources={name: source for name, source in self.sources.items() if name in columns})
+        return replace(self, columns={name: kind for name, kind in self.columns.items() if name in names})
+
+    def _cast(self, name: str) -> str:
+        source, kind = self.source(name), self.columns[name]
+        if name in self.codes:
+            return code_sql(source)
+        return money_sql(source) if kind == MONEY else f"cast({source} AS {kind.simpleString()})"
 
 
 def _metered(service: Service, lacks: Collection[str] = ()) -> Staging:
-    renamed = {
-        "vendor_id": "vendorid",
-        "rate_code_id": "ratecodeid",
-        "pickup_location_id": "pulocationid",
-        "dropoff_location_id": "dolocationid",
-        "pickup_datetime": service.pickup,
-        "dropoff_datetime": service.dropoff,
-    }
-    as_named = ("store_and_fwd_flag", "passenger_count", "trip_distance", "trip_type", *CHARGES, "payment_type")
-    sources = renamed | {name: name for name in as_named if name not in lacks}
-    return Staging("vendorid", sources, amounts=("trip_distance", *CHARGES))
+    columns = {name: kind for name, kind in TRIP_COLUMNS.items() if name not in lacks}
+    times = {"pickup_datetime": service.pickup, "dropoff_datetime": service.dropoff}
+    return Staging("vendorid", columns, RAW_ID_NAMES | times)
 
 
 STAGING = {GREEN: _metered(GREEN), YELLOW: _metered(YELLOW, lacks=YELLOW_CONSTANTS)}
 
 FHV_STAGING = Staging(
     required="dispatching_base_num",
-    sources={
-        "dispatching_base_num": "dispatching_base_num",
-        "pickup_location_id": "pulocationid",
-        "dropoff_location_id": "dolocationid",
-        "sr_flag": "sr_flag",
-        "affiliated_base_number": "affiliated_base_number",
-        "pickup_datetime": "pickup_datetime",
-        "dropoff_datetime": "dropoff_datetime",
+    columns={
+        "dispatching_base_num": TEXT,
+        "pickup_location_id": BIGINT,
+        "dropoff_location_id": BIGINT,
+        "sr_flag": BIGINT,
+        "affiliated_base_number": TEXT,
+        "pickup_datetime": TIME,
+        "dropoff_datetime": TIME,
     },
+    renamed=RAW_ID_NAMES,
     codes=("pickup_location_id", "dropoff_location_id", "sr_flag"),
 )
 
 
 def unreadable_codes(raw: DataFrame, staging: Staging) -> DataFrame:
     """Per raw code column, the texts that staging turns into null, with ``failing_rows``."""
-    columns = [staging.sources[name] for name in staging.codes]
-    codes = staging.admit(raw).unpivot([], columns, "column_name", "raw_value")
+    codes = staging.admit(raw).unpivot([], [*map(staging.source, staging.codes)], "column_name", "raw_value")
     lost = codes.where(f"raw_value IS NOT NULL AND {code_sql('raw_value')} IS NULL")
     return lost.groupBy("column_name", "raw_value").agg(F.count("*").alias("failing_rows"))

@@ -12,12 +12,12 @@ from farebox.functions.values import surrogate_key
 from farebox.operators.dedup import first_per_key
 from farebox.operators.lookup import look_up
 from farebox.operators.union import stack
-from farebox.schemas import GREEN, Service
-from farebox.warehouse.staging import STAGING, YELLOW_CONSTANTS
+from farebox.schemas import Service
+from farebox.warehouse.staging import STAGING, TRIP_COLUMNS, YELLOW_CONSTANTS
 
 TripsByService = Mapping[Service, DataFrame]
 
-STAGED_COLUMNS = tuple(STAGING[GREEN].sources)
+STAGED_COLUMNS = tuple(TRIP_COLUMNS)
 TRIP_KEY = ("service_type", "vendor_id", "pickup_datetime", "pickup_location_id")
 
 # What a trip gets that has no payment type, or one that the lookup doesn't describe.
@@ -61,7 +61,8 @@ def distinct_trips(raw: TripsByService, columns: Sequence[str] = STAGED_COLUMNS)
     for service, rows in raw.items():
         gained = [name for name in columns if name not in STAGED_COLUMNS and name in rows.columns]
         staging = STAGING[service].with_amounts(gained).only(columns)
-        staged[service] = one_row_per_trip(rows, service, staging.sources.values()).selectExpr(*staging.expressions())
+        kept = one_row_per_trip(rows, service, keep=[*map(staging.source, staging.columns)])
+        staged[service] = kept.selectExpr(*staging.expressions())
     return union_staged(staged, columns)
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from farebox.session import build_session
 from farebox.sinks.catalog import create_schema
+from farebox.sinks.database import Database
 from tests import made_up
 
 
@@ -37,6 +38,12 @@ def schema(spark, tmp_path) -> str:
     return create_schema(spark, f"test_{uuid4().hex}", str(tmp_path / "schema"))
 
 
+@pytest.fixture(scope="session")
+def database(spark, tmp_path_factory) -> Database:
+    """A database inside the Spark process; it opens no port."""
+    return Database.embedded(spark, str(tmp_path_factory.mktemp("database") / "trips"))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
@@ -86,6 +87,16 @@ def yellow_trip(pickup: str | None = "2024-02-01T08:00", **values) -> dict:
     return usual | {"tpep_pickup_datetime": pickup and at(pickup)} | values
 
 
+def yellow_line(pickup: str) -> str:
+    """A line of a yellow CSV file with this text for its pickup."""
+    return f"1,{pickup},,1,2.5,1,N,7,8,1,9.5,0,.5,2,0,.3,12.3,"
+
+
+def write_gzip(path: Path, lines: Iterable[str]) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(gzip.compress("".join(f"{line}\n" for line in lines).encode()))
+
+
 def failing_where(rows: DataFrame, condition: str) -> DataFrame:
     """The rows, but a task that reads the ``total_amount`` of one that meets the condition fails."""
     return rows.withColumn("total_amount", F.expr(f"if({condition}, raise_error('made-up failure'), total_amount)"))
