@@ -6,11 +6,15 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from farebox.cli import checks, loading, streams, tables, warehouse
-from farebox.cli.options import add_command, dashed
-from farebox.errors import DataError
+from farebox.cli.options import add_command, dashed, setting
+from farebox.errors import DataError, UsageError
 from farebox.names import public_functions
+from farebox.plans import Plan, all_plans
 from farebox.session import build_session
 
 SHOWN_ROWS = 50
@@ -26,30 +30,51 @@ def make_parser() -> argparse.ArgumentParser:
     """The parser of the whole command line."""
     parser = argparse.ArgumentParser(prog="farebox", description="Jobs of the taxi-trip warehouse.")
     parser.add_argument("--cores", type=int, help="run on this many local cores instead of the configured master")
+    parser.add_argument(
+        "--conf", type=setting, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting; repeatable"
+    )
     parser.add_argument(
         "--metastore",
         choices=("hive", "in-memory"),
         default="hive",
         help="where table names are kept; in memory they last for one command (default: hive)",
     )
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(required=True, metavar="command", dest="title")
+    _add_plans(commands)
     for name, command in all_commands().items():
         add_command(commands, name, command)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and show the start of its result. The exit code is 1 if the data is at fault."""
+    """Run one command and show the start of its result. The exit code is 1 for bad data and 2 for bad options."""
     options = vars(make_parser().parse_args(arguments))
-    command, settings = options.pop("command"), {"spark.sql.catalogImplementation": options.pop("metastore")}
+    settings = {"spark.sql.catalogImplementation": options.pop("metastore"), **dict(options.pop("conf"))}
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("farebox").setLevel(logging.INFO)
-    spark = build_session(f"farebox {command.__name__}", options.pop("cores"), settings)
+    spark = build_session(f"farebox {options.pop('title')}", options.pop("cores"), settings)
+    command = options.pop("command")
     try:
         result = command(spark, **options)
-    except DataError as error:
+    except (DataError, UsageError) as error:
         print(f"farebox: {error}", file=sys.stderr)
-        return 1
+        return 1 if isinstance(error, DataError) else 2
     if result is not None:
         result.show(SHOWN_ROWS, truncate=40)
     return 0
+
+
+def _add_plans(commands) -> None:
+    text = "Run a ready-made plan over a data folder."
+    plans = commands.add_parser("run", help=text, description=text).add_subparsers(required=True, metavar="plan")
+    for name, plan in all_plans().items():
+        parser = add_command(plans, name, plan)
+        parser.add_argument("--data-dir", required=True)
+        parser.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
+        # A plan's tables vanish with its workspace, so their names must not outlast it.
+        parser.set_defaults(command=partial(_run_plan, plan), metastore="in-memory")
+
+
+def _run_plan(plan: Plan, spark: SparkSession, data_dir: str, output: str | None, **parameters) -> DataFrame | None:
+    result = plan(spark, data_dir, **parameters)
+    return result.write.parquet(output) if output else result

@@ -1,9 +1,8 @@
-"""How the command line names services, databases and topics."""
+"""How the command line names databases and topics."""
 
 from __future__ import annotations
 
 import os
-from typing import Literal
 from urllib.parse import parse_qsl, urlparse
 
 from pyspark.sql import SparkSession
@@ -11,8 +10,6 @@ from pyspark.sql import SparkSession
 from farebox.sinks.database import Database
 from farebox.streaming.topics import ArchivedTopic, FolderTopic, KafkaTopic
 
-ServiceName = Literal["green", "yellow"]
-
 PASSWORD_VARIABLE = "FAREBOX_DATABASE_PASSWORD"
 
 

@@ -30,7 +30,7 @@ def check(spark: SparkSession, *, test: TestName, data_dir: str) -> None:
 
 def check_freshness(spark: SparkSession, *, data_dir: str, at: datetime | None = None) -> None:
     """Show the age of each source's newest trip, by default as of now; exits non-zero beyond 48 hours."""
-    ages = quality.dq_source_freshness(spark, data_dir, [at or datetime.now()])
+    ages = quality.dq_source_freshness(spark, data_dir, checked_at=[at or datetime.now()])
     ages.show(truncate=False)
     require_none(ages.where("status = 'error'"), "sources are stale")
 

@@ -6,15 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.cli.addresses import ServiceName, database_at
+from farebox.cli.addresses import database_at
 from farebox.jobs import landing, loading
 from farebox.operators.type_detection import SAMPLE_LINES, propose_schemas
-from farebox.schemas import FHVHV_FILE, RAW_TABLES, SERVICES
+from farebox.schemas import FHVHV_FILE, RAW_TABLES, SERVICES, ServiceName
 from farebox.sinks.catalog import create_schema
 from farebox.sinks.database import CHUNK_ROWS
 from farebox.sources import catalog
 from farebox.sources.csv_files import read_head
-from farebox.sources.tables import raw_table
+from farebox.sources.tables import raw_trips
 
 
 def land_months(
@@ -29,7 +29,7 @@ def land_months(
 
     With 0 files per month nothing is shuffled: each task writes the files that it reads.
     """
-    landing.land_months(spark, source, target, SERVICES[service].file_schema, files_per_month or None)
+    landing.land_months(spark, source, target, SERVICES[service].file_schema, files_per_month)
 
 
 def land_dispatched(spark: SparkSession, *, source: str, target: str, files: int = landing.EVEN_FILES) -> None:
@@ -82,7 +82,7 @@ def backfill(
     monthly_tables: bool = False,
 ) -> None:
     """Load a range of months (yyyy-MM) into each service's table, replacing only those months."""
-    trips = {SERVICES[name]: raw_table(spark, data_dir, SERVICES[name].table) for name in services}
+    trips = raw_trips(spark, data_dir, services)
     loading.backfill(spark, trips, first_month, last_month, staging, schema)
     if monthly_tables:
         for service in trips:

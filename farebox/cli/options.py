@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
@@ -11,7 +12,7 @@ from typing import Any, Literal, Union, get_args, get_origin, get_type_hints
 READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def add_command(commands, title: str, command: Callable) -> None:
+def add_command(commands, title: str, command: Callable) -> ArgumentParser:
     """Add a sub-command with an option for each keyword-only parameter; one without a default is required."""
     text = inspect.getdoc(command).replace("``", "")
     parser = commands.add_parser(title, help=text.partition("\n")[0], description=text)
@@ -25,6 +26,13 @@ def add_command(commands, title: str, command: Callable) -> None:
         else:
             presence = {"default": parameter.default, "help": "default: %(default)s" if parameter.default else None}
         parser.add_argument(f"--{dashed(name)}", **presence, **_value_form(hints[name]))
+    return parser
+
+
+def setting(text: str) -> tuple[str, str]:
+    """The two parts of ``name=value``."""
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _value_form(hint: Any) -> dict[str, Any]:

@@ -11,8 +11,10 @@ from typing import Literal
 
 from pyspark.sql import SparkSession
 
-from farebox.cli.addresses import ServiceName, database_at, topic_at
+from farebox.cli.addresses import database_at, topic_at
+from farebox.errors import UsageError
 from farebox.operators.expectations import Expectation, enforce
+from farebox.schemas import ServiceName
 from farebox.sinks.versioned import VersionedTable
 from farebox.streaming import lateness, windows
 from farebox.streaming.database import DatabaseSink
@@ -49,7 +51,7 @@ def publish_messages(spark: SparkSession, *, service: ServiceName, trips: str, t
     messages = GREEN_TRIPS if service == "green" else RIDES
     target = topic_at(spark, topic)
     if isinstance(target, ArchivedTopic):
-        raise SystemExit(f"farebox: {topic} names an archive, which takes no new messages")
+        raise UsageError(f"{topic} names an archive, which takes no new messages")
     target.publish(messages.encode(spark.read.parquet(trips)))
 
 

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.cli.addresses import ServiceName
 from farebox.jobs import corrections, layouts
-from farebox.schemas import SERVICES
+from farebox.schemas import SERVICES, ServiceName
 from farebox.sinks.parquet import require_apart, write_files
 from farebox.sinks.versioned import VersionedTable
 
@@ -79,9 +78,9 @@ def partition_by_range(
     layouts.store_by_range(spark.read.parquet(trips), table, column, start, end, width)
 
 
-def archive_messages(spark: SparkSession, *, messages: str, table: str) -> None:
-    """Archive whole days of raw messages by their day of arrival, replacing only those days."""
-    layouts.archive_messages(spark.read.parquet(messages), table)
+def archive_messages(spark: SparkSession, *, messages: str, table: str, day: date | None = None) -> None:
+    """Archive whole days of raw messages, or just one day, by their arrival; other days stay as they are."""
+    layouts.archive_messages(spark.read.parquet(messages), table, day)
 
 
 def rewrite_files(spark: SparkSession, *, source: str, target: str, files: int) -> DataFrame:

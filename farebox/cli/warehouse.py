@@ -7,23 +7,22 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.cli.options import setting
+from farebox.errors import UsageError
 from farebox.jobs import lakehouse, revenue, tips
 from farebox.operators.checks import require_none
-from farebox.plans import all_plans
 from farebox.schemas import GREEN, YELLOW
 from farebox.sinks.versioned import VersionedTable
-from farebox.sources.tables import raw_table
+from farebox.sources.tables import create_raw_views, raw_table
 from farebox.warehouse import build, incremental
 from farebox.warehouse.marts import zones_in
 
 
-def run(spark: SparkSession, *, plan: str, data_dir: str, output: str | None = None) -> DataFrame | None:
-    """Run a ready-made plan over a data folder, and show its result or write it to a new Parquet folder."""
-    plans = all_plans()
-    if plan not in plans:
-        raise SystemExit(f"farebox: no plan {plan}; choose from {', '.join(plans)}")
-    result = plans[plan](spark, data_dir)
-    return result.write.parquet(output) if output else result
+def query(spark: SparkSession, *, sql: str, data_dir: str | None = None) -> DataFrame:
+    """Run SQL over the catalog and over the tables of a data folder, which go by their names."""
+    if data_dir:
+        create_raw_views(spark, data_dir)
+    return spark.sql(sql)
 
 
 def write_report(spark: SparkSession, *, input_green: str, input_yellow: str, output: str) -> None:
@@ -40,8 +39,7 @@ def export_report(
     spark: SparkSession, *, input_green: str, input_yellow: str, connector: str, options: Sequence[str]
 ) -> None:
     """Send the monthly revenue report to an outside warehouse, through a Spark connector with name=value options."""
-    settings = dict(option.split("=", 1) for option in options)
-    revenue.export_report(spark, input_green, input_yellow, connector, settings)
+    revenue.export_report(spark, input_green, input_yellow, connector, dict(map(setting, options)))
 
 
 def report_from_csv(spark: SparkSession, *, raw: str, landed: str, output: str) -> None:
@@ -108,7 +106,7 @@ def update_facts(
     """
     raw = {service: spark.read.parquet(path) for service, path in ((GREEN, green), (YELLOW, yellow)) if path}
     if not raw:
-        raise SystemExit("farebox: name green trips, yellow trips or both")
+        raise UsageError("name green trips, yellow trips or both")
     lookups = zones_in(spark, data_dir), raw_table(spark, data_dir, "payment_type_lookup")
     incremental.update_facts(VersionedTable(spark, table), raw, *lookups, timedelta(days=lookback_days))
 

@@ -1,8 +1,16 @@
-"""Failures that mean the data is at fault, not the cluster, so that a retry won't help."""
+"""Failures that a retry won't cure, since the data or the call is at fault and not the cluster."""
+
+
+class UsageError(ValueError):
+    """A job was asked for something that it cannot or must not do."""
+
+
+class NoSuchVersion(UsageError, LookupError):
+    """A versioned table, or the requested version of it, doesn't exist."""
 
 
 class DataError(Exception):
-    """Base class; the command line reports it in one line and exits non-zero."""
+    """The data is at fault; the command line reports it briefly and exits with 1."""
 
 
 class SchemaMismatch(DataError):

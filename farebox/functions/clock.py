@@ -6,7 +6,7 @@ zone, which moves times that fall into a daylight-saving gap. Nothing here does.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,7 +30,24 @@ def in_period(time: str, start: date | str, end: date | str) -> Column:
     return (F.col(time) >= wall_clock(start)) & (F.col(time) < wall_clock(end))
 
 
+def whole_day(day: date) -> tuple[date, date]:
+    """The bounds of a day, for ``in_period``."""
+    return day, day + timedelta(days=1)
+
+
+def whole_month(month: str) -> tuple[date, date]:
+    """The bounds of a month written ``yyyy-MM``, for ``in_period``."""
+    start = date.fromisoformat(f"{month}-01")
+    return start, (start + timedelta(days=31)).replace(day=1)
+
+
+def whole_year(year: int) -> tuple[date, date]:
+    """The bounds of a year, for ``in_period``."""
+    return date(year, 1, 1), date(year + 1, 1, 1)
+
+
 def day_of(time: str) -> Column:
+    """The time's calendar day."""
     return F.col(time).cast("date")
 
 
@@ -50,6 +67,7 @@ def month_number(month_text: str) -> Column:
 
 
 def epoch_micros(time: Column) -> Column:
+    """Microseconds since 1970."""
     return F.call_function("div", time - wall_clock("1970-01-01"), F.expr("INTERVAL '0.000001' SECOND"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.clock import month_of
+from farebox.operators.checks import require_schema
 from farebox.operators.merge import upsert
 from farebox.operators.partitioning import balance_by_count, rebalance
 from farebox.schemas import Service
@@ -24,7 +25,8 @@ def store_by_month(table: VersionedTable, trips: DataFrame) -> Version:
 
 def append_trips(table: VersionedTable, trips: DataFrame, evolve: bool = False) -> Version:
     """Add raw trips to a table stored by month. New columns are refused unless ``evolve`` is set."""
-    return table.append(_by_month(trips), evolve)
+    checked = trips if evolve else require_schema(trips, table.version().schema)
+    return table.append(_by_month(checked), evolve)
 
 
 def reprocess_month(table: VersionedTable, delivery: DataFrame, month: str) -> Version:

@@ -18,16 +18,19 @@ def ingest_bronze(spark: SparkSession, source_table: str, catalog: str, schema:
 
 @table
 def bronze_zip_trips(labelled_source: DataFrame) -> DataFrame:
+    """Every source row as delivered, with its ingestion label."""
     return labelled_source
 
 
 @table
 def silver_zip_trips(bronze_zip_trips: DataFrame) -> DataFrame:
+    """The different trips that have a pickup time."""
     return bronze_zip_trips.where("pickup_datetime IS NOT NULL").drop("ingestion_date").distinct()
 
 
 @table
 def gold_fare_by_zip(silver_zip_trips: DataFrame) -> DataFrame:
+    """Trips and fares per pickup postal code, refunds included."""
     per_zip = silver_zip_trips.groupBy("pickup_zip")
     return per_zip.agg(F.count("*").alias("trips"), F.sum("fare_amount").alias("total_fare"))
 
@@ -46,11 +49,13 @@ def refine(
 
 @table
 def fare_by_zip(trips_copy: DataFrame) -> DataFrame:
+    """Total fares per pickup postal code, repeats included."""
     return trips_copy.groupBy("pickup_zip").agg(F.sum("fare_amount").alias("total_fare"))
 
 
 @table
 def trips_copy(source: DataFrame) -> DataFrame:
+    """Every row of the source."""
     return source
 
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.clock import day_of, wall_clock
+from farebox.functions.clock import day_of, in_period, wall_clock, whole_day
 from farebox.functions.values import range_bucket
 from farebox.operators.partitioning import balance_by_count
 from farebox.schemas import GREEN, YELLOW
@@ -76,8 +76,10 @@ def store_by_range(rows: DataFrame, table: str, column: str, start: int, end: in
     return save_table(bucketed, table, ["bucket_no"])
 
 
-def archive_messages(messages: DataFrame, table: str) -> DataFrame:
-    """Store whole days of raw messages under their ``ingestion_date``, replacing only those days."""
+def archive_messages(messages: DataFrame, table: str, day: date | None = None) -> DataFrame:
+    """Store whole days of raw messages, or just one ``day``, under their ``ingestion_date``, replacing only those."""
+    if day:
+        messages = messages.where(in_period("received_at", *whole_day(day)))
     dated = messages.withColumn("ingestion_date", day_of("received_at"))
     return replace_table_partitions(balance_by_count(dated, ["ingestion_date"]), table, ["ingestion_date"])
 

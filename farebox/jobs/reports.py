@@ -28,6 +28,7 @@ def picked_up(trips: DataFrame, service: Service, start: date, end: date) -> Dat
 
 
 def trip_count(trips: DataFrame) -> DataFrame:
+    """One row with the number of trips."""
     return trips.agg(F.count("*").alias("trip_count"))
 
 
@@ -45,6 +46,7 @@ def farthest_trip(trips: DataFrame, service: Service, under_miles: float) -> Dat
 
 
 def longest_hours_per_file(trips: DataFrame, service: Service) -> DataFrame:
+    """Per monthly file, the longest duration in hours, however implausible."""
     hours = hours_between(F.col(service.pickup), F.col(service.dropoff))
     return trips.groupBy("file_month").agg(F.max(hours).alias("max_hours"))
 

@@ -25,6 +25,7 @@ def train_tip_model(trips: DataFrame, table: str) -> DataFrame:
 
 
 def load_model(spark: SparkSession, table: str) -> LinearModel:
+    """The model that ``train_tip_model`` stored under a table name."""
     stored = spark.table(qualified(table)).first().asDict()
     weights = {name.removeprefix(COEFFICIENT): value for name, value in stored.items() if name.startswith(COEFFICIENT)}
     return LinearModel(stored["training_rows"], stored["intercept"], weights, stored["rmse"])

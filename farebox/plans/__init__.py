@@ -1,7 +1,8 @@
 """Ready-made runs of the jobs over a folder of raw tables.
 
 Each plan is a function of ``(spark, data_dir)`` that runs its job in a workspace of its own and returns the
-result. Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL, for the tests.
+result. Its keyword parameters have defaults that suit the sample data. Beside each module, ``<module>_sql`` states
+the results under those defaults in plain DuckDB SQL, for the tests.
 """
 
 from __future__ import annotations
@@ -9,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from farebox.names import public_functions
 
-Plan = Callable[[SparkSession, str], DataFrame]
+Plan = Callable[..., DataFrame]
 
 AREAS = (
     "landing",

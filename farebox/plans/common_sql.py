@@ -21,23 +21,28 @@ TABLE_COLUMNS = {
 
 
 def is_number(text: str) -> str:
+    """True for a decimal number without an exponent."""
     return rf"regexp_full_match({text}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')"
 
 
 def as_integer(text: str, kind: str = "bigint") -> str:
+    """Digits with an optional sign as an integer, else null."""
     return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS {kind}) END"
 
 
 def as_double(text: str) -> str:
+    """A decimal number as a double, else null."""
     return f"CASE WHEN {is_number(text)} THEN {finite(f'try_cast({text} AS double)')} END"
 
 
 def as_time(text: str) -> str:
+    """A time that is written exactly as ``yyyy-MM-dd HH:mm:ss``, else null."""
     time = f"try_strptime({text}, '%Y-%m-%d %H:%M:%S')"
     return f"CASE WHEN strftime({time}, '%Y-%m-%d %H:%M:%S') = {text} AND year({time}) > 0 THEN {time} END"
 
 
 def finite(number: str) -> str:
+    """Null for NaN and the infinities."""
     return f"CASE WHEN isfinite({number}) THEN {number} END"
 
 
@@ -47,19 +52,23 @@ def money(number: str) -> str:
 
 
 def valid_json(text: str) -> str:
+    """The text as JSON, or null if it is none."""
     return f"CAST(CASE WHEN json_valid({text}) THEN {text} END AS json)"
 
 
 def json_text(document: str, key: str) -> str:
+    """A member as text."""
     return f"json_extract_string({document}, '$.{key}')"
 
 
 def json_integer(document: str, key: str, kind: str = "bigint") -> str:
+    """A member that is a JSON integer, else null."""
     is_integer = f"json_type({document}, '$.{key}') IN ('BIGINT', 'UBIGINT')"
     return f"CASE WHEN {is_integer} THEN try_cast({json_text(document, key)} AS {kind}) END"
 
 
 def json_double(document: str, key: str) -> str:
+    """A member that is a JSON number, else null."""
     is_numeric = f"json_type({document}, '$.{key}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
     return f"CASE WHEN {is_numeric} THEN try_cast({json_text(document, key)} AS double) END"
 

@@ -11,10 +11,10 @@ from farebox.workspace import Workspace
 INGESTION_DATE = "2024-01"
 
 
-def ingest_bronze_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_bronze_trips(spark: SparkSession, data_dir: str, *, ingestion_date: str = INGESTION_DATE) -> DataFrame:
     """The source trips, unchanged but for an ingestion label, as a managed bronze table."""
     source, schema = _source_and_schema(spark, data_dir)
-    return lakehouse.ingest_bronze(spark, source, spark.catalog.currentCatalog(), schema, INGESTION_DATE)
+    return lakehouse.ingest_bronze(spark, source, spark.catalog.currentCatalog(), schema, ingestion_date)
 
 
 def declared_tables_fare_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:

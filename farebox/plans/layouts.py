@@ -17,7 +17,8 @@ from farebox.sources.tables import raw_table
 from farebox.workspace import Workspace
 
 LAYOUT_YEAR = 2024
-TWO_WEEKS = TimeRange.strictly_between(datetime(2024, 3, 1), datetime(2024, 3, 15))
+MARCH_1, MARCH_15 = datetime(LAYOUT_YEAR, 3, 1), datetime(LAYOUT_YEAR, 3, 15)
+TWO_WEEKS = TimeRange.strictly_between(MARCH_1, MARCH_15)
 
 QUESTIONS = (
     Question("all_rows", "count(*)"),
@@ -28,10 +29,10 @@ QUESTIONS = (
 )
 
 
-def partition_by_day_cluster_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yellow files of 2024 stored by drop-off day and sorted by vendor, summarised per day and vendor."""
+def partition_by_day_cluster_by_vendor(spark: SparkSession, data_dir: str, *, year: int = LAYOUT_YEAR) -> DataFrame:
+    """A year's yellow files stored by drop-off day and sorted by vendor, summarised per day and vendor."""
     return (
-        _by_dropoff_day(spark, data_dir)
+        _by_dropoff_day(spark, data_dir, year)
         .groupBy("dropoff_date", "vendorid")
         .agg(
             F.count("*").alias("row_count"),
@@ -41,24 +42,39 @@ def partition_by_day_cluster_by_vendor(spark: SparkSession, data_dir: str) -> Da
     )
 
 
-def pruned_distinct_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vendors with drop-offs in the first two weeks of March 2024, from those days' partitions alone."""
-    trips = YELLOW_BY_DROPOFF_DAY.during(_by_dropoff_day(spark, data_dir), TWO_WEEKS)
+def pruned_distinct_vendors(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = LAYOUT_YEAR,
+    after: datetime = MARCH_1,
+    before: datetime = MARCH_15,
+) -> DataFrame:
+    """The vendors with drop-offs between two moments, read from just those days of a year's partitioned files."""
+    stored = _by_dropoff_day(spark, data_dir, year)
+    trips = YELLOW_BY_DROPOFF_DAY.during(stored, TimeRange.strictly_between(after, before))
     return trips.groupBy("vendorid").agg(F.count("*").alias("trips"))
 
 
-def pickup_day_partition_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Green trips from 1 January 2020 to the first instant of the 31st, from a table partitioned by pickup."""
+def pickup_day_partition_scan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first: datetime = datetime(2020, 1, 1),
+    last: datetime = datetime(2020, 1, 31),
+) -> DataFrame:
+    """The green trips picked up from one moment to another, both included, from a table partitioned by pickup."""
     trips, table = raw_table(spark, data_dir, GREEN.table), Workspace(spark, "layout").table("green_by_pickup")
-    stored = GREEN_BY_PICKUP_MONTH.store(trips, table)
-    return GREEN_BY_PICKUP_MONTH.during(stored, TimeRange(datetime(2020, 1, 1), datetime(2020, 1, 31)))
+    return GREEN_BY_PICKUP_MONTH.during(GREEN_BY_PICKUP_MONTH.store(trips, table), TimeRange(first, last))
 
 
-def range_bucket_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How yellow trips spread over partitions of ten pickup locations each."""
+def range_bucket_partition(
+    spark: SparkSession, data_dir: str, *, start: int = 1, end: int = 266, width: int = 10
+) -> DataFrame:
+    """How yellow trips spread over a table with a partition per range of pickup locations."""
     trips, table = raw_table(spark, data_dir, YELLOW.table), Workspace(spark, "layout").table("yellow_by_location")
     return (
-        layouts.store_by_range(trips, table, "pulocationid", start=1, end=266, width=10)
+        layouts.store_by_range(trips, table, "pulocationid", start, end, width)
         .groupBy("bucket_no")
         .agg(
             F.count("*").alias("row_count"),
@@ -82,17 +98,17 @@ def ingestion_day_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def repartition_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yellow file of November 2025 rewritten as four even files, with their measured size."""
-    folder = Workspace(spark, "layout").path("yellow_2025_11")
-    month = raw_table(spark, data_dir, YELLOW.table).where("file_month = '2025-11'")
-    write_files(month, folder, files=4, overwrite=True)
+def repartition_file_report(spark: SparkSession, data_dir: str, *, month: str = "2025-11", files: int = 4) -> DataFrame:
+    """A monthly yellow file rewritten as a number of even files, with their measured size."""
+    folder = Workspace(spark, "layout").path("even_files")
+    trips = raw_table(spark, data_dir, YELLOW.table).where(F.col("file_month") == month)
+    write_files(trips, folder, files, overwrite=True)
     return layouts.file_report(spark, folder)
 
 
 def scan_cost_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files and bytes that five questions read from external, native and partitioned copies of 2024."""
-    workspace, trips = Workspace(spark, "scan_costs"), _yellow_of_year(spark, data_dir)
+    workspace, trips = Workspace(spark, "scan_costs"), _yellow_of_year(spark, data_dir, LAYOUT_YEAR)
     folder, native = workspace.path("files"), workspace.table("yellow")
 
     def store_by_file() -> None:
@@ -107,10 +123,10 @@ def scan_cost_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_costs(spark, copies, YELLOW_BY_DROPOFF_DAY, QUESTIONS)
 
 
-def _yellow_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return raw_table(spark, data_dir, YELLOW.table).where(loading.in_year(LAYOUT_YEAR))
+def _yellow_of_year(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    return raw_table(spark, data_dir, YELLOW.table).where(loading.in_year(year))
 
 
-def _by_dropoff_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def _by_dropoff_day(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     table = Workspace(spark, "layout").table("yellow_by_dropoff_day")
-    return YELLOW_BY_DROPOFF_DAY.store(_yellow_of_year(spark, data_dir), table)
+    return YELLOW_BY_DROPOFF_DAY.store(_yellow_of_year(spark, data_dir, year), table)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from farebox.jobs import loading
 from farebox.operators.union import stack_tagged
 from farebox.parallel import side_by_side
-from farebox.schemas import SERVICES, YELLOW
+from farebox.schemas import SERVICES, YELLOW, ServiceName
 from farebox.sinks.catalog import create_external_table
 from farebox.sources import catalog
 from farebox.sources.tables import raw_table, raw_trips, table_path
@@ -23,10 +24,17 @@ log = logging.getLogger(__name__)
 TRIP_TABLES = ("yellow_tripdata", "green_tripdata", "fhv_tripdata", "fhvhv_tripdata")
 
 
-def backfill_monthly_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill both services from 2019-01 to 2025-12; reports the rows and total amount stored per month."""
-    workspace, trips = Workspace(spark, "backfill"), raw_trips(spark, data_dir)
-    stored = loading.backfill(spark, trips, "2019-01", "2025-12", workspace.path("staging"), workspace.schema)
+def backfill_monthly_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    services: Sequence[ServiceName] = ("green", "yellow"),
+    first_month: str = "2019-01",
+    last_month: str = "2025-12",
+) -> DataFrame:
+    """Backfill a range of months for the services; reports the rows and total amount stored per month."""
+    workspace, trips = Workspace(spark, "backfill"), raw_trips(spark, data_dir, services)
+    stored = loading.backfill(spark, trips, first_month, last_month, workspace.path("staging"), workspace.schema)
     totals = (F.count("*").alias("row_count"), F.sum("total_amount").alias("total_amount"))
     per_service = {service.name: rows.groupBy("file_month").agg(*totals) for service, rows in stored.items()}
     months = stack_tagged(per_service, "service")
@@ -34,32 +42,36 @@ def backfill_monthly_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.select("service", "file_month", name, "row_count", "total_amount")
 
 
-def load_monthly_files_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yellow files of January to June 2024, copied to a dataset folder and loaded as the table ``rides``."""
+def load_monthly_files_replace(
+    spark: SparkSession, data_dir: str, *, first_month: str = "2024-01", last_month: str = "2024-06"
+) -> DataFrame:
+    """A range of monthly yellow files, copied to a dataset folder and loaded as the table ``rides``."""
     workspace, trips = Workspace(spark, "rides"), raw_table(spark, data_dir, YELLOW.table)
     table = workspace.table("rides")
-    log.info("loaded %d rows", loading.load_months(trips, "2024-01", "2024-06", workspace.path("dataset"), table))
+    log.info("loaded %d rows", loading.load_months(trips, first_month, last_month, workspace.path("dataset"), table))
     return spark.table(table)
 
 
-def external_and_native_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yellow files of 2024 as an external table and its native copy, each with its rows and pickup locations."""
+def external_and_native_table(spark: SparkSession, data_dir: str, *, year: int = 2024) -> DataFrame:
+    """A year's yellow files as an external table and its native copy, each with its rows and pickup locations."""
     workspace, trips = Workspace(spark, "copies"), raw_table(spark, data_dir, YELLOW.table)
     folder = workspace.path("files")
-    loading.stage_months(trips.where(loading.in_year(2024)), folder)
-    tables = loading.expose_and_copy(spark, folder, trips.schema, workspace.schema, "yellow_tripdata_2024")
+    loading.stage_months(trips.where(loading.in_year(year)), folder)
+    tables = loading.expose_and_copy(spark, folder, trips.schema, workspace.schema, f"{YELLOW.table}_{year}")
     measures = (F.count("*").alias("record_count"), F.count_distinct("pulocationid").alias("distinct_pickup_locations"))
     return stack_tagged({kind: rows.agg(*measures) for kind, rows in tables.items()}, "table_kind")
 
 
-def catalog_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the monthly tables of 2020, found by name among those of 2020 and 2021 and their twins."""
+def catalog_row_counts(
+    spark: SparkSession, data_dir: str, *, like: str = "%_tripdata_2020_%", unlike: str = "%ext%"
+) -> DataFrame:
+    """Row counts of the tables found by name among the monthly ones of 2020 and 2021 and their external twins."""
     workspace = Workspace(spark, "monthly_tables")
     schema = workspace.schema
     loading.backfill(spark, raw_trips(spark, data_dir), "2020-01", "2021-12", workspace.path("staging"), schema)
     backfilled = [f"{schema}.{service.table}" for service in SERVICES.values()]
     side_by_side(spark, partial(loading.register_monthly_tables, spark), backfilled)
-    tables = catalog.find_tables(spark, schema, like="%_tripdata_2020_%", unlike="%ext%")
+    tables = catalog.find_tables(spark, schema, like, unlike)
     return catalog.row_counts(spark, schema, tables).withColumnRenamed("table_name", "table_id")
 
 

@@ -66,7 +66,9 @@ def dq_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.duplicate_keys(named, marts.REVENUE_KEY)
 
 
-def dq_source_freshness(spark: SparkSession, data_dir: str, checked_at: Sequence[datetime] = CHECK_TIMES) -> DataFrame:
+def dq_source_freshness(
+    spark: SparkSession, data_dir: str, *, checked_at: Sequence[datetime] = CHECK_TIMES
+) -> DataFrame:
     """The age of each raw source's newest pickup: a warning after 24 hours, an error after 48."""
     ages = {
         name: checks.freshness(raw_table(spark, data_dir, name), pickup, checked_at, WARN_AFTER, ERROR_AFTER)

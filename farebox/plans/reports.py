@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.clock import day_of
+from farebox.functions.clock import day_of, whole_day, whole_month, whole_year
 from farebox.functions.dispatch import base_id, base_id_in_python
 from farebox.functions.values import approx_distinct
 from farebox.jobs import reports, tips
@@ -18,8 +18,6 @@ from farebox.warehouse.marts import zones_in
 from farebox.warehouse.trips import distinct_trips
 from farebox.workspace import Workspace
 
-NOVEMBER_2025 = (date(2025, 11, 1), date(2025, 12, 1))
-
 
 def dispatch_base_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app-dispatched trip with the short id of its dispatching base, and its times as dates."""
@@ -31,20 +29,21 @@ def dispatch_base_ids_python(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_base_id(spark, data_dir, base_id_in_python)
 
 
-def licensee_trips_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Times and locations of the trips of the operator with licence HV0003."""
-    trips = raw_table(spark, data_dir, "fhvhv_tripdata").where(F.col("hvfhs_license_num") == "HV0003")
+def licensee_trips_scan(spark: SparkSession, data_dir: str, *, licence: str = "HV0003") -> DataFrame:
+    """Times and locations of the app-dispatched trips of the operator with exactly this licence."""
+    trips = raw_table(spark, data_dir, "fhvhv_tripdata").where(F.col("hvfhs_license_num") == licence)
     return trips.select("pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid")
 
 
-def short_trips_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of green trips of at most one mile in November 2025."""
-    return reports.trip_count(_picked_up(spark, data_dir, GREEN, *NOVEMBER_2025).where("trip_distance <= 1"))
+def short_trips_count(spark: SparkSession, data_dir: str, *, month: str = "2025-11", miles: float = 1) -> DataFrame:
+    """The number of green trips of at most so many miles that were picked up in a month."""
+    trips = _picked_up(spark, data_dir, GREEN, whole_month(month))
+    return reports.trip_count(trips.where(F.col("trip_distance") <= miles))
 
 
-def trips_on_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of yellow trips that started on 15 November 2025."""
-    return reports.trip_count(_picked_up(spark, data_dir, YELLOW, date(2025, 11, 15), date(2025, 11, 16)))
+def trips_on_day(spark: SparkSession, data_dir: str, *, day: date = date(2025, 11, 15)) -> DataFrame:
+    """The number of yellow trips that started on a day."""
+    return reports.trip_count(_picked_up(spark, data_dir, YELLOW, whole_day(day)))
 
 
 def zero_fare_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +51,9 @@ def zero_fare_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.zero_fares_per_year(raw_table(spark, data_dir, YELLOW.table))
 
 
-def longest_trip_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When the longest green trip under 100 miles was picked up."""
-    return reports.farthest_trip(raw_table(spark, data_dir, GREEN.table), GREEN, under_miles=100)
+def longest_trip_by_distance(spark: SparkSession, data_dir: str, *, under_miles: float = 100) -> DataFrame:
+    """When the longest plausible green trip was picked up."""
+    return reports.farthest_trip(raw_table(spark, data_dir, GREEN.table), GREEN, under_miles)
 
 
 def longest_trip_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,32 +61,33 @@ def longest_trip_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.longest_hours_per_file(raw_table(spark, data_dir, YELLOW.table), YELLOW)
 
 
-def zone_totals_on_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pickup zones ranked by the total amount of their green trips on 18 November 2025."""
-    trips = _picked_up(spark, data_dir, GREEN, date(2025, 11, 18), date(2025, 11, 19))
-    return reports.zones_by_total(trips, zones_in(spark, data_dir))
+def zone_totals_on_day(spark: SparkSession, data_dir: str, *, day: date = date(2025, 11, 18)) -> DataFrame:
+    """Pickup zones ranked by the total amount of their green trips on a day."""
+    return reports.zones_by_total(_picked_up(spark, data_dir, GREEN, whole_day(day)), zones_in(spark, data_dir))
 
 
-def largest_tip_by_dropoff_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop-off zones ranked by the largest tip on a green trip from Tarnwick Cross in November 2025."""
-    trips = _picked_up(spark, data_dir, GREEN, *NOVEMBER_2025)
-    return reports.destinations_by_tip(trips, zones_in(spark, data_dir), "Tarnwick Cross")
+def largest_tip_by_dropoff_zone(
+    spark: SparkSession, data_dir: str, *, month: str = "2025-11", pickup_zone: str = "Tarnwick Cross"
+) -> DataFrame:
+    """Drop-off zones ranked by the largest tip on a month's green trips from one pickup zone."""
+    trips = _picked_up(spark, data_dir, GREEN, whole_month(month))
+    return reports.destinations_by_tip(trips, zones_in(spark, data_dir), pickup_zone)
 
 
-def least_frequent_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five zones with the fewest yellow pickups."""
-    return reports.quietest_zones(raw_table(spark, data_dir, YELLOW.table), zones_in(spark, data_dir), 5)
+def least_frequent_pickup_zones(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
+    """The zones with the fewest yellow pickups."""
+    return reports.quietest_zones(raw_table(spark, data_dir, YELLOW.table), zones_in(spark, data_dir), count)
 
 
-def best_green_zones_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five pickup zones with the highest green revenue of 2020, by the rules of the revenue mart."""
-    trips = _picked_up(spark, data_dir, GREEN, date(2020, 1, 1), date(2021, 1, 1))
-    return reports.best_zones(trips, GREEN, zones_in(spark, data_dir), 5)
+def best_green_zones_of_year(spark: SparkSession, data_dir: str, *, year: int = 2020, count: int = 5) -> DataFrame:
+    """The pickup zones with a year's highest green revenue, by the rules of the revenue mart."""
+    trips = _picked_up(spark, data_dir, GREEN, whole_year(year))
+    return reports.best_zones(trips, GREEN, zones_in(spark, data_dir), count)
 
 
-def green_trips_in_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of distinct green trips of October 2019, by the rules of the revenue mart."""
-    trips = _picked_up(spark, data_dir, GREEN, date(2019, 10, 1), date(2019, 11, 1))
+def green_trips_in_month(spark: SparkSession, data_dir: str, *, month: str = "2019-10") -> DataFrame:
+    """The number of distinct green trips of a month, by the rules of the revenue mart."""
+    trips = _picked_up(spark, data_dir, GREEN, whole_month(month))
     return distinct_trips({GREEN: trips}, ["vendor_id"]).agg(F.count("*").alias("total_trip_count"))
 
 
@@ -122,8 +122,8 @@ def tip_model_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return tips.predict_tips(new_trips, model)
 
 
-def _picked_up(spark: SparkSession, data_dir: str, service: Service, start: date, end: date) -> DataFrame:
-    return reports.picked_up(raw_table(spark, data_dir, service.table), service, start, end)
+def _picked_up(spark: SparkSession, data_dir: str, service: Service, period: tuple[date, date]) -> DataFrame:
+    return reports.picked_up(raw_table(spark, data_dir, service.table), service, *period)
 
 
 def _with_base_id(spark: SparkSession, data_dir: str, rule: Callable[[Column], Column]) -> DataFrame:

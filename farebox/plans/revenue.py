@@ -13,8 +13,6 @@ from farebox.sources.tables import raw_table, raw_trips, table_path
 from farebox.storage import SharedPath
 from farebox.workspace import Workspace
 
-REPORT_YEAR = 2021
-
 
 def conformed_trip_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw green and yellow rows on the columns that both have, tagged with their service."""
@@ -33,16 +31,16 @@ def monthly_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.write_report(spark, *inputs, Workspace(spark, "revenue").path("report"))
 
 
-def yearly_revenue_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue report from only the 2021 folders of a year and month layout, published as a table."""
+def yearly_revenue_to_warehouse(spark: SparkSession, data_dir: str, *, year: int = 2021) -> DataFrame:
+    """The revenue report from only one year's folders of a year and month layout, published as a table."""
     workspace = Workspace(spark, "yearly_revenue")
 
     def lay_out(service: Service) -> str:
         trips, folder = with_month_folders(raw_table(spark, data_dir, service.table)), workspace.path(service.name)
         replace_folders(balance_by_count(trips, MONTH_FOLDERS), folder, MONTH_FOLDERS)
-        year_folder = SharedPath(spark, f"{folder}/folder_year={REPORT_YEAR}")
+        year_folder = SharedPath(spark, f"{folder}/folder_year={year}")
         year_folder.make_folder()
         return str(year_folder)
 
     inputs = side_by_side(spark, lay_out, (GREEN, YELLOW))
-    return revenue.publish_report(spark, *inputs, workspace.table(f"revenue_{REPORT_YEAR}"))
+    return revenue.publish_report(spark, *inputs, workspace.table(f"revenue_{year}"))

@@ -28,9 +28,7 @@ from farebox.workspace import Workspace
 RIDE_ARCHIVE = "ride_messages"
 GREEN_ARCHIVE = "green_messages"
 
-# The moment at which the rides job is first started, or stopped, in the scenarios below.
 MID_NOVEMBER = datetime(2025, 11, 16)
-DELIVERIES = 3
 
 
 def publish_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +51,11 @@ def stream_green_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _appended(spark, [(_archive(spark, data_dir, GREEN_ARCHIVE), green_rows)], "green_trips")
 
 
-def stream_rides_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rides that reach a reader first started at the latest offset in mid-November, and restarted later."""
+def stream_rides_from_latest(spark: SparkSession, data_dir: str, *, started_at: datetime = MID_NOVEMBER) -> DataFrame:
+    """The rides that reach a reader which first starts at the latest offset, skipping the backlog, and restarts."""
     workspace = Workspace(spark, "stream")
     topic, table = FolderTopic(spark, workspace.path(RIDES.topic)), workspace.table("processed_events")
-    for delivery in _rides_before_and_after(spark, data_dir):
+    for delivery in _rides_before_and_after(spark, data_dir, started_at):
         topic.append(delivery)
         run = append_to_table([(topic, ride_rows)], table, workspace.path("checkpoint"), RunOptions(start="latest"))
         run.awaitTermination()
@@ -87,10 +85,10 @@ def stream_hopping_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drained(spark, data_dir, GREEN_ARCHIVE, windows.HOPPING_PICKUPS)
 
 
-def stream_revenue_5min_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips and revenue per location and 5-minute window, corrected as the topic fills in three deliveries."""
+def stream_revenue_5min_upsert(spark: SparkSession, data_dir: str, *, deliveries: int = 3) -> DataFrame:
+    """Trips and revenue per location and 5-minute window, corrected as the topic fills in several deliveries."""
     topic, table = _topic_and_table(spark, GREEN_TRIPS)
-    for delivery in in_offset_order(raw_table(spark, data_dir, GREEN_ARCHIVE), DELIVERIES):
+    for delivery in in_offset_order(raw_table(spark, data_dir, GREEN_ARCHIVE), deliveries):
         topic.append(delivery)
         windows.REVENUE_5MIN.start(topic, table).awaitTermination()
     return windows.REVENUE_5MIN.results(table).drop("window_end")
@@ -123,11 +121,13 @@ def stream_long_trip_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drained(spark, data_dir, GREEN_ARCHIVE, windows.LONG_TRIPS)
 
 
-def stream_restart_and_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly ride totals after the job was stopped in mid-November, after it resumed, and after a full refresh."""
+def stream_restart_and_full_refresh(
+    spark: SparkSession, data_dir: str, *, stopped_at: datetime = MID_NOVEMBER
+) -> DataFrame:
+    """Hourly ride totals after the job was stopped, after it resumed, and after a full refresh."""
     job, (topic, table) = windows.HOURLY_RIDES, _topic_and_table(spark, RIDES)
     runs = {}
-    for name, delivery in zip(("stopped", "resumed"), _rides_before_and_after(spark, data_dir)):
+    for name, delivery in zip(("stopped", "resumed"), _rides_before_and_after(spark, data_dir, stopped_at)):
         topic.append(delivery)
         runs[name] = job.drain(topic, table)
     runs["refreshed"] = job.drain(topic, table, full_refresh=True)
@@ -152,10 +152,10 @@ def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drained(spark, data_dir, RIDE_ARCHIVE, lateness.RIDE_LATENESS)
 
 
-def busiest_pickup_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three busiest combinations of 5-minute window and pickup location on the green topic."""
+def busiest_pickup_windows(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
+    """The busiest combinations of 5-minute window and pickup location on the green topic."""
     counts = stream_pickups_5min(spark, data_dir)
-    busiest = top(counts, [F.desc("num_trips"), F.asc("window_start"), F.asc_nulls_last("pulocationid")], 3)
+    busiest = top(counts, [F.desc("num_trips"), F.asc("window_start"), F.asc_nulls_last("pulocationid")], count)
     return busiest.select("place", *counts.columns)
 
 
@@ -213,6 +213,6 @@ def _topic_and_table(spark: SparkSession, messages: MessageFormat) -> tuple[Fold
     return FolderTopic(spark, workspace.path(messages.topic)), VersionedTable(spark, workspace.path("results"))
 
 
-def _rides_before_and_after(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    messages, earlier = raw_table(spark, data_dir, RIDE_ARCHIVE), F.col("received_at") < wall_clock(MID_NOVEMBER)
+def _rides_before_and_after(spark: SparkSession, data_dir: str, moment: datetime) -> tuple[DataFrame, DataFrame]:
+    messages, earlier = raw_table(spark, data_dir, RIDE_ARCHIVE), F.col("received_at") < wall_clock(moment)
     return messages.where(earlier), messages.where(~earlier)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.errors import SchemaMismatch
 from farebox.jobs import corrections
 from farebox.operators.union import stack_tagged
 from farebox.schemas import YELLOW
@@ -13,11 +16,13 @@ from farebox.sources.tables import raw_table
 from farebox.warehouse.trips import UNRECORDED_PAYMENT_TYPE
 from farebox.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
-def replace_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored trips after February 2024 was swapped for its reissued file; no other month is rewritten."""
+def replace_month(spark: SparkSession, data_dir: str, *, month: str = "2024-02") -> DataFrame:
+    """The stored trips after one month was swapped for its reissued file; no other month is rewritten."""
     table = _stored_by_month(spark, data_dir)
-    corrections.reprocess_month(table, _delivery(spark, data_dir), "2024-02")
+    corrections.reprocess_month(table, _delivery(spark, data_dir), month)
     return table.read()
 
 
@@ -44,9 +49,13 @@ def table_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_with_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly totals after new files brought the column ``airport_fee``, which older rows read as null."""
-    table = _stored_by_month(spark, data_dir)
-    corrections.append_new_months(table, _delivery(spark, data_dir), evolve=True)
+    """Monthly totals after files with the new column ``airport_fee`` were refused, then taken by schema evolution."""
+    table, delivery = _stored_by_month(spark, data_dir), _delivery(spark, data_dir)
+    try:
+        corrections.append_new_months(table, delivery)
+    except SchemaMismatch as refusal:
+        log.warning("evolving the schema, since the plain append was refused: %s", refusal)
+        corrections.append_new_months(table, delivery, evolve=True)
     return (
         table.read()
         .groupBy("file_month")

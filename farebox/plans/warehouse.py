@@ -61,9 +61,9 @@ def fct_trips_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return _updated_facts(spark, data_dir, lookback=timedelta(0))
 
 
-def fct_trips_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table after a second run that also takes the late and corrected trips of its last seven days."""
-    return _updated_facts(spark, data_dir, lookback=timedelta(days=7))
+def fct_trips_lookback(spark: SparkSession, data_dir: str, *, days: float = 7) -> DataFrame:
+    """The fact table after a second run that also takes the late and corrected trips of its last few days."""
+    return _updated_facts(spark, data_dir, lookback=timedelta(days=days))
 
 
 def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from farebox.errors import UsageError
 from farebox.names import qualified, quoted, text_literal
 from farebox.operators.checks import require_schema
 from farebox.operators.partitioning import balance_by_count
@@ -42,7 +43,7 @@ def replace_table_partitions(rows: DataFrame, table: str, partition_by: Sequence
     definition = _definition(rows.schema, partition_by)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition} OPTIONS (partitionOverwriteMode 'dynamic')")
     if "'partitionoverwritemode' = 'dynamic'" not in spark.sql(f"SHOW CREATE TABLE {name}").first()[0].lower():
-        raise ValueError(f"{table} lacks the option partitionOverwriteMode 'dynamic'; a write would empty it")
+        raise UsageError(f"{table} lacks the option partitionOverwriteMode 'dynamic'; a write would empty it")
     require_schema(rows, spark.table(name).schema).write.insertInto(name, overwrite=True)
     return spark.table(name)
 

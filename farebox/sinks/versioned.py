@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farebox.errors import RowsOutsidePartition
+from farebox.errors import NoSuchVersion, RowsOutsidePartition
 from farebox.operators.checks import require_schema
 from farebox.operators.partitioning import rebalance
 from farebox.schemas import TEXT, record, types_of
@@ -79,7 +79,7 @@ class VersionedTable:
         """The given version, by default the newest."""
         if number is not None:
             if not self._version_file(number).exists():
-                raise LookupError(f"{self.root} has no version {number}")
+                raise NoSuchVersion(f"{self.root} has no version {number}")
             stored = json.loads(self._version_file(number).read_text())
             return Version(**stored | {"schema": StructType.fromJson(stored["schema"])})
         if self._newest is None or self._version_file(self._newest.number + 1).exists():
@@ -91,7 +91,7 @@ class VersionedTable:
         numbers = range(self.version().number + 1)
         earlier = bisect_right(numbers, moment, key=lambda n: datetime.fromisoformat(self.version(n).committed_at))
         if not earlier:
-            raise LookupError(f"{self.root} did not exist at {moment}")
+            raise NoSuchVersion(f"{self.root} did not exist at {moment}")
         return self.version(earlier - 1)
 
     def history(self, count: int) -> list[Version]:

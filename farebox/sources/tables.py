@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farebox.schemas import RAW_TABLES, SERVICES, Service
+from farebox.storage import SharedPath
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,9 +22,16 @@ def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def raw_trips(spark: SparkSession, data_dir: str) -> dict[Service, DataFrame]:
-    """The raw trips of each metered cab service."""
-    return {service: raw_table(spark, data_dir, service.table) for service in SERVICES.values()}
+def raw_trips(spark: SparkSession, data_dir: str, names: Iterable[str] = tuple(SERVICES)) -> dict[Service, DataFrame]:
+    """The raw trips of the named cab services, by default of all."""
+    return {SERVICES[name]: raw_table(spark, data_dir, SERVICES[name].table) for name in names}
+
+
+def create_raw_views(spark: SparkSession, data_dir: str) -> None:
+    """Give each raw table that the folder has a temporary view under its name, for SQL."""
+    for name in RAW_TABLES:
+        if SharedPath(spark, table_path(data_dir, name)).exists():
+            raw_table(spark, data_dir, name).createOrReplaceTempView(name)
 
 
 def read_parquet(spark: SparkSession, path: str, if_empty: StructType) -> DataFrame:

@@ -19,6 +19,8 @@ SEGMENTED_MESSAGES = record(**types_of(MESSAGES), segment=INT)
 
 
 class Topic(Protocol):
+    """What a streaming job needs of its source."""
+
     def stream(self, checkpoint: str, start: Start = "earliest") -> DataFrame:
         """The messages as a stream for the reader with this checkpoint; ``start`` counts on its first run only."""
 

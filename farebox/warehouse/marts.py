@@ -46,6 +46,7 @@ FACT_SCHEMA = record(
 
 
 def zone_dimension(zone_lookup: DataFrame) -> DataFrame:
+    """One row per location. A zone name is no key, since several locations can share one."""
     return zone_lookup.select(F.col("locationid").alias("location_id"), "borough", "zone", "service_zone")
 
 

@@ -13,31 +13,37 @@ from farebox.warehouse.staging import FHV_STAGING, STAGING
 
 @table
 def taxi_zone_lookup(taxi_zone_lookup_file: DataFrame) -> DataFrame:
+    """The zones, as their CSV file has them."""
     return taxi_zone_lookup_file
 
 
 @table
 def payment_type_lookup(payment_type_lookup_file: DataFrame) -> DataFrame:
+    """The payment types, as their CSV file has them."""
     return payment_type_lookup_file
 
 
 @view
 def stg_green_tripdata(green_tripdata: str) -> str:
+    """Green rows that have a vendor, under standard names and types."""
     return STAGING[GREEN].query(green_tripdata)
 
 
 @view
 def stg_yellow_tripdata(yellow_tripdata: str) -> str:
+    """Yellow rows that have a vendor, under standard names and types."""
     return STAGING[YELLOW].query(yellow_tripdata)
 
 
 @view
 def stg_fhv_tripdata(fhv_tripdata: str) -> str:
+    """For-hire rows that have a dispatching base, with their codes as integers."""
     return FHV_STAGING.query(fhv_tripdata)
 
 
 @table
 def int_trips_unioned(stg_green_tripdata: DataFrame, stg_yellow_tripdata: DataFrame) -> DataFrame:
+    """The staged rows of both cab services, repeats included."""
     return trips.union_staged({GREEN: stg_green_tripdata, YELLOW: stg_yellow_tripdata})
 
 
@@ -49,21 +55,25 @@ def int_trips(green_tripdata: DataFrame, yellow_tripdata: DataFrame, payment_typ
 
 @table
 def dim_zones(taxi_zone_lookup: DataFrame) -> DataFrame:
+    """The zone dimension."""
     return marts.zone_dimension(taxi_zone_lookup)
 
 
 @table
 def fct_trips(int_trips: DataFrame, dim_zones: DataFrame) -> DataFrame:
+    """The trips with their zones and duration."""
     return marts.trip_facts(int_trips, dim_zones)
 
 
 @table
 def dim_vendors(fct_trips: DataFrame) -> DataFrame:
+    """The vendors that have trips."""
     return marts.vendor_dimension(fct_trips)
 
 
 @table
 def fct_monthly_zone_revenue(fct_trips: DataFrame) -> DataFrame:
+    """Revenue per pickup zone name, month and service."""
     return marts.monthly_zone_revenue(fct_trips)
 
 

@@ -21,8 +21,9 @@ def test_declared_checks_count_their_failing_rows(spark):
         "trips": rows_of(spark, "id int, kind string, zone int", [(1, "a", 1), (1, "z", 9), (2, None, None)]),
         "zones": rows_of(spark, "zone_id int", [(1,)]),
     }
+    in_zones = checks.Relationship(["zone"], "zones", "zone_id")
     declared = {
-        "trips": checks.Checks(["id", "kind"], ["id"], {"kind": ["a"]}, [checks.Relationship(["zone"], "zones", "zone_id")]),
+        "trips": checks.Checks(["id", "kind"], unique=["id"], accepted={"kind": ["a"]}, relationships=[in_zones]),
         "zones": checks.Checks(unique=["zone_id"]),
     }
     expected = [

@@ -6,12 +6,13 @@ import shlex
 
 import pytest
 
-from farebox.cli import main
-from farebox.plans import revenue_sql, streams_sql, warehouse_sql
+from farebox.cli import all_commands, main, make_parser
+from farebox.plans import all_plans, streams_sql, warehouse_sql
 from farebox.sinks.csv_files import write_lookup
 from farebox.sinks.versioned import VersionedTable
 from farebox.sources.tables import raw_table
 from farebox.streaming.windows import HOURLY_TIPS
+from farebox.warehouse.build import SOURCES
 from tests.comparing import assert_matches_sql, assert_rows, rows_per_file, run_sql
 from tests.made_up import at, write_gzip, write_tables, yellow_line, yellow_trip
 
@@ -42,17 +43,35 @@ def clean_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("clean"), tables)
 
 
-@pytest.mark.parametrize("line", ["", "no-such-command", "land-months --service blue --source a --target b", "backfill"])
+@pytest.mark.parametrize("line", ["", "unknown", "land-months --service blue --source a --target b", "backfill"])
 def test_a_wrong_command_line_is_a_usage_error(line, capsys):
     with pytest.raises(SystemExit) as stop:
         main(line.split())
     assert stop.value.code == 2 and "usage: farebox" in capsys.readouterr().err
 
 
-def test_a_plan_is_shown_or_written(spark, farebox, small_dir, tmp_path):
-    assert "yellow" in farebox("run --plan trips_by_service --data-dir {data}")
-    farebox("run --plan trips_by_service --data-dir {data} --output {out}/result")
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), revenue_sql.TRIPS_BY_SERVICE, small_dir)
+def test_every_command_and_plan_explains_itself(capsys):
+    parser = make_parser()
+    for words in ([], ["run"], *[[name] for name in all_commands()], *[["run", name] for name in all_plans()]):
+        with pytest.raises(SystemExit, match="0"):
+            parser.parse_args([*words, "--help"])
+        assert capsys.readouterr().out.startswith(" ".join(["usage: farebox", *words]))
+
+
+def test_an_impossible_request_is_explained_in_a_line(farebox):
+    assert "has no version" in farebox("read-table --table {out}/nothing", exit_code=2)
+    assert "would destroy" in farebox("rewrite-files --source {out}/a --target {out} --files 1", exit_code=2)
+
+
+def test_a_plan_takes_its_parameters_and_is_shown_or_written(spark, farebox, clean_dir, tmp_path):
+    assert "yellow" in farebox("run trips_by_service --data-dir {data}")
+    farebox(f"run trips_on_day --day 2019-01-15 --data-dir {clean_dir} --output {{out}}/result")
+    assert_rows(spark.read.parquet(f"{tmp_path}/result"), [(1,)])
+
+
+def test_sql_sees_the_tables_of_a_data_folder(farebox, clean_dir):
+    zones = "SELECT zone FROM yellow_tripdata JOIN taxi_zone_lookup ON pulocationid = locationid"
+    assert farebox(f"query --data-dir {clean_dir} --sql '{zones}'").count("Quay") == 2
 
 
 def test_from_csv_files_to_the_report(spark, farebox, tmp_path, schema):
@@ -76,7 +95,8 @@ def test_csv_files_of_other_layouts(spark, farebox, tmp_path, schema):
     write_gzip(tmp_path / "csv/a.csv.gz", ["Licence,Base,Pickup", "HV0003,7,2021-01-05 10:00:00"])
     assert "timestamp" in farebox("propose-schema --file {out}/csv/a.csv.gz")
     farebox("load-raw-table --source {out}/csv --table {schema}.raw")
-    assert spark.table(f"{schema}.raw").dtypes == [("licence", "string"), ("base", "bigint"), ("pickup", "timestamp_ntz")]
+    detected = dict(spark.table(f"{schema}.raw").dtypes)
+    assert detected == {"licence": "string", "base": "bigint", "pickup": "timestamp_ntz"}
     farebox("land-dispatched --source {out}/csv --target {out}/landed --files 1")
     assert list(rows_per_file(tmp_path / "landed").values()) == [1]
 
@@ -93,7 +113,8 @@ def test_database_commands(spark, farebox, database, small_dir, tmp_path):
 
 def test_loading_and_catalog_commands(farebox):
     months = "--first-month 2020-01 --last-month 2020-02"
-    farebox(f"backfill --data-dir {{data}} --services green {months} --staging {{out}}/s --schema {{schema}} --monthly-tables")
+    places = "--data-dir {data} --staging {out}/staging --schema {schema}"
+    farebox(f"backfill {places} --services green {months} --monthly-tables")
     assert "loaded" in farebox(f"load-months --trips {{yellow}} {months} --dataset {{out}}/d --table {{schema}}.rides")
     farebox("expose-and-copy --folder {out}/d --schema {schema} --name copy")
     farebox("load-api-pages --pages {data}/api_pages.parquet --schema {schema}")
@@ -111,13 +132,13 @@ def test_lakehouse_commands(spark, farebox, schema):
 
 
 def prepare_build(spark, farebox, data_dir: str, tmp_path) -> str:
-    farebox(f"register-raw --data-dir {data_dir} --schema {{schema}} --tables green_tripdata yellow_tripdata fhv_tripdata")
+    farebox(f"register-raw --data-dir {data_dir} --schema {{schema}} --tables {' '.join(SOURCES)}")
     for name in ("taxi_zone_lookup", "payment_type_lookup"):
         write_lookup(raw_table(spark, data_dir, name), f"{tmp_path}/lookups/{name}.csv")
     return "build-warehouse --raw-schema {schema} --lookups {out}/lookups --prefix {schema} --root {out}/targets"
 
 
-def test_failing_tests_fail_the_build_and_a_dev_build_leaves_production_alone(spark, farebox, awkward_dir, tmp_path, schema):
+def test_bad_data_fails_a_build_and_dev_leaves_production_alone(spark, farebox, awkward_dir, tmp_path, schema):
     build = prepare_build(spark, farebox, awkward_dir, tmp_path)
     assert "relationships" in farebox(f"{build} --target prod", exit_code=1)
     production = rows_per_file(tmp_path / "targets/prod")
@@ -142,7 +163,7 @@ def test_a_data_test_exits_non_zero_only_if_it_finds_something(farebox, awkward_
 
 def test_stale_sources_warn_and_then_fail(farebox, clean_dir):
     assert "warn" in farebox(f"check-freshness --data-dir {clean_dir} --at 2024-02-03T00:00")
-    assert "3 sources are stale" in farebox(f"check-freshness --data-dir {clean_dir} --at 2024-02-03T00:01", exit_code=1)
+    assert "3 sources" in farebox(f"check-freshness --data-dir {clean_dir} --at 2024-02-03T00:01", exit_code=1)
 
 
 def test_only_a_failing_expectation_fails_the_command(farebox, awkward_dir):
@@ -194,7 +215,7 @@ def test_stream_commands(spark, farebox, small_dir, tmp_path, schema):
     farebox(f"quarantine --rides-topic {rides} --green-topic {green} --table {{schema}}.bad --checkpoint {{out}}/bad")
     assert_matches_sql(spark.table(f"{schema}.bad"), streams_sql.STREAM_REJECTED_MESSAGES, small_dir)
     farebox("publish-messages --service yellow --trips {yellow} --topic {out}/topic")
-    paid = "--drop-unless 'total_amount > 0'"
-    farebox(f"stream-to-table --rows rides --topic {{out}}/topic --table {{schema}}.paid --checkpoint {{out}}/paid {paid}")
-    expected = "SELECT tpep_pickup_datetime AS pickup_datetime, total_amount FROM yellow_tripdata WHERE total_amount > 0"
+    places, paid = "--topic {out}/topic --table {schema}.paid --checkpoint {out}/paid", "total_amount > 0"
+    farebox(f"stream-to-table --rows rides {places} --drop-unless '{paid}'")
+    expected = f"SELECT tpep_pickup_datetime AS pickup_datetime, total_amount FROM yellow_tripdata WHERE {paid}"
     assert_matches_sql(spark.table(f"{schema}.paid").select("pickup_datetime", "total_amount"), expected, small_dir)

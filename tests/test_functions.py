@@ -38,7 +38,9 @@ def as_money(number: float) -> Decimal | None:
     return Decimal(repr(number)).quantize(Decimal("0.0001"), ROUND_HALF_UP)
 
 
-WRITTEN_AMOUNTS = st.builds(lambda digits, places: digits / 10**places, st.integers(-(10**14), 10**14), st.integers(0, 7))
+WRITTEN_AMOUNTS = st.builds(
+    lambda digits, places: digits / 10**places, st.integers(-(10**14), 10**14), st.integers(0, 7)
+)
 
 
 @settings(max_examples=15, deadline=None)
@@ -109,9 +111,10 @@ def test_a_month_starts_by_the_wall_clock(spark):
 
 @pytest.mark.parametrize("rule", [base_id, base_id_in_python])
 def test_base_ids(spark, rule):
-    ids = {"B00011": "e/00b", "B70001": "e/11171", "B00021": "s/015", "b00003": "a/003", "B 12 ": "a/00c", "X0": "s/000"}
+    ids = {"B00011": "e/00b", "B70001": "e/11171", "B00021": "s/015"}
+    untidy = {"b00003": "a/003", "B 12 ": "a/00c", "X0": "s/000"}
     junk = dict.fromkeys([None, "", "B", " B00007", "B1 2", "B-7", "B12\n", "B" + "0" * 19])
-    assert_maps(spark, rule, "string", ids | junk)
+    assert_maps(spark, rule, "string", ids | untidy | junk)
 
 
 def test_range_buckets_set_outsiders_and_nulls_apart(spark):

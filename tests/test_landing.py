@@ -85,8 +85,8 @@ def test_a_month_replaces_its_database_table_and_sets_faulty_lines_aside(spark,
     write_gzip(tmp_path / "csv/2021/01/january.csv.gz", ["header", *map(yellow_line, pickups), "1,2", yellow_line("x")])
     write_gzip(tmp_path / "csv/2021/02/february.csv.gz", ["header", yellow_line("2021-02-01 00:00:00"), "3,4"])
     database.replace_table(spark.range(3), "yellow_trips")
-    rejects = str(tmp_path / "rejects")
-    loaded = landing.load_yellow_month(spark, str(tmp_path / "csv"), database, 2021, 1, "yellow_trips", rejects, chunk_rows)
+    source, rejects = str(tmp_path / "csv"), str(tmp_path / "rejects")
+    loaded = landing.load_yellow_month(spark, source, database, 2021, 1, "yellow_trips", rejects, chunk_rows)
     assert_rows(loaded.select("tpep_pickup_datetime"), [(at(text) if text else None,) for text in pickups])
     set_aside = [("january.csv.gz", "1,2"), ("january.csv.gz", yellow_line("x"))]
     assert_rows(spark.read.parquet(rejects).select("file_name", "line"), set_aside)

@@ -16,7 +16,8 @@ from tests.made_up import at, frame, yellow_trip
 
 
 def dropped_off(spark, times, vendors=(1,)):
-    trips = [yellow_trip(vendorid=vendor, tpep_dropoff_datetime=time and at(time)) for vendor in vendors for time in times]
+    dropoffs = [time and at(time) for time in times]
+    trips = [yellow_trip(vendorid=vendor, tpep_dropoff_datetime=time) for vendor in vendors for time in dropoffs]
     return frame(spark, YELLOW.table, trips)
 
 
@@ -73,7 +74,8 @@ def test_november_is_rewritten_whole_as_four_files(spark, request, folder):
 def test_footers_give_each_row_groups_bytes_and_times(spark, tmp_path):
     for name, times in {"a day": ["2024-03-01", "2024-03-02"], "no%20time": [None]}.items():
         dropped_off(spark, times).coalesce(1).write.parquet(str(tmp_path / name))
-    sizes = [parquet.read_metadata(file).row_group(0).column(0).total_compressed_size for file in rows_per_file(tmp_path)]
+    footers = map(parquet.read_metadata, rows_per_file(tmp_path))
+    sizes = [footer.row_group(0).column(0).total_compressed_size for footer in footers]
     groups = row_groups(data_files(spark, str(tmp_path)), YELLOW.dropoff)
     expected = [(sizes[0], at("2024-03-01"), at("2024-03-02")), (sizes[1], None, None)]
     assert_rows(groups.select("column_bytes.vendorid", "earliest", "latest"), expected)

@@ -103,7 +103,8 @@ def test_earlier_max_equals_one_pass_in_order(spark, count, initial):
     random = Random(2)
     # Two far-apart runs of positions, so high that neighbours are equal as doubles.
     positions = [*range(-count // 2, 0), *range(2**60, 2**60 + count // 2)]
-    rows = [(position, random.choice([None, random.randrange(4 * place + 1)])) for place, position in enumerate(positions)]
+    values = [random.choice([None, random.randint(0, 4 * place)]) for place in range(count)]
+    rows = list(zip(positions, values))
     expected, highest = [], initial
     for position, value in rows:
         expected.append((position, value, highest))
@@ -118,7 +119,8 @@ def test_earlier_max_equals_one_pass_in_order(spark, count, initial):
 def test_windows_include_their_start_but_not_their_end(spark, slide):
     times = [at(text) for text in ("1969-12-31T23:59:59", "2024-03-10T02:00", "2024-03-10T02:04:59.999999")]
     times.append(at("2024-03-10T02:05"))
-    starts = Counter(time - (time - EPOCH) % slide - back * slide for time in times for back in range(5 * MINUTE // slide))
+    last_starts = [time - (time - EPOCH) % slide for time in times]
+    starts = Counter(start - back * slide for start in last_starts for back in range(5 * MINUTE // slide))
     events = rows_of(spark, "time timestamp_ntz", [(time,) for time in [*times, None]])
     expected = [(start, start + 5 * MINUTE, count) for start, count in starts.items()]
     assert_rows(window_totals(events, "time", 5 * MINUTE, slide=slide), expected)
@@ -130,7 +132,8 @@ def test_sessions_equal_one_pass_in_order(spark):
     events = [(0, at("1969-12-30T23:00") + step * gap) for step in range(900)]
     for _ in range(900):
         midnight = at("2024-03-01") + timedelta(days=random.randrange(40))
-        events.append((random.choice([None, 1, 2, 3, 4]), midnight + random.randint(-3, 3) * gap + random.randint(-1, 1) * tick))
+        time = midnight + random.randint(-3, 3) * gap + random.randint(-1, 1) * tick
+        events.append((random.choice([None, 1, 2, 3, 4]), time))
     expected, newest = [], {}
     for key, time in sorted(events, key=lambda event: event[1]):
         if key not in newest or time > newest[key][1]:
@@ -164,7 +167,8 @@ def test_a_proposed_schema_goes_by_the_first_lines_alone(spark):
 
 
 def test_a_partition_of_copies_is_spread_and_small_ones_stay_whole(spark):
-    rows = spark.range(400_000, numPartitions=16).selectExpr("if(id % 5 = 0, id % 97, -1) AS day", "if(day < 0, 0, id) AS id")
+    numbers = spark.range(400_000, numPartitions=16)
+    rows = numbers.selectExpr("if(id % 5 = 0, id % 97, -1) AS day", "if(day < 0, 0, id) AS id")
     balanced = balance_by_count(rows, ["day"]).persist()
     assert balanced.exceptAll(rows).isEmpty() and balanced.count() == 400_000
     assert largest_task_share(balanced) < 0.5

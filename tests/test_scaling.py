@@ -78,7 +78,8 @@ def test_each_run_has_its_own_folder_inside_the_shared_one(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(settings: dict):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster_session({SHARED_FOLDER_SETTING: "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
@@ -86,6 +87,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_settings_for_a_block_yield_to_the_sessions_own_and_are_taken_back(spark):
-    with configured(spark, {"spark.sql.shuffle.partitions": "99", "spark.farebox.example": "on"}):
-        assert [spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.farebox.example")] == ["8", "on"]
+    settings = {"spark.sql.shuffle.partitions": "99", "spark.farebox.example": "on"}
+    with configured(spark, settings):
+        assert [spark.conf.get(name) for name in settings] == ["8", "on"]
     assert spark.conf.get("spark.farebox.example", None) is None

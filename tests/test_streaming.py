@@ -231,7 +231,8 @@ def test_sparks_sessions_continue_at_exactly_the_gap(spark, schema, topic, tmp_p
     for times in (["08:00"], ["08:05", "08:10:01", "09:00"]):
         send(topic, *times)
         append_to_table([feed], name, f"{tmp_path}/checkpoint").awaitTermination()
-    assert_rows(spark.table(name).select("session_end", "num_trips"), [(at(f"{DAY}08:10"), 2), (at(f"{DAY}08:15:01"), 1)])
+    expected = [(at(f"{DAY}08:10"), 2), (at(f"{DAY}08:15:01"), 1)]
+    assert_rows(spark.table(name).select("session_end", "num_trips"), expected)
 
 
 def test_windows_are_upserted_into_a_database(spark, database, topic, tmp_path):
@@ -254,5 +255,5 @@ def test_a_broker_address_becomes_connector_options_and_records_become_messages(
     broker = topic_at(spark, "kafka://one:9092,two:9092/rides?maxOffsetsPerTrigger=10")
     expected = {"kafka.bootstrap.servers": "one:9092,two:9092", "maxOffsetsPerTrigger": "10", "subscribe": "rides"}
     assert broker.options(subscribe=broker.name) == expected
-    records = spark.sql("SELECT 3L AS offset, TIMESTAMP '2025-11-15 08:00' AS timestamp, encode('é', 'utf-8') AS value")
+    records = spark.sql("SELECT 3L AS offset, TIMESTAMP '2025-11-15 08:00' AS timestamp, binary('é') AS value")
     assert_rows(KafkaTopic.as_messages(records), [(3, at(f"{DAY}08:00"), "é")])

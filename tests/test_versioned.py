@@ -128,7 +128,8 @@ def test_corrections_replace_a_trip_whatever_file_delivers_them(spark, tmp_path)
     delivery = frame(spark, "yellow_updates", delivered)
 
     def merged():
-        return corrections.merge_corrections(table, delivery, YELLOW).select("file_month", "total_amount", "merge_action")
+        trips = corrections.merge_corrections(table, delivery, YELLOW)
+        return trips.select("file_month", "total_amount", "merge_action")
 
     known = [("2025-12", None, "updated"), ("2024-02", 10.0, "updated"), ("2024-01", 10.0, "kept")]
     assert_rows(merged(), [*known, ("2009-01", 10.0, "inserted")])
