@@ -108,6 +108,19 @@ class VersionedTable:
         folders = version.folders if partitions is None else _only(version.folders, _keys(partitions))
         return self._load(folders, version.schema)
 
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that these rows fall into."""
+        values = rows.select(F.col(self.version().partition_by).cast("string")).distinct()
+        return _keys(value for (value,) in values.collect())
+
+    def partitions_where(self, condition: Column) -> list[str]:
+        """The non-null partitions that meet a condition on the partition column. No data file is touched."""
+        version = self.version()
+        column = version.schema[version.partition_by]
+        names = literal_rows(self.spark, zip(version.partitions), record(_name=TEXT))
+        chosen = names.withColumn(column.name, F.col("_name").cast(column.dataType)).where(condition)
+        return [name for name, _ in chosen.collect()]
+
     def reset(self, schema: StructType, partition_by: str, notes: Mapping[str, Any] | None = None) -> Version:
         """Commit an empty table without earlier notes."""
         return self._commit(self._blank(schema, partition_by), "reset", {}, notes)
@@ -130,9 +143,7 @@ class VersionedTable:
         """
         rows, base = self._evolved(rows) if evolve else (rows, self.version())
         folders = _together(_without(base.folders, _keys(replacing)), self._write(rows, base))
-        if crowded := {key: paths for key, paths in folders.items() if len(paths) > MAX_FOLDERS}:
-            folders = _without(folders, crowded) | self._write_balanced(self._load(crowded, base.schema), base)
-        return self._commit(base, "append", folders, notes)
+        return self._commit(base, "append", self._compacted(folders, base), notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[Any] | None = None) -> Version:
         """Make ``rows`` the whole content of the named partitions, by default of those that they fall into.
@@ -151,25 +162,25 @@ class VersionedTable:
         rows: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         evolve: bool = False,
-        linked: Callable[[DataFrame, DataFrame], Iterable[Any]] | None = None,
+        conflicts: Callable[[DataFrame], Iterable[Any]] | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> Version:
-        """Add rows; partitions with both stored and new rows become ``combine(stored, incoming)``.
+        """Add rows; the partitions in which they meet stored rows become ``combine(stored, incoming)``.
 
-        The new rows are written first. That computes them once, and their folders tell which partitions
-        are touched. If rows can affect those of other partitions, ``linked(stored, incoming)`` names the
-        further partitions to combine.
+        The new rows are written first, which computes them once. ``conflicts(incoming)`` then names the
+        partitions to combine; without it they are all that have both stored and new rows.
         """
         rows, base = self._evolved(rows) if evolve else (rows, self.version())
         incoming = self._write_balanced(rows, base)
-        shared = incoming.keys() & base.folders.keys()
-        if linked and incoming and base.folders:
-            shared |= _keys(linked(self._load(base.folders, base.schema), self._load(incoming, base.schema)))
-        folders = _without(base.folders | incoming, shared)
-        if shared:
-            sides = [self._load(_only(side, shared), base.schema) for side in (base.folders, incoming)]
+        if conflicts and incoming and base.folders:
+            combined = _keys(conflicts(self._load(incoming, base.schema)))
+        else:
+            combined = incoming.keys() & base.folders.keys()
+        folders = _without(_together(base.folders, incoming), combined)
+        if combined:
+            sides = [self._load(_only(side, combined), base.schema) for side in (base.folders, incoming)]
             folders = _together(folders, self._write_balanced(combine(*sides), base))
-        return self._commit(base, "merge", folders, notes)
+        return self._commit(base, "merge", self._compacted(folders, base), notes)
 
     def delete(self, condition: Column) -> Version:
         """Delete the rows for which the condition is true."""
@@ -192,8 +203,7 @@ class VersionedTable:
     def _rewrite(self, operation: str, condition: Column, change: Callable[[DataFrame], DataFrame]) -> Version:
         """Rewrite the partitions that have a matching row, file by file and without a shuffle."""
         base = self.version()
-        values = self._load(base.folders, base.schema).where(condition).select(F.col(base.partition_by).cast("string"))
-        touched = _keys(value for (value,) in values.distinct().collect())
+        touched = self.partitions_of(self.read(base.number).where(condition))
         rewritten = self._write(change(self._load(_only(base.folders, touched), base.schema)), base)
         return self._commit(base, operation, _together(_without(base.folders, touched), rewritten))
 
@@ -217,6 +227,12 @@ class VersionedTable:
     def _write_balanced(self, rows: DataFrame, base: Version) -> Folders:
         return self._write(rebalance(rows, [base.partition_by]), base)
 
+    def _compacted(self, folders: Folders, base: Version) -> Folders:
+        crowded = {key: paths for key, paths in folders.items() if len(paths) > MAX_FOLDERS}
+        if not crowded:
+            return folders
+        return _without(folders, crowded) | self._write_balanced(self._load(crowded, base.schema), base)
+
     def _load(self, folders: Folders, schema: StructType) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], schema)

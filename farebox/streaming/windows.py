@@ -73,27 +73,31 @@ class SessionJob(TableJob):
 
     def apply(self, batch: DataFrame, table: VersionedTable, notes: Mapping[str, Any]) -> None:
         found = sessions(batch, "event_time", self.gap, self.keys).withColumn("end_date", day_of("session_end"))
-        table.merge(found, self._fuse, linked=_overlapping_days, notes=notes)
+        table.merge(found, self._fuse, conflicts=partial(_overlapping_days, table), notes=notes)
 
     def _fuse(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return join_sessions(stored.unionByName(incoming), self.keys).withColumn("end_date", day_of("session_end"))
 
 
-def _overlapping_days(stored: DataFrame, incoming: DataFrame) -> set[str]:
-    """The end dates whose sessions, reaching back over midnight, may meet sessions of the other side."""
+def _overlapping_days(table: VersionedTable, incoming: DataFrame) -> set[str]:
+    """The end dates whose sessions, which can reach back over midnight, may meet sessions of the other side.
+
+    Only the days from the batch's earliest on are read, and they give one row each.
+    """
+    end_date = F.col("end_date")
 
     def reaches(side: DataFrame) -> list[Row]:
-        first, last = F.unix_date(F.min(day_of("session_start"))), F.unix_date(F.max("end_date"))
-        per_day = side.groupBy(F.col("end_date").cast("string").alias("name"))
+        first, last = F.unix_date(F.min(day_of("session_start"))), F.unix_date(F.max(end_date))
+        per_day = side.groupBy(end_date.cast("string").alias("name"))
         return per_day.agg(first.alias("first"), last.alias("last")).collect()
 
     new_days = reaches(incoming)
-    earliest = F.date_from_unix_date(F.lit(min(day.first for day in new_days)))
-    linked = set()
-    for old in reaches(stored.where(F.col("end_date") >= earliest)):
+    earliest = min(day.first for day in new_days)
+    overlapping = set()
+    for old in reaches(table.read(partitions=table.partitions_where(F.unix_date(end_date) >= earliest))):
         if met := {new.name for new in new_days if new.first <= old.last and old.first <= new.last}:
-            linked |= {old.name, *met}
-    return linked
+            overlapping |= {old.name, *met}
+    return overlapping
 
 
 @dataclass(frozen=True)

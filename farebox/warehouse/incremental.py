@@ -8,10 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.clock import month_of, wall_clock
+from farebox.functions.clock import month_of
 from farebox.operators.merge import upsert
 from farebox.operators.partitioning import rebalance
-from farebox.schemas import DOUBLE, RAW_TABLES
+from farebox.schemas import DATE, DOUBLE, RAW_TABLES, TIME
 from farebox.sinks.versioned import Version, VersionedTable
 from farebox.warehouse.marts import trip_facts
 from farebox.warehouse.trips import TripsByService, identified_trips
@@ -27,18 +27,23 @@ def update_facts(
     """Create the fact table from ``raw``, or merge in the trips picked up after its latest pickup.
 
     Late and corrected trips are ignored, unless they were picked up less than ``lookback`` before that
-    pickup. Amount columns that the raw files have gained are appended to the table's schema. A run is one
-    commit, so a stopped or repeated run neither loses nor doubles a trip.
+    pickup. A month is rewritten only if one of its trips is replaced. Amount columns that the raw files have
+    gained are appended to the table's schema. A run is one commit, so a stopped or repeated run neither loses
+    nor doubles a trip.
     """
     if not table.exists():
         return table.overwrite(rebalance(_facts(raw, zones, payment_types), ["pickup_month"]), "pickup_month")
-    latest = latest_pickup(table)
+    cutoff = F.lit(latest_pickup(table)).cast(TIME) - F.lit(lookback)
+
+    def months_with_known_trips(incoming: DataFrame) -> set[str]:
+        months = table.partitions_where(F.col("pickup_month") >= F.trunc(cutoff.cast(DATE), "month"))
+        recent = table.read(partitions=months).where(F.col("pickup_datetime") > cutoff)
+        return table.partitions_of(recent.join(incoming, "trip_id", "left_semi"))
+
     # The pickup is part of the trip key, so filtering before deduplication drops whole trips, in the scan.
-    newer = {
-        service: rows.where(F.col(service.pickup) > wall_clock(latest) - F.lit(lookback) if latest else F.lit(False))
-        for service, rows in raw.items()
-    }
-    return table.merge(_facts(newer, zones, payment_types), partial(upsert, keys=["trip_id"]), evolve=True)
+    newer = {service: rows.where(F.col(service.pickup) > cutoff) for service, rows in raw.items()}
+    facts = _facts(newer, zones, payment_types)
+    return table.merge(facts, partial(upsert, keys=["trip_id"]), evolve=True, conflicts=months_with_known_trips)
 
 
 def latest_pickup(table: VersionedTable) -> str | None:

@@ -86,7 +86,7 @@ def test_an_update_takes_newer_trips_and_a_new_column_once(spark, update):
         table = update(delivery)
         expected = [(at("2024-01-05"), None), (at("2024-02-10"), None), (at(pickups[2]), Decimal(1))]
         assert_rows(table.read().select("pickup_datetime", "airport_fee"), expected)
-    assert table.version().folders["2024-01-01"] == first.folders["2024-01-01"]
+    assert all(table.version().folders[month][:1] == folders for month, folders in first.folders.items())
 
 
 def test_a_lookback_takes_late_and_corrected_trips_too(spark, update):
