@@ -42,9 +42,9 @@ def export_report(
     revenue.export_report(spark, input_green, input_yellow, connector, dict(map(setting, options)))
 
 
-def report_from_csv(spark: SparkSession, *, raw: str, landed: str, output: str) -> None:
+def report_from_csv(spark: SparkSession, *, raw_green: str, raw_yellow: str, landed: str, output: str) -> None:
     """Land the green and yellow CSV folders, then write the monthly revenue report from them."""
-    revenue.report_from_csv(spark, raw, landed, output)
+    revenue.report_from_csv(spark, raw_green, raw_yellow, landed, output)
 
 
 def ingest_bronze(

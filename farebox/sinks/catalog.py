@@ -26,12 +26,19 @@ def save_table(
     rows: DataFrame, table: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
 ) -> DataFrame:
     """Create or replace a managed Parquet table, each file sorted by ``cluster_by``, and return what it holds."""
+    spark, name, partitions = rows.sparkSession, qualified(table), list(partition_by) or None
+    # The table is registered before it is filled. Otherwise a killed run would leave a folder that belongs to
+    # no table, and Spark would refuse to write there again.
+    if spark.catalog.tableExists(name):
+        rows.limit(0).write.saveAsTable(name, "parquet", "overwrite", partitions)
+    else:
+        spark.sql(f"CREATE TABLE {name} {_definition(rows.schema, partition_by)}")
     if partition_by:
-        rows = balance_by_count(rows, partition_by)
+        rows = balance_by_count(rows, partition_by).select(*map(quoted, spark.table(name).columns))
     if cluster_by:
         rows = rows.sortWithinPartitions(*partition_by, *cluster_by)
-    rows.write.saveAsTable(qualified(table), "parquet", "overwrite", list(partition_by) or None)
-    return rows.sparkSession.table(qualified(table))
+    rows.write.insertInto(name, overwrite=True)
+    return spark.table(name)
 
 
 def replace_table_partitions(rows: DataFrame, table: str, partition_by: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.names import qualified, text_literal
 from farebox.parallel import side_by_side
-from farebox.sinks.catalog import create_schema, create_view
+from farebox.sinks.catalog import create_schema, create_view, save_table
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +66,7 @@ def build_models(
     inputs = {**sources, **{name: f"{schema}.{name}" for name in declared}}
     if unknown := sorted({name for model in declared.values() for name in model.reads} - inputs.keys()):
         raise ValueError(f"neither a model nor a source: {', '.join(unknown)}")
-    location = spark.catalog.getDatabase(qualified(create_schema(spark, schema))).locationUri
+    create_schema(spark, schema)
     if full_refresh:
         for name in declared:
             _remove_stamp(spark, qualified(inputs[name]))
@@ -81,9 +81,7 @@ def build_models(
         if run_id and not stale and _stamp_of(spark, target) == run_id:
             log.info("reusing %s", inputs[name])
             return False
-        rows = model.define(*[_frame(spark, inputs[read]) for read in model.reads])
-        # With its own path a table can be written again after a crash; a managed one would find its folder taken.
-        rows.write.saveAsTable(target, "parquet", "overwrite", path=f"{location}/{name}")
+        save_table(model.define(*[_frame(spark, inputs[read]) for read in model.reads]), inputs[name])
         if run_id:
             spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ('{FINISHED_IN_RUN}' = {text_literal(run_id)})")
         log.info("built %s", inputs[name])

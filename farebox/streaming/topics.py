@@ -42,11 +42,14 @@ class ArchivedTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic without a broker: numbered segment folders of Parquet files, each appearing at once."""
+    """A topic without a broker: numbered segment folders of Parquet files, each appearing at once.
+
+    ``settings`` are further options of Spark's file source, such as ``maxBytesPerTrigger``.
+    """
 
     spark: SparkSession
     folder: str
-    files_per_batch: int | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def append(self, messages: DataFrame) -> None:
         """Add a segment of messages that already have their offsets."""
@@ -68,9 +71,7 @@ class FolderTopic:
         position = SharedPath(self.spark, f"{checkpoint}/first_segment")
         if not position.exists():
             position.create_text(str(self._segments() if start == "latest" else 0))
-        reader = self.spark.readStream.schema(SEGMENTED_MESSAGES)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        reader = self.spark.readStream.schema(SEGMENTED_MESSAGES).options(**self.settings)
         return reader.parquet(self.folder).where(F.col("segment") >= int(position.read_text())).drop("segment")
 
     def _next_offset(self) -> int:

@@ -78,7 +78,8 @@ def test_from_csv_files_to_the_report(spark, farebox, tmp_path, schema):
     for year in (2020, 2021):
         write_gzip(tmp_path / f"csv/yellow/{year}/01/a.csv.gz", ["header", yellow_line(f"{year}-01-05 10:00:00")])
         write_gzip(tmp_path / f"csv/green/{year}/01/a.csv.gz", ["header", f"2,{year}-01-06 10:00:00,,N,1,9"])
-    farebox("report-from-csv --raw {out}/csv --landed {out}/landed --output {out}/report")
+    raw = "--raw-green {out}/csv/green --raw-yellow {out}/csv/yellow"
+    farebox(f"report-from-csv {raw} --landed {{out}}/landed --output {{out}}/report")
     assert list(rows_per_file(tmp_path / "report").values()) == [4]
     farebox("land-months --service yellow --source {out}/csv/yellow --target {out}/landed/yellow")
     inputs = "--input-green {out}/landed/green/*=2021/* --input-yellow {out}/landed/yellow/*=2021/*"

@@ -142,6 +142,13 @@ def test_a_resumed_job_reads_only_new_messages_and_a_full_refresh_all(topic, tab
     assert hours(windows.HOURLY_RIDES.results(table)) == {8: 3}
 
 
+def test_a_backlog_can_be_drained_in_several_batches(spark, topic, table):
+    for time in ("08:10", "09:10", "08:20"):
+        send(topic, time)
+    assert hours(windows.HOURLY_RIDES.drain(topic_at(spark, f"{topic.folder}?maxFilesPerTrigger=1"), table))[8] == 2
+    assert table.version().notes["batch"] == 2
+
+
 def test_a_continuous_job_takes_messages_as_they_come(topic, table):
     run = windows.HOURLY_RIDES.start(topic, table, RunOptions(every=timedelta(milliseconds=100)))
     try:
