@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.cli.addresses import database_at
-from farebox.jobs import landing, loading
+from farebox.jobs import importing, landing, loading
 from farebox.operators.type_detection import SAMPLE_LINES, propose_schemas
 from farebox.schemas import FHVHV_FILE, RAW_TABLES, SERVICES, ServiceName
 from farebox.sinks.catalog import create_schema
@@ -17,6 +18,23 @@ from farebox.sources.csv_files import read_head
 from farebox.sources.tables import raw_trips
 
 
+def import_months(spark: SparkSession, *, service: ServiceName, source: str, data_dir: str) -> None:
+    """Put the downloaded files named like yellow_tripdata_2024-01.parquet into a data folder, month by month."""
+    print("imported", *importing.import_months(spark, source, data_dir, SERVICES[service]))
+
+
+def import_lookup(
+    spark: SparkSession, *, name: Literal["taxi_zone_lookup", "payment_type_lookup"], file: str, data_dir: str
+) -> None:
+    """Replace a lookup table of a data folder by a CSV file."""
+    importing.import_lookup(spark, file, data_dir, name)
+
+
+def import_pages(spark: SparkSession, *, source: str, data_dir: str) -> None:
+    """Replace a data folder's API responses by the files saved as <endpoint>/<load id>/<page number>.json."""
+    importing.import_pages(spark, source, data_dir)
+
+
 def land_months(
     spark: SparkSession,
     *,

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -25,6 +26,13 @@ def stack_tagged(frames: Mapping[str | int, DataFrame], tag: str) -> DataFrame:
     return stack(frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items())
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows cast to a schema. Columns are matched whatever their case; absent ones are null and others dropped."""
+    present = {name.lower(): rows[name] for name in rows.columns}
+    values = [present.get(field.name.lower(), F.lit(None)).cast(field.dataType).alias(field.name) for field in schema]
+    return rows.select(*values)
+
+
 def common_columns(first: DataFrame, *others: DataFrame) -> list[str]:
     """The columns of ``first`` that all others have too, whatever their case."""
     known = [{name.lower() for name in other.columns} for other in others]

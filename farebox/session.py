@@ -17,6 +17,8 @@ STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.pa
 SETTINGS = {
     **STREAM_SETTINGS,
     "spark.ui.enabled": "false",
+    # A build, or a few batches of a stream, generate more than the default of 100 classes that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shlex
+import shutil
 
 import pytest
 
@@ -74,6 +75,18 @@ def test_sql_sees_the_tables_of_a_data_folder(farebox, clean_dir):
     assert farebox(f"query --data-dir {clean_dir} --sql '{zones}'").count("Quay") == 2
 
 
+def test_a_data_folder_is_filled_from_downloads(spark, farebox, small_dir, tmp_path):
+    shutil.copy(f"{small_dir}/green_tripdata.parquet", tmp_path / "green_tripdata_2025-11.parquet")
+    (tmp_path / "zones.csv").write_text("LocationID,Borough,Zone,service_zone\n1,Isle,Quay,Boro\n")
+    (tmp_path / "pages/books/1").mkdir(parents=True)
+    (tmp_path / "pages/books/1/1.json").write_text('{"docs": [{"title": "Made Up"}]}')
+    assert "2025-11" in farebox("import-months --service green --source {out} --data-dir {out}/data")
+    farebox("import-lookup --name taxi_zone_lookup --file {out}/zones.csv --data-dir {out}/data")
+    farebox("import-pages --source {out}/pages --data-dir {out}/data")
+    assert "Quay" in farebox("run dim_zones --data-dir {out}/data")
+    assert "Made Up" in farebox("run load_book_search --data-dir {out}/data")
+
+
 def test_from_csv_files_to_the_report(spark, farebox, tmp_path, schema):
     for year in (2020, 2021):
         write_gzip(tmp_path / f"csv/yellow/{year}/01/a.csv.gz", ["header", yellow_line(f"{year}-01-05 10:00:00")])

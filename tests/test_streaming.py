@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -14,6 +15,7 @@ from pyarrow import parquet
 from pyspark.errors import StreamingQueryException
 
 from farebox.cli.addresses import topic_at
+from farebox.functions.clock import MAX_EPOCH_MILLIS
 from farebox.operators.expectations import Expectation, enforce
 from farebox.parallel import side_by_side
 from farebox.plans import streams, streams_sql
@@ -114,6 +116,23 @@ def test_results_are_the_same_when_the_topic_fills_between_restarts(spark, awkwa
     side_by_side(spark, compare, enumerate((archive, *case) for archive, cases in jobs.items() for case in cases))
 
 
+def test_absurd_event_times_stop_no_job(spark, topic, tmp_path):
+    times = [-MAX_EPOCH_MILLIS, -(10**14), 0, 10**15, MAX_EPOCH_MILLIS]
+    payloads = [(json.dumps({RIDES.time_field: time}),) for time in [*times, 2**63 - 1, 10**30]]
+    sessions = replace(windows.PICKUP_SESSIONS, messages=RIDES)
+    jobs = [(windows.HOURLY_RIDES, "num_trips"), (sessions, "num_trips"), (lateness.RIDE_LATENESS, "messages")]
+
+    def counts(case) -> list[int]:
+        number, (job, count) = case
+        results = job.drain(topic, VersionedTable(spark, f"{tmp_path}/{number}"))
+        return [value for (value,) in results.select(count).collect()]
+
+    for copies in (1, 2):
+        topic.publish(rows_of(spark, "payload string", payloads))
+        per_window, per_session, per_lateness = side_by_side(spark, counts, enumerate(jobs))
+        assert per_window == per_session == [copies] * len(times) and sum(per_lateness) == copies * len(times)
+
+
 def test_a_late_message_corrects_its_window_and_a_replayed_batch_changes_nothing(topic, table):
     job = windows.HOURLY_RIDES
     send(topic, "08:10", "20:00")
