@@ -51,6 +51,11 @@ def day_of(time: str) -> Column:
     return F.col(time).cast("date")
 
 
+def week_of(time: str) -> Column:
+    """The Monday of the time's week, as a date."""
+    return F.trunc(day_of(time), "week")
+
+
 def month_of(time: str) -> Column:
     """The first day of the time's month, as a date."""
     return F.trunc(day_of(time), "month")

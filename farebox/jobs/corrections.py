@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.clock import month_of
+from farebox.functions.clock import month_of, week_of
 from farebox.operators.checks import require_schema
 from farebox.operators.merge import upsert
 from farebox.operators.partitioning import balance_by_count, rebalance
@@ -48,8 +48,10 @@ def store_keyed_trips(table: VersionedTable, trips: DataFrame, service: Service)
 
     The table is partitioned by pickup month rather than by file. The pickup is part of the key, so a trip
     never moves between partitions and a merge rewrites only the months that the delivery has pickups in.
+    A month is written week by week, so that even a delivery of one month keeps several tasks busy.
     """
-    return table.overwrite(rebalance(_keyed(trips, service, written_in=None), ["pickup_month"]), "pickup_month")
+    keyed = _keyed(trips, service, written_in=None)
+    return table.overwrite(rebalance(keyed, ["pickup_month"], week_of(service.pickup)), "pickup_month")
 
 
 def merge_corrections(table: VersionedTable, delivery: DataFrame, service: Service) -> DataFrame:
@@ -59,7 +61,8 @@ def merge_corrections(table: VersionedTable, delivery: DataFrame, service: Servi
     """
     stored = table.version()
     incoming = _keyed(delivery, service, written_in=stored.number + 1).select(*stored.schema.names)
-    merged = table.merge(incoming, partial(upsert, keys=raw_key(service), matched="replaced_a_row"))
+    by_key = partial(upsert, keys=raw_key(service), matched="replaced_a_row")
+    merged = table.merge(incoming, by_key, split_by=week_of(service.pickup))
     changed = F.when(F.col("replaced_a_row"), "updated").otherwise("inserted")
     action = F.when(F.col("written_in") == merged.number, changed).otherwise("kept")
     return table.read(merged.number).withColumn("merge_action", action).drop(*BOOKKEEPING)

@@ -8,27 +8,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Partitions are counted under this many hash values, which bounds the counts that leave the cluster.
 COUNTED_SLOTS = 4096
 
-# A partition with more than this share of the rows is split into ``SALTS`` parts before the shuffle.
+# A partition with more than this share of the rows, and more than this many, is split into ``SALTS`` parts.
 HOT_SHARE = 0.1
+HOT_ROWS = 50_000
 SALTS = 16
 
 # A million trips make a Parquet file of some 20 MB, which a shuffle would hardly improve.
 FULL_FILE_ROWS = 1_000_000
 
 
-def rebalance(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together, and let Spark size the tasks at run time.
+def rebalance(rows: DataFrame, partition_by: Sequence[str], split_by: Column | None = None) -> DataFrame:
+    """Bring each partition's rows together, or each of its parts by ``split_by``, and let Spark size the tasks.
 
-    Small partitions share a task and get one file each; those beyond Spark's advisory partition size are
-    split. The rows are evaluated once, so this suits the output of joins and aggregations.
+    Small parts share a task and get one file each; those beyond Spark's advisory partition size are split
+    further at run time. The rows are evaluated once, so this suits the output of joins and aggregations.
     """
-    return rows.hint("rebalance", *partition_by)
+    if split_by is None:
+        return rows.hint("rebalance", *partition_by)
+    return rows.withColumn("_part", split_by).hint("rebalance", *partition_by, "_part").drop("_part")
 
 
 def balance_by_count(rows: DataFrame, partition_by: Sequence[str], full_file_rows: int = FULL_FILE_ROWS) -> DataFrame:
@@ -48,7 +51,7 @@ def balance_by_count(rows: DataFrame, partition_by: Sequence[str], full_file_row
     total = sum(size.rows for size in sizes)
     if total >= full_file_rows * sum(size.pieces for size in sizes):
         return rows
-    hot = [size.slot for size in sizes if size.rows > total * HOT_SHARE]
+    hot = [size.slot for size in sizes if size.rows > max(total * HOT_SHARE, HOT_ROWS)]
     # The task's number parts copies of a row, and unlike a random salt it is the same when the task runs again.
     salt = F.when(slot.isin(hot), F.pmod(F.xxhash64(task, "*"), F.lit(SALTS)))
-    return rebalance(rows.withColumn("_salt", salt), [*partition_by, "_salt"]).drop("_salt")
+    return rebalance(rows, partition_by, salt)

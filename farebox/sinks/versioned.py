@@ -119,7 +119,7 @@ class VersionedTable:
         column = version.schema[version.partition_by]
         names = literal_rows(self.spark, zip(version.partitions), record(_name=TEXT))
         chosen = names.withColumn(column.name, F.col("_name").cast(column.dataType)).where(condition)
-        return [name for name, _ in chosen.collect()]
+        return [name for (name,) in chosen.select("_name").collect()]
 
     def reset(self, schema: StructType, partition_by: str, notes: Mapping[str, Any] | None = None) -> Version:
         """Commit an empty table without earlier notes."""
@@ -163,15 +163,17 @@ class VersionedTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         evolve: bool = False,
         conflicts: Callable[[DataFrame], Iterable[Any]] | None = None,
+        split_by: Column | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> Version:
         """Add rows; the partitions in which they meet stored rows become ``combine(stored, incoming)``.
 
         The new rows are written first, which computes them once. ``conflicts(incoming)`` then names the
-        partitions to combine; without it they are all that have both stored and new rows.
+        partitions to combine; without it they are all that have both stored and new rows. Both writes are
+        rebalanced, with ``split_by`` as in ``rebalance``.
         """
         rows, base = self._evolved(rows) if evolve else (rows, self.version())
-        incoming = self._write_balanced(rows, base)
+        incoming = self._write_balanced(rows, base, split_by)
         if conflicts and incoming and base.folders:
             combined = _keys(conflicts(self._load(incoming, base.schema)))
         else:
@@ -179,7 +181,7 @@ class VersionedTable:
         folders = _without(_together(base.folders, incoming), combined)
         if combined:
             sides = [self._load(_only(side, combined), base.schema) for side in (base.folders, incoming)]
-            folders = _together(folders, self._write_balanced(combine(*sides), base))
+            folders = _together(folders, self._write_balanced(combine(*sides), base, split_by))
         return self._commit(base, "merge", self._compacted(folders, base), notes)
 
     def delete(self, condition: Column) -> Version:
@@ -224,8 +226,8 @@ class VersionedTable:
         writer.parquet(str(folder), "append", base.partition_by)
         return {unquote(name.partition("=")[2]): [f"{folder.name}/{name}"] for name in folder.names()}
 
-    def _write_balanced(self, rows: DataFrame, base: Version) -> Folders:
-        return self._write(rebalance(rows, [base.partition_by]), base)
+    def _write_balanced(self, rows: DataFrame, base: Version, split_by: Column | None = None) -> Folders:
+        return self._write(rebalance(rows, [base.partition_by], split_by), base)
 
     def _compacted(self, folders: Folders, base: Version) -> Folders:
         crowded = {key: paths for key, paths in folders.items() if len(paths) > MAX_FOLDERS}

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.clock import month_of
+from farebox.functions.clock import month_of, week_of
 from farebox.operators.merge import upsert
 from farebox.operators.partitioning import rebalance
 from farebox.schemas import DATE, DOUBLE, RAW_TABLES, TIME
@@ -31,8 +31,9 @@ def update_facts(
     gained are appended to the table's schema. A run is one commit, so a stopped or repeated run neither loses
     nor doubles a trip.
     """
+    week = week_of("pickup_datetime")
     if not table.exists():
-        return table.overwrite(rebalance(_facts(raw, zones, payment_types), ["pickup_month"]), "pickup_month")
+        return table.overwrite(rebalance(_facts(raw, zones, payment_types), ["pickup_month"], week), "pickup_month")
     cutoff = F.lit(latest_pickup(table)).cast(TIME) - F.lit(lookback)
 
     def months_with_known_trips(incoming: DataFrame) -> set[str]:
@@ -42,8 +43,8 @@ def update_facts(
 
     # The pickup is part of the trip key, so filtering before deduplication drops whole trips, in the scan.
     newer = {service: rows.where(F.col(service.pickup) > cutoff) for service, rows in raw.items()}
-    facts = _facts(newer, zones, payment_types)
-    return table.merge(facts, partial(upsert, keys=["trip_id"]), evolve=True, conflicts=months_with_known_trips)
+    facts, by_trip_id = _facts(newer, zones, payment_types), partial(upsert, keys=["trip_id"])
+    return table.merge(facts, by_trip_id, evolve=True, conflicts=months_with_known_trips, split_by=week)
 
 
 def latest_pickup(table: VersionedTable) -> str | None:

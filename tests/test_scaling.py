@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark import TaskContext
 
-from farebox.operators.partitioning import balance_by_count
+from farebox.operators.partitioning import HOT_ROWS, balance_by_count
 from farebox.plans import all_plans
 from farebox.schemas import GREEN
 from farebox.session import configured
@@ -64,7 +64,7 @@ def test_a_write_is_whole_although_every_task_fails_once(spark, tmp_path):
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("made-up loss of an executor")
 
-    rows = spark.range(3000, numPartitions=3).selectExpr("id", "least(id % 6, 3) AS day")
+    rows = spark.range(3 * HOT_ROWS, numPartitions=3).selectExpr("id", "least(id % 6, 3) AS day")
     balanced = balance_by_count(rows.mapInArrow(fail_after_the_first_attempt, rows.schema), ["day"])
     table = VersionedTable(spark, tmp_path)
     table.overwrite(balanced.mapInArrow(fail_after_the_first_attempt, rows.schema), "day")
