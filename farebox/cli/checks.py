@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.jobs import publishing
 from farebox.operators.checks import require_none
 from farebox.plans import quality
-from farebox.sinks.versioned import VersionedTable
 
 OFFENDERS = {
     "not-null": lambda spark, data_dir: quality.dq_not_null(spark, data_dir).where("NOT passed"),
@@ -40,8 +39,7 @@ def publish_trips(spark: SparkSession, *, trips: str, table: str) -> DataFrame:
     return publishing.publish(spark.read.parquet(trips), publishing.YELLOW_EXPECTATIONS, table)
 
 
-def publish_files(spark: SparkSession, *, trips: str, table: str, audit_table: str) -> None:
-    """Publish each monthly yellow file without a null pickup to a versioned table; exits non-zero if any has one."""
-    rows, stored = spark.read.parquet(trips), VersionedTable(spark, table)
-    counts = publishing.publish_updates(rows, publishing.YELLOW_FILE_EXPECTATIONS, stored, "file_month", audit_table)
-    publishing.raise_on_violation(counts)
+def publish_files(spark: SparkSession, *, trips: str, table: str) -> None:
+    """Publish each monthly yellow file without a null pickup to a table; exits non-zero if any file has one."""
+    rows, rules = spark.read.parquet(trips), publishing.YELLOW_FILE_EXPECTATIONS
+    publishing.raise_on_violation(publishing.publish_updates(rows, rules, table, "file_month"))

@@ -11,8 +11,7 @@ from farebox.errors import CheckFailed
 from farebox.operators.expectations import Expectation, audit, survives
 from farebox.operators.lookup import broadcast_if_small
 from farebox.operators.partitioning import balance_by_count
-from farebox.sinks.catalog import save_table
-from farebox.sinks.versioned import VersionedTable
+from farebox.sinks.catalog import replace_table_partitions, save_table
 
 YELLOW_EXPECTATIONS = (
     Expectation("valid_vendor", "vendorid IS NOT NULL", "drop"),
@@ -36,30 +35,24 @@ def publish(rows: DataFrame, expectations: Sequence[Expectation], table: str) ->
     return counts
 
 
-def publish_updates(
-    rows: DataFrame, expectations: Sequence[Expectation], table: VersionedTable, update: str, audit_table: str
-) -> DataFrame:
+def publish_updates(rows: DataFrame, expectations: Sequence[Expectation], table: str, update: str) -> DataFrame:
     """Publish each value of the column ``update`` as a partition, unless it violates a ``fail`` expectation.
 
-    All updates are checked in one pass before any row is written, and those that pass are written in one
-    more. A failed update leaves its partition as it was. Returns the counts, as stored in ``audit_table``.
+    All updates are checked before any row is written, and a failed one leaves its partition as it was.
+    Returns the counts per update, which are recorded in ``<table>_expectations``.
     """
-    counts = save_table(audit(rows, expectations, per=[update]), audit_table)
+    counts = save_table(audit(rows, expectations, per=[update]), f"{table}_expectations")
     failed = broadcast_if_small(counts.where(VIOLATED).select(F.col(update).alias("_failed")))
     passing = rows.where(survives(expectations)).join(failed, F.col(update).eqNullSafe(F.col("_failed")), "left_anti")
-    passing = balance_by_count(passing, [update])
-    if table.exists():
-        table.replace_partitions(passing)
-    else:
-        table.overwrite(passing, update)
+    replace_table_partitions(balance_by_count(passing, [update]), table, [update])
     return counts
 
 
-def update_statuses(counts: DataFrame, table: VersionedTable, update: str) -> DataFrame:
-    """Per update of ``publish_updates``: its size, its violations, its fate and its rows in the table."""
+def update_statuses(counts: DataFrame, published: DataFrame, update: str) -> DataFrame:
+    """Per update of ``publish_updates``: its size, its violations, its fate and its ``published`` rows."""
     failing = F.zeroifnull(F.sum(F.when(F.expr(VIOLATED), F.col("failing_rows")))).alias("failing_rows")
     updates = counts.groupBy(update).agg(F.max("input_rows").alias("input_rows"), failing)
-    stored = table.read().groupBy(F.col(update).alias("_stored")).count()
+    stored = published.groupBy(F.col(update).alias("_stored")).count()
     return updates.join(stored, F.col(update).eqNullSafe(F.col("_stored")), "left").select(
         *updates.columns,
         F.when(F.col("failing_rows") > 0, "failed").otherwise("published").alias("status"),

@@ -13,7 +13,6 @@ from farebox.jobs.revenue import monthly_revenue
 from farebox.operators import checks
 from farebox.operators.union import stack_tagged
 from farebox.schemas import YELLOW
-from farebox.sinks.versioned import VersionedTable
 from farebox.sources.tables import raw_table, raw_trips
 from farebox.warehouse import marts, trips
 from farebox.warehouse.build import SOURCES
@@ -97,9 +96,6 @@ def expect_warn_and_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expect_fail_before_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each monthly yellow file unless a pickup time in it is null, and report every file's fate."""
-    workspace, rows = Workspace(spark, "expectations"), raw_table(spark, data_dir, YELLOW.table)
-    table = VersionedTable(spark, workspace.path("yellow_trips"))
-    counts = publishing.publish_updates(
-        rows, publishing.YELLOW_FILE_EXPECTATIONS, table, "file_month", workspace.table("file_audit")
-    )
-    return publishing.update_statuses(counts, table, "file_month")
+    rows, table = raw_table(spark, data_dir, YELLOW.table), Workspace(spark, "expectations").table("yellow_trips")
+    counts = publishing.publish_updates(rows, publishing.YELLOW_FILE_EXPECTATIONS, table, "file_month")
+    return publishing.update_statuses(counts, spark.table(table), "file_month")

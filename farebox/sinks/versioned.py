@@ -18,7 +18,6 @@ from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -224,7 +223,7 @@ class VersionedTable:
         writer = require_schema(rows, base.schema).write
         folder = ScratchFolder(self.spark, self._data, "write=")
         writer.parquet(str(folder), "append", base.partition_by)
-        return {unquote(name.partition("=")[2]): [f"{folder.name}/{name}"] for name in folder.names()}
+        return {value: [f"{folder.name}/{name}"] for value, name in folder.partition_folders().items()}
 
     def _write_balanced(self, rows: DataFrame, base: Version, split_by: Column | None = None) -> Folders:
         return self._write(rebalance(rows, [base.partition_by], split_by), base)

@@ -33,6 +33,7 @@ class SharedPath:
         return self._files.exists(self._path)
 
     def size(self) -> int:
+        """A file's length in bytes."""
         return self._files.getFileStatus(self._path).getLen()
 
     def make_folder(self) -> None:
@@ -45,7 +46,12 @@ class SharedPath:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def partition_folders(self) -> dict[str, str]:
+        """The names of the ``<column>=<value>`` folders that Spark wrote here, by their unescaped value."""
+        return {unquote(name.partition("=")[2]): name for name in self.names()}
+
     def read_text(self) -> str:
+        """The whole content of a small file."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode()

@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from farebox.errors import UsageError
 from farebox.names import qualified
 from farebox.operators.union import stack
 from farebox.operators.windows import duration
 from farebox.sinks.versioned import VersionedTable
+from farebox.storage import SharedPath
 from farebox.streaming.topics import Start, Topic
 
+# A topic, and the function that turns its messages into rows.
 Feed = tuple[Topic, Callable[[DataFrame], DataFrame]]
 
 
@@ -30,6 +33,7 @@ class RunOptions:
     every: timedelta | None = None
 
     def writer(self, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
+        """A writer of the stream with its checkpoint and trigger set."""
         trigger = {"processingTime": duration(self.every)} if self.every else {"availableNow": True}
         return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
@@ -71,6 +75,7 @@ class TableJob(ABC):
         """Bring the table up to date with a decoded batch, in one commit that carries ``notes``."""
 
     def on_batch(self, batch: DataFrame, number: int, table: VersionedTable) -> None:
+        """Apply a batch, unless the table has it already."""
         if number > table.version().notes["batch"]:
             self.apply(batch, table, {"batch": number})
 
@@ -83,7 +88,11 @@ class TableJob(ABC):
         """
         if full_refresh or not table.exists():
             table.reset(self.schema(), self.partition_by, {"checkpoint": uuid4().hex, "batch": -1})
-        checkpoint = f"{table.root}/checkpoints/{table.version().notes['checkpoint']}"
+        notes = table.version().notes
+        checkpoint = f"{table.root}/checkpoints/{notes.get('checkpoint')}"
+        # A new checkpoint would number its batches from 0 again, and they would be taken for replays.
+        if notes.get("batch") != -1 and not SharedPath(table.spark, checkpoint).exists():
+            raise UsageError(f"{table.root} has no checkpoint to resume from; it needs a full refresh")
         writer = options.writer(self.decode(topic.stream(checkpoint, options.start)), checkpoint)
         return writer.foreachBatch(lambda batch, number: self.on_batch(batch, number, table)).start()
 

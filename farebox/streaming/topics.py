@@ -84,7 +84,7 @@ class FolderTopic:
 
     def _segments(self) -> int:
         """The number of the next segment."""
-        return max((int(name.partition("=")[2]) + 1 for name in SharedPath(self.spark, self.folder).names()), default=0)
+        return max(map(int, SharedPath(self.spark, self.folder).partition_folders()), default=-1) + 1
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,6 @@ from farebox.jobs import publishing
 from farebox.operators import checks
 from farebox.operators.expectations import Expectation, audit, enforce
 from farebox.schemas import INT, TEXT, record
-from farebox.sinks.versioned import VersionedTable
 from tests.comparing import assert_rows
 from tests.made_up import at, frame, rows_of, yellow_trip
 
@@ -79,15 +78,15 @@ def test_a_failed_expectation_leaves_the_published_table_alone(spark, schema):
     assert spark.table(table).count() == 1
 
 
-def test_a_failed_update_keeps_its_month_and_spares_the_others(spark, schema, tmp_path):
-    table = VersionedTable(spark, tmp_path / "trips")
+def test_a_failed_update_keeps_its_month_and_spares_the_others(spark, schema):
+    table = f"{schema}.trips"
 
     def publish(*trips):
         rows, rules = frame(spark, "yellow_tripdata", trips), publishing.YELLOW_FILE_EXPECTATIONS
-        return publishing.publish_updates(rows, rules, table, "file_month", f"{schema}.audit")
+        return publishing.publish_updates(rows, rules, table, "file_month")
 
     publish(yellow_trip(total_amount=1.0))
     counts = publish(yellow_trip(total_amount=2.0), yellow_trip(None), yellow_trip("2024-03-01", total_amount=3.0))
-    assert_rows(table.read().select("file_month", "total_amount"), [("2024-02", 1.0), ("2024-03", 3.0)])
-    statuses = publishing.update_statuses(counts, table, "file_month")
+    assert_rows(spark.table(table).select("file_month", "total_amount"), [("2024-02", 1.0), ("2024-03", 3.0)])
+    statuses = publishing.update_statuses(counts, spark.table(table), "file_month")
     assert_rows(statuses, [("2024-02", 2, 1, "failed", 1), ("2024-03", 1, 0, "published", 1)])

@@ -183,7 +183,7 @@ def test_stale_sources_warn_and_then_fail(farebox, clean_dir):
 def test_only_a_failing_expectation_fails_the_command(farebox, awkward_dir):
     trips = f"--trips {awkward_dir}/yellow_tripdata.parquet"
     assert "valid_vendor" in farebox(f"publish-trips {trips} --table {{schema}}.published")
-    assert "valid_dt" in farebox(f"publish-files {trips} --table {{out}}/t --audit-table {{schema}}.audit", exit_code=1)
+    assert "valid_dt" in farebox(f"publish-files {trips} --table {{schema}}.files", exit_code=1)
 
 
 def test_versioned_table_commands(farebox):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import shutil
 from collections import Counter
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -15,6 +16,7 @@ from pyarrow import parquet
 from pyspark.errors import StreamingQueryException
 
 from farebox.cli.addresses import topic_at
+from farebox.errors import UsageError
 from farebox.functions.clock import MAX_EPOCH_MILLIS
 from farebox.operators.expectations import Expectation, enforce
 from farebox.parallel import side_by_side
@@ -161,6 +163,17 @@ def test_a_resumed_job_reads_only_new_messages_and_a_full_refresh_all(topic, tab
     assert hours(windows.HOURLY_RIDES.results(table)) == {8: 3}
 
 
+def test_a_table_without_its_checkpoint_asks_for_a_full_refresh(spark, topic, table, tmp_path):
+    send(topic, "08:10")
+    windows.HOURLY_RIDES.drain(topic, table)
+    shutil.copytree(table.root, tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoints"))
+    restored = VersionedTable(spark, tmp_path / "restored")
+    send(topic, "08:20")
+    with pytest.raises(UsageError, match="full refresh"):
+        windows.HOURLY_RIDES.drain(topic, restored)
+    assert hours(windows.HOURLY_RIDES.drain(topic, restored, full_refresh=True)) == {8: 2}
+
+
 def test_a_backlog_can_be_drained_in_several_batches(spark, topic, table):
     for time in ("08:10", "09:10", "08:20"):
         send(topic, time)
