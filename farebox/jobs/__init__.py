@@ -1 +1 @@
-"""Batch jobs. Each takes its inputs, outputs and parameters as arguments and can be run again safely."""
+"""Batch jobs. Each takes its inputs, outputs and parameters as arguments."""

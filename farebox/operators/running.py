@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from farebox.schemas import BIGINT, DOUBLE, record
 from farebox.sources.literals import literal_rows
 
-MAX_BLOCKS = 4096
+# Blocks are hashed to tasks, so it takes several per task to load the tasks evenly.
+BLOCKS_PER_TASK = 16
+MAX_BLOCKS = 16_384
 
 
 def with_earlier_max(
@@ -39,7 +41,9 @@ def with_earlier_max(
 
 
 def _with_block(rows: DataFrame, order: str) -> DataFrame:
-    count = min(max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2), MAX_BLOCKS)
-    cuts = rows.approxQuantile(order, [step / count for step in range(1, count)], 0.1 / count)
-    splits = [-math.inf, *(sorted(set(cuts)) or [0.0]), math.inf]
+    count = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * BLOCKS_PER_TASK, MAX_BLOCKS)
+    # As SQL text, thousands of shares take one call into the JVM instead of one each.
+    shares = F.expr(f"array({', '.join(f'{step / count}D' for step in range(1, count))})")
+    (cuts,) = rows.agg(F.percentile_approx(F.col(order).cast("double"), shares, accuracy=4 * count)).first()
+    splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
     return Bucketizer(splits=splits, inputCol=order, outputCol="_block").transform(rows)

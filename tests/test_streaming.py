@@ -282,12 +282,12 @@ def test_windows_are_upserted_into_a_database(spark, database, topic, tmp_path):
     assert hours(database.read(spark, "hourly_rides")) == {8: 2, 9: 1}
 
 
-@pytest.mark.parametrize(("keys", "expected"), [([], [1, 2, 3]), (["zone"], [3])])
+@pytest.mark.parametrize(("keys", "expected"), [([], [1, 2, 3]), (["slot", "zone"], [3])])
 def test_a_database_takes_each_batch_of_each_stream_once(spark, database, keys, expected):
     sink = DatabaseSink(database, f"replayed_{len(keys)}", keys)
     for stream, batch, value in [(7, 0, 1), (7, 0, 1), (7, 1, 2), (8, 0, 3), (7, 1, 2)]:
-        sink.write(rows_of(spark, "zone int, trips int", [(None, value)]), stream, batch)
-    assert_rows(database.read(spark, sink.table), [(None, value) for value in expected])
+        sink.write(rows_of(spark, "slot int, zone int, trips int", [(8, None, value)]), stream, batch)
+    assert_rows(database.read(spark, sink.table), [(8, None, value) for value in expected])
 
 
 def test_a_broker_address_becomes_connector_options_and_records_become_messages(spark):
