@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.jobs import publishing
 from farebox.operators.checks import require_none
 from farebox.plans import quality
+from farebox.sources.tables import read_trips
 
 OFFENDERS = {
     "not-null": lambda spark, data_dir: quality.dq_not_null(spark, data_dir).where("NOT passed"),
@@ -36,10 +37,10 @@ def check_freshness(spark: SparkSession, *, data_dir: str, at: datetime | None =
 
 def publish_trips(spark: SparkSession, *, trips: str, table: str) -> DataFrame:
     """Publish yellow trips without those that lack a vendor, and record all violated expectations."""
-    return publishing.publish(spark.read.parquet(trips), publishing.YELLOW_EXPECTATIONS, table)
+    return publishing.publish(read_trips(spark, trips), publishing.YELLOW_EXPECTATIONS, table)
 
 
 def publish_files(spark: SparkSession, *, trips: str, table: str) -> None:
     """Publish each monthly yellow file without a null pickup to a table; exits non-zero if any file has one."""
-    rows, rules = spark.read.parquet(trips), publishing.YELLOW_FILE_EXPECTATIONS
+    rows, rules = read_trips(spark, trips), publishing.YELLOW_FILE_EXPECTATIONS
     publishing.raise_on_violation(publishing.publish_updates(rows, rules, table, "file_month"))

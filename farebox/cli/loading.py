@@ -15,7 +15,7 @@ from farebox.sinks.catalog import create_schema
 from farebox.sinks.database import CHUNK_ROWS
 from farebox.sources import catalog
 from farebox.sources.csv_files import read_head
-from farebox.sources.tables import raw_trips
+from farebox.sources.tables import raw_trips, read_trips
 
 
 def import_months(spark: SparkSession, *, service: ServiceName, source: str, data_dir: str) -> None:
@@ -85,7 +85,7 @@ def load_months(
     spark: SparkSession, *, trips: str, first_month: str, last_month: str, dataset: str, table: str
 ) -> None:
     """Copy monthly files (yyyy-MM) to a dataset folder and load them into one table, replacing it."""
-    print(f"loaded {loading.load_months(spark.read.parquet(trips), first_month, last_month, dataset, table)} rows")
+    print(f"loaded {loading.load_months(read_trips(spark, trips), first_month, last_month, dataset, table)} rows")
 
 
 def backfill(

@@ -16,6 +16,7 @@ from farebox.errors import UsageError
 from farebox.operators.expectations import Expectation, enforce
 from farebox.schemas import ServiceName
 from farebox.sinks.versioned import VersionedTable
+from farebox.sources.tables import read_trips
 from farebox.streaming import lateness, windows
 from farebox.streaming.database import DatabaseSink
 from farebox.streaming.messages import GREEN_TRIPS, RIDES, green_rows, ride_rows
@@ -52,7 +53,7 @@ def publish_messages(spark: SparkSession, *, service: ServiceName, trips: str, t
     target = topic_at(spark, topic)
     if isinstance(target, ArchivedTopic):
         raise UsageError(f"{topic} names an archive, which takes no new messages")
-    target.publish(messages.encode(spark.read.parquet(trips)))
+    target.publish(messages.encode(read_trips(spark, trips)))
 
 
 def keep_table(

@@ -12,11 +12,12 @@ from farebox.jobs import corrections, layouts
 from farebox.schemas import SERVICES, ServiceName
 from farebox.sinks.parquet import require_apart, write_files
 from farebox.sinks.versioned import VersionedTable
+from farebox.sources.tables import read_trips
 
 
 def append_months(spark: SparkSession, *, table: str, delivery: str, evolve: bool = False) -> None:
     """Add a delivery's new months to the versioned table in a folder, creating it if absent."""
-    stored, rows = VersionedTable(spark, table), spark.read.parquet(delivery)
+    stored, rows = VersionedTable(spark, table), read_trips(spark, delivery)
     if stored.exists():
         corrections.append_new_months(stored, rows, evolve)
     else:
@@ -25,12 +26,12 @@ def append_months(spark: SparkSession, *, table: str, delivery: str, evolve: boo
 
 def replace_month(spark: SparkSession, *, table: str, delivery: str, month: str) -> None:
     """Swap one month (yyyy-MM) of a versioned table for that month of a delivery."""
-    corrections.reprocess_month(VersionedTable(spark, table), spark.read.parquet(delivery), month)
+    corrections.reprocess_month(VersionedTable(spark, table), read_trips(spark, delivery), month)
 
 
 def merge_corrections(spark: SparkSession, *, table: str, delivery: str, service: ServiceName) -> DataFrame | None:
     """Upsert a delivery into a versioned table of distinct trips, creating it if absent."""
-    stored, rows = VersionedTable(spark, table), spark.read.parquet(delivery)
+    stored, rows = VersionedTable(spark, table), read_trips(spark, delivery)
     if stored.exists():
         return corrections.merge_corrections(stored, rows, SERVICES[service]).groupBy("merge_action").count()
     corrections.store_keyed_trips(stored, rows, SERVICES[service])
@@ -68,14 +69,14 @@ def partition_by_time(
     cluster_by: Sequence[str] = (),
 ) -> None:
     """Store trips as a table with a partition per day or month of a time column, sorted within each file."""
-    layouts.TimeLayout(time, partition, grain, cluster_by).store(spark.read.parquet(trips), table)
+    layouts.TimeLayout(time, partition, grain, cluster_by).store(read_trips(spark, trips), table)
 
 
 def partition_by_range(
     spark: SparkSession, *, trips: str, table: str, column: str, start: int, end: int, width: int
 ) -> None:
     """Store trips as a table with a partition per range of an integer column."""
-    layouts.store_by_range(spark.read.parquet(trips), table, column, start, end, width)
+    layouts.store_by_range(read_trips(spark, trips), table, column, start, end, width)
 
 
 def archive_messages(spark: SparkSession, *, messages: str, table: str, day: date | None = None) -> None:

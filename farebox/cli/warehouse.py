@@ -13,7 +13,7 @@ from farebox.jobs import lakehouse, revenue, tips
 from farebox.operators.checks import require_none
 from farebox.schemas import GREEN, YELLOW
 from farebox.sinks.versioned import VersionedTable
-from farebox.sources.tables import create_raw_views, raw_table
+from farebox.sources.tables import create_raw_views, raw_table, read_trips
 from farebox.warehouse import build, incremental
 from farebox.warehouse.marts import zones_in
 
@@ -104,7 +104,7 @@ def update_facts(
 
     With a look-back, late and corrected trips of that many days before the latest pickup are merged too.
     """
-    raw = {service: spark.read.parquet(path) for service, path in ((GREEN, green), (YELLOW, yellow)) if path}
+    raw = {service: read_trips(spark, path) for service, path in ((GREEN, green), (YELLOW, yellow)) if path}
     if not raw:
         raise UsageError("name green trips, yellow trips or both")
     lookups = zones_in(spark, data_dir), raw_table(spark, data_dir, "payment_type_lookup")
@@ -113,9 +113,9 @@ def update_facts(
 
 def train_tips(spark: SparkSession, *, trips: str, model: str) -> DataFrame:
     """Fit the linear tip model and store it under a table name."""
-    return tips.train_tip_model(spark.read.parquet(trips), model)
+    return tips.train_tip_model(read_trips(spark, trips), model)
 
 
 def predict_tips(spark: SparkSession, *, trips: str, model: str, output: str) -> None:
     """Write trips with the tips that a stored model predicts to a new Parquet folder."""
-    tips.predict_tips(spark.read.parquet(trips), model).write.parquet(output)
+    tips.predict_tips(read_trips(spark, trips), model).write.parquet(output)

@@ -12,6 +12,7 @@ from farebox.errors import UsageError
 from farebox.names import qualified, quoted, text_literal
 from farebox.operators.checks import require_schema
 from farebox.operators.partitioning import balance_by_count
+from farebox.sources.catalog import create_statement
 from farebox.storage import SharedPath
 
 
@@ -49,7 +50,7 @@ def replace_table_partitions(rows: DataFrame, table: str, partition_by: Sequence
     spark, name = rows.sparkSession, qualified(table)
     definition = _definition(rows.schema, partition_by)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition} OPTIONS (partitionOverwriteMode 'dynamic')")
-    if "'partitionoverwritemode' = 'dynamic'" not in spark.sql(f"SHOW CREATE TABLE {name}").first()[0].lower():
+    if "'partitionoverwritemode' = 'dynamic'" not in create_statement(spark, table).lower():
         raise UsageError(f"{table} lacks the option partitionOverwriteMode 'dynamic'; a write would empty it")
     require_schema(rows, spark.table(name).schema).write.insertInto(name, overwrite=True)
     return spark.table(name)
@@ -58,7 +59,7 @@ def replace_table_partitions(rows: DataFrame, table: str, partition_by: Sequence
 def create_external_table(
     spark: SparkSession, table: str, location: str, schema: StructType | None = None, partition_by: Sequence[str] = ()
 ) -> None:
-    """Create or replace a table over Parquet files in place. Without ``schema`` the files tell it."""
+    """Create or replace a table over Parquet files in place. Without ``schema``, files and folders tell it."""
     name = qualified(table)
     statement = f"CREATE TABLE {name} {_definition(schema, partition_by)} {_location(spark, location)}"
     try:
@@ -70,7 +71,8 @@ def create_external_table(
             raise
         spark.sql(f"DROP TABLE {name}")
         spark.sql(statement)
-    if partition_by:
+    # A partitioned table shows no rows until the catalog has been told of its folders.
+    if partition_by or (schema is None and "\nPARTITIONED BY" in create_statement(spark, table)):
         spark.catalog.recoverPartitions(name)
 
 

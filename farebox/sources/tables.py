@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from farebox.schemas import RAW_TABLES, SERVICES, Service
+from farebox.schemas import RAW_TABLES, SERVICES, TIME, Service
 from farebox.storage import SharedPath
 
 
@@ -34,6 +34,16 @@ def create_raw_views(spark: SparkSession, data_dir: str) -> None:
             raw_table(spark, data_dir, name).createOrReplaceTempView(name)
 
 
+def read_trips(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet trips of any origin as the jobs expect them: with lower-case names and wall-clock times.
+
+    A time that was stored with a zone is read as the wall clock of the session's time zone.
+    """
+    trips = spark.read.parquet(path)
+    zoned = {name: trips[name].cast(TIME) for name, kind in trips.dtypes if kind == "timestamp"}
+    return trips.withColumns(zoned).toDF(*map(str.lower, trips.columns))
+
+
 def read_parquet(spark: SparkSession, path: str, if_empty: StructType) -> DataFrame:
     """A file, folder or wildcard with the schema of its files, or with ``if_empty`` if it holds none."""
     try:

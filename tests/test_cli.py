@@ -12,6 +12,7 @@ from farebox.plans import all_plans, streams_sql, warehouse_sql
 from farebox.sinks.csv_files import write_lookup
 from farebox.sinks.versioned import VersionedTable
 from farebox.sources.tables import raw_table
+from farebox.streaming.messages import RIDES
 from farebox.streaming.windows import HOURLY_TIPS
 from farebox.warehouse.build import SOURCES
 from tests.comparing import assert_matches_sql, assert_rows, rows_per_file, run_sql
@@ -206,6 +207,17 @@ def test_merging_commands(spark, farebox, small_dir, tmp_path):
     assert_rows(VersionedTable(spark, tmp_path / "facts").read().select(*expected.columns), expected.fetchall())
 
 
+def test_trips_with_other_spellings_and_zoned_times_are_understood(spark, farebox, clean_dir, tmp_path):
+    trips = raw_table(spark, clean_dir, "yellow_tripdata").withColumnRenamed("vendorid", "VendorID")
+    zoned = trips.withColumn("tpep_pickup_datetime", trips.tpep_pickup_datetime.cast("timestamp"))
+    zoned.write.parquet(f"{tmp_path}/foreign")
+    pickups = [at("2019-01-15"), at("2024-02-01")]
+    farebox("update-facts --table {out}/facts --data-dir {data} --yellow {out}/foreign")
+    assert_rows(VersionedTable(spark, tmp_path / "facts").read().select("pickup_datetime"), zip(pickups))
+    farebox("publish-messages --service yellow --trips {out}/foreign --topic {out}/topic")
+    assert_rows(RIDES.events(spark.read.parquet(f"{tmp_path}/topic")), zip(pickups))
+
+
 def test_layout_commands(spark, farebox, schema):
     trips = "--trips {updates} --table {schema}"
     farebox(f"partition-by-time {trips}.by_time --time tpep_pickup_datetime --partition month --grain month")

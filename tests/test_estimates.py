@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from math import inf, nan
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ from farebox.jobs import tips
 from farebox.operators.regression import fit_linear
 from farebox.plans import reports
 from tests.comparing import assert_rows, run_sql
-from tests.made_up import rows_of
+from tests.made_up import rows_of, write_tables, yellow_trip
 
 FEATURES = list(tips.FEATURES)
 
@@ -27,19 +28,38 @@ def least_squares(data_dir: str) -> tuple[int, np.ndarray, float]:
     return len(values), weights, np.sqrt(np.mean((design @ weights - values[:, -1]) ** 2))
 
 
-def test_the_trained_model_is_the_least_squares_fit(spark, sample_dir):
-    count, weights, rmse = least_squares(sample_dir)
-    assert list(reports.tip_model_train(spark, sample_dir).first()) == pytest.approx([count, *weights, rmse], rel=1e-8)
+@pytest.fixture(scope="module", params=["sample", "odd rows"])
+def trips_dir(request, sample_dir, tmp_path_factory) -> str:
+    """The sample, or made-up trips with repeats, refunds, outliers and missing or endless numbers."""
+    if request.param == "sample":
+        return sample_dir
+    random, amounts = Random(5), [None, nan, inf, 0.0, -12.5, 1.5, 2.25, 7.0, 30.0, 900.0]
+    trips = [
+        yellow_trip(
+            passenger_count=random.choice([None, 0, 1, 1, 2, 6]),
+            **{name: random.choice(amounts) for name in ("trip_distance", "fare_amount", tips.LABEL)},
+        )
+        for _ in range(150)
+    ]
+    tables = {"yellow_tripdata": trips[:100] + trips[:30], "yellow_updates": trips[100:] * 2}
+    return write_tables(tmp_path_factory.mktemp("tipped"), tables)
+
+
+def test_the_trained_model_is_the_least_squares_fit(spark, trips_dir):
+    count, weights, rmse = least_squares(trips_dir)
+    assert list(reports.tip_model_train(spark, trips_dir).first()) == pytest.approx([count, *weights, rmse], rel=1e-8)
+
+
+def test_every_new_trip_gets_the_models_value_or_null(spark, trips_dir):
+    intercept, *weights = least_squares(trips_dir)[1].tolist()
 
+    def prediction(features) -> float | None:
+        usable = None not in features and np.isfinite(features).all()
+        return intercept + float(np.dot(weights, features)) if usable else None
 
-def test_every_new_trip_gets_the_models_value(spark, sample_dir):
-    _, weights, _ = least_squares(sample_dir)
-    result = reports.tip_model_predict(spark, sample_dir)
-    inputs = result.drop("predicted_tip_amount")
-    assert_rows(inputs, run_sql(f"SELECT {', '.join(inputs.columns)} FROM yellow_updates", sample_dir).fetchall())
-    scored = result.toArrow().to_pandas()
-    expected = weights[0] + scored[FEATURES].to_numpy(float) @ weights[1:]
-    np.testing.assert_allclose(scored.predicted_tip_amount, expected, rtol=1e-8, atol=1e-9)
+    trips = run_sql(f"SELECT vendorid, tpep_pickup_datetime, {', '.join(FEATURES)} FROM yellow_updates", trips_dir)
+    expected = [(*trip, prediction(trip[2:])) for trip in trips.fetchall()]
+    assert_rows(reports.tip_model_predict(spark, trips_dir), expected)
 
 
 def test_the_stored_model_predicts_held_out_trips_down_to_their_noise(spark, schema):

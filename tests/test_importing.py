@@ -10,11 +10,12 @@ from pyarrow import parquet
 
 from farebox.errors import CheckFailed, UsageError
 from farebox.jobs import importing
-from farebox.jobs.loading import in_year
+from farebox.jobs.loading import in_year, register_raw_tables
 from farebox.plans import api
 from farebox.schemas import GREEN, YELLOW
+from farebox.sinks.catalog import create_external_table
 from farebox.sources.downloads import read_page_files
-from farebox.sources.tables import raw_table
+from farebox.sources.tables import raw_table, table_path
 from tests.comparing import assert_rows, plan_of
 
 
@@ -48,6 +49,16 @@ def test_monthly_files_that_drift_become_one_table_that_prunes(spark, tmp_path):
         importing.import_months(spark, str(tmp_path / "b"), data_dir, GREEN)
 
 
+def test_imported_months_are_visible_through_the_catalog(spark, schema, tmp_path):
+    data_dir = str(tmp_path / "data")
+    downloads = download(tmp_path / "a", {"yellow_tripdata_2019-01.parquet": {"VendorID": 1}})
+    importing.import_months(spark, downloads, data_dir, YELLOW)
+    register_raw_tables(spark, data_dir, schema, [YELLOW.table])
+    create_external_table(spark, f"{schema}.inferred", table_path(data_dir, YELLOW.table))
+    for name in (YELLOW.table, "inferred"):
+        assert_rows(spark.table(f"{schema}.{name}").select("vendorid", "file_month"), [(1, "2019-01")])
+
+
 def test_a_lookup_with_a_repeated_code_is_refused(spark, tmp_path):
     files = {"good.csv": "Code,Text\n0,N/A\n1,Card\n", "bad.csv": "Code,Text\n1,Card\n1,Cash\n"}
     folder, name = download(tmp_path, files), "payment_type_lookup"
