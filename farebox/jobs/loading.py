@@ -79,13 +79,15 @@ def register_monthly_tables(spark: SparkSession, table: str) -> None:
 
     The names point at the months' folders; no row is copied.
     """
+    monthly = []
     for suffix in ("", "_ext"):
         parent = qualified(table + suffix)
         location = location_of(spark, table + suffix)
         columns = spark.table(parent).drop(*BY_MONTH).schema
         for (partition,) in spark.sql(f"SHOW PARTITIONS {parent}").collect():
             month = partition.partition("=")[2].replace("-", "_")
-            create_external_table(spark, f"{table}_{month}{suffix}", f"{location}/{partition}", columns)
+            monthly.append((f"{table}_{month}{suffix}", f"{location}/{partition}", columns))
+    side_by_side(spark, lambda definition: create_external_table(spark, *definition), monthly)
 
 
 def expose_and_copy(
