@@ -59,11 +59,14 @@ class SharedPath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create this file whole or not at all; raise ``FileExistsError`` if it is already there."""
         draft = SharedPath(self._spark, f"{self._text.rpartition('/')[0]}/_draft_{uuid4().hex}")
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
@@ -85,3 +88,6 @@ class ScratchFolder(SharedPath):
     def remove_at_exit(self) -> None:
         """Have the folder removed when the Spark application ends."""
         self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from farebox.session import is_single_process
 from farebox.sinks.catalog import create_schema
 from farebox.storage import ScratchFolder
 
@@ -14,15 +15,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a session on one machine may go without it."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    """The folder named by ``spark.checkpoint.dir``. Only a session in one process may go without it."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_process(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="farebox-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 class Workspace:
