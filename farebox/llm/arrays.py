@@ -55,9 +55,25 @@ def cut_points(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def dense_ids(keys: np.ndarray) -> np.ndarray:
-    """Numbers from 0 that are equal exactly where the keys are."""
-    return pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.int64)
+def factorized(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in order of appearance, and each key's place among them."""
+    encoded = pa.array(keys).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+
+
+def distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each different pair of small non-negative integers once, in ascending order."""
+    pairs = np.sort(firsts << 32 | seconds)
+    pairs = pairs[run_heads(pairs)]
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the union of some half-open spans, in ascending order."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    gaps = np.ones(len(starts) + 1, bool)
+    gaps[1:-1] = starts[1:] > ends[:-1]
+    return starts[gaps[:-1]], ends[gaps[1:]]
 
 
 def look_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, default: int) -> np.ndarray:

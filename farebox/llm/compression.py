@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.arrays import Texts, Words, count_per_run, dense_ids, offsets_of, owners
+from farebox.llm.arrays import Texts, Words, count_per_run, factorized, offsets_of, owners
 from farebox.llm.tasks import Batches, Columns, annotate, map_batches, slices
 
 LEVEL = 3
@@ -97,8 +97,8 @@ def _repeated_words(words: Words) -> np.ndarray:
     text, ids = owners(words.offsets), words.ids
     starts = np.flatnonzero(text[2:] == text[:-2])
     kinds = ids.max(initial=0) + 1
-    pairs = dense_ids((text[starts] * kinds + ids[starts]) * kinds + ids[starts + 1])
-    windows = dense_ids(pairs * kinds + ids[starts + 2])
+    _, pairs = factorized((text[starts] * kinds + ids[starts]) * kinds + ids[starts + 1])
+    _, windows = factorized(pairs * kinds + ids[starts + 2])
     repeated = starts[np.bincount(windows)[windows] > 1]
     covered = np.zeros(len(words), bool)
     covered[repeated] = covered[repeated + 1] = covered[repeated + 2] = True

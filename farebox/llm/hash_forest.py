@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from farebox.llm.arrays import ranges
 from farebox.llm.tasks import supply_package
@@ -133,7 +134,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, settings: Settings = Settings()) -> DataFrame:
-    """Each query's ``k`` nearest vectors found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine ``score``.
+    """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine ``score``.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds its own id, and ties
     go to the smaller id. Rows take no part if their id is null or their vector is null, empty, zero or has a null or
@@ -154,7 +155,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, settings: Settin
         dealt(vectors, "shard", shards, "block", blocks)
         .groupBy(*cell)
         .cogroup(dealt(queries, "block", blocks, "shard", shards).groupBy(*cell))
-        .applyInArrow(lambda shard, block: _search(shard, block, k, settings), "query_id long, vec_id long, score double")
+        .applyInArrow(lambda shard, block: _search(shard, block, k, settings), from_arrow_schema(FOUND))
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

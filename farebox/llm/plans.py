@@ -5,11 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import byte_bpe, compression, hash_forest, languages, sharding
+from farebox.llm import (
+    byte_bpe,
+    compression,
+    hash_forest,
+    jaccard_join,
+    languages,
+    line_templates,
+    log_bilinear,
+    packing,
+    sharding,
+    suffix_dedup,
+)
 from farebox.llm.tasks import tokenizer_file
 from farebox.workspace import Workspace
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 4096
+END_ID = 1
 SHARDS = 24
 ID_BYTES = 8
 QUERY_EVERY = 50
@@ -48,6 +62,17 @@ def compression_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to the 50-byte strings of earlier ones, with a digest of the bytes that remain."""
+    return suffix_dedup.remove_repeats(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def hash_forest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth vector, among all vectors."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
@@ -69,6 +94,35 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
+    """The place of every piece in sequences of 4096 tokens, with a checksum of its ids and, if wanted, the ids."""
+    pieces = packing.cut_into_pieces(docs, tokenizer_file(WORD_TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, END_ID)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids"))
+    return packing.pack(pieces if with_ids else pieces.drop("token_ids"), SEQUENCE_TOKENS)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every piece of every document with its place in as few sequences of 4096 tokens as the packing finds."""
+    return pack_documents(documents(spark, data_dir), tokenizer_dir)
+
+
+def recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines whose template five or more different texts have, and those lines."""
+    cleaned = line_templates.drop_recurring_lines(_texts(spark, data_dir))
+    return cleaned.select("doc_id", "n_lines", F.size("dropped").cast("long").alias("n_dropped"), "text", "dropped")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group among those linked by a similarity of 0.75 or more in five-word shingles."""
+    return jaccard_join.near_duplicate_groups(documents(spark, data_dir)).drop("digest")
+
+
+def log_bilinear_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a language model learned from six sevenths of the corpus."""
+    scores = log_bilinear.score(documents(spark, data_dir), ~_held_out(7))
+    return scores.withColumn("trained", ~F.col("trained")).withColumnRenamed("trained", "held_out")
+
+
 def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's languages, learned from the labels of three quarters of the corpus."""
     model = languages.train(documents(spark, data_dir).where(~_held_out(4)))
