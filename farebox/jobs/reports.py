@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.clock import hours_between, in_period, year_number
@@ -114,13 +114,11 @@ def payment_shares(api_trips: DataFrame) -> DataFrame:
     text = F.btrim(F.coalesce("payment_type", F.lit("")), F.lit(WHITE_SPACE)).alias("payment_type")
     counts = api_trips.groupBy(text).agg(F.count("*").alias("trips"))
     by_credit = F.sum(F.when(F.lower("payment_type") == "credit", F.col("trips")).otherwise(0))
-    totals = counts.agg(F.struct(F.sum("trips").alias("all"), by_credit.alias("credit"))).scalar()
-    return counts.withColumn("totals", totals).selectExpr(
-        "payment_type",
-        "trips",
-        "100 * trips / totals.all AS share_percent",
-        "100 * totals.credit / totals.all AS credit_percent",
-    )
+    # The totals come from one task, which sees a row per payment text and none of the trips.
+    all_texts = Window.partitionBy()
+    total = F.sum("trips").over(all_texts)
+    shares = {"share_percent": 100 * F.col("trips") / total, "credit_percent": 100 * by_credit.over(all_texts) / total}
+    return counts.withColumns(shares)
 
 
 def tip_summary(api_trips: DataFrame) -> DataFrame:

@@ -4,25 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType
+from pyspark.sql.types import ArrayType, StructType
 
-from farebox.schemas import record
+from farebox.schemas import TEXT, record
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+END_MARK = "_end_mark"
+TEXTS = ArrayType(TEXT)
 
-def with_document(rows: DataFrame, text: str, shape: DataType, name: str) -> DataFrame:
-    """Add column ``name``: the JSON in ``text`` read as ``shape``, or null if it is anything else.
+
+def with_document(rows: DataFrame, text: str, shape: StructType | ArrayType, name: str) -> DataFrame:
+    """Add column ``name``: the JSON in ``text`` read as an object or as ``TEXTS``, or null if it is anything else.
 
     Absent and wrongly typed fields are null and leave the other fields alone.
 
     ``from_json`` by itself overlooks text after the first value and doesn't tell a broken object from an
-    empty one. So the text is parsed inside an envelope, which comes back intact and holding one value only
-    if the text is exactly one complete value.
+    empty one. So the text is parsed as the first element of an array whose second is the text's own hash. A text
+    cannot hold that hash, so the parser finds it there only if the text is exactly one complete value.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"intact":true}'))
-    parsed = F.from_json(envelope, record(values=ArrayType(shape), intact=BooleanType()), STRICT_JSON)
-    values = F.col(f"{name}.values")
+    seal, elements = F.xxhash64(text).cast("string"), F.col(name)
+    if isinstance(shape, StructType):
+        # The parser carries on after a syntax error inside a field that it reads, so this pass reads none of them.
+        element, opening, closing = record(**{END_MARK: TEXT}), f',{{"{END_MARK}":"', '"}]'
+        sound = F.get(elements, 0).isNotNull() & (F.get(elements, 1)[END_MARK] == seal)
+        document = F.from_json(text, shape, STRICT_JSON)
+    else:
+        element, opening, closing = TEXTS, ',["', '"]]'
+        sound, document = F.get(elements, 1) == F.array(seal), F.get(elements, 0)
+    envelope = F.concat(F.lit("["), text, F.lit(opening), seal, F.lit(closing))
     # Unpacking with a generator keeps later filters above the parser; pushed below, each would parse again.
-    only_value = F.explode_outer(F.when(F.col(f"{name}.intact") & (F.size(values) == 1), values))
-    return rows.withColumn(name, parsed).withColumn(name, only_value)
+    only_value = F.explode_outer(F.when((F.size(elements) == 2) & sound, F.array(document)))
+    return rows.withColumn(name, F.from_json(envelope, ArrayType(element), STRICT_JSON)).withColumn(name, only_value)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farebox.storage import SharedPath, path_of_uri
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+BROADCAST_LIMIT_ROWS = 250_000
 
 
 def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
@@ -24,6 +25,15 @@ def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYT
     return F.broadcast(lookup) if small else lookup
 
 
+def broadcast_if_few(rows: DataFrame, limit: int = BROADCAST_LIMIT_ROWS) -> DataFrame:
+    """Compute a table of a few numbers per row, and broadcast it if it has at most ``limit`` rows.
+
+    A longer one is returned as it was, to be joined by shuffle.
+    """
+    head = rows.limit(limit + 1).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema)) if len(head) <= limit else rows
+
+
 def look_up(
     rows: DataFrame, key: str, lookup: DataFrame, lookup_key: str, take: Mapping[str, str], how: str = "left"
 ) -> DataFrame:

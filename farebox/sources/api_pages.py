@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from farebox.functions.parsing import parse_time
 from farebox.names import snake_case
-from farebox.operators.documents import STRICT_JSON, with_document
+from farebox.operators.documents import STRICT_JSON, TEXTS, with_document
+from farebox.operators.lookup import broadcast_if_few
 from farebox.schemas import BIGINT, DOUBLE, TEXT, TIME, record
 
 # The fields of each API's records, spelled as the API spells them.
@@ -40,36 +41,46 @@ BOOK_FIELDS = record(
 PAGES_PER_BLOCK = 256
 
 EMPTY_ARRAY = r"^[ \t\r\n]*\[[ \t\r\n]*\][ \t\r\n]*\z"
+# Every string that holds an object starts with blanks and then a brace, or with an escape for one of them.
+QUOTED_OBJECT = r'" *(?:\{|\\[trn]|\\u00[027])'
+ESCAPED_QUOTE_OR_BACKSLASH = r'\\(?:["\\]|u0022)'
 
 
-def until_empty_page(pages: DataFrame) -> DataFrame:
-    """The pages of each listing up to its first empty array; pages after that one are stale.
+def listing_ends(pages: DataFrame) -> DataFrame:
+    """For each ``_block`` of pages that has stale ones, its listing's first empty page as ``_end``.
 
-    A listing can be of any length, so its end is found from one row per block of pages and joined back
-    block by block. Only the blocks that hold stale pages take part in the join.
+    A listing can be of any length, so its end is found from one row per block and joined back block by block.
     """
-    paged = pages.withColumn("_block", F.floor(F.col("page_no") / PAGES_PER_BLOCK))
     empty_page = F.when(F.col("body").rlike(EMPTY_ARRAY), F.col("page_no"))
-    ends = (
-        paged.groupBy("load_id", "_block")
+    return (
+        _with_block(pages)
+        .groupBy("load_id", "_block")
         .agg(F.min(empty_page).alias("_end"), F.max("page_no").alias("_last"))
         .withColumn("_end", F.min("_end").over(Window.partitionBy("load_id")))
         .where("_last > _end")
+        .drop("_last")
     )
-    current = paged.join(ends, ["load_id", "_block"], "left").where("_end IS NULL OR page_no <= _end")
-    return current.select(*pages.columns)
 
 
 def page_records(pages: DataFrame, fields: StructType, position: str, selector: str | None = None) -> DataFrame:
     """One row per element of each page's array, with its place in ``position`` and snake-case field names.
 
     The array is the body itself, or its member ``selector``. Any other body gives no rows. Each element is
-    decoded on its own, so a malformed one costs only its own fields.
+    decoded on its own, and one that is no object has no fields.
     """
-    shape = record(**{selector: ArrayType(TEXT)}) if selector else ArrayType(TEXT)
-    array = F.col("_page")[selector] if selector else F.col("_page")
-    elements = with_document(pages, "body", shape, "_page").select(
-        "load_id", "page_no", F.posexplode(array).alias(position, "_element")
+    shape = record(**{selector: TEXTS}) if selector else TEXTS
+
+    def array_in(page: Column) -> Column:
+        return page[selector] if selector else page
+
+    # Read as text, a string that holds an object looks like one. Once its escaped quotes are blanked, it has none.
+    blanked = F.from_json(F.regexp_replace("body", ESCAPED_QUOTE_OR_BACKSLASH, "_"), shape, STRICT_JSON)
+    probes = F.coalesce(F.when(F.col("body").rlike(QUOTED_OBJECT), array_in(blanked)), F.array())
+    probed = F.arrays_zip(array_in(F.col("_page")).alias("text"), probes.alias("probe"))
+    elements = (
+        with_document(pages, "body", shape, "_page")
+        .select("load_id", "page_no", F.posexplode(probed).alias(position, "_element"))
+        .withColumn("_element", F.expr("""if(NOT contains(_element.probe, '"'), NULL, _element.text)"""))
     )
     on_the_wire = record(**{field.name: TEXT if field.dataType == TIME else field.dataType for field in fields})
     decoded = elements.withColumn("_element", F.from_json("_element", on_the_wire, STRICT_JSON))
@@ -81,12 +92,19 @@ def page_records(pages: DataFrame, fields: StructType, position: str, selector:
 
 
 def api_trips(pages: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
-    """The trips of the paged trip API. Naming ``columns`` spares decoding the others."""
+    """The trips of each listing up to its first empty page. Naming ``columns`` spares decoding the others."""
     fields = StructType([field for field in TRIP_FIELDS if columns is None or snake_case(field.name) in columns])
-    return page_records(until_empty_page(pages.where("endpoint = 'taxi_data'")), fields, "record_no")
+    pages = pages.where("endpoint = 'taxi_data'")
+    trips = page_records(pages, fields, "record_no")
+    ended = _with_block(trips).join(broadcast_if_few(listing_ends(pages)), ["load_id", "_block"], "left")
+    return ended.where("_end IS NULL OR page_no < _end").select(*trips.columns)
 
 
 def api_books(pages: DataFrame) -> DataFrame:
     """The books of the search responses, each with its list of authors."""
     books = page_records(pages.where("endpoint = 'books'"), BOOK_FIELDS, "doc_no", selector="docs")
     return books.withColumnRenamed("key", "book_key")
+
+
+def _with_block(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_block", F.floor(F.col("page_no") / PAGES_PER_BLOCK))
