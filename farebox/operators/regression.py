@@ -1,20 +1,20 @@
-"""Ordinary least squares from one aggregation."""
+"""Ordinary least squares by a tall-and-skinny QR decomposition."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.values import finite_or_null
 
-# Features whose correlation matrix is singular within this share count as linearly dependent.
-COLLINEARITY = 1e-12
+# The tasks' triangles are reduced once more in this many groups, which bounds what leaves the cluster.
+TRIANGLE_GROUPS = 256
 
 
 @dataclass(frozen=True)
@@ -35,30 +35,38 @@ class LinearModel:
 def fit_linear(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Fit ``label`` on ``features`` with an intercept, over all rows where they are finite.
 
-    Spark reduces the rows to their means and covariances in a single pass; the normal equations that
-    remain have one row per feature. Where the fit is not unique, one exact solution is returned.
+    In one pass, each task rotates its rows into a small triangle that has the same residuals under any model. Unlike
+    covariances, this doesn't square the condition number, so a huge outlier leaves the other rows their say. Where the
+    fit is not unique, one exact solution is returned.
     """
-    names = [*features, label]
-    training = rows.select(*[finite_or_null(F.col(name)).cast("double").alias(name) for name in names]).dropna()
-    pairs = list(combinations_with_replacement(range(len(names)), 2))
-    count, means, moments = training.agg(
-        F.count("*"), F.array(*map(F.avg, names)), F.array(*[F.covar_pop(names[i], names[j]) for i, j in pairs])
-    ).first()
-    if not count:
+    values = [F.lit(1.0), *(finite_or_null(F.col(name)).cast("double") for name in (*features, label))]
+    design = rows.select(*[value.alias(f"x{place}") for place, value in enumerate(values)]).dropna()
+    per_task = _triangles(design.withColumn("rows", F.lit(1.0)))
+    gathered = np.array(_triangles(per_task.repartition(F.spark_partition_id() % TRIANGLE_GROUPS)).collect())
+    if not len(gathered):
         return LinearModel(0, None, dict.fromkeys(features), None)
 
-    covariance = np.zeros((len(names), len(names)))
-    for (i, j), moment in zip(pairs, moments):
-        covariance[i, j] = covariance[j, i] = moment
-    weights = _solve(covariance[:-1, :-1], covariance[:-1, -1])
-    unexplained = covariance[-1, -1] - weights @ covariance[:-1, -1]
-    intercept = float(means[-1] - weights @ means[:-1])
-    return LinearModel(count, intercept, dict(zip(features, weights.tolist())), math.sqrt(max(unexplained, 0.0)))
-
-
-def _solve(among_features: np.ndarray, with_label: np.ndarray) -> np.ndarray:
-    """Solve in standard units, so that a feature's scale doesn't decide whether it counts as dependent."""
-    spread = np.sqrt(np.diag(among_features))
-    spread[spread == 0] = 1
-    correlation = among_features / np.outer(spread, spread)
-    return np.linalg.lstsq(correlation, with_label / spread, rcond=COLLINEARITY)[0] / spread
+    inputs, labels, count = gathered[:, :-2], gathered[:, -2], int(gathered[:, -1].sum())
+    # In units of its own size, a feature counts as dependent only if nothing but rounding sets it apart.
+    scales = np.abs(inputs).max(axis=0)
+    scales[scales == 0] = 1
+    solution = np.linalg.lstsq(inputs / scales, labels, rcond=None)[0] / scales
+    rmse = math.hypot(*(inputs @ solution - labels)) / math.sqrt(count)
+    intercept, *weights = solution.tolist()
+    return LinearModel(count, intercept, dict(zip(features, weights)), rmse)
+
+
+def _triangles(matrix: DataFrame) -> DataFrame:
+    """Each partition's rows as their QR triangle. The last column is no part of it; only its sum is kept."""
+
+    def reduce(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        triangle, count = np.empty((0, len(names) - 1)), 0.0
+        for batch in batches:
+            *columns, counts = (column.to_numpy() for column in batch.columns)
+            triangle = np.linalg.qr(np.vstack([triangle, np.column_stack(columns)]), mode="r")
+            count += counts.sum()
+        if len(triangle):
+            yield pa.record_batch([*triangle.T, count * (np.arange(len(triangle)) == 0)], names)
+
+    names = matrix.columns
+    return matrix.mapInArrow(reduce, matrix.schema)

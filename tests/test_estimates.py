@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from farebox.functions.values import approx_distinct
@@ -24,7 +25,7 @@ def least_squares(data_dir: str) -> tuple[int, np.ndarray, float]:
     values = pd.read_parquet(f"{data_dir}/yellow_tripdata.parquet")[[*FEATURES, tips.LABEL]].to_numpy(float)
     values = values[np.isfinite(values).all(axis=1)]
     design = np.column_stack([np.ones(len(values)), values[:, :-1]])
-    weights = np.linalg.lstsq(design, values[:, -1], rcond=None)[0]
+    weights = np.linalg.lstsq(design, values[:, -1], rcond=1e-15)[0]
     return len(values), weights, np.sqrt(np.mean((design @ weights - values[:, -1]) ** 2))
 
 
@@ -50,6 +51,14 @@ def test_the_trained_model_is_the_least_squares_fit(spark, trips_dir):
     assert list(reports.tip_model_train(spark, trips_dir).first()) == pytest.approx([count, *weights, rmse], rel=1e-8)
 
 
+def test_one_huge_outlier_leaves_the_fit_least_squares(spark, sample_dir, tmp_path):
+    trips = parquet.read_table(f"{sample_dir}/yellow_tripdata.parquet").to_pylist()
+    outlier = yellow_trip(passenger_count=1, trip_distance=1e9, fare_amount=1e9, tip_amount=1.0)
+    data_dir = write_tables(tmp_path, {"yellow_tripdata": [*trips, outlier]})
+    count, weights, rmse = least_squares(data_dir)
+    assert list(reports.tip_model_train(spark, data_dir).first()) == pytest.approx([count, *weights, rmse], rel=1e-6)
+
+
 def test_every_new_trip_gets_the_models_value_or_null(spark, trips_dir):
     intercept, *weights = least_squares(trips_dir)[1].tolist()
 
