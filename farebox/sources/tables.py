@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from farebox.parallel import side_by_side
 from farebox.schemas import RAW_TABLES, SERVICES, TIME, Service
-from farebox.storage import SharedPath
+from farebox.storage import SharedPath, path_of_uri
+
+PART_FILE = re.compile(r"/part-[^/]*$")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -45,10 +51,27 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, if_empty: StructType) -> DataFrame:
-    """A file, folder or wildcard with the schema of its files, or with ``if_empty`` if it holds none."""
+    """A file, folder or wildcard with the schema of its files, or with ``if_empty`` if it holds none.
+
+    Columns and types may drift between deliveries, each a named file or a folder of part files. They are then read
+    under their own schemas, and every column gets the widest of its types.
+    """
     try:
-        return spark.read.parquet(path)
+        rows = spark.read.parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return spark.read.schema(if_empty).parquet(path)
+    deliveries = defaultdict(list)
+    for file in map(path_of_uri, rows.inputFiles()):
+        deliveries[PART_FILE.sub("", file)].append(file)
+    if len(deliveries) == 1:
+        return rows
+    schemas = side_by_side(spark, lambda files: spark.read.parquet(files[0]).schema, deliveries.values())
+    files_by_schema = defaultdict(list)
+    for schema, files in zip(schemas, deliveries.values()):
+        files_by_schema[schema] += files
+    if len(files_by_schema) == 1:
+        return rows
+    parts = [spark.read.schema(schema).parquet(*files) for schema, files in files_by_schema.items()]
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)

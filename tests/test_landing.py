@@ -7,14 +7,16 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from farebox.jobs import landing, revenue
 from farebox.schemas import DOUBLE, INT, TEXT, record
+from farebox.session import configured
 from farebox.sinks.csv_files import restore_trip_files, write_lookup
 from farebox.sinks.database import Database
 from farebox.sources.csv_files import read_lenient, read_lookup, read_strict
 from tests.comparing import assert_rows, rows_per_file
-from tests.made_up import at, frame, rows_of, write_gzip, yellow_line
+from tests.made_up import at, frame, rows_of, write_gzip, yellow_line, yellow_trip
 
 FILE = record(id=INT, fare=DOUBLE, flag=TEXT)
 HEADER = "Id,Fare,Flag"
@@ -35,6 +37,30 @@ def test_a_strict_read_names_the_first_fault_and_keeps_the_line(spark, tmp_path)
     assert_rows(landing.rejected_lines(read_strict(spark, str(tmp_path), FILE)), expected)
 
 
+@pytest.mark.parametrize("read", [read_lenient, read_strict])
+def test_a_large_plain_file_is_split_among_tasks_and_gives_the_rows_of_its_gzipped_twin(spark, tmp_path, read):
+    lines = [HEADER, *[*LINES, "\t", "#5,1,N", ",,"] * 900]
+    write_gzip(tmp_path / "packed/2021/01/trips.csv.gz", lines)
+    (tmp_path / "plain/2021/01").mkdir(parents=True)
+    (tmp_path / "plain/2021/01/trips.csv").write_text("\n".join(lines))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        plain, packed = (read(spark, str(tmp_path / name), FILE).drop("file_name") for name in ("plain", "packed"))
+        assert plain.where("id = 2").select(F.spark_partition_id()).distinct().count() > 4
+        assert_rows(plain, packed.collect())
+
+
+def test_a_report_reads_months_whose_types_and_spellings_drift(spark, tmp_path):
+    counts = [("int", 1), ("double", 2.5), ("bigint", 4), ("double", 0.5)]
+    for month, (kind, count) in enumerate(counts, start=1):
+        trips = frame(spark, "yellow_tripdata", [yellow_trip()]).withColumn("passenger_count", F.lit(count).cast(kind))
+        spelled = trips.withColumnRenamed("pulocationid", "PULocationID") if month == 3 else trips
+        spelled.write.parquet(str(tmp_path / f"yellow/2024/0{month}"))
+    frame(spark, "green_tripdata", []).write.parquet(str(tmp_path / "green/2024/01"))
+    report = revenue.revenue_from_files(spark, f"{tmp_path}/green/*/*", f"{tmp_path}/yellow/*/*")
+    shown = report.select("revenue_zone", "revenue_monthly_total_amount", "avg_monthly_passenger_count")
+    assert_rows(shown, [(1, 40.0, 2.0)])
+
+
 def test_files_with_windows_line_ends_are_read_alike(spark, tmp_path):
     write_gzip(tmp_path / "2021/01/trips.csv.gz", [f"{line}\r" for line in (HEADER, "1,2,N", "", "2,3,")])
     assert_rows(read_lenient(spark, str(tmp_path), FILE).select(*FILE.names), [(1, 2.0, "N"), (2, 3.0, None)])
