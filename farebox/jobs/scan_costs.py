@@ -1,74 +1,65 @@
-"""What the same questions cost on differently laid out copies of a table.
-
-A Parquet scan fetches the chunks of the columns that it needs, in the row groups whose time range meets the
-question's. Their sizes are taken from the file footers, so the figures don't depend on caches or timing.
-"""
+"""What the same questions cost on differently laid out copies of a table, by the metrics of Spark's own scans."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.clock import wall_clock
 from farebox.jobs.layouts import TimeLayout, TimeRange
 from farebox.names import qualified
-from farebox.operators.union import stack_tagged
-from farebox.sources.catalog import location_of
-from farebox.sources.files import data_files, row_groups
+from farebox.parallel import side_by_side
+from farebox.schemas import BIGINT, TEXT, record
+from farebox.sources.literals import literal_rows
 
 
 @dataclass(frozen=True)
 class Question:
-    """A counting query, as a SQL aggregate over ``columns``, optionally for a range of the layout's time."""
+    """A counting query, as a SQL aggregate, optionally for a range of the layout's time."""
 
     name: str
     aggregate: str
-    columns: Sequence[str] = ()
     times: TimeRange | None = None
 
 
+class Scan(NamedTuple):
+    """The files that partition pruning left and their size, then the rows and columns that were taken from them.
+
+    Of those files' bytes, a Parquet scan fetches only the columns and row groups that it takes.
+    """
+
+    files_read: int
+    file_bytes: int
+    rows_read: int
+    columns_read: int
+
+
+REPORT = record(question=TEXT, layout=TEXT, answer=BIGINT, **dict.fromkeys(Scan._fields, BIGINT))
+
+
+def measured(aggregate: DataFrame) -> tuple[Row, Scan]:
+    """Run a query that sums up one table in one row; returns that row and what the scan reported."""
+    plan = aggregate._jdf.queryExecution().executedPlan()
+    scan = (plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).collectLeaves().head()
+    (answer,) = aggregate.collect()
+    counters = [scan.metrics().apply(name).value() for name in ("numFiles", "filesSize", "numOutputRows")]
+    return answer, Scan(*counters, scan.requiredSchema().length())
+
+
 def scan_costs(
     spark: SparkSession, copies: Mapping[str, str], layout: TimeLayout, questions: Sequence[Question]
 ) -> DataFrame:
-    """Per question and copy (layout name to table), the answer and the files and stored bytes that it takes."""
-    answers, groups = {}, {}
-    for name, table in copies.items():
-        answers[name] = _answers(spark.table(qualified(table)), layout, questions)
-        groups[name] = row_groups(data_files(spark, location_of(spark, table)), layout.time)
-    per_question = F.inline(F.array(*[_cost_of_row_group(question, layout.time) for question in questions]))
-    costs = (
-        stack_tagged(groups, "layout")
-        .select("layout", "path", _total(F.col("column_bytes")).alias("stored"), per_question)
-        .groupBy("question", "layout")
-        .agg(
-            F.count_distinct(F.when(F.col("visited"), F.col("path"))).alias("files_read"),
-            F.sum(F.when(F.col("visited"), F.col("needed"))).alias("bytes_read"),
-            F.sum("stored").alias("table_bytes"),
-        )
-    )
-    report = stack_tagged(answers, "layout").join(costs, ["question", "layout"], "left").fillna(0)
-    return report.withColumn("percent_read", F.try_divide(F.col("bytes_read") * 100, "table_bytes"))
-
-
-def _answers(rows: DataFrame, layout: TimeLayout, questions: Sequence[Question]) -> DataFrame:
-    answers = {}
-    for question in questions:
-        asked = layout.during(rows, question.times) if question.times else rows
-        answers[question.name] = asked.select(*question.columns).agg(F.expr(question.aggregate).alias("answer"))
-    return stack_tagged(answers, "question")
-
-
-def _cost_of_row_group(question: Question, time: str) -> Column:
-    visited, columns = F.lit(True), list(question.columns)
-    if times := question.times:
-        overlaps = (F.col("latest") >= wall_clock(times.first)) & (F.col("earliest") <= wall_clock(times.last))
-        visited, columns = overlaps.eqNullSafe(True), [*columns, time]
-    needed = _total(F.map_filter("column_bytes", lambda name, _: name.isin(columns)))
-    return F.struct(F.lit(question.name).alias("question"), visited.alias("visited"), needed.alias("needed"))
+    """Ask each question of each copy (layout name to table), and report the answer with its ``Scan``."""
 
+    def ask(case: tuple[Question, str]) -> tuple:
+        question, name = case
+        rows = spark.table(qualified(copies[name]))
+        asked = layout.during(rows, question.times) if question.times else rows
+        answer, scan = measured(asked.agg(F.expr(question.aggregate)))
+        return question.name, name, *answer, *scan
 
-def _total(column_bytes: Column) -> Column:
-    return F.aggregate(F.map_values(column_bytes), F.lit(0).cast("bigint"), lambda total, size: total + size)
+    return literal_rows(spark, side_by_side(spark, ask, product(questions, copies)), REPORT)

@@ -22,10 +22,10 @@ TWO_WEEKS = TimeRange.strictly_between(MARCH_1, MARCH_15)
 
 QUESTIONS = (
     Question("all_rows", "count(*)"),
-    Question("pickup_locations", "count(DISTINCT pulocationid)", ["pulocationid"]),
-    Question("routes", "count(DISTINCT pulocationid, dolocationid)", ["pulocationid", "dolocationid"]),
-    Question("zero_fares", "count_if(fare_amount = 0)", ["fare_amount"]),
-    Question("vendors_in_two_weeks", "count(DISTINCT vendorid)", ["vendorid"], TWO_WEEKS),
+    Question("pickup_locations", "count(DISTINCT pulocationid)"),
+    Question("routes", "count(DISTINCT pulocationid, dolocationid)"),
+    Question("zero_fares", "count_if(fare_amount = 0)"),
+    Question("vendors_in_two_weeks", "count(DISTINCT vendorid)", TWO_WEEKS),
 )
 
 
@@ -107,8 +107,8 @@ def repartition_file_report(spark: SparkSession, data_dir: str, *, month: str =
 
 
 def scan_cost_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files and bytes that five questions read from external, native and partitioned copies of 2024."""
-    workspace, trips = Workspace(spark, "scan_costs"), _yellow_of_year(spark, data_dir, LAYOUT_YEAR)
+    """What Spark's scans read for five questions on external, native and partitioned copies of the yellow trips."""
+    workspace, trips = Workspace(spark, "scan_costs"), raw_table(spark, data_dir, YELLOW.table)
     folder, native = workspace.path("files"), workspace.table("yellow")
 
     def store_by_file() -> None:

@@ -1,47 +1,11 @@
-"""What Parquet files say about themselves, read without touching their rows."""
+"""Listings of data files."""
 
 from __future__ import annotations
 
-from datetime import datetime
-from urllib.parse import quote
-
-import pyarrow as pa
-from pyarrow import fs, parquet
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import MapType
-
-from farebox.schemas import BIGINT, INT, TEXT, TIME, record
-
-ROW_GROUPS = record(path=TEXT, row_group=INT, column_bytes=MapType(TEXT, BIGINT), earliest=TIME, latest=TIME)
 
 
 def data_files(spark: SparkSession, folder: str) -> DataFrame:
     """``path`` and ``length`` of the Parquet files under a folder, without marker and checksum files."""
     listing = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     return listing.load(folder).select("path", "length")
-
-
-def row_groups(files: DataFrame, time: str) -> DataFrame:
-    """Per row group of the files, each column's stored bytes and the range of the column ``time``.
-
-    Tasks read the footers. The range is null if the column is, and unbounded if it has no statistics.
-    """
-    layout = to_arrow_schema(ROW_GROUPS)
-
-    def read_footers(batches):
-        for batch in batches:
-            groups = []
-            for path in batch.column("path").to_pylist():
-                system, inner_path = fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://"), safe=":/@"))
-                footer = parquet.read_metadata(inner_path, filesystem=system)
-                for number in range(footer.num_row_groups):
-                    chunks = map(footer.row_group(number).column, range(footer.num_columns))
-                    chunks = {chunk.path_in_schema.lower(): chunk for chunk in chunks}
-                    known = chunks[time.lower()].statistics
-                    bounds = (datetime.min, datetime.max) if known is None else (known.min, known.max)
-                    sizes = {name: chunk.total_compressed_size for name, chunk in chunks.items()}
-                    groups.append(dict(zip(layout.names, (path, number, sizes, *bounds))))
-            yield pa.RecordBatch.from_pylist(groups, layout)
-
-    return files.select("path").mapInArrow(read_footers, ROW_GROUPS)

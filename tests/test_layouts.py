@@ -7,10 +7,10 @@ from pyarrow import parquet
 
 from farebox.jobs import layouts
 from farebox.jobs.layouts import YELLOW_BY_DROPOFF_DAY, TimeLayout, TimeRange
+from farebox.jobs.scan_costs import scan_costs
 from farebox.plans import layouts as plans
 from farebox.schemas import YELLOW
 from farebox.sinks.parquet import write_files
-from farebox.sources.files import data_files, row_groups
 from tests.comparing import assert_rows, rows_per_file, run_sql
 from tests.made_up import at, frame, yellow_trip
 
@@ -71,14 +71,15 @@ def test_november_is_rewritten_whole_as_four_files(spark, request, folder):
     assert_rows(plans.repartition_file_report(spark, data_dir).select("file_count", "row_count"), expected)
 
 
-def test_footers_give_each_row_groups_bytes_and_times(spark, tmp_path):
-    for name, times in {"a day": ["2024-03-01", "2024-03-02"], "no%20time": [None]}.items():
-        dropped_off(spark, times).coalesce(1).write.parquet(str(tmp_path / name))
-    footers = map(parquet.read_metadata, rows_per_file(tmp_path))
-    sizes = [footer.row_group(0).column(0).total_compressed_size for footer in footers]
-    groups = row_groups(data_files(spark, str(tmp_path)), YELLOW.dropoff)
-    expected = [(sizes[0], at("2024-03-01"), at("2024-03-02")), (sizes[1], None, None)]
-    assert_rows(groups.select("column_bytes.vendorid", "earliest", "latest"), expected)
+def test_scan_costs_notice_when_the_partition_filter_is_gone(spark, schema, tmp_path):
+    def cost(layout: TimeLayout) -> tuple:
+        found = scan_costs(spark, {"by_day": f"{schema}.trips"}, layout, plans.QUESTIONS[-1:]).first()
+        return found.answer, found.files_read, found.file_bytes
+
+    YELLOW_BY_DROPOFF_DAY.store(dropped_off(spark, ["2024-02-29", "2024-03-02", "2024-03-16"]), f"{schema}.trips")
+    sizes = [file.stat().st_size for file in rows_per_file(tmp_path)]
+    assert cost(YELLOW_BY_DROPOFF_DAY) == (1, 1, sizes[1])
+    assert cost(TimeLayout(YELLOW.dropoff, "no_such_partition")) == (1, 3, sum(sizes))
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
@@ -89,12 +90,11 @@ def test_layouts_agree_in_their_answers_and_differ_in_their_cost(spark, request,
         SELECT count(*), count(DISTINCT pulocationid), count(DISTINCT pulocationid || '>' || dolocationid),
                count(*) FILTER (fare_amount = 0),
                count(DISTINCT vendorid) FILTER (dropoff > '2024-03-01' AND dropoff < '2024-03-15')
-        FROM (SELECT *, tpep_dropoff_datetime AS dropoff FROM yellow_tripdata) WHERE file_month LIKE '2024-%'
+        FROM (SELECT *, tpep_dropoff_datetime AS dropoff FROM yellow_tripdata)
     """
     for layout in ("external", "native", "partitioned"):
         found = [costs[question.name, layout] for question in plans.QUESTIONS]
         assert [tuple(cost.answer for cost in found)] == run_sql(answers, data_dir).fetchall()
-        no_column, one_column, two_columns = (cost.bytes_read for cost in found[:3])
-        assert no_column == 0 and (not found[0].answer or 0 < one_column < two_columns < found[0].table_bytes)
+        assert [(cost.rows_read, cost.columns_read) for cost in found[:3]] == [(found[0].answer, n) for n in range(3)]
     by_day, whole = (costs["vendors_in_two_weeks", layout] for layout in ("partitioned", "native"))
-    assert by_day.bytes_read <= whole.bytes_read
+    assert by_day.rows_read <= whole.rows_read and by_day.file_bytes <= whole.file_bytes
