@@ -22,10 +22,10 @@ def database_at(url: str, user: str | None) -> Database:
 def topic_at(spark: SparkSession, address: str) -> ArchivedTopic | FolderTopic | KafkaTopic:
     """``kafka://<servers>/<topic>``, an archive ending in ``.parquet``, or else a topic folder.
 
-    A broker's or folder's address may end in ``?<option>=<value>&...`` with options for Spark's source.
+    The address may end in ``?<option>=<value>&...`` with options for Spark's source.
     """
     place, _, query = address.partition("?")
     place, settings, parts = place.rstrip("/"), dict(parse_qsl(query)), urlparse(place)
     if parts.scheme == "kafka":
         return KafkaTopic(spark, parts.netloc, parts.path.strip("/"), settings)
-    return ArchivedTopic(spark, place) if place.endswith(".parquet") else FolderTopic(spark, place, settings)
+    return (ArchivedTopic if place.endswith(".parquet") else FolderTopic)(spark, place, settings)

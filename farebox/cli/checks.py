@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import Literal
 
@@ -11,6 +12,7 @@ from farebox.jobs import publishing
 from farebox.operators.checks import require_none
 from farebox.plans import quality
 from farebox.sources.tables import read_trips
+from farebox.warehouse import build
 
 OFFENDERS = {
     "not-null": lambda spark, data_dir: quality.dq_not_null(spark, data_dir).where("NOT passed"),
@@ -28,6 +30,13 @@ def check(spark: SparkSession, *, test: TestName, data_dir: str) -> None:
     require_none(OFFENDERS[test](spark, data_dir), f"findings of the test {test}")
 
 
+def audit_warehouse(spark: SparkSession, *, schema: str, models: Sequence[str] = ()) -> None:
+    """Test the models of a stored warehouse, by default all, without building any; exits non-zero if a test fails."""
+    outcomes = build.audit_warehouse(spark, schema, models)
+    outcomes.show(outcomes.count(), truncate=False)
+    require_none(outcomes.where("NOT passed"), "tests fail")
+
+
 def check_freshness(spark: SparkSession, *, data_dir: str, at: datetime | None = None) -> None:
     """Show the age of each source's newest trip, by default as of now; exits non-zero beyond 48 hours."""
     ages = quality.dq_source_freshness(spark, data_dir, checked_at=[at or datetime.now()])

@@ -11,7 +11,7 @@ from farebox.cli.addresses import database_at
 from farebox.jobs import importing, landing, loading
 from farebox.operators.type_detection import SAMPLE_LINES, propose_schemas
 from farebox.schemas import FHVHV_FILE, RAW_TABLES, SERVICES, ServiceName
-from farebox.sinks.catalog import create_schema
+from farebox.sinks.catalog import create_schema, save_table
 from farebox.sinks.database import CHUNK_ROWS
 from farebox.sources import catalog
 from farebox.sources.csv_files import read_head
@@ -82,10 +82,26 @@ def load_database(
 
 
 def load_months(
-    spark: SparkSession, *, trips: str, first_month: str, last_month: str, dataset: str, table: str
+    spark: SparkSession,
+    *,
+    trips: str,
+    first_month: str,
+    last_month: str,
+    dataset: str,
+    table: str,
+    grouped: bool = False,
 ) -> None:
-    """Copy monthly files (yyyy-MM) to a dataset folder and load them into one table, replacing it."""
-    print(f"loaded {loading.load_months(read_trips(spark, trips), first_month, last_month, dataset, table)} rows")
+    """Copy monthly files (yyyy-MM) to a dataset folder and load them into one table, replacing it.
+
+    Say --grouped if each input file holds one month; nothing is shuffled then.
+    """
+    rows = loading.load_months(read_trips(spark, trips), first_month, last_month, dataset, table, grouped)
+    print(f"loaded {rows} rows")
+
+
+def reload_table(spark: SparkSession, *, trips: str, table: str) -> None:
+    """Replace a managed table by Parquet trips. If that fails, the table keeps its old rows."""
+    save_table(read_trips(spark, trips), table)
 
 
 def backfill(
@@ -98,10 +114,14 @@ def backfill(
     staging: str,
     schema: str,
     monthly_tables: bool = False,
+    grouped: bool = False,
 ) -> None:
-    """Load a range of months (yyyy-MM) into each service's table, replacing only those months."""
+    """Load a range of months (yyyy-MM) into each service's table, replacing only those months.
+
+    Say --grouped if each input file holds one month; nothing is shuffled then.
+    """
     trips = raw_trips(spark, data_dir, services)
-    loading.backfill(spark, trips, first_month, last_month, staging, schema)
+    loading.backfill(spark, trips, first_month, last_month, staging, schema, grouped)
     if monthly_tables:
         for service in trips:
             loading.register_monthly_tables(spark, f"{schema}.{service.table}")

@@ -5,6 +5,7 @@ A job drains its topic and stops, unless ``--every`` gives the seconds between b
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from typing import Literal
@@ -18,9 +19,9 @@ from farebox.schemas import ServiceName
 from farebox.sinks.versioned import VersionedTable
 from farebox.sources.tables import read_trips
 from farebox.streaming import lateness, windows
-from farebox.streaming.database import DatabaseSink
+from farebox.streaming.database import DatabaseSink, DatabaseWindows
 from farebox.streaming.messages import GREEN_TRIPS, RIDES, green_rows, ride_rows
-from farebox.streaming.runs import RunOptions, append_to_table
+from farebox.streaming.runs import RunOptions, append_to_table, finish
 from farebox.streaming.topics import ArchivedTopic, Start
 from farebox.streaming.watermarked import watermarked_sessions, watermarked_windows
 
@@ -65,10 +66,16 @@ def keep_table(
     start: Start = "earliest",
     every: float | None = None,
     full_refresh: bool = False,
+    name: str | None = None,
+    keep_versions: int = RunOptions.keep_versions,
 ) -> None:
-    """Keep a job's versioned results table up to date from a topic: until it is drained, or every n seconds."""
-    source, results = topic_at(spark, topic), VersionedTable(spark, table)
-    TABLE_JOBS[job].start(source, results, _options(start, every), full_refresh).awaitTermination()
+    """Keep a job's versioned results table up to date from a topic: until it is drained, or every n seconds.
+
+    With a name, plain SQL finds the current rows in the catalog. The run's older versions expire as it goes.
+    """
+    source, results = topic_at(spark, topic), VersionedTable(spark, table, name)
+    options = replace(_options(start, every), keep_versions=keep_versions)
+    TABLE_JOBS[job].start(source, results, options, full_refresh).awaitTermination()
 
 
 def stream_to_table(
@@ -86,12 +93,12 @@ def stream_to_table(
     """Append decoded messages, or the windows that Spark's watermark has finished, to a catalog table.
 
     Two SQL conditions can guard the table: a row that fails one is left out, and a row that fails the other
-    stops the stream before any of its batch is visible.
+    stops the stream before any of its batch is visible. What the watermark drops is logged.
     """
     conditions = {"drop": drop_unless, "fail": fail_unless}
     rules = [Expectation(f"{action}_unless", text, action) for action, text in conditions.items() if text]
     feed = (topic_at(spark, topic), lambda messages: enforce(ROW_STREAMS[rows](messages), rules))
-    append_to_table([feed], table, checkpoint, _options(start, every)).awaitTermination()
+    finish(append_to_table([feed], table, checkpoint, _options(start, every)))
 
 
 def stream_to_database(
@@ -106,10 +113,17 @@ def stream_to_database(
     start: Start = "earliest",
     every: float | None = None,
 ) -> None:
-    """Append decoded messages or finished sessions to a table at a JDBC URL, or upsert windows into it."""
-    keys = ("window_start", *WINDOW_JOBS[rows].keys) if rows in WINDOW_JOBS else ()
-    feed = (topic_at(spark, topic), ROW_STREAMS[rows])
-    DatabaseSink(database_at(url, user), table, keys).start(feed, checkpoint, _options(start, every)).awaitTermination()
+    """Append decoded messages or finished sessions to a table at a JDBC URL, or upsert windows into it.
+
+    A late message corrects its window. Sessions are final once appended, and what the watermark drops is logged.
+    """
+    database, source, options = database_at(url, user), topic_at(spark, topic), _options(start, every)
+    if rows in WINDOW_JOBS:
+        upserts = DatabaseWindows(database, table, WINDOW_JOBS[rows])
+        upserts.start(source, checkpoint, options).awaitTermination()
+        print(f"{upserts.set_aside(spark)} messages without a usable time or key were set aside so far")
+    else:
+        finish(DatabaseSink(database, table).start((source, ROW_STREAMS[rows]), checkpoint, options))
 
 
 def quarantine(

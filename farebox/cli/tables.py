@@ -15,13 +15,18 @@ from farebox.sinks.versioned import VersionedTable
 from farebox.sources.tables import read_trips
 
 
-def append_months(spark: SparkSession, *, table: str, delivery: str, evolve: bool = False) -> None:
-    """Add a delivery's new months to the versioned table in a folder, creating it if absent."""
+def append_months(
+    spark: SparkSession, *, table: str, delivery: str, evolve: bool = False, grouped: bool = False
+) -> None:
+    """Add a delivery's new months to the versioned table in a folder, creating it if absent.
+
+    Say --grouped if each input file holds one month; nothing is shuffled then.
+    """
     stored, rows = VersionedTable(spark, table), read_trips(spark, delivery)
     if stored.exists():
-        corrections.append_new_months(stored, rows, evolve)
+        corrections.append_new_months(stored, rows, evolve, grouped)
     else:
-        corrections.store_by_month(stored, rows)
+        corrections.store_by_month(stored, rows, grouped)
 
 
 def replace_month(spark: SparkSession, *, table: str, delivery: str, month: str) -> None:
@@ -53,6 +58,11 @@ def table_history(spark: SparkSession, *, table: str, versions: int = 20) -> Non
         print(version.number, version.committed_at, version.operation)
 
 
+def compact_table(spark: SparkSession, *, table: str, name: str | None = None) -> None:
+    """Rewrite the partitions of a versioned table that appends have split up. Give its catalog name if it has one."""
+    VersionedTable(spark, table, name).compact()
+
+
 def unused_folders(spark: SparkSession, *, table: str, keep_versions: int) -> None:
     """Print the folders of a versioned table that its newest versions don't need. Nothing is removed."""
     print(*VersionedTable(spark, table).unused_folders(keep_versions), sep="\n")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,7 +84,8 @@ def build_warehouse(
     """Build and test the warehouse in the schema <prefix>_<target>; exits non-zero if a test fails.
 
     The target dev takes only the pickups from the dev start up to but excluding the dev end. Repeat the run
-    id to go on after a failure.
+    id to go on after a failure. A later build adds only the trips after the latest stored pickup to the facts, and
+    logs how many others they lack; a full refresh takes those too.
     """
     chosen = build.Target.named(target, prefix, root, (dev_start, dev_end))
     build.build_warehouse(spark, raw_schema, lookups, chosen, run_id, full_refresh).show(truncate=False)
@@ -99,16 +100,20 @@ def update_facts(
     green: str | None = None,
     yellow: str | None = None,
     lookback_days: float = 0,
+    as_of: datetime | None = None,
+    name: str | None = None,
 ) -> None:
     """Create the versioned fact table from raw Parquet trips, or merge in those newer than its latest pickup.
 
     With a look-back, late and corrected trips of that many days before the latest pickup are merged too.
+    Stored pickups after the as-of time, by default now, don't count as the latest. SQL finds the table by its name.
     """
     raw = {service: read_trips(spark, path) for service, path in ((GREEN, green), (YELLOW, yellow)) if path}
     if not raw:
         raise UsageError("name green trips, yellow trips or both")
     lookups = zones_in(spark, data_dir), raw_table(spark, data_dir, "payment_type_lookup")
-    incremental.update_facts(VersionedTable(spark, table), raw, *lookups, timedelta(days=lookback_days))
+    lookback = timedelta(days=lookback_days)
+    incremental.update_facts(VersionedTable(spark, table, name), raw, *lookups, lookback, as_of or datetime.now())
 
 
 def train_tips(spark: SparkSession, *, trips: str, model: str) -> DataFrame:

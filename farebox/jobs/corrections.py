@@ -2,31 +2,29 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.clock import month_of, week_of
 from farebox.operators.checks import require_schema
-from farebox.operators.merge import upsert
-from farebox.operators.partitioning import balance_by_count, rebalance
+from farebox.operators.merge import with_keys_of
+from farebox.operators.partitioning import rebalance, rebalance_scanned
 from farebox.schemas import Service
 from farebox.sinks.versioned import Version, VersionedTable
 from farebox.warehouse.trips import one_row_per_trip, raw_key
 
-BOOKKEEPING = ("pickup_month", "written_in", "replaced_a_row")
+BOOKKEEPING = ("pickup_month", "written_in")
 
 
-def store_by_month(table: VersionedTable, trips: DataFrame) -> Version:
-    """Store raw trips unchanged, with a partition per monthly file."""
-    return table.overwrite(_by_month(trips), "file_month")
+def store_by_month(table: VersionedTable, trips: DataFrame, grouped: bool = False) -> Version:
+    """Store raw trips unchanged, with a partition per monthly file; ``grouped`` is as in ``rebalance_scanned``."""
+    return table.overwrite(_by_month(trips, grouped), "file_month")
 
 
-def append_trips(table: VersionedTable, trips: DataFrame, evolve: bool = False) -> Version:
+def append_trips(table: VersionedTable, trips: DataFrame, evolve: bool = False, grouped: bool = False) -> Version:
     """Add raw trips to a table stored by month. New columns are refused unless ``evolve`` is set."""
     checked = trips if evolve else require_schema(trips, table.version().schema)
-    return table.append(_by_month(checked), evolve)
+    return table.append(_by_month(checked, grouped), evolve)
 
 
 def reprocess_month(table: VersionedTable, delivery: DataFrame, month: str) -> Version:
@@ -35,23 +33,24 @@ def reprocess_month(table: VersionedTable, delivery: DataFrame, month: str) -> V
     Columns that the table doesn't have are not loaded.
     """
     rows = delivery.where(F.col("file_month") == month).select(*table.version().schema.names)
-    return table.replace_partitions(_by_month(rows), [month])
+    return table.replace_partitions(rows, [month])
 
 
-def append_new_months(table: VersionedTable, delivery: DataFrame, evolve: bool = False) -> Version:
+def append_new_months(
+    table: VersionedTable, delivery: DataFrame, evolve: bool = False, grouped: bool = False
+) -> Version:
     """Append the delivery's months that the table lacks, so that a second run adds nothing."""
-    return append_trips(table, delivery.where(~F.col("file_month").isin(table.version().partitions)), evolve)
+    return append_trips(table, delivery.where(~F.col("file_month").isin(table.version().partitions)), evolve, grouped)
 
 
 def store_keyed_trips(table: VersionedTable, trips: DataFrame, service: Service) -> Version:
     """Store one row per trip, ready for ``merge_corrections``.
 
     The table is partitioned by pickup month rather than by file. The pickup is part of the key, so a trip
-    never moves between partitions and a merge rewrites only the months that the delivery has pickups in.
+    never moves between partitions and a merge rewrites only the months in which it replaces a trip.
     A month is written week by week, so that even a delivery of one month keeps several tasks busy.
     """
-    keyed = _keyed(trips, service, written_in=None)
-    return table.overwrite(rebalance(keyed, ["pickup_month"], week_of(service.pickup)), "pickup_month")
+    return table.overwrite(_keyed(trips, service, written_in=None), "pickup_month")
 
 
 def merge_corrections(table: VersionedTable, delivery: DataFrame, service: Service) -> DataFrame:
@@ -61,17 +60,19 @@ def merge_corrections(table: VersionedTable, delivery: DataFrame, service: Servi
     """
     stored = table.version()
     incoming = _keyed(delivery, service, written_in=stored.number + 1).select(*stored.schema.names)
-    by_key = partial(upsert, keys=raw_key(service), matched="replaced_a_row")
-    merged = table.merge(incoming, by_key, split_by=week_of(service.pickup))
-    changed = F.when(F.col("replaced_a_row"), "updated").otherwise("inserted")
-    action = F.when(F.col("written_in") == merged.number, changed).otherwise("kept")
-    return table.read(merged.number).withColumn("merge_action", action).drop(*BOOKKEEPING)
+    merged = table.upsert(incoming, raw_key(service))
+    trips, delivered = table.read(merged.number), F.col("written_in").eqNullSafe(merged.number)
+    changed = [month for month, folders in stored.folders.items() if folders != merged.folders[month]]
+    new = with_keys_of(trips.where(delivered), table.read(stored.number, changed), raw_key(service), "left")
+    new = new.withColumn("merge_action", F.when(F.col("_matched"), "updated").otherwise("inserted")).drop("_matched")
+    return trips.where(~delivered).withColumn("merge_action", F.lit("kept")).unionByName(new).drop(*BOOKKEEPING)
 
 
-def _by_month(trips: DataFrame) -> DataFrame:
-    return balance_by_count(trips, ["file_month"])
+def _by_month(trips: DataFrame, grouped: bool = False) -> DataFrame:
+    return rebalance_scanned(trips, ["file_month"], grouped)
 
 
 def _keyed(trips: DataFrame, service: Service, written_in: int | None) -> DataFrame:
-    values = (month_of(service.pickup), F.lit(written_in).cast("bigint"), F.lit(False))
-    return one_row_per_trip(trips, service).withColumns(dict(zip(BOOKKEEPING, values)))
+    values = (month_of(service.pickup), F.lit(written_in).cast("bigint"))
+    keyed = one_row_per_trip(trips, service).withColumns(dict(zip(BOOKKEEPING, values)))
+    return rebalance(keyed, ["pickup_month"], week_of(service.pickup))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.clock import day_of, in_period, wall_clock, whole_day
 from farebox.functions.values import range_bucket
-from farebox.operators.partitioning import balance_by_count
+from farebox.operators.partitioning import rebalance_scanned
 from farebox.schemas import GREEN, YELLOW
 from farebox.sinks.catalog import replace_table_partitions, save_table
 from farebox.sources.files import data_files
@@ -81,7 +81,7 @@ def archive_messages(messages: DataFrame, table: str, day: date | None = None) -
     if day:
         messages = messages.where(in_period("received_at", *whole_day(day)))
     dated = messages.withColumn("ingestion_date", day_of("received_at"))
-    return replace_table_partitions(balance_by_count(dated, ["ingestion_date"]), table, ["ingestion_date"])
+    return replace_table_partitions(rebalance_scanned(dated, ["ingestion_date"]), table, ["ingestion_date"])
 
 
 def file_report(spark: SparkSession, folder: str) -> DataFrame:

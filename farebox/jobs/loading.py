@@ -10,14 +10,21 @@ from pyspark.sql.types import StructType
 
 from farebox.errors import CheckFailed
 from farebox.names import qualified
-from farebox.operators.partitioning import balance_by_count
+from farebox.operators.partitioning import rebalance_scanned
 from farebox.parallel import side_by_side
 from farebox.schemas import RAW_TABLES, Service
-from farebox.sinks.catalog import create_external_table, create_schema, replace_table_partitions, save_table
+from farebox.sinks.catalog import (
+    create_external_table,
+    create_schema,
+    drop_partitions,
+    replace_table_partitions,
+    save_table,
+)
 from farebox.sinks.parquet import replace_folders
 from farebox.sources.api_pages import api_books, api_trips
-from farebox.sources.catalog import location_of, row_counts
+from farebox.sources.catalog import details_of, partition_values, row_counts
 from farebox.sources.tables import table_path
+from farebox.storage import SharedPath
 
 BY_MONTH = ("file_month",)
 BOOK_ROW = ("load_id", "page_no", "doc_no")
@@ -39,37 +46,59 @@ def register_raw_tables(spark: SparkSession, data_dir: str, schema: str, names:
         create_external_table(spark, f"{schema}.{name}", table_path(data_dir, name), RAW_TABLES[name])
 
 
-def stage_months(trips: DataFrame, folder: str) -> None:
-    """Copy each monthly file into a subfolder named after it, replacing an earlier copy."""
-    replace_folders(balance_by_count(trips, BY_MONTH), folder, BY_MONTH)
+def stage_months(trips: DataFrame, folder: str, grouped: bool = False) -> None:
+    """Copy each monthly file into a subfolder named after it, replacing an earlier copy.
 
+    ``grouped`` says that the trips are read from a file or folder per month already, which saves a shuffle.
+    """
+    replace_folders(rebalance_scanned(trips, BY_MONTH, grouped), folder, BY_MONTH)
+
+
+def stage_range(trips: DataFrame, first: str, last: str, folder: str, grouped: bool = False) -> list[str]:
+    """Make the staged months of a range equal to the input's. Returns those that it lacks, which are left empty."""
+    spark, delivered = trips.sparkSession, trips.where(in_months(first, last))
+    staged = SharedPath(spark, folder).partition_folders()
+    withdrawn = {month for month in staged if first <= month <= last}
+    if withdrawn:
+        withdrawn -= {month for (month,) in delivered.select(*BY_MONTH).distinct().collect()}
+    stage_months(delivered, folder, grouped)
+    for month in withdrawn:
+        delivered.drop(*BY_MONTH).limit(0).write.parquet(f"{folder}/{staged[month]}", "overwrite")
+    return sorted(withdrawn)
 
-def load_months(trips: DataFrame, first: str, last: str, dataset: str, table: str) -> int:
+
+def load_months(trips: DataFrame, first: str, last: str, dataset: str, table: str, grouped: bool = False) -> int:
     """Copy monthly files to the dataset folder and make them the whole content of a table; returns its rows."""
-    months = in_months(first, last)
-    stage_months(trips.where(months), dataset)
+    stage_range(trips, first, last, dataset, grouped)
     staged = trips.sparkSession.read.schema(trips.schema).parquet(dataset)
-    return save_table(staged.where(months), table).count()
+    return save_table(staged.where(in_months(first, last)), table).count()
 
 
 def backfill(
-    spark: SparkSession, trips: Mapping[Service, DataFrame], first: str, last: str, staging: str, schema: str
+    spark: SparkSession,
+    trips: Mapping[Service, DataFrame],
+    first: str,
+    last: str,
+    staging: str,
+    schema: str,
+    grouped: bool = False,
 ) -> dict[Service, DataFrame]:
     """Load a range of months into each service's table, and return those months as stored.
 
     The files are staged, exposed as ``<table>_ext`` and copied to the native ``<table>``. Both have a
     partition per month and a run replaces only its own, so any month or a stopped range can be run again.
-    A range is one job per service, however many months it has.
+    A month of the range that the input lacks loses its rows. A range is one job per service, however long it is.
     """
     create_schema(spark, schema)
     months = in_months(first, last)
 
     def load(service: Service) -> DataFrame:
         folder, table = f"{staging}/{service.name}", f"{schema}.{service.table}"
-        stage_months(trips[service].where(months), folder)
+        withdrawn = stage_range(trips[service], first, last, folder, grouped)
         create_external_table(spark, f"{table}_ext", folder, trips[service].schema, BY_MONTH)
-        staged = spark.table(qualified(f"{table}_ext")).where(months)
-        return replace_table_partitions(staged, table, BY_MONTH).where(months)
+        replace_table_partitions(spark.table(qualified(f"{table}_ext")).where(months), table, BY_MONTH)
+        drop_partitions(spark, table, *BY_MONTH, withdrawn)
+        return spark.table(qualified(table)).where(months)
 
     return dict(zip(trips, side_by_side(spark, load, trips)))
 
@@ -77,16 +106,18 @@ def backfill(
 def register_monthly_tables(spark: SparkSession, table: str) -> None:
     """Give each month of a backfilled table a name like ``<table>_2020_04``, and a twin ending in ``_ext``.
 
-    The names point at the months' folders; no row is copied.
+    The names point at the months' folders; no row is copied. A withdrawn month loses its names.
     """
-    monthly = []
+    stored, monthly = partition_values(spark, table), []
+    withdrawn = set(partition_values(spark, f"{table}_ext")) - set(stored)
     for suffix in ("", "_ext"):
-        parent = qualified(table + suffix)
-        location = location_of(spark, table + suffix)
-        columns = spark.table(parent).drop(*BY_MONTH).schema
-        for (partition,) in spark.sql(f"SHOW PARTITIONS {parent}").collect():
-            month = partition.partition("=")[2].replace("-", "_")
-            monthly.append((f"{table}_{month}{suffix}", f"{location}/{partition}", columns))
+        location = details_of(spark, table + suffix)["Location"]
+        columns = spark.table(qualified(table + suffix)).drop(*BY_MONTH).schema
+        names = {month: f"{table}_{month.replace('-', '_')}{suffix}" for month in (*stored, *withdrawn)}
+        monthly += [(names[month], f"{location}/file_month={month}", columns) for month in stored]
+        for name in (qualified(names[month]) for month in withdrawn):
+            if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+                spark.sql(f"DROP TABLE {name}")
     side_by_side(spark, lambda definition: create_external_table(spark, *definition), monthly)
 
 

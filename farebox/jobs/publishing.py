@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farebox.errors import CheckFailed
 from farebox.operators.expectations import Expectation, audit, survives
 from farebox.operators.lookup import broadcast_if_small
-from farebox.operators.partitioning import balance_by_count
+from farebox.operators.partitioning import rebalance_scanned
 from farebox.sinks.catalog import replace_table_partitions, save_table
 
 YELLOW_EXPECTATIONS = (
@@ -44,7 +44,7 @@ def publish_updates(rows: DataFrame, expectations: Sequence[Expectation], table:
     counts = save_table(audit(rows, expectations, per=[update]), f"{table}_expectations")
     failed = broadcast_if_small(counts.where(VIOLATED).select(F.col(update).alias("_failed")))
     passing = rows.where(survives(expectations)).join(failed, F.col(update).eqNullSafe(F.col("_failed")), "left_anti")
-    replace_table_partitions(balance_by_count(passing, [update]), table, [update])
+    replace_table_partitions(rebalance_scanned(passing, [update]), table, [update])
     return counts
 
 

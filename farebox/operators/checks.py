@@ -22,7 +22,7 @@ from farebox.sources.literals import literal_rows
 
 QUOTED_OFFENDERS = 20
 
-OUTCOME = record(model=TEXT, test=TEXT, column_name=TEXT, failing_rows=BIGINT)
+OUTCOME = record(model=TEXT, test=TEXT, column_name=TEXT, failing_rows=BIGINT, checked_rows=BIGINT)
 
 
 def count_failures(rows: DataFrame, failures: Mapping[tuple[str, str], Column]) -> DataFrame:
@@ -127,7 +127,7 @@ class Checks:
 
 
 def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], declared: Mapping[str, Checks]) -> DataFrame:
-    """Run the declared tests; returns one row per model, test and column with its ``failing_rows``.
+    """Run the declared tests; returns a row per model, test and column with ``failing_rows`` and ``checked_rows``.
 
     A table's row tests share one scan. Each scan is a job of its own, since Spark would plan one query over
     all of them anew after every stage.
@@ -138,7 +138,8 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], declared: M
         for outcome in _outcomes(tables[model], checks, tables)
     ]
     outcomes = chain.from_iterable(side_by_side(spark, lambda scan: scan.collect(), scans))
-    return literal_rows(spark, outcomes, OUTCOME).select("*", _passed())
+    sizes = dict(zip(declared, side_by_side(spark, lambda model: tables[model].count(), declared)))
+    return literal_rows(spark, [(*row, sizes[row[0]]) for row in outcomes], OUTCOME).select("*", _passed())
 
 
 def _outcomes(rows: DataFrame, checks: Checks, tables: Mapping[str, DataFrame]) -> list[DataFrame]:

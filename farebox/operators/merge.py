@@ -7,17 +7,17 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.operators.lookup import broadcast_if_small
 
-def upsert(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], matched: str | None = None) -> DataFrame:
-    """Incoming rows replace the stored rows with their key (nulls equal) whole; all others are kept.
 
-    Each side holds a key once, so no key is hot. If ``matched`` names a boolean column of both sides, an
-    incoming row gets in it whether it replaced a stored one.
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join rows to just the keys of others, nulls equal; the keys are broadcast if their files are small.
+
+    ``how`` is ``left_semi`` or ``left_anti``, or ``left`` for others that hold each key once, which adds ``_matched``.
     """
-    old, new = stored.select(F.struct("*").alias("old")), incoming.select(F.struct(*stored.columns).alias("new"))
-    pairs = old.join(new, [F.col("old")[key].eqNullSafe(F.col("new")[key]) for key in keys], "full")
-    winner = F.col("new").withField(matched, F.col("old").isNotNull()) if matched else F.col("new")
-    return pairs.select(F.coalesce(winner, "old").alias("row")).select("row.*")
+    known = broadcast_if_small(others.select(F.struct(*keys).alias("_key")))
+    joined = rows.join(known, F.struct(*keys) == F.col("_key"), how)
+    return joined.withColumn("_matched", F.isnotnull("_key")).drop("_key") if how == "left" else joined
 
 
 def add_up(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], maxima: Collection[str] = ()) -> DataFrame:

@@ -11,47 +11,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Partitions are counted under this many hash values, which bounds the counts that leave the cluster.
-COUNTED_SLOTS = 4096
-
-# A partition with more than this share of the rows, and more than this many, is split into ``SALTS`` parts.
-HOT_SHARE = 0.1
-HOT_ROWS = 50_000
-SALTS = 16
-
-# A million trips make a Parquet file of some 20 MB, which a shuffle would hardly improve.
-FULL_FILE_ROWS = 1_000_000
+PARTS = 16
 
 
 def rebalance(rows: DataFrame, partition_by: Sequence[str], split_by: Column | None = None) -> DataFrame:
     """Bring each partition's rows together, or each of its parts by ``split_by``, and let Spark size the tasks.
 
     Small parts share a task and get one file each; those beyond Spark's advisory partition size are split
-    further at run time. The rows are evaluated once, so this suits the output of joins and aggregations.
+    further at run time.
     """
     if split_by is None:
         return rows.hint("rebalance", *partition_by)
     return rows.withColumn("_part", split_by).hint("rebalance", *partition_by, "_part").drop("_part")
 
 
-def balance_by_count(rows: DataFrame, partition_by: Sequence[str], full_file_rows: int = FULL_FILE_ROWS) -> DataFrame:
-    """Like ``rebalance``, for rows straight from Parquet files, whose partition columns are cheap to scan first.
+def rebalance_scanned(rows: DataFrame, partition_by: Sequence[str], grouped: bool = False) -> DataFrame:
+    """``rebalance`` for rows straight from files, with each partition in up to ``PARTS`` by the task that read them.
 
-    If the scan shows that the tasks already hold their partitions in large pieces, as they do for monthly
-    files, nothing is shuffled. Otherwise hot partitions are salted: Spark splits by compressed bytes, and
-    would take millions of copies of one row for a small partition.
+    Spark splits by compressed bytes, and would take millions of copies of one row for a small partition. The task's
+    number parts such copies, and unlike a random salt it is the same when the task runs again. A caller who knows
+    that each input file holds one partition, or few, says ``grouped`` and saves the shuffle.
     """
-    slot, task = F.pmod(F.xxhash64(*partition_by), F.lit(COUNTED_SLOTS)), F.spark_partition_id()
-    sizes = (
-        rows.select(slot.alias("slot"), task.alias("task"))
-        .groupBy("slot")
-        .agg(F.count("*").alias("rows"), F.approx_count_distinct("task").alias("pieces"))
-        .collect()
-    )
-    total = sum(size.rows for size in sizes)
-    if total >= full_file_rows * sum(size.pieces for size in sizes):
-        return rows
-    hot = [size.slot for size in sizes if size.rows > max(total * HOT_SHARE, HOT_ROWS)]
-    # The task's number parts copies of a row, and unlike a random salt it is the same when the task runs again.
-    salt = F.when(slot.isin(hot), F.pmod(F.xxhash64(task, "*"), F.lit(SALTS)))
-    return rebalance(rows, partition_by, salt)
+    return rows if grouped else rebalance(rows, partition_by, F.spark_partition_id() % PARTS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from math import gcd
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,15 +29,20 @@ def window_totals(
     """``num_trips`` and ``sums`` (result name to column) per key and clock-aligned window.
 
     A window includes ``window_start`` but not ``window_end``. Windows follow each other, or overlap if a
-    new one starts every ``slide``. Events without a time are in none.
+    new one starts every ``slide``; events are then totalled in panes first, and only those are multiplied.
+    Events without a time are in no window.
     """
-    totals = [F.sum(column).alias(name) for name, column in (sums or {}).items()]
-    return (
-        events.groupBy(F.window(time, duration(size), duration(slide or size)), *keys)
-        .agg(F.count("*").alias("num_trips"), *totals)
-        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*")
-        .drop("window")
+    sums, tick = sums or {}, timedelta(microseconds=1)
+    pane = gcd(size // tick, (slide or size) // tick) * tick
+    totals = events.groupBy(F.window(time, duration(pane)), *keys).agg(
+        F.count("*").alias("num_trips"), *[F.sum(column).alias(name) for name, column in sums.items()]
     )
+    if pane != size:
+        totals = totals.groupBy(F.window("window", duration(size), duration(slide)), *keys).agg(
+            *[F.sum(name).alias(name) for name in ("num_trips", *sums)]
+        )
+    bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
+    return totals.select(*bounds, *keys, "num_trips", *sums)
 
 
 def sessions(events: DataFrame, time: str, gap: timedelta, keys: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.jobs import revenue
-from farebox.operators.partitioning import balance_by_count
+from farebox.operators.partitioning import rebalance_scanned
 from farebox.parallel import side_by_side
 from farebox.schemas import GREEN, MONTH_FOLDERS, YELLOW, Service
 from farebox.sinks.parquet import replace_folders, with_month_folders
@@ -37,7 +37,7 @@ def yearly_revenue_to_warehouse(spark: SparkSession, data_dir: str, *, year: int
 
     def lay_out(service: Service) -> str:
         trips, folder = with_month_folders(raw_table(spark, data_dir, service.table)), workspace.path(service.name)
-        replace_folders(balance_by_count(trips, MONTH_FOLDERS), folder, MONTH_FOLDERS)
+        replace_folders(rebalance_scanned(trips, MONTH_FOLDERS), folder, MONTH_FOLDERS)
         year_folder = SharedPath(spark, f"{folder}/folder_year={year}")
         year_folder.make_folder()
         return str(year_folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -14,22 +15,40 @@ from farebox.functions.clock import wall_clock
 from farebox.operators.ranking import top
 from farebox.operators.union import stack_tagged
 from farebox.operators.windows import sessions
+from farebox.parallel import side_by_side
 from farebox.schemas import GREEN, YELLOW, Service, widen
 from farebox.session import STREAM_SETTINGS, configured
+from farebox.sinks.catalog import save_table
+from farebox.sinks.database import Database
 from farebox.sinks.versioned import VersionedTable
 from farebox.sources.tables import raw_table, table_path
 from farebox.streaming import lateness, windows
+from farebox.streaming.database import DatabaseWindows
 from farebox.streaming.messages import GREEN_TRIPS, RIDES, MessageFormat, green_rows, ride_rows
-from farebox.streaming.runs import Feed, RunOptions, TableJob, append_to_table
+from farebox.streaming.runs import Feed, RunOptions, TableJob, append_to_table, finish
 from farebox.streaming.topics import ArchivedTopic, FolderTopic, in_offset_order
 from farebox.streaming.watermarked import watermarked_sessions, watermarked_windows
 from farebox.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 RIDE_ARCHIVE = "ride_messages"
 GREEN_ARCHIVE = "green_messages"
 
+MID_OCTOBER = datetime(2025, 10, 15, 18, 32)
 MID_NOVEMBER = datetime(2025, 11, 16)
 
+NAMED_JOBS = {"pickups": windows.PICKUPS_5MIN, "sessions": windows.PICKUP_SESSIONS, "hours": windows.HOURLY_TIPS}
+HOURLY_OVERVIEW = """
+    SELECT h.window_start AS hour_start, h.num_trips, h.total_tips, busiest_window_trips,
+           coalesce(sessions, 0) AS sessions, longest_session_trips
+    FROM {schema}.hours h
+    LEFT JOIN (SELECT window.start AS window_start, max(num_trips) AS busiest_window_trips
+               FROM {schema}.pickups p GROUP BY window(p.window_start, '1 hour')) USING (window_start)
+    LEFT JOIN (SELECT window.start AS window_start, count(*) AS sessions, max(num_trips) AS longest_session_trips
+               FROM {schema}.sessions GROUP BY window(session_start, '1 hour')) USING (window_start)
+"""
+
 
 def publish_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every yellow trip published as a ride message, read back with its decoded fields."""
@@ -55,7 +74,7 @@ def stream_rides_from_latest(spark: SparkSession, data_dir: str, *, started_at:
     """The rides that reach a reader which first starts at the latest offset, skipping the backlog, and restarts."""
     workspace = Workspace(spark, "stream")
     topic, table = FolderTopic(spark, workspace.path(RIDES.topic)), workspace.table("processed_events")
-    for delivery in _rides_before_and_after(spark, data_dir, started_at):
+    for delivery in _before_and_after(spark, data_dir, RIDE_ARCHIVE, started_at):
         topic.append(delivery)
         run = append_to_table([(topic, ride_rows)], table, workspace.path("checkpoint"), RunOptions(start="latest"))
         run.awaitTermination()
@@ -127,7 +146,7 @@ def stream_restart_and_full_refresh(
     """Hourly ride totals after the job was stopped, after it resumed, and after a full refresh."""
     job, (topic, table) = windows.HOURLY_RIDES, _topic_and_table(spark, RIDES)
     runs = {}
-    for name, delivery in zip(("stopped", "resumed"), _rides_before_and_after(spark, data_dir, stopped_at)):
+    for name, delivery in zip(("stopped", "resumed"), _before_and_after(spark, data_dir, RIDE_ARCHIVE, stopped_at)):
         topic.append(delivery)
         runs[name] = job.drain(topic, table)
     runs["refreshed"] = job.drain(topic, table, full_refresh=True)
@@ -152,6 +171,39 @@ def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drained(spark, data_dir, RIDE_ARCHIVE, lateness.RIDE_LATENESS)
 
 
+def stream_results_in_sql(spark: SparkSession, data_dir: str, *, midway: datetime = MID_OCTOBER) -> DataFrame:
+    """Three jobs' named tables of windows, sessions and tips, combined per hour in plain SQL, midway and at the end."""
+    workspace, stages = Workspace(spark, "stream"), {}
+    topic, schema = FolderTopic(spark, workspace.path(GREEN_TRIPS.topic)), workspace.schema
+
+    def catch_up(name: str) -> None:
+        table = VersionedTable(spark, workspace.path(name), f"{schema}.{name}")
+        NAMED_JOBS[name].start(topic, table).awaitTermination()
+
+    for stage, delivery in zip(("midway", "final"), _before_and_after(spark, data_dir, GREEN_ARCHIVE, midway)):
+        topic.append(delivery)
+        side_by_side(spark, catch_up, NAMED_JOBS)
+        stages[stage] = save_table(spark.sql(HOURLY_OVERVIEW.format(schema=schema)), f"{schema}.{stage}_overview")
+    return stack_tagged(stages, "stage")
+
+
+def trips_through_topic_to_database(spark: SparkSession, data_dir: str, *, second_from: str = "2025-11") -> DataFrame:
+    """Yellow trips published as rides in two deliveries, and upserted per hour and location into a database table.
+
+    The table is a new one in the database at ``spark.farebox.jdbc.url`` or, if that is unset, in an embedded one,
+    which only a session in local mode can use.
+    """
+    workspace, trips = Workspace(spark, "rides"), raw_table(spark, data_dir, YELLOW.table)
+    topic, earlier = FolderTopic(spark, workspace.path(RIDES.topic)), F.col("file_month") < second_from
+    database, job = Database.of_session(spark, workspace.path("database")), windows.HOURLY_RIDES
+    upserts = DatabaseWindows(database, workspace.name, replace(job, messages=_with_wide_ids(RIDES)))
+    for delivery in (trips.where(earlier), trips.where(~earlier)):
+        topic.publish(RIDES.encode(delivery))
+        upserts.start(topic, workspace.path("checkpoint")).awaitTermination()
+    log.warning("%d rides without a pickup time or location were set aside", upserts.set_aside(spark))
+    return database.read(spark, upserts.table).drop("window_end")
+
+
 def busiest_pickup_windows(spark: SparkSession, data_dir: str, *, count: int = 3) -> DataFrame:
     """The busiest combinations of 5-minute window and pickup location on the green topic."""
     counts = stream_pickups_5min(spark, data_dir)
@@ -186,8 +238,12 @@ def batch_pickup_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish(spark: SparkSession, data_dir: str, service: Service, messages: MessageFormat) -> DataFrame:
     topic = FolderTopic(spark, Workspace(spark, "publish").path(messages.topic))
     topic.publish(messages.encode(raw_table(spark, data_dir, service.table)))
-    # The source's ids have 64 bits, so they are read back that wide.
-    return replace(messages, fields=widen(messages.fields)).decode(topic.read().select("payload"))
+    return _with_wide_ids(messages).decode(topic.read().select("payload"))
+
+
+def _with_wide_ids(messages: MessageFormat) -> MessageFormat:
+    """The raw tables' ids have 64 bits, so what is published from them is read back that wide."""
+    return replace(messages, fields=widen(messages.fields))
 
 
 def _archive(spark: SparkSession, data_dir: str, name: str) -> ArchivedTopic:
@@ -196,7 +252,7 @@ def _archive(spark: SparkSession, data_dir: str, name: str) -> ArchivedTopic:
 
 def _appended(spark: SparkSession, feeds: Sequence[Feed], name: str) -> DataFrame:
     workspace = Workspace(spark, "stream")
-    append_to_table(feeds, workspace.table(name), workspace.path("checkpoint")).awaitTermination()
+    finish(append_to_table(feeds, workspace.table(name), workspace.path("checkpoint")))
     return spark.table(workspace.table(name))
 
 
@@ -213,6 +269,6 @@ def _topic_and_table(spark: SparkSession, messages: MessageFormat) -> tuple[Fold
     return FolderTopic(spark, workspace.path(messages.topic)), VersionedTable(spark, workspace.path("results"))
 
 
-def _rides_before_and_after(spark: SparkSession, data_dir: str, moment: datetime) -> tuple[DataFrame, DataFrame]:
-    messages, earlier = raw_table(spark, data_dir, RIDE_ARCHIVE), F.col("received_at") < wall_clock(moment)
-    return messages.where(earlier), messages.where(~earlier)
+def _before_and_after(spark: SparkSession, data_dir: str, archive: str, moment: datetime) -> list[DataFrame]:
+    messages, earlier = raw_table(spark, data_dir, archive), F.col("received_at") < wall_clock(moment)
+    return [messages.where(earlier), messages.where(~earlier)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from farebox.plans.common_sql import as_time, json_double, json_integer, json_text, valid_json
+from farebox.plans.common_sql import as_time, finite, json_double, json_integer, json_text, valid_json
 
 
 def _parsed(topic: str) -> str:
@@ -141,6 +141,28 @@ STREAM_LATE_MESSAGES = f"""
     GROUP BY ALL
 """
 
+_HOURLY_OVERVIEW = f"""
+    SELECT window_start AS hour_start, num_trips, total_tips, busiest_window_trips,
+           coalesce(sessions, 0) AS sessions, longest_session_trips
+    FROM ({STREAM_HOURLY_TIPS})
+    JOIN (SELECT date_trunc('hour', window_start) AS window_start, max(num_trips) AS busiest_window_trips
+          FROM ({STREAM_PICKUPS_5MIN}) GROUP BY 1) USING (window_start)
+    LEFT JOIN (SELECT date_trunc('hour', session_start) AS window_start, count(*) AS sessions,
+                      max(num_trips) AS longest_session_trips
+               FROM ({STREAM_PICKUP_SESSIONS}) GROUP BY 1) USING (window_start)
+"""
+STREAM_RESULTS_IN_SQL = f"""
+    WITH earlier AS (FROM green_messages WHERE received_at < TIMESTAMP '2025-10-15 18:32:00')
+    SELECT 'midway' AS stage, * FROM (WITH green_messages AS (FROM earlier) {_HOURLY_OVERVIEW})
+    UNION ALL SELECT 'final', * FROM ({_HOURLY_OVERVIEW})
+"""
+
+_KEYED_RIDES = f"""(
+    SELECT tpep_pickup_datetime AS event_time, pulocationid, {finite("total_amount")} AS total_amount
+    FROM yellow_tripdata WHERE pulocationid IS NOT NULL
+)"""
+TRIPS_THROUGH_TOPIC_TO_DATABASE = _revenue_per("1 HOUR", _KEYED_RIDES)
+
 BUSIEST_PICKUP_WINDOWS = f"""
     SELECT CAST(row_number() OVER (ORDER BY num_trips DESC, window_start, pulocationid NULLS LAST) AS int) AS place, *
     FROM ({STREAM_PICKUPS_5MIN}) QUALIFY place <= 3

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from farebox.jobs.loading import register_raw_tables
 from farebox.operators.checks import require_key
 from farebox.parallel import side_by_side
 from farebox.schemas import GREEN, RAW_TABLES, YELLOW
-from farebox.sinks.catalog import save_table
+from farebox.sinks.catalog import create_view, save_table
 from farebox.sinks.csv_files import write_lookup
 from farebox.sinks.versioned import VersionedTable
 from farebox.sources.csv_files import read_lookup
@@ -61,9 +61,11 @@ def fct_trips_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return _updated_facts(spark, data_dir, lookback=timedelta(0))
 
 
-def fct_trips_lookback(spark: SparkSession, data_dir: str, *, days: float = 7) -> DataFrame:
+def fct_trips_lookback(
+    spark: SparkSession, data_dir: str, *, days: float = 7, as_of: datetime = datetime(2026, 1, 1)
+) -> DataFrame:
     """The fact table after a second run that also takes the late and corrected trips of its last few days."""
-    return _updated_facts(spark, data_dir, lookback=timedelta(days=days))
+    return _updated_facts(spark, data_dir, timedelta(days=days), as_of)
 
 
 def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,11 +94,25 @@ def fct_monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the production warehouse; reports each model's rows. Failing tests are logged."""
     target, counts = _build(spark, data_dir, "prod")
-    for failure in build.check_warehouse(spark, target).where("NOT passed").collect():
-        log.warning("%s: test %s of %s fails for %d rows", *failure[:4])
+    _test(spark, target)
     return counts
 
 
+def warehouse_incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue mart after a first build and a second one, for which the raw trips gained ``yellow_updates``."""
+    workspace, target = _prepared(spark, data_dir, "prod")
+    build.build_warehouse(spark, workspace.schema, workspace.path("lookups"), target)
+
+    later = Workspace(spark, "delivered").schema
+    register_raw_tables(spark, data_dir, later, [*build.SOURCES.keys() - {YELLOW.table}, "yellow_updates"])
+    delivery = f"SELECT * EXCEPT (airport_fee) FROM {later}.yellow_updates"
+    create_view(spark, f"{later}.{YELLOW.table}", f"SELECT * FROM {workspace.table(YELLOW.table)} UNION ALL {delivery}")
+    build.build_warehouse(spark, later, workspace.path("lookups"), target)
+    _test(spark, target)
+    shown = ("total_monthly_trips", "revenue_monthly_tip_amount", "revenue_monthly_total_amount")
+    return spark.table(f"{target.schema}.fct_monthly_zone_revenue").select(*marts.REVENUE_KEY, *shown)
+
+
 def warehouse_dev_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the development warehouse, from January 2019 only and in its own schema; reports each model's rows."""
     return _build(spark, data_dir, "dev")[1]
@@ -116,11 +132,11 @@ def _identified_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.identified_trips(raw_trips(spark, data_dir), raw_table(spark, data_dir, "payment_type_lookup"))
 
 
-def _updated_facts(spark: SparkSession, data_dir: str, lookback: timedelta) -> DataFrame:
+def _updated_facts(spark: SparkSession, data_dir: str, lookback: timedelta, as_of: datetime | None = None) -> DataFrame:
     table = VersionedTable(spark, Workspace(spark, "incremental").path("fct_trips"))
     lookups = zones_in(spark, data_dir), raw_table(spark, data_dir, "payment_type_lookup")
     update_facts(table, raw_trips(spark, data_dir), *lookups)
-    update_facts(table, {YELLOW: raw_table(spark, data_dir, "yellow_updates")}, *lookups, lookback)
+    update_facts(table, {YELLOW: raw_table(spark, data_dir, "yellow_updates")}, *lookups, lookback, as_of)
     shown = ("pickup_zone", "dropoff_datetime", "tip_amount", "total_amount", "airport_fee")
     return table.read().select(*trips.TRIP_KEY, *shown)
 
@@ -135,9 +151,19 @@ def _lookup_file(spark: SparkSession, data_dir: str, workspace: Workspace, looku
     return file
 
 
-def _build(spark: SparkSession, data_dir: str, target_name: str) -> tuple[build.Target, DataFrame]:
+def _prepared(spark: SparkSession, data_dir: str, target_name: str) -> tuple[Workspace, build.Target]:
+    """A workspace with the raw tables in its schema and the lookups as files, and a target inside it."""
     workspace = Workspace(spark, "warehouse")
     register_raw_tables(spark, data_dir, workspace.schema, build.SOURCES)
     side_by_side(spark, lambda lookup: _lookup_file(spark, data_dir, workspace, lookup.name), LOOKUPS)
-    target = build.Target.named(target_name, workspace.name, workspace.path("targets"))
+    return workspace, build.Target.named(target_name, workspace.name, workspace.path("targets"))
+
+
+def _build(spark: SparkSession, data_dir: str, target_name: str) -> tuple[build.Target, DataFrame]:
+    workspace, target = _prepared(spark, data_dir, target_name)
     return target, build.build_warehouse(spark, workspace.schema, workspace.path("lookups"), target, workspace.name)
+
+
+def _test(spark: SparkSession, target: build.Target) -> None:
+    for failure in build.check_warehouse(spark, target).where("NOT passed").collect():
+        log.warning("%s: test %s of %s fails for %d rows", *failure[:4])

@@ -62,7 +62,8 @@ FCT_TRIPS_INCREMENTAL = f"""
 FCT_TRIPS_LOOKBACK = f"""
     WITH stored AS (SELECT * FROM {TRIPS}),
          recent AS (FROM ({_DELIVERED})
-                    WHERE pickup_datetime > (SELECT max(pickup_datetime) - INTERVAL 7 DAY FROM stored))
+                    WHERE pickup_datetime > (SELECT max(pickup_datetime) - INTERVAL 7 DAY FROM stored
+                                             WHERE pickup_datetime <= TIMESTAMP '2026-01-01'))
     SELECT {_UPDATED_COLUMNS}
     FROM (SELECT *, 1 AS run FROM stored UNION ALL BY NAME SELECT *, 2 AS run FROM recent)
     LEFT JOIN taxi_zone_lookup ON locationid = pickup_location_id
@@ -89,6 +90,19 @@ FCT_MONTHLY_ZONE_REVENUE = rf"""
     GROUP BY ALL
 """
 
+WAREHOUSE_INCREMENTAL_BUILD = rf"""
+    WITH stored AS MATERIALIZED (FROM {TRIPS}),
+         delivered AS (FROM yellow_tripdata UNION ALL SELECT * EXCLUDE (airport_fee) FROM yellow_updates),
+         later AS (WITH yellow_tripdata AS (FROM delivered) FROM {TRIPS})
+    SELECT coalesce(zone, 'Unknown Zone') AS pickup_zone,
+           CAST(date_trunc('month', pickup_datetime) AS date) AS revenue_month, service_type,
+           count(*) AS total_monthly_trips,
+           CAST(sum(COLUMNS('^((?:tip|total)_amount)$')) AS decimal(28, 4)) AS "revenue_monthly_\1"
+    FROM (FROM stored UNION ALL FROM later WHERE pickup_datetime > (SELECT max(pickup_datetime) FROM stored))
+    LEFT JOIN taxi_zone_lookup ON locationid = pickup_location_id
+    GROUP BY ALL
+"""
+
 _MODELS = {
     "stg_green_tripdata": STG_GREEN_TRIPDATA,
     "stg_yellow_tripdata": STG_YELLOW_TRIPDATA,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,13 @@ from pyspark.sql.types import StructType
 from farebox.errors import UsageError
 from farebox.names import qualified, quoted, text_literal
 from farebox.operators.checks import require_schema
-from farebox.operators.partitioning import balance_by_count
-from farebox.sources.catalog import create_statement
+from farebox.operators.partitioning import rebalance_scanned
+from farebox.sources.catalog import create_statement, details_of
 from farebox.storage import SharedPath
 
+# No table name has a dot, so these folders belong to no other table.
+FOLDER_ENDINGS = (".a", ".b")
+
 
 def create_schema(spark: SparkSession, schema: str, location: str | None = None) -> str:
     """Create the schema if it is absent, by default in the catalog's warehouse folder. Returns its name."""
@@ -26,19 +29,34 @@ def create_schema(spark: SparkSession, schema: str, location: str | None = None)
 def save_table(
     rows: DataFrame, table: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Create or replace a managed Parquet table, each file sorted by ``cluster_by``, and return what it holds."""
-    spark, name, partitions = rows.sparkSession, qualified(table), list(partition_by) or None
-    # The table is registered before it is filled. Otherwise a killed run would leave a folder that belongs to
-    # no table, and Spark would refuse to write there again.
-    if spark.catalog.tableExists(name):
-        rows.limit(0).write.saveAsTable(name, "parquet", "overwrite", partitions)
-    else:
-        spark.sql(f"CREATE TABLE {name} {_definition(rows.schema, partition_by)}")
+    """Create or replace a managed Parquet table, each file sorted by ``cluster_by``, and return what it holds.
+
+    The table takes turns between two folders. The rows are written to the idle one, and only then does the catalog
+    point there. So a failed write leaves the old rows readable, and the next one overwrites its remains. The switch
+    is a single catalog update, unless the table has partitions or changes its columns and must be declared anew.
+    """
+    spark, name = rows.sparkSession, qualified(table)
+    declaration = f"CREATE TABLE IF NOT EXISTS {name} {_definition(rows.schema, partition_by)}"
+    spark.sql(declaration)
+    details = details_of(spark, table)
+    if details["Type"] != "MANAGED":
+        raise UsageError(f"{table} is no managed table, so its files are not ours to replace")
+    live, (first, second) = details["Location"], FOLDER_ENDINGS
+    idle = live.removesuffix(first) + second if live.endswith(first) else live.removesuffix(second) + first
+    same_columns = spark.table(name).dtypes == rows.dtypes and details["Provider"].lower() == "parquet"
+
     if partition_by:
-        rows = balance_by_count(rows, partition_by).select(*map(quoted, spark.table(name).columns))
+        rows = rebalance_scanned(rows, partition_by)
     if cluster_by:
         rows = rows.sortWithinPartitions(*partition_by, *cluster_by)
-    rows.write.insertInto(name, overwrite=True)
+    rows.write.option("partitionOverwriteMode", "static").parquet(idle, "overwrite", list(partition_by) or None)
+
+    if partition_by or "# Partition Information" in details or not same_columns:
+        spark.sql(f"DROP TABLE {name}")
+        spark.sql(declaration)
+    spark.sql(f"ALTER TABLE {name} SET {_location(spark, idle)}")
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
 
@@ -56,6 +74,12 @@ def replace_table_partitions(rows: DataFrame, table: str, partition_by: Sequence
     return spark.table(name)
 
 
+def drop_partitions(spark: SparkSession, table: str, column: str, values: Iterable[str]) -> None:
+    """Take the partitions with these values out of a table, if it has them."""
+    if partitions := ", ".join(f"PARTITION ({quoted(column)} = {text_literal(value)})" for value in values):
+        spark.sql(f"ALTER TABLE {qualified(table)} DROP IF EXISTS {partitions}")
+
+
 def create_external_table(
     spark: SparkSession, table: str, location: str, schema: StructType | None = None, partition_by: Sequence[str] = ()
 ) -> None:
@@ -77,8 +101,9 @@ def create_external_table(
 
 
 def create_view(spark: SparkSession, view: str, query: str) -> None:
-    """Create or replace a view in the catalog, where other sessions find it too."""
-    spark.sql(f"CREATE OR REPLACE VIEW {qualified(view)} AS {query}")
+    """Create a view in the catalog, where other sessions find it too, or change it in one step."""
+    name = qualified(view)
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
 
 
 def _location(spark: SparkSession, path: str) -> str:

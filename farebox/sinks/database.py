@@ -9,14 +9,19 @@ from datetime import datetime
 from itertools import pairwise
 from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from farebox.schemas import BIGINT, DOUBLE, INT, TIME
 from farebox.session import is_single_process
 
 log = logging.getLogger(__name__)
 
 CHUNK_ROWS = 100_000
 LOAD_ATTEMPTS = 3
+URL_SETTING = "spark.farebox.jdbc.url"
+SQL_TYPES = {INT: "INTEGER", BIGINT: "BIGINT", DOUBLE: "DOUBLE PRECISION", TIME: "TIMESTAMP"}
 
 
 @dataclass(frozen=True)
@@ -39,6 +44,12 @@ class Database:
         spark._jvm.System.setProperty("derby.stream.error.file", f"{location.path}.log")
         return cls(f"jdbc:derby:{location.path};create=true")
 
+    @classmethod
+    def of_session(cls, spark: SparkSession, folder: str) -> Database:
+        """The database that the session names in ``URL_SETTING``, or else an embedded one in a folder."""
+        url = spark.conf.get(URL_SETTING, None)
+        return cls(url) if url else cls.embedded(spark, folder)
+
     def replace_table(self, rows: DataFrame, table: str, chunk_rows: int = CHUNK_ROWS) -> int:
         """Create or replace the table from the frame's schema, append the rows in chunks and count them.
 
@@ -58,6 +69,15 @@ class Database:
         """Create an empty table with the frame's schema, unless it exists."""
         self._writer(rows.limit(0), table).save(mode="ignore")
 
+    def create_keyed_table(self, spark: SparkSession, table: str, schema: StructType, keys: Sequence[str]) -> None:
+        """Create an empty table of numbers and times with a primary key, unless it exists."""
+        try:
+            self.ask(spark, f"SELECT count(*) FROM {table} WHERE 1 = 0")
+        except Py4JJavaError:
+            columns = [f'"{f.name}" {SQL_TYPES[f.dataType]}{" NOT NULL" * (f.name in keys)}' for f in schema]
+            key = ", ".join(f'"{name}"' for name in keys)
+            self.transact(spark, [f"CREATE TABLE {table} ({', '.join(columns)}, PRIMARY KEY ({key}))"])
+
     def read(
         self, spark: SparkSession, table: str, time: str | None = None, between: Sequence[datetime] = ()
     ) -> DataFrame:
@@ -73,7 +93,7 @@ class Database:
         return spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
 
     def ask(self, spark: SparkSession, query: str) -> int:
-        """The one integer that a query returns."""
+        """The one integer that a query returns, or 0 for null."""
         connection = self._connect(spark)
         try:
             answer = connection.createStatement().executeQuery(query)

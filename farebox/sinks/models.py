@@ -16,18 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 from farebox.names import qualified, text_literal
 from farebox.parallel import side_by_side
 from farebox.sinks.catalog import create_schema, create_view, save_table
+from farebox.sinks.versioned import VersionedTable
+from farebox.sources.catalog import folder_of_schema
 
 log = logging.getLogger(__name__)
 
 FINISHED_IN_RUN = "farebox.run_id"
 
+# Brings a stored table up to date with a model's rows, or with the third argument replaces it by them.
+Refresh = Callable[[VersionedTable, DataFrame, bool], object]
+
 
 @dataclass(frozen=True)
 class Model:
-    """A declared table or view; ``table`` and ``view`` make one from a function."""
+    """A declared table or view; ``table``, ``incremental`` and ``view`` make one from a function."""
 
     define: Callable[..., DataFrame | str]
     is_view: bool
+    refresh: Refresh | None = None
 
     @property
     def name(self) -> str:
@@ -43,6 +49,16 @@ def table(define: Callable[..., DataFrame]) -> Model:
     return Model(define, is_view=False)
 
 
+def incremental(refresh: Refresh) -> Callable[[Callable[..., DataFrame]], Model]:
+    """Declare a table that later builds add to. It is stored as a versioned table under the model's name."""
+    return lambda define: Model(define, is_view=False, refresh=refresh)
+
+
+def versioned_model(spark: SparkSession, schema: str, name: str) -> VersionedTable:
+    """The stored table of an incremental model."""
+    return VersionedTable(spark, f"{folder_of_schema(spark, schema)}/{name}.versions", f"{schema}.{name}")
+
+
 def view(define: Callable[..., str]) -> Model:
     """Declare a stored view: a function from its inputs' table names to its SQL."""
     return Model(define, is_view=True)
@@ -60,7 +76,7 @@ def build_models(
 
     ``sources`` gives the other inputs, as table names or DataFrames. A finished table is stamped with the
     ``run_id``, so that a stopped run, started again under the same id, goes on at the model that failed.
-    With ``full_refresh``, or without an id, every table is written again.
+    Without an id no table is reused, and with ``full_refresh`` even incremental ones are written from scratch.
     """
     declared = {model.name: model for model in models}
     inputs = {**sources, **{name: f"{schema}.{name}" for name in declared}}
@@ -68,8 +84,9 @@ def build_models(
         raise ValueError(f"neither a model nor a source: {', '.join(unknown)}")
     create_schema(spark, schema)
     if full_refresh:
-        for name in declared:
-            _remove_stamp(spark, qualified(inputs[name]))
+        for name, model in declared.items():
+            if _stamp_of(spark, qualified(inputs[name])):
+                _stamp(spark, model, qualified(inputs[name]), None)
     changed: list[str] = []
 
     def build(name: str) -> bool:
@@ -81,9 +98,12 @@ def build_models(
         if run_id and not stale and _stamp_of(spark, target) == run_id:
             log.info("reusing %s", inputs[name])
             return False
-        save_table(model.define(*[_frame(spark, inputs[read]) for read in model.reads]), inputs[name])
-        if run_id:
-            spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ('{FINISHED_IN_RUN}' = {text_literal(run_id)})")
+        rows = model.define(*[_frame(spark, inputs[read]) for read in model.reads])
+        if model.refresh:
+            model.refresh(versioned_model(spark, schema, name), rows, full_refresh)
+        else:
+            save_table(rows, inputs[name])
+        _stamp(spark, model, target, run_id)
         log.info("built %s", inputs[name])
         return True
 
@@ -105,6 +125,6 @@ def _stamp_of(spark: SparkSession, target: str) -> str | None:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {target}").collect()).get(FINISHED_IN_RUN)
 
 
-def _remove_stamp(spark: SparkSession, target: str) -> None:
-    if _stamp_of(spark, target):
-        spark.sql(f"ALTER TABLE {target} UNSET TBLPROPERTIES ('{FINISHED_IN_RUN}')")
+def _stamp(spark: SparkSession, model: Model, target: str, run_id: str | None) -> None:
+    kind = "VIEW" if model.refresh else "TABLE"
+    spark.sql(f"ALTER {kind} {target} SET TBLPROPERTIES ('{FINISHED_IN_RUN}' = {text_literal(run_id or '')})")

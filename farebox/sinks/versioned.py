@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_right
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
+from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,17 +26,14 @@ from pyspark.sql.types import StructType
 
 from farebox.errors import NoSuchVersion, RowsOutsidePartition
 from farebox.operators.checks import require_schema
+from farebox.operators.merge import with_keys_of
 from farebox.operators.partitioning import rebalance
 from farebox.schemas import TEXT, record, types_of
+from farebox.session import persisted
+from farebox.sinks.named_versions import NULL_PARTITION, WRITE, CatalogName, Place
 from farebox.sources.literals import literal_rows
 from farebox.storage import ScratchFolder, SharedPath
 
-# Spark's folder name for a null or empty partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-# Appends add a folder each. A partition with more than this many is rewritten as one.
-MAX_FOLDERS = 32
-
 # Partition value, as text, to its folders under ``data``.
 Folders = dict[str, list[str]]
 
@@ -62,13 +60,17 @@ class VersionedTable:
     """The table under ``root``; ``overwrite`` or ``reset`` creates it.
 
     Except in ``merge``, rows are written as they are distributed; ``operators.partitioning`` prepares them.
+    With a catalog ``name``, every commit is also shown under it.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, name: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._data = f"{self.root}/data"
+        self._name = CatalogName(spark, name, self._data) if name else None
         self._newest: Version | None = None
+        self._own_versions: list[Version] = []
+        self._own_writes: dict[str, ScratchFolder] = {}
 
     def exists(self) -> bool:
         """Whether any version has been committed."""
@@ -79,6 +81,8 @@ class VersionedTable:
         if number is not None:
             if not self._version_file(number).exists():
                 raise NoSuchVersion(f"{self.root} has no version {number}")
+            if not self._is_kept(number):
+                raise NoSuchVersion(f"version {number} of {self.root} has expired")
             stored = json.loads(self._version_file(number).read_text())
             return Version(**stored | {"schema": StructType.fromJson(stored["schema"])})
         if self._newest is None or self._version_file(self._newest.number + 1).exists():
@@ -88,15 +92,17 @@ class VersionedTable:
     def version_at(self, moment: datetime) -> Version:
         """The version that readers saw at a moment, which must carry its time zone."""
         numbers = range(self.version().number + 1)
-        earlier = bisect_right(numbers, moment, key=lambda n: datetime.fromisoformat(self.version(n).committed_at))
+        kept = sorted(takewhile(self._is_kept, reversed(numbers)))
+        earlier = bisect_right(kept, moment, key=lambda n: datetime.fromisoformat(self.version(n).committed_at))
         if not earlier:
-            raise NoSuchVersion(f"{self.root} did not exist at {moment}")
-        return self.version(earlier - 1)
+            raise NoSuchVersion(f"{self.root} did not exist at {moment}, or versions since then have expired")
+        return self.version(kept[earlier - 1])
 
     def history(self, count: int) -> list[Version]:
-        """The newest ``count`` versions, oldest first."""
+        """The newest ``count`` versions, oldest first, without those that have expired."""
         newest = self.version().number
-        return [self.version(number) for number in range(max(newest - count + 1, 0), newest + 1)]
+        numbers = range(max(newest - count + 1, 0), newest + 1)
+        return [self.version(number) for number in numbers if self._is_kept(number)]
 
     def read(self, as_of: int | datetime | None = None, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The rows as of a version number or a moment; later changes don't affect the returned frame.
@@ -142,7 +148,7 @@ class VersionedTable:
         """
         rows, base = self._evolved(rows) if evolve else (rows, self.version())
         folders = _together(_without(base.folders, _keys(replacing)), self._write(rows, base))
-        return self._commit(base, "append", self._compacted(folders, base), notes)
+        return self._commit(base, "append", folders, notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[Any] | None = None) -> Version:
         """Make ``rows`` the whole content of the named partitions, by default of those that they fall into.
@@ -160,28 +166,44 @@ class VersionedTable:
         self,
         rows: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        evolve: bool = False,
         conflicts: Callable[[DataFrame], Iterable[Any]] | None = None,
-        split_by: Column | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> Version:
-        """Add rows; the partitions in which they meet stored rows become ``combine(stored, incoming)``.
+        """Replace some partitions by ``combine(stored, rows)``, in one write. This is for totals, which are cached.
+
+        ``conflicts(rows)`` names the partitions; without it they are those that the rows fall into.
+        """
+        base = self.version()
+        with persisted(require_schema(rows, base.schema)) as incoming:
+            touched = _keys((conflicts or self.partitions_of)(incoming)) if base.folders else set()
+            stored = _only(base.folders, touched)
+            combined = combine(self._load(stored, base.schema), incoming) if stored else incoming
+            written = self._write(rebalance(combined, [base.partition_by]), base)
+        return self._commit(base, "merge", _together(_without(base.folders, touched), written), notes)
+
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], evolve: bool = False, notes: Mapping[str, Any] | None = None
+    ) -> Version:
+        """Add rows and take out the stored rows with their keys (nulls equal). A key must decide its partition.
 
-        The new rows are written first, which computes them once. ``conflicts(incoming)`` then names the
-        partitions to combine; without it they are all that have both stored and new rows. Both writes are
-        rebalanced, with ``split_by`` as in ``rebalance``.
+        Only the partitions in which a key matches are rewritten, by an anti join that shuffles no stored row
+        as long as the new keys are few. All others are appended to.
         """
         rows, base = self._evolved(rows) if evolve else (rows, self.version())
-        incoming = self._write_balanced(rows, base, split_by)
-        if conflicts and incoming and base.folders:
-            combined = _keys(conflicts(self._load(incoming, base.schema)))
-        else:
-            combined = incoming.keys() & base.folders.keys()
-        folders = _without(_together(base.folders, incoming), combined)
-        if combined:
-            sides = [self._load(_only(side, combined), base.schema) for side in (base.folders, incoming)]
-            folders = _together(folders, self._write_balanced(combine(*sides), base, split_by))
-        return self._commit(base, "merge", self._compacted(folders, base), notes)
+        added = self._write(rows, base)
+        incoming, folders = self._load(added, base.schema), base.folders
+        if shared := _only(folders, added):
+            matched = self.partitions_of(with_keys_of(self._load(shared, base.schema), incoming, keys, "left_semi"))
+            kept = with_keys_of(self._load(_only(shared, matched), base.schema), incoming, keys, "left_anti")
+            folders = _without(folders, matched) | (self._write(kept, base) if matched else {})
+        return self._commit(base, "merge", _together(folders, added), notes)
+
+    def compact(self) -> Version:
+        """Rewrite each partition that appends have spread over several folders as one."""
+        base = self.version()
+        crowded = {key: paths for key, paths in base.folders.items() if len(paths) > 1}
+        rewritten = self._write(rebalance(self._load(crowded, base.schema), [base.partition_by]), base)
+        return self._commit(base, "compact", _without(base.folders, crowded) | rewritten)
 
     def delete(self, condition: Column) -> Version:
         """Delete the rows for which the condition is true."""
@@ -192,14 +214,46 @@ class VersionedTable:
         changes = {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
         return self._rewrite("update", condition, lambda rows: rows.withColumns(changes))
 
+    def show_newest(self) -> None:
+        """Bring the catalog name up to date, as every commit does; a crash just after one leaves it behind."""
+        if self._name:
+            version = self.version()
+            self._name.show(version.schema, version.partition_by, set(_places(version.folders).values()))
+
+    def expire(self, keep_versions: int) -> None:
+        """Give up the versions that this object committed, but for the newest, and remove the files only they need.
+
+        Only what this object wrote itself is removed; ``unused_folders`` lists what earlier runs have left.
+        """
+        keep = max(keep_versions, 1)
+        expired, self._own_versions = self._own_versions[:-keep], self._own_versions[-keep:]
+        for version in expired:
+            self._version_file(version.number).truncate()
+        needed = {folder for version in self._own_versions for folder in _flat(version.folders)}
+        dead = {
+            folder: place
+            for version in expired
+            for folder, place in _places(version.folders).items()
+            if folder not in needed and _write_of(folder) in self._own_writes
+        }
+        if self._name:
+            self._name.forget(dead.values())
+        for write, name in (folder.split("/") for folder in dead):
+            self._own_writes[write].remove(name)
+        for write in set(map(_write_of, dead)) - set(map(_write_of, needed)):
+            self._own_writes.pop(write).remove()
+
     def unused_folders(self, keep_versions: int) -> list[str]:
-        """The write folders that none of the newest versions needs, for the operator to expire.
+        """The folders that none of the newest versions needs, for the operator to remove.
 
         The folder of a change in progress is among them, so ask while no writer runs.
         """
-        kept = self.history(max(keep_versions, 1))
-        used = {folder.partition("/")[0] for version in kept for folder in _flat(version.folders)}
-        return [f"{self._data}/{name}" for name in SharedPath(self.spark, self._data).names() if name not in used]
+        needed = {folder for version in self.history(max(keep_versions, 1)) for folder in _flat(version.folders)}
+        partly_needed = set(map(_write_of, needed))
+        unused = set(SharedPath(self.spark, self._data).names()) - partly_needed
+        for write in partly_needed:
+            unused |= {f"{write}/{name}" for name in SharedPath(self.spark, f"{self._data}/{write}").names()} - needed
+        return [f"{self._data}/{folder}" for folder in sorted(unused)]
 
     def _rewrite(self, operation: str, condition: Column, change: Callable[[DataFrame], DataFrame]) -> Version:
         """Rewrite the partitions that have a matching row, file by file and without a shuffle."""
@@ -221,23 +275,15 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, base: Version) -> Folders:
         writer = require_schema(rows, base.schema).write
-        folder = ScratchFolder(self.spark, self._data, "write=")
+        folder = ScratchFolder(self.spark, self._data, f"{WRITE}=")
+        self._own_writes[folder.name] = folder
         writer.parquet(str(folder), "append", base.partition_by)
         return {value: [f"{folder.name}/{name}"] for value, name in folder.partition_folders().items()}
 
-    def _write_balanced(self, rows: DataFrame, base: Version, split_by: Column | None = None) -> Folders:
-        return self._write(rebalance(rows, [base.partition_by], split_by), base)
-
-    def _compacted(self, folders: Folders, base: Version) -> Folders:
-        crowded = {key: paths for key, paths in folders.items() if len(paths) > MAX_FOLDERS}
-        if not crowded:
-            return folders
-        return _without(folders, crowded) | self._write_balanced(self._load(crowded, base.schema), base)
-
     def _load(self, folders: Folders, schema: StructType) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(record(**types_of(schema), write=TEXT)).option("basePath", self._data)
+        reader = self.spark.read.schema(record(**types_of(schema) | {WRITE: TEXT})).option("basePath", self._data)
         return reader.parquet(*[f"{self._data}/{folder}" for folder in _flat(folders)]).select(*schema.names)
 
     def _commit(
@@ -254,6 +300,8 @@ class VersionedTable:
         stored = vars(version) | {"schema": version.schema.jsonValue()}
         self._version_file(version.number).create_text(json.dumps(stored))
         self._newest = version
+        self._own_versions.append(version)
+        self.show_newest()
         return version
 
     def _newest_number(self) -> int:
@@ -263,6 +311,10 @@ class VersionedTable:
             beyond *= 2
         return max(bisect_right(range(beyond), False, key=lambda n: not self._version_file(n).exists()) - 1, 0)
 
+    def _is_kept(self, number: int) -> bool:
+        """An expired version leaves an empty file, so that the numbers stay without gaps."""
+        return self._version_file(number).size() > 0
+
     def _version_file(self, number: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/versions/{number:012d}.json")
 
@@ -285,3 +337,11 @@ def _together(first: Folders, second: Folders) -> Folders:
 
 def _flat(folders: Folders) -> list[str]:
     return [folder for paths in folders.values() for folder in paths]
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _places(folders: Folders) -> dict[str, Place]:
+    return {path: (_write_of(path).partition("=")[2], key) for key, paths in folders.items() for path in paths}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,17 @@ def create_statement(spark: SparkSession, table: str) -> str:
     return spark.sql(f"SHOW CREATE TABLE {qualified(table)}").first()[0].strip()
 
 
-def location_of(spark: SparkSession, table: str) -> str:
-    """The folder that holds a table's files."""
-    details = spark.sql(f"DESCRIBE EXTENDED {qualified(table)}").collect()
-    return [row.data_type for row in details if row.col_name == "Location"][-1]
+def details_of(spark: SparkSession, table: str) -> dict[str, str]:
+    """What the catalog says of a table, such as its ``Type`` and the ``Location`` of its files."""
+    return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {qualified(table)}").collect()}
+
+
+def partition_values(spark: SparkSession, table: str) -> list[str]:
+    """The values of a table's one partition column, as text."""
+    partitions = spark.sql(f"SHOW PARTITIONS {qualified(table)}").collect()
+    return [unquote(partition.partition("=")[2]) for (partition,) in partitions]
+
+
+def folder_of_schema(spark: SparkSession, schema: str) -> str:
+    """Where a schema keeps its tables."""
+    return dict(spark.sql(f"DESCRIBE SCHEMA {qualified(schema)}").collect())["Location"]

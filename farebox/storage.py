@@ -71,6 +71,10 @@ class SharedPath:
             stream.close()
         draft.move_to(self)
 
+    def truncate(self) -> None:
+        """Leave this file in place without content."""
+        self._files.create(self._path, True).close()
+
     def move_to(self, target: SharedPath) -> None:
         """Rename without replacing anything."""
         if target.exists() or not self._files.rename(self._path, target._path):
@@ -89,5 +93,6 @@ class ScratchFolder(SharedPath):
         """Have the folder removed when the Spark application ends."""
         self._files.deleteOnExit(self._path)
 
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
+    def remove(self, name: str = "") -> None:
+        """Remove the folder now, or just one entry of it."""
+        self._files.delete(SharedPath(self._spark, f"{self}/{name}")._path, True)

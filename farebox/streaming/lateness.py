@@ -28,7 +28,7 @@ from farebox.schemas import BIGINT, DATE, TEXT, record, types_of
 from farebox.session import persisted
 from farebox.sinks.versioned import VersionedTable
 from farebox.streaming.runs import TableJob
-from farebox.streaming.windows import HOURLY_RIDES, WindowJob
+from farebox.streaming.windows import HOURLY_RIDES, WindowJob, partition_day
 
 MILLISECOND = timedelta(milliseconds=1)
 TOLERANCE = timedelta(seconds=5)
@@ -43,6 +43,8 @@ class OrderedJob(TableJob):
     windows: WindowJob
     tolerance: timedelta = TOLERANCE
 
+    ordered = True
+
     @abstractmethod
     def apply_marked(self, marked: DataFrame, table: VersionedTable, notes: Mapping[str, Any]) -> None:
         """Like ``apply``, for events with ``event_ms`` and the ``latest_ms`` before each."""
@@ -119,7 +121,8 @@ class ClosedWindowJob(OrderedJob):
 
         passed = epoch_millis(F.col("window_end")) <= notes["latest_ms"] - self.tolerance // MILLISECOND
         state = F.when(F.col("dropped"), "dropped-").when(passed, "closed-")
-        section = F.coalesce(F.concat(state, month_of("window_start").cast("string")), F.lit(OPEN))
+        month = F.trunc(partition_day("window_start"), "month").cast("string")
+        section = F.coalesce(F.concat(state, month), F.lit(OPEN))
         sections = rebalance(totals.withColumn("section", section).drop("dropped"), ["section"])
         table.append(sections, replacing=[OPEN], notes=notes)
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 from typing import Any, ClassVar
 from uuid import uuid4
 
@@ -21,16 +23,26 @@ from farebox.sinks.versioned import VersionedTable
 from farebox.storage import SharedPath
 from farebox.streaming.topics import Start, Topic
 
+log = logging.getLogger(__name__)
+
+# Spark remembers its last hundred batches, so a run's progress is read at least this often.
+PROGRESS_SECONDS = 5
+
 # A topic, and the function that turns its messages into rows.
 Feed = tuple[Topic, Callable[[DataFrame], DataFrame]]
 
 
 @dataclass(frozen=True)
 class RunOptions:
-    """Where a new reader starts, and how often it takes a batch. Without ``every`` it drains the topic and stops."""
+    """Where a new reader starts, and how often it takes a batch. Without ``every`` it drains the topic and stops.
+
+    A job that keeps a table lets all but the last ``keep_versions`` of its run expire. A query must end within that
+    many batches.
+    """
 
     start: Start = "earliest"
     every: timedelta | None = None
+    keep_versions: int = 10
 
     def writer(self, rows: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer of the stream with its checkpoint and trigger set."""
@@ -50,6 +62,19 @@ def append_to_table(feeds: Sequence[Feed], table: str, checkpoint: str, options:
     return options.writer(rows, checkpoint).toTable(qualified(table), "parquet")
 
 
+def finish(run: StreamingQuery) -> int:
+    """Wait for a run's end. Logs and returns the rows that Spark's watermark dropped; a row can be several messages."""
+    dropped, reported, ended = 0, -1, False
+    while not ended:
+        ended = run.awaitTermination(PROGRESS_SECONDS)
+        for progress in run.recentProgress:
+            late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            if late and progress.batchId > reported:
+                log.warning("the watermark dropped %d late rows of batch %d", late, progress.batchId)
+                dropped, reported = dropped + late, progress.batchId
+    return dropped
+
+
 class TableJob(ABC):
     """A streaming job whose whole state is its result table.
 
@@ -61,6 +86,7 @@ class TableJob(ABC):
     """
 
     partition_by: ClassVar[str]
+    ordered: ClassVar[bool] = False
 
     @abstractmethod
     def decode(self, messages: DataFrame) -> DataFrame:
@@ -74,10 +100,11 @@ class TableJob(ABC):
     def apply(self, batch: DataFrame, table: VersionedTable, notes: Mapping[str, Any]) -> None:
         """Bring the table up to date with a decoded batch, in one commit that carries ``notes``."""
 
-    def on_batch(self, batch: DataFrame, number: int, table: VersionedTable) -> None:
+    def on_batch(self, batch: DataFrame, number: int, table: VersionedTable, keep_versions: int) -> None:
         """Apply a batch, unless the table has it already."""
         if number > table.version().notes["batch"]:
             self.apply(batch, table, {"batch": number})
+            table.expire(keep_versions)
 
     def start(
         self, topic: Topic, table: VersionedTable, options: RunOptions = DRAIN, full_refresh: bool = False
@@ -93,8 +120,9 @@ class TableJob(ABC):
         # A new checkpoint would number its batches from 0 again, and they would be taken for replays.
         if notes.get("batch") != -1 and not SharedPath(table.spark, checkpoint).exists():
             raise UsageError(f"{table.root} has no checkpoint to resume from; it needs a full refresh")
-        writer = options.writer(self.decode(topic.stream(checkpoint, options.start)), checkpoint)
-        return writer.foreachBatch(lambda batch, number: self.on_batch(batch, number, table)).start()
+        table.show_newest()
+        writer = options.writer(self.decode(topic.stream(checkpoint, options.start, self.ordered)), checkpoint)
+        return writer.foreachBatch(partial(self.on_batch, table=table, keep_versions=options.keep_versions)).start()
 
     def drain(self, topic: Topic, table: VersionedTable, full_refresh: bool = False) -> DataFrame:
         """Process what is on the topic, stop, and return the results as they are then."""

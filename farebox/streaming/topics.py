@@ -17,27 +17,37 @@ Start = Literal["earliest", "latest"]
 
 SEGMENTED_MESSAGES = record(**types_of(MESSAGES), segment=INT)
 
+# A backlog of files is taken in batches of this size, so that a crash loses only the batch in progress.
+BATCH_LIMIT = {"maxBytesPerTrigger": str(64 << 30)}
+# A broker counts offsets per partition. The partition's number goes above this many bits to keep them unique.
+OFFSET_BITS = 48
+
 
 class Topic(Protocol):
     """What a streaming job needs of its source."""
 
-    def stream(self, checkpoint: str, start: Start = "earliest") -> DataFrame:
-        """The messages as a stream for the reader with this checkpoint; ``start`` counts on its first run only."""
+    def stream(self, checkpoint: str, start: Start = "earliest", ordered: bool = False) -> DataFrame:
+        """The messages as a stream for the reader with this checkpoint; ``start`` counts on its first run only.
+
+        An ``ordered`` reader needs each batch to have higher offsets than the one before.
+        """
 
 
 @dataclass(frozen=True)
 class ArchivedTopic:
-    """A finished Parquet table of messages, one file or a folder, streamed in place."""
+    """A finished Parquet table of messages, one file or a folder, streamed in place with ``settings`` as a folder's."""
 
     spark: SparkSession
     path: str
+    settings: Mapping[str, str] = field(default_factory=dict)
 
-    def stream(self, checkpoint: str, start: Start = "earliest") -> DataFrame:
+    def stream(self, checkpoint: str, start: Start = "earliest", ordered: bool = False) -> DataFrame:
         if start != "earliest":
             raise ValueError("an archive gets no new messages, so it can only be read from the earliest")
         parent, _, name = self.path.rpartition("/")
         # The file source takes a folder or a pattern, but not the plain name of a file.
-        return self.spark.readStream.schema(MESSAGES).parquet(f"{parent or '.'}/{{{name}}}")
+        reader = self.spark.readStream.schema(MESSAGES).options(**_file_options(self.settings, ordered))
+        return reader.parquet(f"{parent or '.'}/{{{name}}}")
 
 
 @dataclass(frozen=True)
@@ -66,12 +76,12 @@ class FolderTopic:
         """The messages on the topic now."""
         return self.spark.read.schema(SEGMENTED_MESSAGES).parquet(self.folder).drop("segment")
 
-    def stream(self, checkpoint: str, start: Start = "earliest") -> DataFrame:
+    def stream(self, checkpoint: str, start: Start = "earliest", ordered: bool = False) -> DataFrame:
         SharedPath(self.spark, self.folder).make_folder()
         position = SharedPath(self.spark, f"{checkpoint}/first_segment")
         if not position.exists():
             position.create_text(str(self._segments() if start == "latest" else 0))
-        reader = self.spark.readStream.schema(SEGMENTED_MESSAGES).options(**self.settings)
+        reader = self.spark.readStream.schema(SEGMENTED_MESSAGES).options(**_file_options(self.settings, ordered))
         return reader.parquet(self.folder).where(F.col("segment") >= int(position.read_text())).drop("segment")
 
     def _next_offset(self) -> int:
@@ -91,7 +101,7 @@ class FolderTopic:
 class KafkaTopic:
     """A topic on a Kafka-compatible broker; needs Spark's ``spark-sql-kafka-0-10`` package.
 
-    Offsets are per partition, so the jobs that go by arrival order need a topic with one partition.
+    Offsets are per partition, so the jobs that go by arrival order refuse a topic with several.
     ``settings`` are further options of Spark's connector, such as ``maxOffsetsPerTrigger``.
     """
 
@@ -109,19 +119,23 @@ class KafkaTopic:
         """The messages on the topic now."""
         return self.as_messages(self.spark.read.load(format="kafka", **self.options(subscribe=self.name)))
 
-    def stream(self, checkpoint: str, start: Start = "earliest") -> DataFrame:
+    def stream(self, checkpoint: str, start: Start = "earliest", ordered: bool = False) -> DataFrame:
         options = self.options(subscribe=self.name, startingOffsets=start)
-        return self.as_messages(self.spark.readStream.load(format="kafka", **options))
+        return self.as_messages(self.spark.readStream.load(format="kafka", **options), ordered)
 
     def options(self, **more: str) -> dict[str, str]:
         """The options for Spark's connector."""
         return {"kafka.bootstrap.servers": self.servers, **self.settings, **more}
 
     @staticmethod
-    def as_messages(records: DataFrame) -> DataFrame:
+    def as_messages(records: DataFrame, ordered: bool = False) -> DataFrame:
         """The connector's records under the columns that all topics have."""
+        offset = F.shiftleft(F.col("partition").cast("bigint"), OFFSET_BITS) + F.col("offset")
+        if ordered:
+            refusal = F.raise_error("this job goes by arrival order, so its topic must have one partition")
+            offset = F.when(F.col("partition") == 0, offset).otherwise(refusal)
         return records.select(
-            F.col("offset").alias("msg_offset"),
+            offset.alias("msg_offset"),
             F.col("timestamp").cast("timestamp_ntz").alias("received_at"),
             F.col("value").cast("string").alias("payload"),
         )
@@ -133,3 +147,9 @@ def in_offset_order(messages: DataFrame, parts: int) -> list[DataFrame]:
     cuts = sorted({int(cut) for cut in quantiles if -(2**63) < cut < 2**63})
     bounds = pairwise([-(2**63), *cuts, 2**63])
     return [messages.where(F.col("msg_offset").between(low, high - 1)) for low, high in bounds]
+
+
+def _file_options(settings: Mapping[str, str], ordered: bool) -> Mapping[str, str]:
+    """Files are taken by age and not by their offsets, so an ordered reader gets a limit only if it asks for one."""
+    limited = any(name.lower() in ("maxbytespertrigger", "maxfilespertrigger") for name in settings)
+    return settings if limited or ordered else {**BATCH_LIMIT, **settings}

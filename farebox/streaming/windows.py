@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
+from itertools import accumulate
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +26,12 @@ from farebox.streaming.runs import TableJob
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 PER_LOCATION = ("pulocationid",)
+FIRST_DAY, LAST_DAY = date(2000, 1, 1), date(2100, 1, 1)
+
+
+def partition_day(time: str) -> Column:
+    """The day that stores a time. Wrong clocks share the first and the last, which bounds the number of partitions."""
+    return F.least(F.greatest(day_of(time), F.lit(FIRST_DAY)), F.lit(LAST_DAY))
 
 
 @dataclass(frozen=True)
@@ -49,8 +58,9 @@ class WindowJob(TableJob):
 
     def apply(self, batch: DataFrame, table: VersionedTable, notes: Mapping[str, Any]) -> None:
         # A partition is what a batch rewrites: some hundreds of windows per key.
-        period_of = month_of if (self.slide or self.size) >= HOUR else day_of
-        totals = self.totals(batch).withColumn("period", period_of("window_start"))
+        day = partition_day("window_start")
+        period = F.trunc(day, "week") if (self.slide or self.size) >= HOUR else day
+        totals = self.totals(batch).withColumn("period", period)
         table.merge(totals, partial(add_up, keys=["window_start", "window_end", *self.keys, "period"]), notes=notes)
 
 
@@ -72,32 +82,30 @@ class SessionJob(TableJob):
         return record(session_start=TIME, session_end=TIME, **keys, num_trips=BIGINT, end_date=DATE)
 
     def apply(self, batch: DataFrame, table: VersionedTable, notes: Mapping[str, Any]) -> None:
-        found = sessions(batch, "event_time", self.gap, self.keys).withColumn("end_date", day_of("session_end"))
+        found = sessions(batch, "event_time", self.gap, self.keys).withColumn("end_date", partition_day("session_end"))
         table.merge(found, self._fuse, conflicts=partial(_overlapping_days, table), notes=notes)
 
     def _fuse(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return join_sessions(stored.unionByName(incoming), self.keys).withColumn("end_date", day_of("session_end"))
+        fused = join_sessions(stored.unionByName(incoming), self.keys)
+        return fused.withColumn("end_date", partition_day("session_end"))
 
 
 def _overlapping_days(table: VersionedTable, incoming: DataFrame) -> set[str]:
-    """The end dates whose sessions, which can reach back over midnight, may meet sessions of the other side.
+    """The stored end dates whose sessions, which can reach back over midnight, may meet incoming ones.
 
     Only the days from the batch's earliest on are read, and they give one row each.
     """
     end_date = F.col("end_date")
 
     def reaches(side: DataFrame) -> list[Row]:
-        first, last = F.unix_date(F.min(day_of("session_start"))), F.unix_date(F.max(end_date))
+        first, last = F.unix_date(F.min(partition_day("session_start"))), F.unix_date(F.max(end_date))
         per_day = side.groupBy(end_date.cast("string").alias("name"))
         return per_day.agg(first.alias("first"), last.alias("last")).collect()
 
-    new_days = reaches(incoming)
-    earliest = min(day.first for day in new_days)
-    overlapping = set()
-    for old in reaches(table.read(partitions=table.partitions_where(F.unix_date(end_date) >= earliest))):
-        if met := {new.name for new in new_days if new.first <= old.last and old.first <= new.last}:
-            overlapping |= {old.name, *met}
-    return overlapping
+    firsts, lasts = zip(*sorted((day.first, day.last) for day in reaches(incoming)), (math.inf, math.inf))
+    latest_so_far = [-math.inf, *accumulate(lasts, max)]
+    stored = reaches(table.read(partitions=table.partitions_where(F.unix_date(end_date) >= firsts[0])))
+    return {day.name for day in stored if latest_so_far[bisect_right(firsts, day.last)] >= day.first}
 
 
 @dataclass(frozen=True)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.errors import UsageError
 from farebox.names import qualified
 from farebox.operators.checks import run_checks
 from farebox.schemas import GREEN, RAW_TABLES, YELLOW
@@ -48,7 +50,8 @@ def build_warehouse(
 ) -> DataFrame:
     """Build all models from the ``SOURCES`` in ``raw_schema`` and the ``<lookup>.csv`` files in a folder.
 
-    Returns each ``model`` with its ``row_count``. A stopped build resumes under the same ``run_id``.
+    Returns each ``model`` with its ``row_count``. A stopped build resumes under the same ``run_id``. A later build
+    only adds to the stored facts, unless it is a full refresh or the target takes just a period.
     """
     create_schema(spark, target.schema, target.location)
     sources = {name: _source(spark, f"{raw_schema}.{name}", pickup, target) for name, pickup in SOURCES.items()}
@@ -56,15 +59,26 @@ def build_warehouse(
         f"{lookup.name}_file": read_lookup(spark, f"{lookup_folder}/{lookup.name}.csv", RAW_TABLES[lookup.name])
         for lookup in LOOKUPS
     }
-    build_models(spark, (*LOOKUPS, *MODELS), target.schema, sources | files, run_id, full_refresh)
+    models = [replace(model, refresh=None) for model in MODELS] if target.period else MODELS
+    build_models(spark, (*LOOKUPS, *models), target.schema, sources | files, run_id, full_refresh)
     counts = row_counts(spark, target.schema, [model.name for model in MODELS])
     return counts.withColumnRenamed("table_name", "model")
 
 
+def audit_warehouse(spark: SparkSession, schema: str, models: Sequence[str] = ()) -> DataFrame:
+    """Run the data tests of some models, by default of all, on what a schema stores. Nothing is built or written."""
+    if untested := sorted(set(models) - CHECKS.keys()):
+        raise UsageError(f"no tests are declared for {', '.join(untested)}")
+    checks = {name: CHECKS[name] for name in models or CHECKS}
+    parents = [link.parent for declared in checks.values() for link in declared.relationships]
+    tables = {name: spark.table(qualified(f"{schema}.{name}")) for name in (*checks, *parents)}
+    return run_checks(spark, tables, checks)
+
+
 def check_warehouse(spark: SparkSession, target: Target) -> DataFrame:
     """Run the data tests of a built target and store their outcome in its table ``test_results``."""
-    tables = {name: spark.table(qualified(f"{target.schema}.{name}")) for name in CHECKS}
-    return save_table(run_checks(spark, tables, CHECKS).hint("rebalance"), f"{target.schema}.test_results")
+    outcomes = audit_warehouse(spark, target.schema).drop("checked_rows")
+    return save_table(outcomes.hint("rebalance"), f"{target.schema}.test_results")
 
 
 def _source(spark: SparkSession, raw_table: str, pickup: str, target: Target) -> str:

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-from functools import partial
+import logging
+from collections.abc import Mapping
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.clock import month_of, week_of
-from farebox.operators.merge import upsert
+from farebox.functions.clock import month_of, wall_clock, week_of
 from farebox.operators.partitioning import rebalance
+from farebox.operators.union import stack
 from farebox.schemas import DATE, DOUBLE, RAW_TABLES, TIME
 from farebox.sinks.versioned import Version, VersionedTable
 from farebox.warehouse.marts import trip_facts
+from farebox.warehouse.staging import STAGING
 from farebox.warehouse.trips import TripsByService, identified_trips
 
+log = logging.getLogger(__name__)
+
+# The notes of a version that say what its cut-off cost.
+IGNORED_ROWS, MISSED_TRIPS = "ignored_rows", "missed_trips"
+
 
 def update_facts(
     table: VersionedTable,
@@ -23,34 +30,67 @@ def update_facts(
     zones: DataFrame,
     payment_types: DataFrame,
     lookback: timedelta = timedelta(0),
+    as_of: datetime | None = None,
 ) -> Version:
     """Create the fact table from ``raw``, or merge in the trips picked up after its latest pickup.
 
-    Late and corrected trips are ignored, unless they were picked up less than ``lookback`` before that
-    pickup. A month is rewritten only if one of its trips is replaced. Amount columns that the raw files have
-    gained are appended to the table's schema. A run is one commit, so a stopped or repeated run neither loses
-    nor doubles a trip.
+    Late and corrected trips are ignored, unless they were picked up less than ``lookback`` before that pickup; their
+    rows are counted in the log and in the version's notes. Stored pickups after ``as_of`` come from wrong clocks and
+    don't count as the latest. Amount columns that the raw files have gained are appended to the table's schema.
+    A run is one commit, so a stopped or repeated run neither loses nor doubles a trip.
     """
-    week = week_of("pickup_datetime")
     if not table.exists():
-        return table.overwrite(rebalance(_facts(raw, zones, payment_types), ["pickup_month"], week), "pickup_month")
-    cutoff = F.lit(latest_pickup(table)).cast(TIME) - F.lit(lookback)
-
-    def months_with_known_trips(incoming: DataFrame) -> set[str]:
-        months = table.partitions_where(F.col("pickup_month") >= F.trunc(cutoff.cast(DATE), "month"))
-        recent = table.read(partitions=months).where(F.col("pickup_datetime") > cutoff)
-        return table.partitions_of(recent.join(incoming, "trip_id", "left_semi"))
-
+        return store_facts(table, _facts(raw, zones, payment_types))
+    cutoff = latest_pickup(table, as_of) - F.lit(lookback)
+    pickups = stack(STAGING[service].only(["pickup_datetime"]).apply(rows) for service, rows in raw.items())
+    if ignored := pickups.where(_not_after(cutoff)).count():
+        log.warning("%d delivered rows lie at or before the cut-off of %s and are ignored", ignored, table.root)
     # The pickup is part of the trip key, so filtering before deduplication drops whole trips, in the scan.
     newer = {service: rows.where(F.col(service.pickup) > cutoff) for service, rows in raw.items()}
-    facts, by_trip_id = _facts(newer, zones, payment_types), partial(upsert, keys=["trip_id"])
-    return table.merge(facts, by_trip_id, evolve=True, conflicts=months_with_known_trips, split_by=week)
+    return _merge(table, _facts(newer, zones, payment_types), {IGNORED_ROWS: ignored})
+
+
+def refresh_facts(table: VersionedTable, facts: DataFrame, full_refresh: bool = False) -> Version:
+    """Given the facts of all history, store them or, if some are stored, merge in those after the latest pickup.
+
+    The trips that the table lacks and the cut-off leaves out are counted in the log and in the version's notes.
+    A full refresh takes them in.
+    """
+    if full_refresh or not table.exists():
+        return store_facts(table, facts)
+    cutoff = latest_pickup(table)
+    if missed := facts.where(_not_after(cutoff)).join(table.read(), "trip_id", "left_anti").count():
+        log.warning("%d trips that %s lacks lie at or before its cut-off and are left out", missed, table.root)
+    return _merge(table, facts.where(F.col("pickup_datetime") > cutoff), {MISSED_TRIPS: missed})
+
+
+def store_facts(table: VersionedTable, facts: DataFrame) -> Version:
+    """Replace the table by these facts, with a partition per pickup month."""
+    return table.overwrite(by_pickup_month(facts), "pickup_month")
+
+
+def by_pickup_month(facts: DataFrame) -> DataFrame:
+    """The facts with their partition, distributed week by week so that even one month keeps several tasks busy."""
+    monthly = facts.withColumn("pickup_month", month_of("pickup_datetime"))
+    return rebalance(monthly, ["pickup_month"], week_of("pickup_datetime"))
+
+
+def latest_pickup(table: VersionedTable, as_of: datetime | None = None) -> Column:
+    """The latest stored pickup, up to a moment if one is given, as a literal. At most two months are read for it."""
+    if as_of is None:
+        trips = table.read(partitions=table.version().partitions[-1:])
+    else:
+        months = table.partitions_where(F.col("pickup_month") <= wall_clock(as_of).cast(DATE))
+        trips = table.read(partitions=sorted(months)[-2:]).where(F.col("pickup_datetime") <= wall_clock(as_of))
+    return F.lit(trips.agg(F.max("pickup_datetime").cast("string")).first()[0]).cast(TIME)
+
+
+def _not_after(cutoff: Column) -> Column:
+    return ~(F.col("pickup_datetime") > cutoff).eqNullSafe(True)
 
 
-def latest_pickup(table: VersionedTable) -> str | None:
-    """The latest stored pickup, as text. Only the newest month is read for it."""
-    newest_month = table.read(partitions=table.version().partitions[-1:])
-    return newest_month.agg(F.max("pickup_datetime").cast("string")).first()[0]
+def _merge(table: VersionedTable, facts: DataFrame, notes: Mapping[str, int]) -> Version:
+    return table.upsert(by_pickup_month(facts), ["trip_id"], evolve=True, notes=notes)
 
 
 def _facts(raw: TripsByService, zones: DataFrame, payment_types: DataFrame) -> DataFrame:
@@ -62,5 +102,4 @@ def _facts(raw: TripsByService, zones: DataFrame, payment_types: DataFrame) -> D
             if field.dataType == DOUBLE and field.name.lower() not in RAW_TABLES[service.table].names
         }
     )
-    facts = trip_facts(identified_trips(raw, payment_types, gained), zones, gained)
-    return facts.withColumn("pickup_month", month_of("pickup_datetime"))
+    return trip_facts(identified_trips(raw, payment_types, gained), zones, gained)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from farebox.operators.checks import Checks, Relationship
 from farebox.schemas import GREEN, SERVICES, YELLOW
-from farebox.sinks.models import table, view
+from farebox.sinks.models import incremental, table, view
 from farebox.warehouse import marts, trips
+from farebox.warehouse.incremental import refresh_facts
 from farebox.warehouse.staging import FHV_STAGING, STAGING
 
 
@@ -59,9 +60,9 @@ def dim_zones(taxi_zone_lookup: DataFrame) -> DataFrame:
     return marts.zone_dimension(taxi_zone_lookup)
 
 
-@table
+@incremental(refresh_facts)
 def fct_trips(int_trips: DataFrame, dim_zones: DataFrame) -> DataFrame:
-    """The trips with their zones and duration."""
+    """The trips with their zones and duration, by pickup month. A later build adds those after the latest pickup."""
     return marts.trip_facts(int_trips, dim_zones)
 
 

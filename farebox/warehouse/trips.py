@@ -74,16 +74,18 @@ def with_trip_id(trips: DataFrame) -> DataFrame:
 
 def identified_trips(raw: TripsByService, payment_types: DataFrame, new_amounts: Sequence[str] = ()) -> DataFrame:
     """The distinct trips, each with a ``trip_id`` and a described payment type."""
-    columns = [*STAGED_COLUMNS, *new_amounts]
-    trips = with_trip_id(distinct_trips(raw, columns)).withColumn(
-        "payment_type", F.coalesce("payment_type", F.lit(UNRECORDED_PAYMENT_TYPE))
-    )
+    return identified(distinct_trips(raw, [*STAGED_COLUMNS, *new_amounts]), payment_types)
+
+
+def identified(staged: DataFrame, payment_types: DataFrame) -> DataFrame:
+    """Staged rows of both services with a ``trip_id`` and a described payment type."""
+    trips = with_trip_id(staged).withColumn("payment_type", F.coalesce("payment_type", F.lit(UNRECORDED_PAYMENT_TYPE)))
     described = look_up(trips, "payment_type", payment_types, "payment_type", {"description": "description"})
     return described.select(
         "trip_id",
         "vendor_id",
         "service_type",
-        *[name for name in columns if name != "vendor_id"],
+        *[name for name in staged.columns if name not in ("vendor_id", "service_type")],
         F.coalesce("description", F.lit(UNKNOWN_PAYMENT)).alias("payment_type_description"),
     )
 

@@ -10,11 +10,13 @@ import pytest
 from farebox.cli import all_commands, main, make_parser
 from farebox.plans import all_plans, streams_sql, warehouse_sql
 from farebox.sinks.csv_files import write_lookup
+from farebox.sinks.models import versioned_model
 from farebox.sinks.versioned import VersionedTable
 from farebox.sources.tables import raw_table
 from farebox.streaming.messages import RIDES
 from farebox.streaming.windows import HOURLY_TIPS
 from farebox.warehouse.build import SOURCES
+from farebox.warehouse.incremental import MISSED_TRIPS
 from tests.comparing import assert_matches_sql, assert_rows, rows_per_file, run_sql
 from tests.made_up import at, write_gzip, write_tables, yellow_line, yellow_trip
 
@@ -124,6 +126,10 @@ def test_database_commands(spark, farebox, database, small_dir, tmp_path):
     topic = "--topic {data}/ride_messages.parquet"
     farebox(f"stream-to-database {url} --rows rides {topic} --table rides --checkpoint {{out}}/checkpoint")
     assert_matches_sql(database.read(spark, "rides"), streams_sql.STREAM_RIDES_TO_TABLE, small_dir)
+    upsert = f"stream-to-database {url} --rows hourly-rides {topic} --table hours --checkpoint {{out}}/hours"
+    assert "set aside" in farebox(upsert)
+    located = f"FROM ({streams_sql.STREAM_RIDES_HOURLY_REVENUE}) WHERE pulocationid IS NOT NULL"
+    assert_matches_sql(database.read(spark, "hours").drop("window_end"), located, small_dir)
 
 
 def test_loading_and_catalog_commands(farebox):
@@ -131,6 +137,7 @@ def test_loading_and_catalog_commands(farebox):
     places = "--data-dir {data} --staging {out}/staging --schema {schema}"
     farebox(f"backfill {places} --services green {months} --monthly-tables")
     assert "loaded" in farebox(f"load-months --trips {{yellow}} {months} --dataset {{out}}/d --table {{schema}}.rides")
+    farebox("reload-table --trips {updates} --table {schema}.rides")
     farebox("expose-and-copy --folder {out}/d --schema {schema} --name copy")
     farebox("load-api-pages --pages {data}/api_pages.parquet --schema {schema}")
     counted = farebox("count-rows --schema {schema} --unlike %ext%")
@@ -159,13 +166,35 @@ def test_bad_data_fails_a_build_and_dev_leaves_production_alone(spark, farebox,
     production = rows_per_file(tmp_path / "targets/prod")
     farebox(f"{build} --target dev --dev-start 2019-10-01 --dev-end 2019-10-02", exit_code=1)
     assert rows_per_file(tmp_path / "targets/prod") == production
-    assert_matches_sql(spark.table(f"{schema}_prod.fct_trips"), warehouse_sql.FCT_TRIPS, awkward_dir)
+    facts = spark.table(f"{schema}_prod.fct_trips").drop("pickup_month")
+    assert_matches_sql(facts, warehouse_sql.FCT_TRIPS, awkward_dir)
     of_the_day = f"FROM ({warehouse_sql.FCT_TRIPS}) WHERE CAST(pickup_datetime AS date) = '2019-10-01'"
     assert_matches_sql(spark.table(f"{schema}_dev.fct_trips"), of_the_day, awkward_dir)
 
 
-def test_a_build_of_clean_data_succeeds(spark, farebox, clean_dir, tmp_path):
-    assert "fct_monthly_zone_revenue" in farebox(f"{prepare_build(spark, farebox, clean_dir, tmp_path)} --target prod")
+def test_a_later_build_adds_newer_trips_and_an_audit_finds_damage(spark, farebox, clean_dir, tmp_path, schema):
+    def trips_in_mart() -> int:
+        return sum(row.total_monthly_trips for row in spark.table(f"{schema}_prod.fct_monthly_zone_revenue").collect())
+
+    build = f"{prepare_build(spark, farebox, clean_dir, tmp_path)} --target prod"
+    assert "fct_monthly_zone_revenue" in farebox(build)
+    facts = versioned_model(spark, f"{schema}_prod", "fct_trips")
+    first = facts.version().folders
+    pickups = ["2019-01-15", "2024-02-01", "2023-05-05", "2024-02-02", "2024-03-01"]
+    write_tables(tmp_path, {"yellow_tripdata": [*map(yellow_trip, pickups)]})
+    farebox("register-raw --data-dir {out} --schema {schema} --tables yellow_tripdata")
+    for _ in range(2):
+        farebox(build)
+        assert trips_in_mart() == 4 and facts.version().notes[MISSED_TRIPS] == 1
+    assert all(facts.version().folders[month][:1] == folders for month, folders in first.items())
+    farebox(f"{build} --full-refresh")
+    assert trips_in_mart() == 5
+
+    damaged = facts.append(facts.read().limit(1))
+    farebox("audit-warehouse --schema {schema}_prod --models dim_zones int_trips")
+    assert "1 tests fail" in farebox("audit-warehouse --schema {schema}_prod", exit_code=1)
+    assert "no tests" in farebox("audit-warehouse --schema {schema}_prod --models unknown", exit_code=2)
+    assert facts.version() == damaged
 
 
 @pytest.mark.parametrize(
@@ -196,6 +225,8 @@ def test_versioned_table_commands(farebox):
     newest = "read-table --table {out}/t --sql 'SELECT max(file_month) FROM stored'"
     assert "2025-12" in farebox(newest) and "2025-11" in farebox(f"{newest} --version 0")
     assert farebox("unused-folders --table {out}/t --keep-versions 1").count("write=") == 1
+    farebox("compact-table --table {out}/t --name {schema}.trips")
+    assert "2025-12" in farebox("query --sql 'SELECT max(file_month) FROM {schema}.trips'")
 
 
 def test_merging_commands(spark, farebox, small_dir, tmp_path):
@@ -235,9 +266,9 @@ def test_tip_model_commands(spark, farebox, tmp_path):
 
 def test_stream_commands(spark, farebox, small_dir, tmp_path, schema):
     rides, green = "{data}/ride_messages.parquet", "{data}/green_messages.parquet"
-    farebox(f"keep-table --job hourly-tips --topic {green} --table {{out}}/tips")
-    results = HOURLY_TIPS.results(VersionedTable(spark, tmp_path / "tips"))
-    assert_matches_sql(results, streams_sql.STREAM_HOURLY_TIPS, small_dir)
+    farebox(f"keep-table --job hourly-tips --topic {green} --table {{out}}/tips --name {{schema}}.tips")
+    for results in (HOURLY_TIPS.results(VersionedTable(spark, tmp_path / "tips")), spark.table(f"{schema}.tips")):
+        assert_matches_sql(results.drop("period"), streams_sql.STREAM_HOURLY_TIPS, small_dir)
     farebox(f"quarantine --rides-topic {rides} --green-topic {green} --table {{schema}}.bad --checkpoint {{out}}/bad")
     assert_matches_sql(spark.table(f"{schema}.bad"), streams_sql.STREAM_REJECTED_MESSAGES, small_dir)
     farebox("publish-messages --service yellow --trips {yellow} --topic {out}/topic")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from farebox.operators.dedup import first_per_key
 from farebox.operators.documents import with_document
-from farebox.operators.lookup import broadcast_if_small, look_up
-from farebox.operators.merge import add_up, upsert
-from farebox.operators.partitioning import balance_by_count
+from farebox.operators.lookup import broadcast_if_few, broadcast_if_small, look_up
+from farebox.operators.merge import add_up, with_keys_of
+from farebox.operators.partitioning import rebalance_scanned
 from farebox.operators.ranking import top
 from farebox.operators.running import with_earlier_max
 from farebox.operators.type_detection import detect_types, propose_schemas, with_types
@@ -68,12 +68,18 @@ def test_only_a_lookup_measured_to_be_small_is_broadcast(spark, tmp_path):
     assert "strategy=broadcast" not in plan_of(broadcast_if_small(spark.range(10)), "extended")
 
 
-def test_upsert_replaces_rows_whole_and_matches_null_keys(spark):
-    columns = "key int, value string, matched boolean"
-    stored = rows_of(spark, columns, [(1, "old", False), (2, "old", False), (None, "old", False)])
-    incoming = rows_of(spark, columns, [(2, None, False), (None, "new", False), (3, "new", False)])
-    expected = [(1, "old", False), (2, None, True), (None, "new", True), (3, "new", False)]
-    assert_rows(upsert(stored, incoming, ["key"], "matched"), expected)
+def test_only_rows_counted_to_be_few_are_broadcast(spark):
+    few, many = broadcast_if_few(spark.range(5), limit=5), broadcast_if_few(spark.range(6), limit=5)
+    assert ["strategy=broadcast" in plan_of(rows, "extended") for rows in (few, many)] == [True, False]
+    assert (few.count(), many.count()) == (5, 6)
+
+
+def test_rows_are_matched_by_their_keys_with_nulls_equal(spark):
+    stored = rows_of(spark, "key int, value string", [(1, "old"), (2, "old"), (None, "old")])
+    incoming = rows_of(spark, "key int, value string", [(2, None), (None, "new"), (3, "new")])
+    assert_rows(with_keys_of(stored, incoming, ["key"], "left_anti"), [(1, "old")])
+    expected = [(2, None, True), (None, "new", True), (3, "new", False)]
+    assert_rows(with_keys_of(incoming, stored, ["key"], "left"), expected)
 
 
 def test_partial_totals_add_up_and_stay_null_without_a_value(spark):
@@ -166,10 +172,10 @@ def test_a_proposed_schema_goes_by_the_first_lines_alone(spark):
     assert_rows(propose_schemas(numbered, sample_lines=4), expected)
 
 
-def test_a_partition_of_copies_is_spread_and_small_ones_stay_whole(spark):
+def test_a_partition_of_copies_is_spread_and_those_of_one_task_stay_whole(spark):
     numbers = spark.range(400_000, numPartitions=16)
-    rows = numbers.selectExpr("if(id % 5 = 0, id % 97, -1) AS day", "if(day < 0, 0, id) AS id")
-    balanced = balance_by_count(rows, ["day"]).persist()
+    rows = numbers.selectExpr("if(id % 5 = 0, id div 5000, -1) AS day", "if(day < 0, 0, id) AS id")
+    balanced = rebalance_scanned(rows, ["day"]).persist()
     assert balanced.exceptAll(rows).isEmpty() and balanced.count() == 400_000
     assert largest_task_share(balanced) < 0.5
     tasks = balanced.withColumn("task", F.spark_partition_id()).groupBy("day").agg(F.count_distinct("task"))
@@ -177,8 +183,13 @@ def test_a_partition_of_copies_is_spread_and_small_ones_stay_whole(spark):
     balanced.unpersist()
 
 
-def test_rows_that_come_partition_by_partition_are_not_shuffled(spark):
-    rows = spark.range(4000, numPartitions=4)
-    grouped, mixed = rows.selectExpr("id div 1000 AS day"), rows.selectExpr("id % 4 AS day")
-    assert "Exchange" not in plan_of(balance_by_count(grouped, ["day"], full_file_rows=500))
-    assert "Exchange" in plan_of(balance_by_count(mixed, ["day"], full_file_rows=500))
+def test_rows_said_to_come_partition_by_partition_are_not_shuffled(spark):
+    rows = spark.range(4000, numPartitions=4).selectExpr("id div 1000 AS day")
+    assert "Exchange" not in plan_of(rebalance_scanned(rows, ["day"], grouped=True))
+    assert "Exchange" in plan_of(rebalance_scanned(rows, ["day"]))
+
+
+def test_overlapping_windows_multiply_panes_and_not_events(spark):
+    events = rows_of(spark, "time timestamp_ntz", [(EPOCH,)])
+    steps = plan_of(window_totals(events, "time", 5 * MINUTE, slide=MINUTE), "simple")
+    assert "HashAggregate" in steps.partition("Expand")[2]

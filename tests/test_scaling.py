@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark import TaskContext
 
-from farebox.operators.partitioning import HOT_ROWS, balance_by_count
+from farebox.operators.partitioning import rebalance_scanned
 from farebox.plans import all_plans
 from farebox.schemas import GREEN
 from farebox.session import configured
@@ -64,8 +64,8 @@ def test_a_write_is_whole_although_every_task_fails_once(spark, tmp_path):
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("made-up loss of an executor")
 
-    rows = spark.range(3 * HOT_ROWS, numPartitions=3).selectExpr("id", "least(id % 6, 3) AS day")
-    balanced = balance_by_count(rows.mapInArrow(fail_after_the_first_attempt, rows.schema), ["day"])
+    rows = spark.range(150_000, numPartitions=3).selectExpr("id", "least(id % 6, 3) AS day")
+    balanced = rebalance_scanned(rows.mapInArrow(fail_after_the_first_attempt, rows.schema), ["day"])
     table = VersionedTable(spark, tmp_path)
     table.overwrite(balanced.mapInArrow(fail_after_the_first_attempt, rows.schema), "day")
     assert_rows(table.read(), rows.collect())
@@ -76,14 +76,15 @@ def test_each_run_has_its_own_folder_inside_the_shared_one(spark):
     assert first != second and first.startswith(shared_folder(spark))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def cluster_session(settings: dict):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_cluster_must_name_its_shared_folder():
+    def cluster_session(settings: dict, master: str = "yarn"):
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster_session({SHARED_FOLDER_SETTING: "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(cluster_session({}))
+    assert shared_folder(cluster_session({}, master="local[2]")).startswith("file:")
 
 
 def test_settings_for_a_block_yield_to_the_sessions_own_and_are_taken_back(spark):

@@ -26,12 +26,12 @@ from farebox.session import STREAM_SETTINGS
 from farebox.sinks.versioned import VersionedTable
 from farebox.sources.tables import raw_table
 from farebox.streaming import lateness, windows
-from farebox.streaming.database import DatabaseSink
+from farebox.streaming.database import DatabaseSink, DatabaseWindows
 from farebox.streaming.messages import GREEN_TRIPS, RIDES, ride_rows
-from farebox.streaming.runs import RunOptions, append_to_table
+from farebox.streaming.runs import RunOptions, append_to_table, finish
 from farebox.streaming.topics import FolderTopic, KafkaTopic, in_offset_order
 from farebox.streaming.watermarked import watermarked_sessions, watermarked_windows
-from tests.comparing import assert_rows, run_sql
+from tests.comparing import assert_rows, rows_per_file, run_sql
 from tests.made_up import at, frame, millis, rows_of
 
 DAY = "2025-11-15T"
@@ -133,6 +133,7 @@ def test_absurd_event_times_stop_no_job(spark, topic, tmp_path):
         topic.publish(rows_of(spark, "payload string", payloads))
         per_window, per_session, per_lateness = side_by_side(spark, counts, enumerate(jobs))
         assert per_window == per_session == [copies] * len(times) and sum(per_lateness) == copies * len(times)
+    assert [len(VersionedTable(spark, f"{tmp_path}/{number}").version().partitions) for number in (0, 1)] == [2, 2]
 
 
 def test_a_late_message_corrects_its_window_and_a_replayed_batch_changes_nothing(topic, table):
@@ -181,6 +182,18 @@ def test_a_backlog_can_be_drained_in_several_batches(spark, topic, table):
     assert table.version().notes["batch"] == 2
 
 
+def test_an_archive_drains_in_fifty_batches_and_leaves_a_bounded_table(spark, schema, tmp_path):
+    table, archive = VersionedTable(spark, tmp_path / "results", f"{schema}.tips"), f"{tmp_path}/archive.parquet"
+    messages = [{"msg_offset": number, "payload": payload(f"{number % 5:02d}:10")} for number in range(50)]
+    frame(spark, "green_messages", messages).write.option("maxRecordsPerFile", 1).parquet(archive)
+    source = topic_at(spark, f"{archive}?maxFilesPerTrigger=1")
+    windows.HOURLY_TIPS.start(source, table, RunOptions(keep_versions=3)).awaitTermination()
+    assert table.version().notes["batch"] == 49
+    assert hours(spark.sql(f"SELECT * FROM {schema}.tips")) == dict.fromkeys(range(5), 10)
+    assert sum(rows_per_file(table.root).values()) == 3 * 5
+    assert spark.sql(f"SHOW PARTITIONS {schema}.tips_files").count() == len(list(tmp_path.glob("results/data/*"))) == 3
+
+
 def test_a_continuous_job_takes_messages_as_they_come(topic, table):
     run = windows.HOURLY_RIDES.start(topic, table, RunOptions(every=timedelta(milliseconds=100)))
     try:
@@ -258,12 +271,19 @@ def test_a_failed_expectation_stops_a_stream_before_its_batch_is_visible(spark,
 
 def test_sparks_watermark_emits_a_window_once_and_drops_what_comes_long_after(spark, schema, topic, tmp_path):
     feed, name = (topic, partial(watermarked_windows, windows.HOURLY_RIDES)), f"{schema}.hours"
-    for times in (["08:10", "09:00:05"], ["09:10"], ["08:20", "10:00:05"]):
+    for times, dropped in ((["08:10", "09:00:05"], 0), (["09:10"], 0), (["08:20", "10:00:05"], 1)):
         send(topic, *times)
-        append_to_table([feed], name, f"{tmp_path}/checkpoint").awaitTermination()
+        assert finish(append_to_table([feed], name, f"{tmp_path}/checkpoint")) == dropped
     assert hours(spark.table(name)) == {8: 1, 9: 2}
 
 
+def test_sparks_watermark_finishes_overlapping_windows_from_their_panes(spark, schema, topic, tmp_path):
+    feed, name = (topic, partial(watermarked_windows, windows.HOPPING_PICKUPS)), f"{schema}.hopping"
+    send(topic, "08:10:30", "08:12", "08:14:05")
+    finish(append_to_table([feed], name, f"{tmp_path}/checkpoint"))
+    assert_rows(spark.table(name).selectExpr("minute(window_end)", "num_trips"), [(11, 1), (12, 1), (13, 2), (14, 2)])
+
+
 def test_sparks_sessions_continue_at_exactly_the_gap(spark, schema, topic, tmp_path):
     assert all(spark.conf.get(name) == value for name, value in STREAM_SETTINGS.items())
     feed, name = (topic, partial(watermarked_sessions, windows.PICKUP_SESSIONS)), f"{schema}.sessions"
@@ -274,25 +294,40 @@ def test_sparks_sessions_continue_at_exactly_the_gap(spark, schema, topic, tmp_p
     assert_rows(spark.table(name).select("session_end", "num_trips"), expected)
 
 
-def test_windows_are_upserted_into_a_database(spark, database, topic, tmp_path):
-    sink = DatabaseSink(database, "hourly_rides", ["window_start", "pulocationid"])
-    for times in (["08:10"], ["08:20", "09:00"]):
+def test_a_message_hours_late_corrects_its_row_in_a_keyed_database_table(spark, database, topic, tmp_path):
+    upserts, checkpoint = DatabaseWindows(database, "hourly_rides", windows.HOURLY_RIDES), tmp_path / "checkpoint"
+    keyless = ["ping", json.dumps({RIDES.time_field: 0}), json.dumps({RIDES.time_field: 10**15, "PULocationID": 1})]
+    topic.publish(rows_of(spark, "payload string", zip(keyless)))
+    for times in (["08:10"], ["08:20", "12:00"], ["15:00"], ["20:00"], ["08:30"]):
         send(topic, *times)
-        sink.start((topic, partial(watermarked_windows, windows.HOURLY_RIDES)), str(tmp_path / "cp")).awaitTermination()
-    assert hours(database.read(spark, "hourly_rides")) == {8: 2, 9: 1}
+        upserts.start(topic, str(checkpoint)).awaitTermination()
+    # As if the job had crashed after its transaction but before noting the batch in its checkpoint.
+    for note in checkpoint.glob("commits/*4*"):
+        note.unlink()
+    upserts.start(topic, str(checkpoint)).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        upserts.start(topic, str(tmp_path / "another")).awaitTermination()
+    with pytest.raises(Exception, match="duplicate key"):
+        database.transact(spark, ["INSERT INTO hourly_rides SELECT * FROM hourly_rides"])
+    assert hours(database.read(spark, "hourly_rides")) == {8: 3, 12: 1, 15: 1, 20: 1}
+    assert upserts.set_aside(spark) == len(keyless)
 
 
-@pytest.mark.parametrize(("keys", "expected"), [([], [1, 2, 3]), (["slot", "zone"], [3])])
-def test_a_database_takes_each_batch_of_each_stream_once(spark, database, keys, expected):
-    sink = DatabaseSink(database, f"replayed_{len(keys)}", keys)
+def test_a_database_takes_each_batch_of_each_stream_once(spark, database):
+    sink = DatabaseSink(database, "replayed")
     for stream, batch, value in [(7, 0, 1), (7, 0, 1), (7, 1, 2), (8, 0, 3), (7, 1, 2)]:
         sink.write(rows_of(spark, "slot int, zone int, trips int", [(8, None, value)]), stream, batch)
-    assert_rows(database.read(spark, sink.table), [(8, None, value) for value in expected])
+    assert_rows(database.read(spark, sink.table), [(8, None, value) for value in (1, 2, 3)])
 
 
 def test_a_broker_address_becomes_connector_options_and_records_become_messages(spark):
     broker = topic_at(spark, "kafka://one:9092,two:9092/rides?maxOffsetsPerTrigger=10")
     expected = {"kafka.bootstrap.servers": "one:9092,two:9092", "maxOffsetsPerTrigger": "10", "subscribe": "rides"}
     assert broker.options(subscribe=broker.name) == expected
-    records = spark.sql("SELECT 3L AS offset, TIMESTAMP '2025-11-15 08:00' AS timestamp, binary('é') AS value")
-    assert_rows(KafkaTopic.as_messages(records), [(3, at(f"{DAY}08:00"), "é")])
+    records = spark.range(2).selectExpr(
+        "int(id) AS partition", "3L AS offset", "TIMESTAMP '2025-11-15 08:00' AS timestamp", "binary('é') AS value"
+    )
+    assert_rows(KafkaTopic.as_messages(records), [(offset, at(f"{DAY}08:00"), "é") for offset in (3, 2**48 + 3)])
+    assert KafkaTopic.as_messages(records.where("partition = 0"), ordered=True).first().msg_offset == 3
+    with pytest.raises(Exception, match="one partition"):
+        KafkaTopic.as_messages(records, ordered=True).collect()

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
-from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from farebox.errors import RowsOutsidePartition, SchemaMismatch
 from farebox.jobs import corrections
-from farebox.operators.merge import upsert
 from farebox.schemas import YELLOW
-from farebox.sinks import versioned
 from farebox.sinks.versioned import VersionedTable
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_per_file
 from tests.made_up import failing_where, frame, rows_of, yellow_trip
 
 STORED = [("2024-01", 1.0), ("2024-02", 2.0), ("2024-02", None)]
@@ -89,7 +87,7 @@ def test_past_versions_are_found_by_number_and_by_time(table):
 def test_a_change_rewrites_only_the_partitions_that_it_touches(spark, table):
     january = table.version().folders["2024-01"]
     table.delete(F.isnull("total_amount"))
-    merged = table.merge(months(spark, [("2024-02", 7.0), ("2024-03", 8.0)]), partial(upsert, keys=["file_month"]))
+    merged = table.upsert(months(spark, [("2024-02", 7.0), ("2024-03", 8.0)]), ["file_month"])
     assert merged.folders["2024-01"] == january
     assert_rows(table.read(), [("2024-01", 1.0), ("2024-02", 7.0), ("2024-03", 8.0)])
 
@@ -110,16 +108,55 @@ def test_the_second_of_two_writers_fails(spark, table):
     assert_rows(table.read(), STORED[:2])
 
 
-def test_many_appends_to_a_partition_are_compacted(spark, table, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_FOLDERS", 3)
-    added = [("2024-01", float(number)) for number in range(6)]
+def test_an_upsert_appends_where_no_key_matches(spark, table):
+    before, new = table.version().folders, [("2024-01", 5.0), ("2024-02", None)]
+    after = table.upsert(months(spark, new), ["file_month", "total_amount"]).folders
+    assert after["2024-01"][0] == before["2024-01"][0] and before["2024-02"][0] not in after["2024-02"]
+    assert_rows(table.read(), [*STORED, new[0]])
+
+
+def test_appends_rewrite_nothing_until_the_table_is_compacted(spark, table):
+    first, added = table.version().folders, [("2024-01", float(number)) for number in range(40)]
     for row in added:
-        assert len(table.append(months(spark, [row])).folders["2024-01"]) <= 3
+        assert table.append(months(spark, [row])).folders["2024-01"][0] == first["2024-01"][0]
+    compacted = table.compact().folders
+    assert len(compacted["2024-01"]) == 1 and compacted["2024-02"] == first["2024-02"]
     reopened = VersionedTable(spark, table.root)
-    assert reopened.version().number == 6
+    assert reopened.version().number == 41
     assert_rows(reopened.read(), STORED + added)
 
 
+def test_a_writer_expires_only_what_it_wrote_itself(spark, table):
+    later = VersionedTable(spark, table.root)
+    for amount in (5.0, 6.0, 7.0):
+        later.replace_partitions(months(spark, [("2024-02", amount)]))
+    later.expire(keep_versions=2)
+    assert sum(rows_per_file(table.root).values()) == len(STORED) + 2
+    assert [version.number for version in table.history(9)] == [0, 2, 3]
+    assert_rows(table.read(0), STORED)
+    assert_rows(table.read(datetime.now(timezone.utc)), [("2024-01", 1.0), ("2024-02", 7.0)])
+    with pytest.raises(LookupError, match="expired"):
+        table.read(1)
+    assert [Path(folder).name for folder in table.unused_folders(keep_versions=2)] == ["file_month=2024-02"]
+
+
+def test_a_catalog_name_shows_each_version_to_any_session(spark, schema, tmp_path):
+    named, reader = VersionedTable(spark, tmp_path / "a table", f"{schema}.trips"), spark.newSession()
+    odd = [(None, 3.0), ("a/b='c %20:*", 4.0)]
+    changes = [
+        lambda: named.reset(months(spark, []).schema, "file_month"),
+        lambda: named.append(months(spark, STORED + odd)),
+        lambda: named.delete(F.col("total_amount") == 2),
+        lambda: VersionedTable(spark, named.root, f"{schema}.trips").append(months(spark, odd)),
+        lambda: named.expire(keep_versions=1),
+    ]
+    for change in changes:
+        change()
+        assert_rows(reader.sql(f"SELECT * FROM {schema}.trips"), named.read().collect())
+    named.append(months(spark, odd).withColumn("airport_fee", F.lit(1.5)), evolve=True)
+    assert_rows(spark.table(f"{schema}.trips"), named.read().collect())
+
+
 def test_corrections_replace_a_trip_whatever_file_delivers_them(spark, tmp_path):
     table = VersionedTable(spark, tmp_path / "keyed")
     stored = [yellow_trip(), yellow_trip(), yellow_trip(None), yellow_trip("2024-01-05"), yellow_trip(vendorid=None)]

@@ -13,7 +13,7 @@ from farebox.jobs.landing import land_months
 from farebox.schemas import GREEN, YELLOW
 from farebox.sinks.versioned import VersionedTable
 from farebox.warehouse import marts, trips
-from farebox.warehouse.incremental import update_facts
+from farebox.warehouse.incremental import IGNORED_ROWS, update_facts
 from tests.comparing import assert_rows
 from tests.made_up import at, failing_where, frame, write_gzip, yellow_line, yellow_trip
 
@@ -82,8 +82,9 @@ def test_an_update_takes_newer_trips_and_a_new_column_once(spark, update):
     delivery = frame(spark, "yellow_updates", [yellow_trip(pickup, airport_fee=1.0) for pickup in pickups])
     with pytest.raises(Exception, match="made-up failure"):
         update(failing_where(delivery.repartition(2), "airport_fee > 0"))
-    for _ in range(2):
+    for ignored in (3, 4):
         table = update(delivery)
+        assert table.version().notes[IGNORED_ROWS] == ignored
         expected = [(at("2024-01-05"), None), (at("2024-02-10"), None), (at(pickups[2]), Decimal(1))]
         assert_rows(table.read().select("pickup_datetime", "airport_fee"), expected)
     assert all(table.version().folders[month][:1] == folders for month, folders in first.folders.items())
@@ -97,6 +98,13 @@ def test_a_lookback_takes_late_and_corrected_trips_too(spark, update):
     assert_rows(table.read().select(F.day("pickup_datetime"), "total_amount"), expected)
 
 
+def test_a_pickup_in_the_far_future_stops_no_later_delivery(spark, update):
+    for pickups in (["2025-11-30"], ["2025-12-31", "2041-06-01"], ["2025-12-01", "2025-12-30", "2026-01-15"]):
+        delivery = frame(spark, YELLOW.table, [*map(yellow_trip, pickups)])
+        table = update(delivery, lookback=timedelta(days=7), as_of=at("2026-02-01"))
+    assert table.read().count() == 5 and table.version().notes[IGNORED_ROWS] == 1
+
+
 def test_a_delivery_without_a_column_that_the_table_gained_is_still_taken(spark, update):
     update(frame(spark, "yellow_updates", [yellow_trip("2024-02-01", airport_fee=1.0)]))
     table = update(frame(spark, YELLOW.table, [yellow_trip("2024-02-02")]))
