@@ -176,7 +176,8 @@ def _trained_further(model: Model, texts: DataFrame, turn: int) -> Model:
     settings, shared = model.settings, texts.sparkSession.sparkContext.broadcast(model)
 
     def descend(batches: Batches) -> Iterator[Columns]:
-        own, seen = replace(shared.value, state=shared.value.state.copy()), 0
+        # An unpickled array has a dtype object of its own, which would keep numpy's scatter-add off its fast path.
+        own, seen = replace(shared.value, state=shared.value.state.astype(np.float32)), 0
         for _, some in slices(batches, "text"):
             contexts, symbols = own.vocabulary.examples(Tokens(some), settings.context)
             random = np.random.default_rng([settings.seed, turn, seen, len(some.data)])
