@@ -130,7 +130,7 @@ class Blocks:
         """Notes that tell each block which of its texts also stand under a smaller id."""
         rows = self.index.select(self._block, "digest", F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"))
         firsts = rows.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-        later = rows.join(firsts.where("first_id < last_id"), "digest").where("first_id < id")
+        later = rows.join(self._scratch.store(firsts.where("first_id < last_id")), "digest").where("first_id < id")
         return self._scratch.store(later.select("block", "digest", "first_id"))
 
     def census(

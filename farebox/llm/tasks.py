@@ -58,6 +58,9 @@ class Scratch:
     """Intermediate tables in the shared folder. They cut lineage, and a lost executor takes none of them along.
 
     They last until the application ends or, used as a context manager, until the end of the block.
+
+    Totals are also stored before they are joined back to their rows. Spark splits a hot key's partition only in a
+    join that has both its shuffles to itself, and not in one that shares a stage with the aggregation.
     """
 
     def __init__(self, spark: SparkSession):
