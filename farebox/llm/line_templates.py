@@ -107,11 +107,12 @@ def _leaf_templates(parts: pa.Table, similarity: float) -> Iterator[Columns]:
     yield [parts["shape"], parts["leaf"], packed(templates, offsets), fields]
 
 
-def _templates(lines: DataFrame, settings: Settings) -> DataFrame:
+def _templates(lines: DataFrame, scratch: Scratch, settings: Settings) -> DataFrame:
     """For each ``shape`` of a line, its ``template`` and the positions of that template's variable ``fields``."""
     shapes = lines.select("shape", "leaf", "codes").distinct()
-    sizes = shapes.groupBy("leaf").agg(F.ceil(F.count("shape") / settings.leaf_lines).alias("parts"))
-    parts = shapes.join(sizes, "leaf").withColumn("part", F.xxhash64("leaf", F.pmod("shape", "parts"))).drop("parts")
+    sizes = scratch.store(lines.groupBy("leaf").agg(F.count_distinct("shape").alias("shapes")))
+    part = F.xxhash64("leaf", F.pmod("shape", F.ceil(F.col("shapes") / settings.leaf_lines)))
+    parts = shapes.join(sizes, "leaf").withColumn("part", part).drop("shapes")
     parse = partial(_leaf_templates, similarity=settings.similarity)
     found = map_groups(parts, "part", parse, "shape long, leaf long, codes binary, fields array<int>")
     return found.select("shape", F.xxhash64("leaf", "codes").alias("template"), "fields")
@@ -122,7 +123,7 @@ def _recurring_lines(rows: DataFrame, scratch: Scratch, settings: Settings) -> D
     busy = _lines(rows, settings).groupBy("leaf").count().where(F.col("count") >= settings.min_documents)
     lines = _lines(rows, settings).join(scratch.store(busy.select("leaf")), "leaf", "left_semi")
     lines = scratch.store(lines.withColumn("shape", F.xxhash64("leaf", "codes")))
-    uses = scratch.store(lines.select("key", "line", "shape").join(_templates(lines, settings), "shape").drop("shape"))
+    uses = scratch.store(lines.select("key", "line", "shape").join(_templates(lines, scratch, settings), "shape"))
     recurring = (
         uses.groupBy("template", "key.text_hash")
         .agg(F.min("key.doc_id").alias("first_id"))
@@ -130,7 +131,7 @@ def _recurring_lines(rows: DataFrame, scratch: Scratch, settings: Settings) -> D
         .agg(F.min("first_id").alias("first_id"), F.count("*").alias("texts"))
         .where(F.col("texts") >= settings.min_documents)
     )
-    dropped = uses.join(recurring, "template")
+    dropped = uses.join(scratch.store(recurring), "template")
     if settings.keep_first:
         dropped = dropped.where("NOT key.doc_id <=> first_id")
     return dropped.groupBy("key").agg(F.collect_set(F.struct("line", "fields")).alias("lines"))
