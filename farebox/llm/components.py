@@ -19,10 +19,10 @@ def roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     while True:
         edges = scratch.store(edges.distinct())
         ends = edges.select(F.explode(F.array("node", "root")).alias("end"), "root")
-        around = ends.groupBy("end").agg(F.max("root").alias("top"), F.count("*").alias("degree"))
+        around = scratch.store(ends.groupBy("end").agg(F.max("root").alias("top"), F.count("*").alias("degree")))
         if around.where("end < top AND degree > 1").isEmpty():
             return edges
         lifted = edges.join(around, F.col("root") == F.col("end")).select("node", F.col("top").alias("root"))
-        tops = lifted.groupBy("node").agg(F.max("root").alias("top"))
+        tops = scratch.store(lifted.groupBy("node").agg(F.max("root").alias("top")))
         moved = F.when(F.col("root") < F.col("top"), F.col("root")).otherwise(F.col("node"))
         edges = lifted.join(tops, "node").select(moved.alias("node"), F.col("top").alias("root"))

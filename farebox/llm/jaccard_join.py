@@ -125,10 +125,10 @@ def _prefix(of: str = "") -> Column:
     return F.slice(f"{of}shared", 1, F.col(f"{of}prefix_size"))
 
 
-def _hub_classes(sets: DataFrame, percent: int) -> DataFrame:
+def _hub_classes(sets: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
     """Each node's ``class``: its hub's number if the two link, and otherwise that number's negative complement."""
     entries = sets.select("node", F.explode(_prefix()).alias("shingle"))
-    hubs = entries.join(entries.groupBy("shingle").agg(F.max("node").alias("hub")), "shingle")
+    hubs = entries.join(scratch.store(entries.groupBy("shingle").agg(F.max("node").alias("hub"))), "shingle")
     hubs = hubs.groupBy("node").agg(F.max("hub").alias("hub"))
     hub_sets = sets.select(F.col("node").alias("hub"), F.struct(*SET_COLUMNS).alias("h"))
     pairs = hubs.join(sets, "node").join(hub_sets, "hub")
@@ -142,11 +142,12 @@ def _hub_classes(sets: DataFrame, percent: int) -> DataFrame:
 def _classes(sets: DataFrame, scratch: Scratch, settings: Settings) -> DataFrame:
     settled, before = [], float("inf")
     while True:
-        classes = scratch.store(_hub_classes(sets, settings.percent))
+        classes = scratch.store(_hub_classes(sets, scratch, settings.percent))
         large = classes.where("class < 0").groupBy("class").count().where(F.col("count") > settings.loose_texts)
         crowd = large.agg(F.sum("count")).first()[0]
         if not crowd or crowd > 0.9 * before:
             return reduce(DataFrame.unionByName, settled, classes)
+        large = scratch.store(large)
         settled.append(classes.join(large, "class", "left_anti"))
         sets, before = scratch.store(sets.join(classes.join(large, "class", "left_semi"), "node", "left_semi")), crowd
 
@@ -167,14 +168,14 @@ def _meetings(sets: DataFrame, classes: DataFrame, settings: Settings) -> DataFr
     )
 
 
-def _tiles(meetings: DataFrame, settings: Settings) -> DataFrame:
+def _tiles(meetings: DataFrame, scratch: Scratch, settings: Settings) -> DataFrame:
     """Cut both sides of each meeting into cells, and send a node to the tile of its cell with each opposite one."""
     sides = meetings.groupBy("class", "other").agg(F.ceil(F.sum("weight") / settings.tile_shingles).alias("cells"))
     opposite = sides.toDF("other", "class", "opposite_cells")
     own = F.xxhash64("class", "other", F.pmod(F.xxhash64("node"), F.col("cells")))
     facing = F.xxhash64("other", "class", "opposite_cell")
     return (
-        meetings.join(sides.join(opposite, ["class", "other"]), ["class", "other"])
+        meetings.join(scratch.store(sides.join(opposite, ["class", "other"])), ["class", "other"])
         .withColumn("opposite_cell", F.explode(F.sequence(F.lit(0), F.col("opposite_cells") - 1)))
         .select("node", F.xxhash64(F.least(own, facing), F.greatest(own, facing)), own <= facing, own >= facing)
         .toDF("node", "tile", "left", "right")
@@ -244,12 +245,12 @@ def near_duplicate_groups(docs: DataFrame, settings: Settings = Settings()) -> D
         sets = texts.where("matches > 0").select("node", *SET_COLUMNS)
 
         classes = _classes(sets, scratch, settings)
-        tiles = _tiles(scratch.store(_meetings(sets, classes, settings)), settings).join(sets, "node")
+        tiles = _tiles(scratch.store(_meetings(sets, classes, settings)), scratch, settings).join(sets, "node")
         links = map_groups(tiles, "tile", partial(_tile_links, percent=settings.percent), "node long, class long")
         roots = components.roots(links.unionByName(classes.where("class >= 0")), scratch)
 
         rooted = texts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("smallest"))
+        smallest = scratch.store(rooted.groupBy("root").agg(F.min("doc_id").alias("smallest")))
         found = blocks.index.select("doc_id", "digest").join(rooted.drop("doc_id").join(smallest, "root"), "digest")
         component = F.when(F.col("size") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id")
         return stored(found.select("doc_id", "digest", F.col("size").alias("n_shingles"), component))
