@@ -42,7 +42,7 @@ def _held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
 
 
-def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
     return byte_bpe.round_trip(_texts(spark, data_dir), tokenizer_file(BYTE_RANKS, tokenizer_dir)).select(
         "doc_id",
@@ -101,7 +101,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_ids:
     return packing.pack(pieces if with_ids else pieces.drop("token_ids"), SEQUENCE_TOKENS)
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_sequences(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece of every document with its place in as few sequences of 4096 tokens as the packing finds."""
     return pack_documents(documents(spark, data_dir), tokenizer_dir)
 
@@ -128,3 +128,17 @@ def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     model = languages.train(documents(spark, data_dir).where(~_held_out(4)))
     found = languages.identify(_texts(spark, data_dir), model)
     return found.select("doc_id", _held_out(4).alias("held_out"), "lang_pred", "score", "languages")
+
+
+PLANS = (
+    byte_bpe_round_trip,
+    compression_bands,
+    language_mixtures,
+    recurring_lines,
+    near_duplicates,
+    repeated_substrings,
+    log_bilinear_scores,
+    hash_forest_neighbours,
+    packed_sequences,
+    shuffled_shards,
+)
