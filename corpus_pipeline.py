@@ -6,11 +6,15 @@ the columns of the documents, with ``n_chars`` following the text. A document th
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import jaccard_join, languages, line_templates, plans, suffix_dedup
+from farebox.llm import jaccard_join, languages, line_templates, packing, plans, suffix_dedup
 from farebox.llm.tasks import Scratch, stored
+from farebox.session import build_session
 
 
 def _as_documents(rows: DataFrame) -> DataFrame:
@@ -74,3 +78,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Clean a data folder's documents and pack them into training sequences.")
+    parser.add_argument("--data-dir", required=True)
+    parser.add_argument("--output", required=True, help="a new folder for the sequences, as Parquet")
+    options = parser.parse_args(arguments)
+    packing.sequences(run(build_session("farebox corpus pipeline"), options.data_dir)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
