@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from farebox.llm import plans
+from farebox.llm.__main__ import main
 from farebox.llm.tasks import Scratch
 from tests.llm.corpora import edited, odd_docs, prose, with_clashing_columns
 
@@ -55,6 +57,14 @@ def test_a_run_packs_what_the_stages_kept(spark, tmp_path, kept_by_stage):
     assert sorted(corpus_pipeline.run(spark, str(tmp_path)).collect()) == sorted(expected.collect())
 
 
+def test_the_commands_write_sequences_and_a_plans_result(spark, small_dir, tmp_path):
+    corpus_pipeline.main(["--data-dir", small_dir, "--output", f"{tmp_path}/sequences"])
+    sizes = [len(row.token_ids) // 4 for row in spark.read.parquet(f"{tmp_path}/sequences").collect()]
+    assert max(sizes) == 4096 and sum(sizes) > 0.95 * 4096 * len(sizes)
+    main(["compression_bands", "--data-dir", small_dir, "--output", f"{tmp_path}/verdicts"])
+    assert spark.read.parquet(f"{tmp_path}/verdicts").count() == plans.documents(spark, small_dir).count()
+
+
 @pytest.mark.parametrize(
     ("name", "gone"),
     [
