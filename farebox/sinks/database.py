@@ -74,7 +74,7 @@ class Database:
         try:
             self.ask(spark, f"SELECT count(*) FROM {table} WHERE 1 = 0")
         except Py4JJavaError:
-            columns = [f'"{f.name}" {SQL_TYPES[f.dataType]}{" NOT NULL" * (f.name in keys)}' for f in schema]
+            columns = [f'"{f.name}" {SQL_TYPES[f.dataType]}' + (" NOT NULL" if f.name in keys else "") for f in schema]
             key = ", ".join(f'"{name}"' for name in keys)
             self.transact(spark, [f"CREATE TABLE {table} ({', '.join(columns)}, PRIMARY KEY ({key}))"])
 
