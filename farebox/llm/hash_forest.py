@@ -35,8 +35,8 @@ class Settings:
     """
 
     trees: int = 256
-    hit_share: float = 0.3
-    min_hits: int = 600
+    hit_share: float = 0.45
+    min_hits: int = 1000
     shard_rows: int = 16384
     block_queries: int = 4096
     seed: int = 0
