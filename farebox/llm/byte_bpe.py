@@ -8,9 +8,9 @@ other columns hold, an empty table gives an empty one, and an added column repla
 from __future__ import annotations
 
 import base64
-import heapq
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -45,9 +45,7 @@ class Codec:
     def __init__(self, rank_file: bytes):
         lines = (line.split() for line in rank_file.splitlines() if line.strip())
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self._encoding = tiktoken.Encoding(
-            "local", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
-        )
+        self._encoding = self._with_pattern(SPLIT_PATTERN)
 
     def encode(self, text: bytes, piece_chars: int) -> bytes:
         pieces = safe_pieces(text.decode(errors="replace"), piece_chars)
@@ -57,36 +55,18 @@ class Codec:
         return self._encoding.decode_bytes(np.frombuffer(ids, ID_TYPE).tolist())
 
     def _ids(self, piece: str, longest: int) -> list[int]:
+        """A long stretch without a safe cut is split here, since it could overflow the library's own splitter."""
         if len(piece) <= longest:
             return self._encoding.encode_ordinary(piece)
-        ids = []
-        for match in regex.findall(SPLIT_PATTERN, piece):
-            ids += self._encoding.encode_ordinary(match) if len(match) <= longest else self._merge(match.encode())
-        return ids
-
-    def _merge(self, match: bytes) -> list[int]:
-        """The library's merges, driven by a heap: one huge match would overflow its stack or take quadratic time."""
-        if match in self._ranks:
-            return [self._ranks[match]]
-        size = len(match)
-        ends, previous, heap = list(range(1, size + 1)), list(range(-1, size)), []
-
-        def offer(start: int) -> None:
-            if start >= 0 and ends[start] < size:
-                end = ends[ends[start]]
-                if (rank := self._ranks.get(match[start:end])) is not None:
-                    heapq.heappush(heap, (rank, start, end))
-
-        for start in range(size):
-            offer(start)
-        while heap:
-            _, start, end = heapq.heappop(heap)
-            middle = ends[start]
-            if 0 < middle < size and ends[middle] == end:
-                ends[start], ends[middle], previous[end] = end, 0, start
-                offer(previous[start])
-                offer(start)
-        return [self._ranks[match[start:end]] for start, end in enumerate(ends) if end]
+        matches = regex.findall(SPLIT_PATTERN, piece)
+        return list(chain.from_iterable(map(self._without_splitting.encode_ordinary, matches)))
+
+    @cached_property
+    def _without_splitting(self) -> tiktoken.Encoding:
+        return self._with_pattern(r"(?s).+")
+
+    def _with_pattern(self, pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
 
 
 @lru_cache(maxsize=2)
