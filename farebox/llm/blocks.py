@@ -116,9 +116,9 @@ class Blocks:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         arrow_schema = to_arrow_schema(schema)
 
-        def run(key, rows, its_notes):
+        def run(key: tuple[pa.Scalar], rows: pa.Table, its_notes: pa.Table | None) -> pa.Table:
             ordered = rows["row"].combine_chunks().take(np.argsort(rows["hash"].to_numpy()))
-            return pa.Table.from_batches([as_batch(compute(Block(key[0].as_py(), ordered, its_notes)), arrow_schema)])
+            return pa.table(as_batch(compute(Block(key[0].as_py(), ordered, its_notes)), arrow_schema))
 
         blocks = self._rows.groupBy("block")
         if not notes:

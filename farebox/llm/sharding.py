@@ -10,9 +10,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from farebox.llm.tasks import Scratch, nested, stored, supply_package
+from farebox.llm.tasks import Scratch, as_batch, nested, stored, supply_package
 
 BUCKET_BYTES = 32 << 20
 MIN_BUCKETS = 512
@@ -57,15 +58,16 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
         bucket = F.pmod("hash", F.lit(max(MIN_BUCKETS, (total_bytes or 0) // bucket_bytes + 1))).alias("bucket")
         firsts = stored(_first_positions(sizes.select(bucket)))
     shard_starts = np.array([-(-shard * total_rows // shards) for shard in range(shards)])
+    schema = StructType([rows.schema["row"]]).add("shard", "integer").add("slot", "long")
+    arrow_schema = to_arrow_schema(schema)
 
     def permute(key: tuple[pa.Scalar], members: pa.Table, first: pa.Table) -> pa.Table:
         by_hash = np.argsort(members["hash"].to_numpy())
         order = by_hash[fisher_yates(len(members), np.random.default_rng([seed % 2**64, key[0].as_py()]))]
         positions = first["first"][0].as_py() + np.arange(len(members))
-        shard = (np.searchsorted(shard_starts, positions, "right") - 1).astype(np.int32)
-        return pa.table({"row": members["row"].take(order), "shard": shard, "slot": positions - shard_starts[shard]})
+        shard = np.searchsorted(shard_starts, positions, "right") - 1
+        return pa.table(as_batch([members["row"].take(order), shard, positions - shard_starts[shard]], arrow_schema))
 
-    schema = StructType([rows.schema["row"]]).add("shard", "integer").add("slot", "long")
     scattered = rows.select("*", bucket).groupBy("bucket")
     return scattered.cogroup(firsts.groupBy("bucket")).applyInArrow(permute, schema).select("row.*", "shard", "slot")
 
