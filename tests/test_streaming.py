@@ -194,6 +194,17 @@ def test_an_archive_drains_in_fifty_batches_and_leaves_a_bounded_table(spark, sc
     assert spark.sql(f"SHOW PARTITIONS {schema}.tips_files").count() == len(list(tmp_path.glob("results/data/*"))) == 3
 
 
+def test_an_ordered_job_takes_an_archive_whole_unless_its_files_are_said_to_be_in_order(spark, awkward_dir, tmp_path):
+    job, archive = lateness.CLOSED_HOURLY_RIDES, f"{tmp_path}/archive.parquet"
+    for delivery in in_offset_order(raw_table(spark, awkward_dir, streams.RIDE_ARCHIVE), 4):
+        delivery.write.parquet(archive, "append")
+    expected = run_sql(streams_sql.STREAM_WATERMARK_CLOSED_WINDOWS, awkward_dir).fetchall()
+    for batches, address in ((1, archive), (4, f"{archive}?maxBytesPerTrigger=1")):
+        table = VersionedTable(spark, tmp_path / f"in_{batches}")
+        assert_rows(job.drain(topic_at(spark, address), table).drop("window_end"), expected)
+        assert table.version().notes["batch"] == batches - 1
+
+
 def test_a_continuous_job_takes_messages_as_they_come(topic, table):
     run = windows.HOURLY_RIDES.start(topic, table, RunOptions(every=timedelta(milliseconds=100)))
     try:
