@@ -158,9 +158,9 @@ class Words:
         return packed(self._data[self._inside], offsets_of(self.sizes)).dictionary_encode()
 
     @cached_property
-    def distinct(self) -> np.ndarray:
-        """Each different word once, as bytes."""
-        return self._encoded.dictionary.to_numpy(zero_copy_only=False)
+    def distinct(self) -> pa.BinaryArray:
+        """Each different word once."""
+        return self._encoded.dictionary
 
     @cached_property
     def ids(self) -> np.ndarray:
@@ -169,7 +169,8 @@ class Words:
 
     @cached_property
     def distinct_hashes(self) -> np.ndarray:
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.distinct), np.uint64, len(self.distinct)).view(np.int64)
+        words = self.distinct.to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every task."""

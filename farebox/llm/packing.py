@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice, pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,7 +24,7 @@ from farebox.llm.configuration_lp import Configuration, plan_bins
 from farebox.llm.tasks import Batches, Columns, map_batches, nested, slices, stored
 
 ID_TYPE = "<u4"
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_BYTES = 32 << 20
 WORDS_PER_CALL = 500
 SLICE_BYTES = 2 << 20
 # The pieces of one length are numbered in this many parts, as one length can have most of them.
@@ -38,7 +39,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.binary())
         probe = " It's  one\ttest,\r\n\x0b\x0cof 12 34 . . words "
         self._by_word = self._ids(probe) == [token for word in probe.split() for token in self._ids(word)]
 
@@ -48,26 +49,27 @@ class Encoder:
             ids = [self._ids(text.decode(errors="replace")) for text in texts]
             return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(np.array(list(map(len, ids))))
         words = Words(texts)
-        encoded = np.array(list(map(self._known.get, words.distinct)), object)
-        missing = np.flatnonzero(np.equal(encoded, None))
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            some = missing[first : first + WORDS_PER_CALL]
-            encoded[some] = np.array(self._encode_words(words.distinct[some]), object)
-        room = REMEMBERED_WORDS - len(self._known)
-        self._known.update(islice(zip(words.distinct[missing], encoded[missing]), room))
-        ids, word_offsets = unpacked(pa.array(encoded, pa.large_binary()).take(words.ids), ID_TYPE)
+        # Hashing the slice's few words and probing with the many known ones is cheaper than the other way round.
+        found = pc.index_in(self._known_words, value_set=words.distinct)
+        places = np.full(len(words.distinct), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new_words = words.distinct.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
+
+        calls = (new_words[first : first + WORDS_PER_CALL] for first in range(0, len(new_words), WORDS_PER_CALL))
+        encoded = pa.concat_arrays([self._known_ids, *map(self._encode_words, calls)])
+        if self._known_words.nbytes + self._known_ids.nbytes < REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), encoded
+        ids, word_offsets = unpacked(encoded.take(places).take(words.ids), ID_TYPE)
         return ids, word_offsets[words.offsets]
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_words(self, words: np.ndarray) -> list[bytes]:
-        spelled = [word.decode(errors="replace") for word in words]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        spelled = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
         encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ids.itemsize
-        content = ids.tobytes()
-        return [content[start:end] for start, end in pairwise(bounds.tolist())]
+        return packed(np.array(encoding.ids, ID_TYPE), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)))
 
 
 @lru_cache(maxsize=1)
