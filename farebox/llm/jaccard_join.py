@@ -39,6 +39,8 @@ MATRIX_COLUMNS = 8192
 SET_SCHEMA = "node long, doc_id long, digest binary, size long, matches int, prefix_size int, shared array<long>"
 SET_COLUMNS = ("size", "matches", "prefix_size", "shared")
 
+Numbers = Column | np.ndarray
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -121,6 +123,11 @@ def _sets(block: Block, settings: Settings) -> Columns:
     return [nodes, block.rows.field("doc_id").take(rows), block.digests.take(rows), sizes, matches, prefixes, kept]
 
 
+def _similar(common: Numbers, both_sizes: Numbers, percent: int) -> Numbers:
+    """Whether the intersection is ``percent`` of the union or more, which is both sizes less the intersection."""
+    return (100 + percent) * common >= percent * both_sizes
+
+
 def _prefix(of: str = "") -> Column:
     return F.slice(f"{of}shared", 1, F.col(f"{of}prefix_size"))
 
@@ -134,7 +141,7 @@ def _hub_classes(sets: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
     pairs = hubs.join(sets, "node").join(hub_sets, "hub")
     candidate = F.size(F.array_intersect(_prefix(), _prefix("h."))) >= F.least("matches", "h.matches")
     common = F.size(F.array_intersect("shared", "h.shared")).cast("long")
-    similar = (100 + percent) * common >= percent * (F.col("size") + F.col("h.size"))
+    similar = _similar(common, F.col("size") + F.col("h.size"), percent)
     linked = (F.col("node") == F.col("hub")) | (candidate & similar)
     return pairs.select("node", F.when(linked, F.col("hub")).otherwise(F.bitwise_not("hub")).alias("class"))
 
@@ -153,16 +160,26 @@ def _classes(sets: DataFrame, scratch: Scratch, settings: Settings) -> DataFrame
 
 
 def _meetings(sets: DataFrame, classes: DataFrame, settings: Settings) -> DataFrame:
-    """Each node with every ``other`` class whose prefixes, taken together, match its own often enough."""
-    weight = F.greatest(F.size("shared"), F.lit(settings.tile_shingles // settings.tile_texts))
-    prefixes = sets.select("node", "matches", weight.alias("weight"), _prefix().alias("prefix")).join(classes, "node")
-    entries = prefixes.select("node", "class", "matches", "weight", F.explode("prefix").alias("shingle"))
-    lists = entries.groupBy("shingle", F.col("class").alias("other")).agg(F.min("matches").alias("fewest"))
+    """Each node with every ``other`` class whose prefixes, taken together, match its own often and early enough.
+
+    Two sets have no more in common than either has ``left`` from their first match on.
+    """
+    weight = F.greatest(F.size("shared"), F.lit(settings.tile_shingles // settings.tile_texts)).alias("weight")
+    prefixes = sets.select("node", "size", "matches", weight, F.size("shared").alias("left"), _prefix().alias("prefix"))
+    entries = (
+        prefixes.join(classes, "node")
+        .select("*", F.posexplode("prefix").alias("position", "shingle"))
+        .withColumn("left", (F.col("left") - F.col("position")).cast("long"))
+    )
+    lists = entries.groupBy("shingle", F.col("class").alias("other")).agg(
+        F.min("matches").alias("fewest"), F.min("size").alias("smallest"), F.max("left").alias("most_left")
+    )
+    early = _similar(F.least("left", "most_left"), F.col("size") + F.col("smallest"), settings.percent)
     return (
         entries.join(lists, "shingle")
         .where("class != other OR class < 0")
         .groupBy("node", "class", "other", "weight")
-        .agg((F.count("*") >= F.min(F.least("matches", "fewest"))).alias("candidate"))
+        .agg(((F.count("*") >= F.min(F.least("matches", "fewest"))) & F.bool_or(early)).alias("candidate"))
         .where("candidate")
         .drop("candidate")
     )
@@ -219,7 +236,7 @@ def _tile_links(tiles: pa.Table, percent: int) -> Iterator[Columns]:
             rows, columns = candidates.any(axis=1), candidates.any(axis=0)
             left, right = left[rows], right[columns]
             common = _overlaps(sets, lengths, left, right)
-            similar = (100 + percent) * common >= percent * (sizes[left, None] + sizes[right])
+            similar = _similar(common, sizes[left, None] + sizes[right], percent)
             one, other = np.nonzero(candidates[np.ix_(rows, columns)] & similar)
             links.append(_spanning_forest(nodes[left[one]], nodes[right[other]]))
     if links:
