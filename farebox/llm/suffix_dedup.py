@@ -55,8 +55,14 @@ class Segments(NamedTuple):
         return Segments(*(column[chosen] for column in self))
 
     def content(self, block: Block) -> pa.Array:
+        """Gathered a little at a time, since the positions take far more room than the bytes."""
         sizes = self.ends - self.starts
-        return packed(block.texts.data[ranges(self.starts, sizes)], offsets_of(sizes))
+        offsets = offsets_of(sizes)
+        content = np.empty(offsets[-1], np.uint8)
+        for first, last in arrays.cut_points(offsets, CACHED_BYTES):
+            positions = ranges(self.starts[first:last], sizes[first:last])
+            content[offsets[first] : offsets[last]] = block.texts.data[positions]
+        return packed(content, offsets)
 
 
 def _fold(grams: list[np.ndarray]) -> np.ndarray:
