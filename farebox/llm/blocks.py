@@ -165,7 +165,8 @@ class Blocks:
 def _add_up(parts: pa.Table, least: int, leaders: int, least_leader: int) -> Iterator[Columns]:
     """From all blocks' parts of one bucket, an answer to each block and then the bucket's own summary."""
     features, offsets = unpacked(parts["features"], np.int64)
-    distinct, places = arrays.factorized(features)
+    # Most features differ, and a hash table of them would take several times the room of a sort.
+    distinct, places = np.unique(features, return_inverse=True)
     totals = np.bincount(places, unpacked(parts["counts"], np.int32)[0]).astype(np.int64)
     told = totals[places] >= least
     lengths = arrays.count_per_run(told, offsets)

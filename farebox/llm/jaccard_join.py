@@ -75,7 +75,7 @@ def _shingles(block: Block, rows: np.ndarray, size: int) -> tuple[np.ndarray, np
         hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + padded[shift : shift + len(hashes)]
     lengths = np.diff(words.offsets)[rows]
     counts = np.maximum(lengths - size + 1, lengths > 0)
-    distinct, places = arrays.factorized(hashes[ranges(words.offsets[rows] + rows * (size - 1), counts)])
+    distinct, places = np.unique(hashes[ranges(words.offsets[rows] + rows * (size - 1), counts)], return_inverse=True)
     return arrays.mix(distinct), *arrays.distinct_pairs(arrays.owners(offsets_of(counts)), places)
 
 
