@@ -204,10 +204,15 @@ def _overlaps(sets: pa.ListArray, lengths: np.ndarray, left: np.ndarray, right:
     rows = np.append(left, right)
     owner = arrays.owners(offsets_of(lengths[rows]))
     distinct, columns = arrays.factorized(sets.values.to_numpy()[ranges(sets.offsets.to_numpy()[rows], lengths[rows])])
+    sides = np.zeros((2, len(distinct)), bool)
+    sides[(owner < len(left)).view(np.uint8), columns] = True
+    on_both_sides = sides.all(axis=0)
+    columns, width = (np.cumsum(on_both_sides) * on_both_sides - 1)[columns], np.count_nonzero(on_both_sides)
+
     counts = np.zeros((len(left), len(right)), np.int64)
-    for first in range(0, len(distinct), MATRIX_COLUMNS):
+    for first in range(0, width, MATRIX_COLUMNS):
         inside = (columns >= first) & (columns < first + MATRIX_COLUMNS)
-        holds = np.zeros((len(rows), min(MATRIX_COLUMNS, len(distinct) - first)), np.float32)
+        holds = np.zeros((len(rows), min(MATRIX_COLUMNS, width - first)), np.float32)
         holds[owner[inside], columns[inside] - first] = 1
         counts += (holds[: len(left)] @ holds[len(left) :].T).astype(np.int64)
     return counts
