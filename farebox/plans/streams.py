@@ -146,10 +146,11 @@ def stream_restart_and_full_refresh(
     """Hourly ride totals after the job was stopped, after it resumed, and after a full refresh."""
     job, (topic, table) = windows.HOURLY_RIDES, _topic_and_table(spark, RIDES)
     runs = {}
+    # Each run opens the table anew, as a restart does, and so lets none of the earlier runs' results expire.
     for name, delivery in zip(("stopped", "resumed"), _before_and_after(spark, data_dir, RIDE_ARCHIVE, stopped_at)):
         topic.append(delivery)
-        runs[name] = job.drain(topic, table)
-    runs["refreshed"] = job.drain(topic, table, full_refresh=True)
+        runs[name] = job.drain(topic, VersionedTable(spark, table.root))
+    runs["refreshed"] = job.drain(topic, VersionedTable(spark, table.root), full_refresh=True)
     totals = [F.sum(name).alias(name) for name in ("num_trips", "total_revenue")]
     return stack_tagged(runs, "run_name").groupBy("run_name", "window_start").agg(*totals)
 

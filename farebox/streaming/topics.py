@@ -44,10 +44,18 @@ class ArchivedTopic:
     def stream(self, checkpoint: str, start: Start = "earliest", ordered: bool = False) -> DataFrame:
         if start != "earliest":
             raise ValueError("an archive gets no new messages, so it can only be read from the earliest")
+        options = _file_options(self.settings, divisible=not ordered or self._in_offset_order())
         parent, _, name = self.path.rpartition("/")
         # The file source takes a folder or a pattern, but not the plain name of a file.
-        reader = self.spark.readStream.schema(MESSAGES).options(**_file_options(self.settings, ordered))
-        return reader.parquet(f"{parent or '.'}/{{{name}}}")
+        return self.spark.readStream.schema(MESSAGES).options(**options).parquet(f"{parent or '.'}/{{{name}}}")
+
+    def _in_offset_order(self) -> bool:
+        """Whether every file is younger than all files with lower offsets."""
+        messages = self.spark.read.schema(MESSAGES).parquet(self.path)
+        files = messages.groupBy("_metadata.file_path", F.unix_micros("_metadata.file_modification_time").alias("at"))
+        spans = files.agg(F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last")).collect()
+        by_age = pairwise(sorted(spans, key=lambda file: file.at))
+        return all(older.at < younger.at and older.last < younger.first for older, younger in by_age)
 
 
 @dataclass(frozen=True)
@@ -81,7 +89,7 @@ class FolderTopic:
         position = SharedPath(self.spark, f"{checkpoint}/first_segment")
         if not position.exists():
             position.create_text(str(self._segments() if start == "latest" else 0))
-        reader = self.spark.readStream.schema(SEGMENTED_MESSAGES).options(**_file_options(self.settings, ordered))
+        reader = self.spark.readStream.schema(SEGMENTED_MESSAGES).options(**_file_options(self.settings, not ordered))
         return reader.parquet(self.folder).where(F.col("segment") >= int(position.read_text())).drop("segment")
 
     def _next_offset(self) -> int:
@@ -149,7 +157,7 @@ def in_offset_order(messages: DataFrame, parts: int) -> list[DataFrame]:
     return [messages.where(F.col("msg_offset").between(low, high - 1)) for low, high in bounds]
 
 
-def _file_options(settings: Mapping[str, str], ordered: bool) -> Mapping[str, str]:
-    """Files are taken by age and not by their offsets, so an ordered reader gets a limit only if it asks for one."""
+def _file_options(settings: Mapping[str, str], divisible: bool) -> Mapping[str, str]:
+    """Spark takes files by age. Where that could misorder an ordered reader's batches, only the caller sets a limit."""
     limited = any(name.lower() in ("maxbytespertrigger", "maxfilespertrigger") for name in settings)
-    return settings if limited or ordered else {**BATCH_LIMIT, **settings}
+    return {**BATCH_LIMIT, **settings} if divisible and not limited else settings

@@ -29,7 +29,7 @@ from farebox.streaming import lateness, windows
 from farebox.streaming.database import DatabaseSink, DatabaseWindows
 from farebox.streaming.messages import GREEN_TRIPS, RIDES, ride_rows
 from farebox.streaming.runs import RunOptions, append_to_table, finish
-from farebox.streaming.topics import FolderTopic, KafkaTopic, in_offset_order
+from farebox.streaming.topics import BATCH_LIMIT, FolderTopic, KafkaTopic, in_offset_order
 from farebox.streaming.watermarked import watermarked_sessions, watermarked_windows
 from tests.comparing import assert_rows, rows_per_file, run_sql
 from tests.made_up import at, frame, millis, rows_of
@@ -194,15 +194,16 @@ def test_an_archive_drains_in_fifty_batches_and_leaves_a_bounded_table(spark, sc
     assert spark.sql(f"SHOW PARTITIONS {schema}.tips_files").count() == len(list(tmp_path.glob("results/data/*"))) == 3
 
 
-def test_an_ordered_job_takes_an_archive_whole_unless_its_files_are_said_to_be_in_order(spark, awkward_dir, tmp_path):
-    job, archive = lateness.CLOSED_HOURLY_RIDES, f"{tmp_path}/archive.parquet"
-    for delivery in in_offset_order(raw_table(spark, awkward_dir, streams.RIDE_ARCHIVE), 4):
-        delivery.write.parquet(archive, "append")
-    expected = run_sql(streams_sql.STREAM_WATERMARK_CLOSED_WINDOWS, awkward_dir).fetchall()
-    for batches, address in ((1, archive), (4, f"{archive}?maxBytesPerTrigger=1")):
-        table = VersionedTable(spark, tmp_path / f"in_{batches}")
-        assert_rows(job.drain(topic_at(spark, address), table).drop("window_end"), expected)
-        assert table.version().notes["batch"] == batches - 1
+@pytest.mark.parametrize(("step", "batches"), [(1, 4), (-1, 1)])
+def test_an_ordered_job_takes_an_archive_in_batches_if_its_files_are_in_order(
+    spark, awkward_dir, table, tmp_path, monkeypatch, step, batches
+):
+    monkeypatch.setitem(BATCH_LIMIT, "maxBytesPerTrigger", "1")
+    for delivery in in_offset_order(raw_table(spark, awkward_dir, streams.RIDE_ARCHIVE), 4)[::step]:
+        delivery.write.parquet(f"{tmp_path}/archive.parquet", "append")
+    closed = lateness.CLOSED_HOURLY_RIDES.drain(topic_at(spark, f"{tmp_path}/archive.parquet"), table)
+    assert_rows(closed.drop("window_end"), run_sql(streams_sql.STREAM_WATERMARK_CLOSED_WINDOWS, awkward_dir).fetchall())
+    assert table.version().notes["batch"] == batches - 1
 
 
 def test_a_continuous_job_takes_messages_as_they_come(topic, table):
