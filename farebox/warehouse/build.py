@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.errors import UsageError
 from farebox.names import qualified
-from farebox.operators.checks import run_checks
+from farebox.operators.checks import Checks, run_checks
 from farebox.schemas import GREEN, RAW_TABLES, YELLOW
 from farebox.sinks.catalog import create_schema, create_view, save_table
 from farebox.sinks.models import build_models
 from farebox.sources.catalog import row_counts
 from farebox.sources.csv_files import read_lookup
+from farebox.sources.literals import literal_rows
 from farebox.warehouse.models import CHECKS, LOOKUPS, MODELS
 
 # The raw trip tables and the pickup column of each.
@@ -66,19 +67,25 @@ def build_warehouse(
 
 
 def audit_warehouse(spark: SparkSession, schema: str, models: Sequence[str] = ()) -> DataFrame:
-    """Run the data tests of some models, by default of all, on what a schema stores. Nothing is built or written."""
+    """Run the data tests of some models, by default of all, on what a schema stores. Nothing is built or written.
+
+    Returns a row per model, test and column, with its ``failing_rows`` and the model's size as ``checked_rows``.
+    """
     if untested := sorted(set(models) - CHECKS.keys()):
         raise UsageError(f"no tests are declared for {', '.join(untested)}")
     checks = {name: CHECKS[name] for name in models or CHECKS}
-    parents = [link.parent for declared in checks.values() for link in declared.relationships]
-    tables = {name: spark.table(qualified(f"{schema}.{name}")) for name in (*checks, *parents)}
-    return run_checks(spark, tables, checks)
+    sizes = row_counts(spark, schema, list(checks)).toDF("model", "checked_rows")
+    return _test_stored(spark, schema, checks).join(literal_rows(spark, sizes.collect(), sizes.schema), "model")
 
 
 def check_warehouse(spark: SparkSession, target: Target) -> DataFrame:
     """Run the data tests of a built target and store their outcome in its table ``test_results``."""
-    outcomes = audit_warehouse(spark, target.schema).drop("checked_rows")
-    return save_table(outcomes.hint("rebalance"), f"{target.schema}.test_results")
+    return save_table(_test_stored(spark, target.schema, CHECKS).hint("rebalance"), f"{target.schema}.test_results")
+
+
+def _test_stored(spark: SparkSession, schema: str, checks: Mapping[str, Checks]) -> DataFrame:
+    parents = [link.parent for declared in checks.values() for link in declared.relationships]
+    return run_checks(spark, {name: spark.table(qualified(f"{schema}.{name}")) for name in (*checks, *parents)}, checks)
 
 
 def _source(spark: SparkSession, raw_table: str, pickup: str, target: Target) -> str:
