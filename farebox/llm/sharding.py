@@ -55,25 +55,34 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     with Scratch(docs.sparkSession) as scratch:
         sizes = scratch.store(rows.select("hash", size.alias("size")))
         total_rows, total_bytes = sizes.agg(F.count("*"), F.sum("size")).first()
-        bucket = F.pmod("hash", F.lit(max(MIN_BUCKETS, (total_bytes or 0) // bucket_bytes + 1))).alias("bucket")
+        buckets = max(MIN_BUCKETS, (total_bytes or 0) // bucket_bytes + 1)
+        bucket = F.pmod("hash", F.lit(buckets)).alias("bucket")
         firsts = stored(_first_positions(sizes.select(bucket)))
     shard_starts = np.array([-(-shard * total_rows // shards) for shard in range(shards)])
     schema = StructType([rows.schema["row"]]).add("shard", "integer").add("slot", "long")
     arrow_schema = to_arrow_schema(schema)
 
-    def permute(key: tuple[pa.Scalar], members: pa.Table, first: pa.Table) -> pa.Table:
+    def permute(key: tuple[pa.Scalar, pa.Scalar], group: pa.Table) -> pa.Table:
+        members, first = group.filter(group["first"].is_null()), group["first"].drop_null()[0].as_py()
         by_hash = np.argsort(members["hash"].to_numpy())
-        order = by_hash[fisher_yates(len(members), np.random.default_rng([seed % 2**64, key[0].as_py()]))]
-        positions = first["first"][0].as_py() + np.arange(len(members))
+        order = by_hash[fisher_yates(len(members), np.random.default_rng([seed % 2**64, key[1].as_py()]))]
+        positions = first + np.arange(len(members))
         shard = np.searchsorted(shard_starts, positions, "right") - 1
         return pa.table(as_batch([members["row"].take(order), shard, positions - shard_starts[shard]], arrow_schema))
 
-    scattered = rows.select("*", bucket).groupBy("bucket")
-    return scattered.cogroup(firsts.groupBy("bucket")).applyInArrow(permute, schema).select("row.*", "shard", "slot")
+    # A task takes consecutive buckets, so it writes a file or two and not a small one into every shard.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scattered = (
+        rows.select("*", bucket)
+        .unionByName(firsts, allowMissingColumns=True)
+        .withColumn("task", F.expr(f"int(bucket * {tasks} div {buckets})"))
+        .repartitionById(tasks, "task")
+    )
+    return scattered.groupBy("task", "bucket").applyInArrow(permute, schema).select("row.*", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Shuffle into a new folder with a ``shard=<n>`` folder per shard, each file in slot order, and read it back."""
     placed = shuffle_into_shards(docs, shards, seed, bucket_bytes)
-    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path, compression="zstd")
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(placed.schema).parquet(path)

@@ -11,6 +11,7 @@ import pytest
 
 from farebox.llm import plans
 from farebox.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
+from tests.comparing import plan_of
 from tests.llm.corpora import frame, odd_docs, same_rows, with_clashing_columns
 
 
@@ -48,6 +49,13 @@ def test_odd_rows_are_written_once_each_and_in_slot_order(spark, tmp_path):
     assert slots and all(its == sorted(its) for its in slots)
 
 
+def test_the_rows_are_shuffled_once_and_each_task_writes_few_files(spark, tmp_path):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'text' AS text")
+    assert plan_of(shuffle_into_shards(docs, 24), "simple").count("Exchange") == 1
+    files = write_shards(docs, str(tmp_path / "shards"), 24).inputFiles()
+    assert len(files) < 24 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @pytest.mark.parametrize("docs", [[], [(1, "a"), (2, None)]])
 def test_fewer_rows_than_shards(spark, tmp_path, docs):
     written = write_shards(frame(spark, docs), str(tmp_path / "shards"), 5).collect()
