@@ -7,6 +7,7 @@ shuffle key, so no machine holds the tree. Only 16-bit codes of the tokens are s
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,6 +25,7 @@ from farebox.llm.arrays import Texts, Words, packed, unpacked
 from farebox.llm.tasks import Batches, Columns, Scratch, map_batches, map_groups, nested, slices, stored
 
 WILDCARD, NUMBER = 0, 1
+CODE_BYTES = 2
 VARIABLE_FIELD = "<*>"
 ADDED = "n_lines long, dropped array<struct<line: long, template: string>>"
 
@@ -36,8 +38,8 @@ class Settings:
     lines, so that what a family of near copies has in common is not lost altogether.
 
     A leaf with over ``leaf_lines`` different lines is parsed in parts, and equal templates of all parts count
-    together. Every line is parsed, and lines that differ only in numbers always meet; other variable fields are
-    learned from the lines of one part.
+    together. So that a rare template is not scattered over them, such a leaf also branches by pairs of adjacent
+    tokens. A line goes if its template recurs in the leaf or in one of its branches.
     """
 
     leading_tokens: int = 2
@@ -107,12 +109,39 @@ def _leaf_templates(parts: pa.Table, similarity: float) -> Iterator[Columns]:
     yield [parts["shape"], parts["leaf"], packed(templates, offsets), fields]
 
 
+def _branches(crowded: DataFrame, scratch: Scratch, leaf_lines: int) -> DataFrame:
+    """The lines of crowded leaves, each under up to two ``node``s that stand for a pair of tokens at a position.
+
+    A template's constant pairs are on all its lines and its variable ones on fewer. So the commonest pair that fits
+    into one part unites a small template, and the rarest pair that does not fit gathers a large one. A pair that
+    most of the leaf has would tell nothing new.
+    """
+
+    def pair(start: Column) -> Column:
+        return F.xxhash64("leaf", start, F.substring("codes", start, 2 * CODE_BYTES))
+
+    starts = F.sequence(F.lit(1), F.length("codes"), F.lit(CODE_BYTES))
+    pairs = crowded.select("shape", "shapes", F.explode(F.transform(starts, pair)).alias("node"))
+    sizes = pairs.groupBy("node", "shapes").count().where("count > 1 AND 2 * count <= shapes")
+    nearest = F.min(F.struct(F.abs(F.col("shapes") - leaf_lines), "node", "shapes"))
+    chosen = (
+        pairs.drop("shapes")
+        .join(scratch.store(sizes.select("node", F.col("count").alias("shapes"))), "node")
+        .groupBy("shape", F.col("shapes") > leaf_lines)
+        .agg(nearest.alias("nearest"))
+    )
+    return crowded.drop("shapes").join(chosen.select("shape", "nearest.node", "nearest.shapes"), "shape")
+
+
 def _templates(lines: DataFrame, scratch: Scratch, settings: Settings) -> DataFrame:
-    """For each ``shape`` of a line, its ``template`` and the positions of that template's variable ``fields``."""
-    shapes = lines.select("shape", "leaf", "codes").distinct()
+    """For each ``shape`` of a line and each node that parses it, its ``template`` and the variable ``fields``."""
+    shapes = lines.select("shape", "leaf", "codes")
     sizes = scratch.store(lines.groupBy("leaf").agg(F.count_distinct("shape").alias("shapes")))
-    part = F.xxhash64("leaf", F.pmod("shape", F.ceil(F.col("shapes") / settings.leaf_lines)))
-    parts = shapes.join(sizes, "leaf").withColumn("part", part).drop("shapes")
+    crowded = scratch.store(shapes.join(sizes.where(F.col("shapes") > settings.leaf_lines), "leaf").distinct())
+    leaves = shapes.distinct().join(sizes, "leaf").withColumn("node", F.col("leaf"))
+    nodes = leaves.unionByName(_branches(crowded, scratch, settings.leaf_lines))
+    part = F.xxhash64("node", F.pmod("shape", F.ceil(F.col("shapes") / settings.leaf_lines)))
+    parts = nodes.select("shape", "leaf", "codes", part.alias("part"))
     parse = partial(_leaf_templates, similarity=settings.similarity)
     found = map_groups(parts, "part", parse, "shape long, leaf long, codes binary, fields array<int>")
     return found.select("shape", F.xxhash64("leaf", "codes").alias("template"), "fields")
@@ -138,13 +167,16 @@ def _recurring_lines(rows: DataFrame, scratch: Scratch, settings: Settings) -> D
 
 
 def _without(text: bytes, lines: list[dict]) -> tuple[bytes, list[tuple[int, str]]]:
-    parts, dropped = dict(enumerate(text.split(b"\n"))), []
+    """A line that has several templates is reported with the variable fields of them all."""
+    parts, fields, dropped = dict(enumerate(text.split(b"\n"))), defaultdict(list), []
     for line in lines:
-        tokens = [token.decode(errors="replace") for token in parts.pop(line["line"]).split()]
-        for position in line["fields"]:
+        fields[line["line"]] += line["fields"]
+    for number, positions in sorted(fields.items()):
+        tokens = [token.decode(errors="replace") for token in parts.pop(number).split()]
+        for position in positions:
             tokens[position] = VARIABLE_FIELD
-        dropped.append((line["line"], " ".join(tokens)))
-    return b"\n".join(parts.values()), sorted(dropped)
+        dropped.append((number, " ".join(tokens)))
+    return b"\n".join(parts.values()), dropped
 
 
 def _drop(batches: Batches) -> Iterator[Columns]:

@@ -38,6 +38,29 @@ def test_variable_fields_are_generalised_also_in_a_split_leaf(spark, leaf_lines)
     assert same_rows(found, [(number, f"{prose(number, 50)}\n", 5, dropped) for number in range(len(NAMES))])
 
 
+def crowd(count: int) -> Docs:
+    """Lines of one leaf, the one of ``notices``, that have nothing else in common."""
+    letters = np.random.default_rng(0).integers(ord("a"), ord("z") + 1, (count, 8, 6), np.uint8)
+    return [(1000 + n, "Posted by " + " ".join(bytes(word).decode() for word in row)) for n, row in enumerate(letters)]
+
+
+def notices(count: int) -> Docs:
+    return [(n, f"Posted by {name} and approved by {NAMES[-n]} for this forum") for n, name in enumerate(NAMES[:count])]
+
+
+@pytest.mark.parametrize(("count", "leaf_lines"), [(5, 4096), (5, 16), (30, 16)])
+def test_a_rare_template_is_found_in_a_crowded_leaf(spark, count, leaf_lines):
+    cleaned = drop_recurring_lines(frame(spark, crowd(3000) + notices(count)), Settings(leaf_lines=leaf_lines))
+    found = [(row.doc_id, row.text, tuple(map(tuple, row.dropped))) for row in cleaned.collect()]
+    dropped = ((0, "Posted by <*> and approved by <*> for this forum"),)
+    assert same_rows(found, [*((*row, ()) for row in crowd(3000)), *((n, "", dropped) for n in range(count))])
+
+
+def test_a_line_that_is_parsed_several_times_counts_once(spark):
+    cleaned = drop_recurring_lines(frame(spark, crowd(20) + notices(4)), Settings(leaf_lines=16))
+    assert cleaned.where("size(dropped) > 0").isEmpty()
+
+
 def test_the_first_document_may_keep_its_lines(spark):
     cleaned = drop_recurring_lines(frame(spark, posts()), Settings(keep_first=True))
     assert same_rows(cleaned.where("size(dropped) != 2").select("doc_id", "text").collect(), posts()[:1])
