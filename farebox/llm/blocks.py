@@ -22,10 +22,10 @@ from pyspark.sql.types import StructType
 
 from farebox.llm import arrays
 from farebox.llm.arrays import Texts, offsets_of, packed, unpacked
+from farebox.llm.spreading import indexed
 from farebox.llm.tasks import Columns, Scratch, as_batch, map_groups, nested, supply_package
 
 BLOCK_BYTES = 2 << 20
-ROW_OVERHEAD_BYTES = 64
 BLOCKS_PER_BUCKET = 4
 # Where ids decide which document is the earlier one, a null id comes last.
 LAST_ID = np.iinfo(np.int64).max
@@ -58,8 +58,17 @@ class Block:
 
     def later_copies(self) -> np.ndarray:
         """Whether a smaller id has the same text, by the notes of ``Blocks.copies``."""
+        return self.ids > self._of_first_copy("first_id", LAST_ID)
+
+    def originals(self) -> np.ndarray:
+        """The rows that stand for their text, one in the whole corpus for each, by the notes of ``Blocks.copies``."""
+        rows = np.flatnonzero(~self.later_copies() & (self._of_first_copy("first_block", self.number) == self.number))
+        digests = self.digests.take(rows)
+        return rows[pc.index_in(digests, value_set=digests).to_numpy() == np.arange(len(rows))]
+
+    def _of_first_copy(self, note: str, otherwise: int) -> np.ndarray:
         places = pc.index_in(self.digests, value_set=self.notes["digest"].cast(pa.binary()))
-        return self.ids > self.notes["first_id"].take(places).fill_null(LAST_ID).to_numpy()
+        return self.notes[note].take(places).fill_null(otherwise).to_numpy()
 
     def totals(self, features: np.ndarray) -> np.ndarray:
         """The corpus-wide counts of features, by the notes of a census; 0 for those that it left out."""
@@ -90,7 +99,7 @@ class Census:
 
 
 class Blocks:
-    """Documents dealt by a hash of id and text, so that copies of a text spread over all blocks.
+    """Documents dealt by a hash of id and text, so that copies of a text, and of a whole row, spread over all blocks.
 
     ``index`` has the ``doc_id`` and the text's ``digest`` of every row; a null text counts as empty.
     """
@@ -98,10 +107,9 @@ class Blocks:
     def __init__(self, docs: DataFrame, scratch: Scratch, block_bytes: int = BLOCK_BYTES):
         supply_package(docs.sparkSession)
         rows = nested(docs).withColumn("hash", F.xxhash64("row.doc_id", "row.text"))
-        text = F.coalesce("row.text", F.lit(""))
-        size = F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES
-        facts = F.col("row.doc_id").cast("long"), F.unhex(F.sha2(text, 256)), size, "hash"
-        self.index = scratch.store(rows.select(*facts).toDF("doc_id", "digest", "size", "hash"))
+        digest = F.unhex(F.sha2(F.coalesce("row.text", F.lit("")), 256))
+        facts = F.col("row.doc_id").cast("long").alias("doc_id"), digest.alias("digest")
+        rows, self.index = indexed(rows, scratch, block_bytes, facts)
         self._count = (self.index.agg(F.sum("size")).first()[0] or 0) // block_bytes + 1
         self._block = F.pmod("hash", F.lit(self._count)).alias("block")
         self._rows = rows.select("*", self._block)
@@ -127,11 +135,13 @@ class Blocks:
         return blocks.cogroup(together.groupBy("block")).applyInArrow(run, schema)
 
     def copies(self) -> DataFrame:
-        """Notes that tell each block which of its texts also stand under a smaller id."""
-        rows = self.index.select(self._block, "digest", F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"))
-        firsts = rows.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-        later = rows.join(self._scratch.store(firsts.where("first_id < last_id")), "digest").where("first_id < id")
-        return self._scratch.store(later.select("block", "digest", "first_id"))
+        """Notes that tell each block which of its texts stand under a smaller id, or the same in an earlier block."""
+        place = F.struct(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), self._block)
+        rows = self.index.select("digest", place.alias("place"))
+        firsts = rows.groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+        later = rows.join(self._scratch.store(firsts.where("first < last")), "digest").where("first < place")
+        notes = later.selectExpr("place.block", "digest", "first.id AS first_id", "first.block AS first_block")
+        return self._scratch.store(notes)
 
     def census(
         self,

@@ -23,7 +23,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,13 +58,6 @@ class Settings:
     loose_texts: int = 4096
 
 
-def _originals(block: Block) -> np.ndarray:
-    """The rows of a block that stand for their text in the whole corpus."""
-    rows = np.flatnonzero(~block.later_copies())
-    digests = block.digests.take(rows)
-    return rows[pc.index_in(digests, value_set=digests).to_numpy() == np.arange(len(rows))]
-
-
 def _shingles(block: Block, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The different shingle hashes of some rows, and their sets as pairs of a row's and a shingle's place."""
     words = Words(block.texts.lowered())
@@ -80,7 +72,7 @@ def _shingles(block: Block, rows: np.ndarray, size: int) -> tuple[np.ndarray, np
 
 
 def _texts_per_shingle(block: Block, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
-    distinct, _, places = _shingles(block, _originals(block), settings.words)
+    distinct, _, places = _shingles(block, block.originals(), settings.words)
     return distinct, np.bincount(places)
 
 
@@ -100,7 +92,7 @@ def cheapest_matches(others: np.ndarray, offsets: np.ndarray, sizes: np.ndarray,
 
 def _sets(block: Block, settings: Settings) -> Columns:
     """A row per original text. Shingles that no other text has come first in the order, and are only counted."""
-    rows = _originals(block)
+    rows = block.originals()
     distinct, texts, places = _shingles(block, rows, settings.words)
     sizes, frequencies = np.bincount(texts, minlength=len(rows)), block.totals(distinct)
     order = np.flatnonzero(frequencies)

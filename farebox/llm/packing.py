@@ -15,20 +15,21 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from farebox.llm.arrays import Texts, Words, offsets_of, packed, ranges, unpacked
 from farebox.llm.configuration_lp import Configuration, plan_bins
+from farebox.llm.spreading import ranked, spread_repeats
 from farebox.llm.tasks import Batches, Columns, map_batches, nested, slices, stored
 
 ID_TYPE = "<u4"
 REMEMBERED_BYTES = 32 << 20
 WORDS_PER_CALL = 500
 SLICE_BYTES = 2 << 20
-# The pieces of one length are numbered in this many parts, as one length can have most of them.
-SALTS = 1024
+# More pieces than this that are equal in id and number, as under a null id, are spread over the tasks.
+EQUAL_PIECES = 4096
 SLOT_COLUMNS = ("slot_length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
 
 
@@ -122,16 +123,6 @@ def _slots(plan: Counter[Configuration]) -> pa.Table:
     return pa.table(list(np.array(slots, np.int64).reshape(-1, len(SLOT_COLUMNS)).T), names=SLOT_COLUMNS)
 
 
-def _ranked(pieces: DataFrame) -> DataFrame:
-    """Add ``rank``, which numbers the pieces of each length from 0 in an order that depends on nothing but them."""
-    salted = pieces.withColumn("salt", F.pmod(F.xxhash64("row.doc_id", "row.piece"), F.lit(SALTS)))
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
-    parts = salted.groupBy("length", "salt").count().select("length", "salt", before.alias("before"))
-    within = F.row_number().over(Window.partitionBy("length", "salt").orderBy("row.doc_id", "row.piece"))
-    numbered = salted.withColumn("within", within - 1).join(parts, ["length", "salt"])
-    return numbered.withColumn("rank", F.col("before") + F.col("within"))
-
-
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and the gapless ``offset`` in it to rows with ``doc_id``, ``piece`` and ``length``.
 
@@ -140,11 +131,13 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     one outside 1 to ``capacity``, raises ValueError. Sequences are numbered by configuration, so shuffle them before
     training. The plan is broadcast: each length starts a fixed number of configurations, whatever the corpus' size.
     """
-    rows = stored(nested(pieces, ["sequence_id", "offset"]).withColumn("length", F.col("row.length")))
+    keys = {"length": F.col("row.length"), "hash": F.xxhash64("row.doc_id", "row.piece", "row.length")}
+    rows = stored(nested(pieces, ["sequence_id", "offset"]).withColumns(keys))
     slots = pieces.sparkSession.createDataFrame(_slots(plan_bins(_histogram(rows, capacity))))
     in_slot = (F.col("length") == F.col("slot_length")) & F.col("rank").between(slots.first_rank, slots.end_rank - 1)
+    spread = spread_repeats(rows, rows.withColumn("size", F.lit(1)), EQUAL_PIECES)
     return (
-        _ranked(rows)
+        ranked(spread, "length", "hash")
         .join(F.broadcast(slots), in_slot)
         .select(
             "row.*",

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from farebox.llm.spreading import indexed
 from farebox.llm.tasks import Scratch, as_batch, nested, stored, supply_package
 
 BUCKET_BYTES = 32 << 20
 MIN_BUCKETS = 512
-ROW_OVERHEAD_BYTES = 64
 BUCKETS_PER_RANGE = 4096
 
 
@@ -43,17 +43,16 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     """Add ``shard`` and ``slot``, the row's gapless place in it. Shards differ by at most one row.
 
     The order depends on the rows, the seed and ``bucket_bytes``, and not on partitioning or retries. The hash takes
-    id and text, so copies of a text, a dominant source and null ids all spread evenly. Rows equal in both share a
-    bucket and get slots of their own, in no set order among themselves. Null, empty and very long texts are placed
+    id and text, so copies of a text, a dominant source and null ids all spread evenly. Rows equal in both are
+    numbered first, in no set order among themselves, and then spread too. Null, empty and very long texts are placed
     like any other. An empty table stays empty. Columns named ``shard`` or ``slot`` are replaced.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
     supply_package(docs.sparkSession)
     rows = nested(docs, ["shard", "slot"]).withColumn("hash", F.xxhash64(F.lit(seed), "row.doc_id", "row.text"))
-    size = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long") + ROW_OVERHEAD_BYTES
     with Scratch(docs.sparkSession) as scratch:
-        sizes = scratch.store(rows.select("hash", size.alias("size")))
+        rows, sizes = indexed(rows, scratch, limit=0)
         total_rows, total_bytes = sizes.agg(F.count("*"), F.sum("size")).first()
         buckets = max(MIN_BUCKETS, (total_bytes or 0) // bucket_bytes + 1)
         bucket = F.pmod("hash", F.lit(buckets)).alias("bucket")
