@@ -151,7 +151,7 @@ def _classes(sets: DataFrame, scratch: Scratch, settings: Settings) -> DataFrame
         sets, before = scratch.store(sets.join(classes.join(large, "class", "left_semi"), "node", "left_semi")), crowd
 
 
-def _meetings(sets: DataFrame, classes: DataFrame, settings: Settings) -> DataFrame:
+def _meetings(sets: DataFrame, classes: DataFrame, scratch: Scratch, settings: Settings) -> DataFrame:
     """Each node with every ``other`` class whose prefixes, taken together, match its own often and early enough.
 
     Two sets have no more in common than either has ``left`` from their first match on.
@@ -168,7 +168,7 @@ def _meetings(sets: DataFrame, classes: DataFrame, settings: Settings) -> DataFr
     )
     early = _similar(F.least("left", "most_left"), F.col("size") + F.col("smallest"), settings.percent)
     return (
-        entries.join(lists, "shingle")
+        entries.join(scratch.store(lists), "shingle")
         .where("class != other OR class < 0")
         .groupBy("node", "class", "other", "weight")
         .agg(((F.count("*") >= F.min(F.least("matches", "fewest"))) & F.bool_or(early)).alias("candidate"))
@@ -259,7 +259,8 @@ def near_duplicate_groups(docs: DataFrame, settings: Settings = Settings()) -> D
         sets = texts.where("matches > 0").select("node", *SET_COLUMNS)
 
         classes = _classes(sets, scratch, settings)
-        tiles = _tiles(scratch.store(_meetings(sets, classes, settings)), scratch, settings).join(sets, "node")
+        meetings = scratch.store(_meetings(sets, classes, scratch, settings))
+        tiles = _tiles(meetings, scratch, settings).join(sets, "node")
         links = map_groups(tiles, "tile", partial(_tile_links, percent=settings.percent), "node long, class long")
         roots = components.roots(links.unionByName(classes.where("class >= 0")), scratch)
 

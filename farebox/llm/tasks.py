@@ -26,6 +26,8 @@ from farebox.workspace import Workspace, shared_folder
 SLICE_BYTES = 1 << 20
 # Once a step's result is stored, nothing reads its shuffle files again.
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# By default Spark leaves a hot key in one task if that spares a shuffle after the join.
+SPLIT_HOT_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -77,7 +79,7 @@ class Scratch:
     def store(self, rows: DataFrame) -> DataFrame:
         self._tables += 1
         path = f"{self._folder}/{self._tables}"
-        with configured(rows.sparkSession, FREE_SHUFFLE_FILES):
+        with configured(rows.sparkSession, FREE_SHUFFLE_FILES | SPLIT_HOT_JOINS):
             rows.write.parquet(path, compression="zstd")
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
