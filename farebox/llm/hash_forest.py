@@ -2,7 +2,11 @@
 
 The vectors are dealt into shards that fit in memory, each with a forest of its own. The queries visit every shard in
 blocks, and the best of each shard's answers are kept. So recall does not fall as the table grows, and copies of one
-vector spread over all shards; the price is that the work grows with queries times shards.
+vector spread over all shards; the price is that the look-ups grow with queries times shards.
+
+A first, short ascent finds a *floor* for each query, a cosine that its k nearest are sure to reach. The second ascends
+only until a vector at that floor would have been met with the wanted probability (Aumüller and others, 2019). The
+nearer a query's neighbours are, in whichever shard, the fewer rows it scores in all of them.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from farebox.llm.arrays import ranges
-from farebox.llm.tasks import supply_package
+from farebox.llm.tasks import stored, supply_package
 
 HASH_BITS = 64
 # By prefix length, the bits of a hash string that lie behind the prefix.
@@ -28,15 +32,15 @@ FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", p
 
 @dataclass(frozen=True)
 class Settings:
-    """A query ascends until its prefixes hold ``hit_share`` of a shard's size in entries, and at least ``min_hits``.
+    """Each true neighbour is found with a probability of ``recall`` or more, whatever the vectors are like.
 
-    The defaults reach a recall over 0.95 on vectors without any structure, the hardest case. Embeddings with
-    close neighbours need far fewer trees and hits.
+    The rest only shapes the work. The first ascent ends once a query's prefixes hold ``min_hits`` entries of a shard.
+    More ``trees`` cost hashing and spare scoring.
     """
 
+    recall: float = 0.95
     trees: int = 256
-    hit_share: float = 0.45
-    min_hits: int = 1000
+    min_hits: int = 256
     shard_rows: int = 16384
     block_queries: int = 4096
     seed: int = 0
@@ -68,14 +72,22 @@ class Forest:
             depths[tree] = HASH_BITS - np.searchsorted(TAIL_MASKS[::-1], closest)
         return depths
 
-    def candidates(self, queries: np.ndarray, hits: int, least: int) -> Iterator[np.ndarray]:
+    def safe_depths(self, cosines: np.ndarray, recall: float) -> np.ndarray:
+        """Per cosine, the longest prefix that two such vectors share in some tree with a probability of ``recall``."""
+        same_side = 1 - np.arccos(cosines.clip(-1, 1)) / np.pi
+        missed = (1 - same_side[:, None] ** np.arange(1, HASH_BITS + 1)) ** len(self._planes)
+        return (missed < 1 - recall).sum(axis=1)
+
+    def candidates(
+        self, queries: np.ndarray, hits: int, least: int, deepest: np.ndarray | int = HASH_BITS
+    ) -> Iterator[np.ndarray]:
         """For each query, the rows under its prefixes, shortened in all trees in step until there are enough.
 
-        Enough is ``hits`` entries over all trees and ``least`` different rows. The entries of a query's own string
-        don't count as hits, as every tree has the same ones.
+        Enough is ``hits`` entries over all trees and ``least`` different rows, under prefixes of ``deepest`` bits at
+        most. The entries of a query's own string don't count as hits, as every tree has the same ones.
         """
         wanted = self._hash(queries)
-        depths = self._descend(wanted)
+        depths, deepest = self._descend(wanted), np.broadcast_to(deepest, len(queries))
         starts, ends = np.zeros((2, *wanted.shape), np.int32)
         needed, open_queries = np.full(len(queries), hits), np.arange(len(queries))
         for depth in range(HASH_BITS, -1, -1):
@@ -88,7 +100,7 @@ class Forest:
             entries = (ends[:, open_queries] - starts[:, open_queries]).sum(axis=0)
             if depth == HASH_BITS:
                 needed += entries
-            done = entries >= needed[open_queries]
+            done = (entries >= needed[open_queries]) & (depth <= deepest[open_queries])
             done[done] = [len(self._rows(starts[:, query], ends[:, query])) >= least for query in open_queries[done]]
             open_queries = open_queries[~done]
         return map(self._rows, starts.T, ends.T)
@@ -112,8 +124,9 @@ def _search(shard: pa.Table, block: pa.Table, k: int, settings: Settings) -> pa.
         return FOUND.empty_table()
     ids, vectors, norms = _matrix(shard)
     query_ids, queries, query_norms = _matrix(block)
-    hits = max(settings.min_hits, int(settings.hit_share * len(ids)))
-    candidates = Forest(vectors, settings.trees, settings.seed).candidates(queries, hits, k + 1)
+    forest = Forest(vectors, settings.trees, settings.seed)
+    deepest = forest.safe_depths(block["floor"].to_numpy(), settings.recall)
+    candidates = forest.candidates(queries, settings.min_hits, k + 1, deepest)
     found = []
     for query_id, query, norm, rows in zip(query_ids, queries, query_norms, candidates):
         rows = rows[ids[rows] != query_id]
@@ -130,7 +143,8 @@ def _usable(rows: DataFrame) -> DataFrame:
 
     sound = F.forall("embedding", finite) & F.exists("embedding", lambda value: value != 0)
     rows = rows.where(F.col("vec_id").isNotNull() & sound)
-    return rows.select(F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("dimensions"))
+    # Naming every column anew lets Spark tell the queries from the vectors when both come from one table.
+    return rows.selectExpr("bigint(vec_id)", "embedding", "size(embedding)").toDF("vec_id", "embedding", "dimensions")
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, settings: Settings = Settings()) -> DataFrame:
@@ -141,21 +155,29 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, settings: Settin
     non-finite component. Vectors meet only those of their own length. Repeated rows count once, and different queries
     under one id share one list. If either table is empty, so is the result.
     """
+    if not 0 <= settings.recall <= 1:
+        raise ValueError("recall must be from 0 to 1")
     supply_package(vectors.sparkSession)
     shards = vectors.count() // settings.shard_rows + 1
     blocks = queries.count() // settings.block_queries + 1
+    vectors, queries = _usable(vectors).distinct(), _usable(queries).distinct()
 
     def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
         part = F.pmod(F.xxhash64(F.lit(own), "vec_id", "embedding"), F.lit(parts)).cast("int")
-        rows = _usable(rows).distinct().withColumn(own, part)
-        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-
-    cell = ("dimensions", "shard", "block")
-    found = (
-        dealt(vectors, "shard", shards, "block", blocks)
-        .groupBy(*cell)
-        .cogroup(dealt(queries, "block", blocks, "shard", shards).groupBy(*cell))
-        .applyInArrow(lambda shard, block: _search(shard, block, k, settings), from_arrow_schema(FOUND))
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return rows.withColumn(own, part).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+
+    def search(with_floors: DataFrame) -> DataFrame:
+        cell = ("dimensions", "shard", "block")
+        found = (
+            dealt(vectors, "shard", shards, "block", blocks)
+            .groupBy(*cell)
+            .cogroup(dealt(with_floors, "block", blocks, "shard", shards).groupBy(*cell))
+            .applyInArrow(lambda shard, block: _search(shard, block, k, settings), from_arrow_schema(FOUND))
+        )
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    # A floor of 1 demands no ascent beyond the first hits, and one of -1 takes in every row.
+    last_found = search(queries.withColumn("floor", F.lit(1.0))).where(F.col("rank") == k)
+    floors = stored(last_found.select("query_id", "score").toDF("vec_id", "floor"))
+    return search(queries.join(floors, "vec_id", "left").fillna({"floor": -1.0}))

@@ -40,6 +40,27 @@ def test_close_neighbours_are_reached_with_few_candidates():
     assert all(row in found for row, found in enumerate(candidates)) and max(map(len, candidates)) < 100
 
 
+@pytest.mark.parametrize(("cosine", "most_scored"), [(0.5, 0.6), (0.7, 0.2), (0.9, 0.01)])
+def test_the_safe_depth_keeps_its_promise_and_nearer_floors_cost_less(cosine, most_scored):
+    vectors, aside = np.random.default_rng(3).normal(size=(2, 2000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    aside -= vectors * (aside * vectors).sum(axis=1, keepdims=True)
+    queries = cosine * vectors + np.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    forest = Forest(vectors, trees=64, seed=0)
+    candidates = list(forest.candidates(queries, 0, 0, forest.safe_depths(np.full(2000, cosine), 0.9)))
+    assert np.mean([row in found for row, found in enumerate(candidates)]) >= 0.9
+    assert np.mean(list(map(len, candidates))) < most_scored * len(vectors)
+
+
+@pytest.mark.parametrize("wanted", [0.9, 1.0])
+def test_a_small_forest_ascends_as_far_as_the_wanted_recall_takes(spark, wanted):
+    ids, vectors = np.arange(1500), np.random.default_rng(4).normal(size=(1500, 200))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    settings = Settings(recall=wanted, trees=4, min_hits=8, shard_rows=600)
+    rows = nearest(table, table.where("vec_id % 20 = 0"), 5, settings).collect()
+    assert recall(rows, ids, vectors, ids[::20]) >= wanted
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     sound = [(0, [1.0, 0.0]), (3, [2.0, 0.0]), (2, [1e300, 0.0]), (2, [1e300, 0.0]), (4, [-1e-300, 0.0])]
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")], [1.0, 0.0, 0.0]]
