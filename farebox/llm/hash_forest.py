@@ -46,6 +46,12 @@ class Settings:
     seed: int = 0
 
 
+def _next_depths(strings: np.ndarray, wanted: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The prefix length at which each range of the sorted strings grows next, by one of the two that border it."""
+    closest = np.minimum(strings.take(starts - 1, mode="wrap") ^ wanted, strings.take(ends, mode="wrap") ^ wanted)
+    return HASH_BITS - np.searchsorted(TAIL_MASKS[::-1], closest)
+
+
 class Forest:
     """Per tree, the sorted 64-bit strings of the vectors' sides of random hyperplanes."""
 
@@ -63,14 +69,10 @@ class Forest:
             strings[tree] = np.packbits(vectors @ planes > 0, axis=1).view(">u8").ravel()
         return strings
 
-    def _descend(self, wanted: np.ndarray) -> np.ndarray:
-        """Per tree and query, the longest prefix shared with a stored string; that string is a sorted neighbour."""
-        depths = np.empty(wanted.shape, np.int8)
-        for tree, (strings, own) in enumerate(zip(self._strings, wanted)):
-            place = np.searchsorted(strings, own)
-            closest = np.minimum(strings.take(place - 1, mode="clip") ^ own, strings.take(place, mode="clip") ^ own)
-            depths[tree] = HASH_BITS - np.searchsorted(TAIL_MASKS[::-1], closest)
-        return depths
+    def _descend(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per tree and query, its place among the stored strings and the longest prefix that it shares with one."""
+        places = np.array(list(map(np.searchsorted, self._strings, wanted)), np.int32)
+        return places, np.array(list(map(_next_depths, self._strings, wanted, places, places)), np.int8)
 
     def safe_depths(self, cosines: np.ndarray, recall: float) -> np.ndarray:
         """Per cosine, the longest prefix that two such vectors share in some tree with a probability of ``recall``."""
@@ -87,8 +89,8 @@ class Forest:
         most. The entries of a query's own string don't count as hits, as every tree has the same ones.
         """
         wanted = self._hash(queries)
-        depths, deepest = self._descend(wanted), np.broadcast_to(deepest, len(queries))
-        starts, ends = np.zeros((2, *wanted.shape), np.int32)
+        starts, depths = self._descend(wanted)
+        ends, deepest = starts.copy(), np.broadcast_to(deepest, len(queries))
         needed, open_queries = np.full(len(queries), hits), np.arange(len(queries))
         for depth in range(HASH_BITS, -1, -1):
             reached = depths[:, open_queries] >= depth
@@ -97,6 +99,7 @@ class Forest:
                 strings, own = self._strings[tree], wanted[tree, asking]
                 starts[tree, asking] = np.searchsorted(strings, own & ~TAIL_MASKS[depth])
                 ends[tree, asking] = np.searchsorted(strings, own | TAIL_MASKS[depth], "right")
+                depths[tree, asking] = _next_depths(strings, own, starts[tree, asking], ends[tree, asking])
             entries = (ends[:, open_queries] - starts[:, open_queries]).sum(axis=0)
             if depth == HASH_BITS:
                 needed += entries
