@@ -82,16 +82,18 @@ def _lines(rows: DataFrame, settings: Settings) -> DataFrame:
 
 def generalise(lines: np.ndarray, similarity: float) -> np.ndarray:
     """The final template of each line of one leaf. Both are rows of token codes; ties go to the older template."""
-    templates, chosen, count = np.empty_like(lines), [], 0
+    # A column per template and the narrowest counter let numpy compare a line with many templates per instruction.
+    templates, chosen, count = np.empty(lines.shape[::-1], lines.dtype), [], 0
+    counter = np.min_scalar_type(len(templates))
     for line in lines:
-        agreeing = (templates[:count] == line).sum(axis=1, dtype=np.int32)
+        agreeing = (templates[:, :count] == line[:, None]).view(np.uint8).sum(axis=0, dtype=counter)
         best = int(agreeing.argmax()) if count else 0
-        if count and agreeing[best] >= similarity * len(line):
-            templates[best, templates[best] != line] = WILDCARD
+        if count and int(agreeing[best]) >= similarity * len(line):
+            templates[templates[:, best] != line, best] = WILDCARD
         else:
-            templates[count], best, count = line, count, count + 1
+            templates[:, count], best, count = line, count, count + 1
         chosen.append(best)
-    return templates[chosen]
+    return templates.T[chosen]
 
 
 def _leaf_templates(parts: pa.Table, similarity: float) -> Iterator[Columns]:

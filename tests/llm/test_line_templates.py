@@ -101,3 +101,10 @@ def test_the_plan_drops_every_literally_recurring_line_and_little_else(spark, sa
         assert row.text == "\n".join(line for number, line in enumerate(lines) if number not in dropped)
         literal, generalised = literal + len(recurring), generalised + len(dropped - recurring)
     assert not texts and generalised < literal / 2
+
+
+@pytest.mark.parametrize("tokens", [255, 257, 65_537])
+def test_agreement_is_counted_in_full_on_lines_of_any_length(tokens):
+    lines = np.full((2, tokens), 7, np.uint16)
+    lines[1, -1] = 8
+    assert generalise(lines, 0.6).tolist() == [[7] * (tokens - 1) + [0]] * 2
