@@ -10,12 +10,26 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
+from itertools import chain
 
 import numpy as np
 
+from farebox.llm.arrays import offsets_of, owners
+
 Configuration = tuple[int, ...]
 
-# A length's price falls by the factor exp(-LEARNING_RATE) while it is covered, in steps of at most STEP of its count.
+# The program is solved once a cover is within this share, and one bin, of a proven lower bound.
+GAP = 0.001
+# Between two pricings, prices and amounts take UPDATES steps, each by a ratio to the power of DAMPING.
+UPDATES = 100
+DAMPING = 0.7
+# A configuration enters with the first share of the bins that it could fill, and is taken back below the second.
+ENTRY_SHARE, EXIT_SHARE = 1e-2, 1e-4
+LOWEST_PRICE = 1e-9
+# A smaller fraction of a bin is not rounded up.
+LEAST_FRACTION = 0.1
+
+# In the first cover, a price falls by exp(-LEARNING_RATE) as its length is covered, by STEP of its count at a time.
 LEARNING_RATE = 0.02
 STEP = 0.5
 # Prices start a little above proportion to length, since long items are the harder ones to place.
@@ -27,14 +41,19 @@ TOLERANCE = 0.003
 class Knapsack:
     """The most valuable configurations at given prices, by dynamic programming over limited supplies.
 
-    A length's supply is offered in bundles of 1, 2, 4, ... items, shortest lengths first. ``values`` has for each
-    bundle the value of the best configuration that ends with it, so one run prices thousands of configurations.
+    A length's supply is offered in bundles of 1, 2, 4, ... items, by default shortest lengths first. ``values`` has for
+    each bundle the value of the best configuration that ends with it, so one run prices thousands of configurations.
+
+    If a length makes a configuration with those before it worth over ``limit``, that one is listed in ``over_limit``
+    and the length's price is cut to fit. So at the resulting ``prices`` no configuration is worth more.
     """
 
-    def __init__(self, prices: np.ndarray, supply: np.ndarray):
-        self._capacity = len(prices) - 1
+    def __init__(
+        self, prices: np.ndarray, supply: np.ndarray, order: np.ndarray | None = None, limit: float = math.inf
+    ):
+        self._capacity, self.prices, self.over_limit = len(prices) - 1, prices.copy(), []
         self._bundles: list[tuple[int, int]] = []
-        for length in np.flatnonzero(supply).tolist():
+        for length in (np.flatnonzero(supply) if order is None else order).tolist():
             left, copies = min(int(supply[length]), self._capacity // length), 1
             while left > 0:
                 self._bundles.append((length, min(copies, left)))
@@ -43,10 +62,17 @@ class Knapsack:
         self._last = np.empty((len(self._bundles) + 1, len(prices)), np.min_scalar_type(-len(self._bundles) - 1))
         self._last[0] = -1
         self.values = np.empty(len(self._bundles))
-        by_room = np.zeros(len(prices))
+        by_room, previous = np.zeros(len(prices)), 0
         for bundle, (length, copies) in enumerate(self._bundles):
-            size = length * copies
-            with_bundle = by_room[:-size] + prices[length] * copies
+            if length != previous and limit < math.inf:
+                rests = by_room[self._capacity - length :: -length][: supply[length]]
+                highest = (limit - rests) / np.arange(1, len(rests) + 1)
+                taken = int(highest.argmin()) + 1
+                if prices[length] > highest[taken - 1]:
+                    self.prices[length], room = max(highest[taken - 1], 0), self._capacity - taken * length
+                    self.over_limit.append(self._filled((length,) * taken, self._last.item(bundle, room)))
+            size, previous = length * copies, length
+            with_bundle = by_room[:-size] + self.prices[length] * copies
             self.values[bundle] = with_bundle[-1]
             self._last[bundle + 1] = self._last[bundle]
             self._last[bundle + 1, size:][with_bundle > by_room[size:]] = bundle
@@ -54,20 +80,19 @@ class Knapsack:
 
     def configuration(self, bundle: int) -> Configuration:
         """The best configuration that ends with a bundle, longest item first."""
-        room, lengths = self._capacity, ()
+        return self._filled((), bundle)
+
+    def _filled(self, lengths: Configuration, bundle: int) -> Configuration:
+        room = self._capacity - sum(lengths)
         while bundle >= 0:
             length, copies = self._bundles[bundle]
             room, lengths = room - length * copies, lengths + (length,) * copies
             bundle = self._last.item(bundle, room)
-        return lengths
-
+        return tuple(sorted(lengths, reverse=True))
 
-def solve(counts: np.ndarray) -> dict[Configuration, float]:
-    """A near-optimal fractional cover by multiplicative weights, short of less than one item of each length.
 
-    The prices are the weights: each round adds a little of the configurations that are worth most, and lowers the
-    prices of what they cover, so that neglected lengths win the next round.
-    """
+def first_cover(counts: np.ndarray) -> dict[Configuration, float]:
+    """A greedy cover, fullest bins first, short of less than one item of each length. It can be far from optimal."""
     prices = np.linspace(0, 1, len(counts)) ** (1 + LONG_ITEM_PREMIUM)
     uncovered, usage = counts.astype(float), defaultdict(float)
     steps = np.ceil(STEP * counts)
@@ -89,6 +114,73 @@ def solve(counts: np.ndarray) -> dict[Configuration, float]:
     return dict(usage)
 
 
+def _reweighted(
+    usage: dict[Configuration, float], prices: np.ndarray, counts: np.ndarray
+) -> tuple[dict[Configuration, float], np.ndarray]:
+    """Let the amounts of some configurations and the prices answer each other, and complete the cover that results."""
+    items = np.fromiter(chain.from_iterable(usage), np.int64)
+    offsets = offsets_of(np.fromiter(map(len, usage), np.int64))
+    owner, amounts = owners(offsets), np.fromiter(usage.values(), float)
+    least = EXIT_SHARE * np.minimum.reduceat(counts[items], offsets[:-1]) / np.diff(offsets)
+    for _ in range(UPDATES):
+        covered = np.bincount(items, amounts[owner], len(counts))
+        change = (counts / covered.clip(min=0.5)).clip(0.5, 2) ** DAMPING
+        prices = (prices * change).clip(LOWEST_PRICE, 2)
+        # The amounts follow the prices of one step ahead, or else the two would circle around the optimum.
+        amounts *= np.bincount(owner, (prices * change)[items]).clip(0.5, 2) ** DAMPING
+    amounts[amounts < least] = 0
+    cover = {configuration: amount for configuration, amount in zip(usage, amounts.tolist()) if amount}
+    missing = counts - np.bincount(items, amounts[owner], len(counts))
+    for length in np.flatnonzero(missing > 0).tolist():
+        alone = (length,) * min((len(counts) - 1) // length, int(counts[length]))
+        cover[alone] = cover.get(alone, 0) + missing[length] / len(alone)
+    return cover, prices
+
+
+def solve(counts: np.ndarray, start: Counter[Configuration]) -> tuple[dict[Configuration, float], float]:
+    """A fractional cover by multiplicative weights from a given plan, and a lower bound that it is within ``GAP`` of.
+
+    The prices are the weights: those of lengths that are short of cover rise, and the others fall. A configuration
+    worth more than a bin grows, one worth less shrinks until it is taken back, and the knapsack brings in new ones.
+    At any prices, no plan has fewer bins than the value of all items over that of the best configuration.
+    """
+    usage, prices = dict(start), np.linspace(0, 1, len(counts))
+    bound = max(prices @ counts, counts[(len(counts) + 1) // 2 :].sum())
+    entering, random = {}, np.random.default_rng(0)
+    while sum(usage.values()) > (1 + GAP) * bound + 1:
+        usage, prices = _reweighted(entering | usage, prices, counts)
+        # The lengths that weigh most keep their prices, and a varying order offers each length varying partners.
+        order = np.argsort(-prices * counts * random.lognormal(size=len(counts)))
+        knapsack, entering = Knapsack(prices, counts, order[counts[order] > 0], limit=1), {}
+        bound = max(bound, knapsack.prices @ counts)
+        new = [configuration for configuration in knapsack.over_limit if configuration not in usage]
+        takers = Counter(chain.from_iterable(new))
+        for configuration in new:
+            entering[configuration] = ENTRY_SHARE * min(counts[item] / takers[item] ** 0.5 for item in configuration)
+    return usage, bound
+
+
+def _whole_bins(usage: dict[Configuration, float], counts: np.ndarray) -> Counter[Configuration]:
+    """A cover's whole bins without the items that it covers too often, then its largest fractions while items last."""
+    left, bins = counts.tolist(), Counter()
+
+    def fill(needs: Counter[int], wanted: int) -> int:
+        filled = min(wanted, *(left[length] // copies for length, copies in needs.items()))
+        bins[tuple(needs.elements())] += filled
+        for length, copies in needs.items():
+            left[length] -= filled * copies
+        return filled
+
+    for configuration in sorted(usage, key=usage.get, reverse=True):
+        wanted, needs = int(usage[configuration]), Counter(configuration)
+        while wanted and (needs := needs & Counter({length: left[length] for length in needs})):
+            wanted -= fill(needs, wanted)
+    for configuration in sorted(usage, key=lambda lengths: usage[lengths] % 1, reverse=True):
+        if usage[configuration] % 1 > LEAST_FRACTION:
+            fill(Counter(configuration), 1)
+    return +bins
+
+
 def rounded(usage: dict[Configuration, float], counts: np.ndarray) -> Counter[Configuration]:
     """Whole bins that hold every item once: the cover rounded down, and what that leaves by best fit, longest first."""
     capacity, left = len(counts) - 1, counts.tolist()
@@ -113,5 +205,7 @@ def rounded(usage: dict[Configuration, float], counts: np.ndarray) -> Counter[Co
 
 
 def plan_bins(counts: np.ndarray) -> Counter[Configuration]:
-    """How many bins to fill with each configuration."""
-    return rounded(solve(counts), counts)
+    """How many bins to fill with each configuration: never more than the greedy cover or best fit alone would."""
+    start = min(rounded(first_cover(counts), counts), rounded({}, counts), key=Counter.total)
+    usage, _ = solve(counts, start)
+    return min(start, rounded(_whole_bins(usage, counts), counts), key=Counter.total)

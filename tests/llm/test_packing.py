@@ -61,6 +61,34 @@ def test_the_program_is_optimal_where_best_fit_alone_is_at_its_worst():
     assert configuration_lp.plan_bins(counts).total() == 900
 
 
+@pytest.mark.parametrize(
+    ("histogram", "optimum"),
+    [
+        ({2100: 30_000, 1365: 30_000}, 30_000),
+        ({2100: 30_000, 1365: 30_000, 998: 60_000}, 40_000),
+        ({2100: 30_000, 1365: 30_000, 1150: 20_000, 890: 20_000}, 40_000),
+    ],
+)
+def test_skewed_histograms_are_packed_within_a_thousandth_of_the_optimum(histogram, optimum):
+    counts = np.zeros(4097, np.int64)
+    counts[list(histogram)] = list(histogram.values())
+    assert configuration_lp.plan_bins(counts).total() <= 1.001 * optimum + len(histogram)
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_program_converges_to_its_bound_from_a_bin_per_item(seed):
+    rng, counts, covered = np.random.default_rng(seed), np.zeros(201, np.int64), np.zeros(201)
+    for _ in range(8):
+        np.add.at(counts, np.diff([0, *sorted(rng.choice(range(1, 200), 2, replace=False)), 200]), 10_000)
+    start = Counter({(length,): count for length, count in enumerate(counts.tolist()) if count})
+    usage, bound = configuration_lp.solve(counts, start)
+    for configuration, amount in usage.items():
+        assert sum(configuration) <= 200
+        np.add.at(covered, list(configuration), amount)
+    assert (covered >= counts - 1e-6).all()
+    assert bound == pytest.approx(80_000) and sum(usage.values()) <= 80_081
+
+
 @pytest.mark.parametrize("name", [plans.WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_rows_are_cut_packed_and_joined_into_sequences(spark, name):
     docs, path = [*odd_docs(), (1, "It's é ́   ΟΔΟΣ<|endoftext|> 12\x1c3")], tokenizer_file(name)
