@@ -87,6 +87,11 @@ class Census:
     def notes(self) -> DataFrame:
         return self.table.where(F.col("block").isNotNull()).drop("bucket")
 
+    @property
+    def all_leaders(self) -> DataFrame:
+        """The ``feature`` and ``total`` of every bucket's leaders."""
+        return self.table.select(F.inline("bucket.leaders"))
+
     def size(self) -> tuple[int, int]:
         """The sum of all counts, and the number of features with a count."""
         total, distinct = self.table.agg(F.sum("bucket.total"), F.sum("bucket.distinct")).first()

@@ -3,15 +3,19 @@
 The vectors of the preceding tokens, each through the matrix of its position, add up to a predicted vector. A token's
 score is its own vector's product with that, plus its log frequency, and a softmax over all symbols normalises it.
 
-The most frequent tokens have symbols of their own. All others share one, whose probability they divide by their exact
-corpus counts; those counts stay in Spark however large the vocabulary is. Training covers every training token: each
-task descends on its partition, and Spark averages the tasks' parameters a few times per pass.
+Every token that reaches a minimum count has vectors of its own, so the model grows with the corpus; the others share
+vectors by hash. The softmax is factored to stay cheap and exact: first over the most frequent tokens and one symbol for
+all rare ones, then over classes of rare symbols, then within the class. Tokens that share a symbol divide it by their
+exact corpus counts, which stay in Spark. Training covers every training token: each task descends on its partition,
+and Spark averages the tasks' parameters a few times per pass.
 """
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import pairwise
 
@@ -21,22 +25,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm import arrays
-from farebox.llm.arrays import Texts, Words
+from farebox.llm.arrays import Texts, Words, unpacked
 from farebox.llm.blocks import Block, Blocks, Census
-from farebox.llm.tasks import Batches, Columns, Scratch, map_batches, slices, stored
+from farebox.llm.tasks import Batches, Columns, Scratch, map_batches, map_groups, slices, stored
 
 END_HASH = 0
 # The percentages of the training texts after which parameters are averaged. The first part is small, as the tasks
 # must agree on what the dimensions mean before their averages make sense.
 AVERAGING_POINTS = (0, 5, 30, 100)
-SOFTMAX_ROWS = 128
+AVERAGED_ROWS = 4096
+SOFTMAX_CELLS = 1 << 17
+# The tokens under the minimum count get one hashed symbol for every so many that reach it.
+WORDS_PER_BUCKET = 4
 SCORES = "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class Settings:
-    """``shortlist`` tokens get vectors of their own; a prediction sees ``context`` tokens. Small corpora gain from
-    more ``epochs``. The time to normalise grows with ``shortlist`` and with the number of different contexts."""
+    """The ``shortlist`` most frequent tokens make up the first softmax. They, and all others seen ``min_count`` times,
+    get vectors of their own. A prediction sees ``context`` tokens. Small corpora gain from more ``epochs``. The time
+    to normalise a token grows with ``shortlist`` and with the square root of the vocabulary."""
 
     shortlist: int = 2048
     context: int = 2
@@ -47,6 +55,8 @@ class Settings:
     epochs: int = 1
     seed: int = 0
     block_bytes: int = 4 << 20
+    min_count: int = 5
+    noise_within_class: int = 2
 
 
 class Tokens:
@@ -62,26 +72,94 @@ class Tokens:
         return np.add.reduceat(values, self.offsets[:-1])
 
 
+class RareSymbols:
+    """Symbols for the tokens outside the shortlist, numbered from 0 by falling count and cut into classes.
+
+    Each given hash gets one, and so does each bucket that has a count; the other tokens fall into buckets by hash.
+    """
+
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, bucket_counts: np.ndarray):
+        by_hash = np.argsort(hashes)
+        counts = np.append(counts[by_hash], bucket_counts)
+        order = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+        self._hashes, self._symbols = hashes[by_hash], np.full(len(counts), -1, np.int32)
+        self._symbols[order] = np.arange(len(order))
+        self.running_counts = arrays.offsets_of(counts[order])
+        # Equal sums of root counts make the classes of frequent symbols, which are normalised most often, smaller.
+        roots = np.sqrt(counts[order])
+        heads = arrays.run_heads((np.cumsum(roots) - roots) * math.isqrt(len(roots)) // roots.sum())
+        self.class_offsets, self._classes = arrays.run_offsets(heads), np.cumsum(heads, dtype=np.int32) - 1
+        self.class_frequencies = np.diff(self.running_counts[self.class_offsets]) / self.running_counts[-1]
+
+    @classmethod
+    def of(cls, counted: DataFrame, shortlist: np.ndarray, its_counts: np.ndarray, min_count: int) -> RareSymbols:
+        own = counted.where(F.col("total") >= min_count).toArrow()
+        hashes, counts = own["feature"].to_numpy(), own["total"].to_numpy()
+        buckets = np.zeros(len(hashes) // WORDS_PER_BUCKET + 1, np.int64)
+        rest = counted.where(F.col("total") < min_count).groupBy(F.pmod("feature", F.lit(len(buckets)))).sum("total")
+        places, totals = (column.to_numpy() for column in rest.toArrow().columns)
+        buckets[places] = totals
+        np.subtract.at(buckets, shortlist % len(buckets), its_counts * (its_counts < min_count))
+        outside = ~np.isin(hashes, shortlist)
+        return cls(hashes[outside], counts[outside], buckets)
+
+    def __len__(self) -> int:
+        return len(self.running_counts) - 1
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Each token's symbol, or -1 if it falls into an empty bucket."""
+        places, order = np.empty(len(hashes), np.int64), np.argsort(hashes)
+        places[order] = np.searchsorted(self._hashes, hashes[order])
+        own = places < len(self._hashes)
+        own[own] = self._hashes[places[own]] == hashes[own]
+        buckets = len(self._symbols) - len(self._hashes)
+        return self._symbols[np.where(own, places, len(self._hashes) + hashes % buckets)]
+
+    def classes(self, symbols: np.ndarray) -> np.ndarray:
+        return self._classes[symbols]
+
+    def draw(self, classes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """A symbol of each given class, by frequency."""
+        low, high = (self.running_counts[self.class_offsets[classes + end]] for end in (0, 1))
+        return np.searchsorted(self.running_counts, random.integers(low, high), "right") - 1
+
+
+def _no_rare_symbols() -> RareSymbols:
+    return RareSymbols(np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(1, np.int64))
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The shortlist's hashes and counts, and the number of all and of different training tokens.
 
-    Symbols are the places in the shortlist, then one for all rare tokens, then one for the start of a text.
+    Symbols are the places in the shortlist, then one for all rare tokens, then one for the start of a text, and then
+    the ``rare_symbols``, each a special case of the one for all rare tokens.
     """
 
     hashes: np.ndarray
     counts: np.ndarray
     tokens: int
     types: int
+    rare_symbols: RareSymbols = field(default_factory=_no_rare_symbols)
 
     @classmethod
-    def of(cls, census: Census) -> Vocabulary:
-        return cls(*census.most_frequent(), *census.size())
+    def of(cls, census: Census, settings: Settings) -> Vocabulary:
+        """From a census that kept every token as a leader."""
+        shortlist = replace(census, leaders=settings.shortlist).most_frequent()
+        return cls(*shortlist, *census.size(), RareSymbols.of(census.all_leaders, *shortlist, settings.min_count))
 
     @property
     def rare(self) -> int:
         return len(self.hashes)
 
+    @property
+    def first_rare(self) -> int:
+        return self.rare + 2
+
+    def general(self, symbols: np.ndarray) -> np.ndarray:
+        """The symbols with the one for all rare tokens in place of its special cases."""
+        return np.where(symbols >= self.first_rare, self.rare, symbols)
+
     @cached_property
     def unknown_count(self) -> float:
         """Tokens never seen are one outcome, which counts as much as an average rare token."""
@@ -91,9 +169,12 @@ class Vocabulary:
     def symbol_counts(self) -> np.ndarray:
         return np.append(self.counts, self.tokens - int(self.counts.sum()) + self.unknown_count)
 
-    def examples(self, tokens: Tokens, context: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each token, the symbols before it, nearest first, and its own."""
-        symbols = arrays.look_up(tokens.distinct, self.hashes, np.arange(self.rare), self.rare)[tokens.places]
+    def examples(self, tokens: Tokens, context: int, known: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """For each token, the symbols before it, nearest first, and its own. ``known`` goes by distinct token."""
+        symbols = arrays.look_up(tokens.distinct, self.hashes, np.arange(self.rare), self.rare)
+        special = self.rare_symbols.find(tokens.distinct)
+        symbols = np.where((symbols == self.rare) & (special >= 0) & known, self.first_rare + special, symbols)
+        symbols = symbols[tokens.places]
         position = arrays.ranges(0, np.diff(tokens.offsets))
         before = [np.where(position < back, self.rare + 1, np.roll(symbols, back)) for back in range(1, context + 1)]
         return np.stack(before, axis=1), symbols
@@ -104,23 +185,74 @@ def _add_rows(target: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     np.add.at(target.reshape(-1), (rows.reshape(-1, 1) * width + np.arange(width)).reshape(-1), values.reshape(-1))
 
 
+def _contrast(
+    predicted: np.ndarray,
+    symbols: np.ndarray,
+    targets: np.ndarray,
+    frequencies: np.ndarray,
+    samples: int,
+    random: np.random.Generator,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The gradients for the predicted and the target vectors, against noise that is shared and drawn evenly."""
+    quantiles = (np.arange(samples) + random.random(samples)) / samples
+    noise, repeats = np.unique(np.searchsorted(np.cumsum(frequencies[:-1]), quantiles), return_counts=True)
+    true = targets.take(symbols, axis=0)
+    # The noise follows the frequencies that are the biases too, so the odds of a true symbol are exp(product) / k.
+    missed = samples / (samples + np.exp(np.einsum("ij,ij->i", predicted, true).clip(max=30)))[:, None]
+    odds = np.exp((predicted @ targets[noise].T).clip(max=30))
+    fooled = odds / (odds + samples) * repeats.astype(np.float32)
+    to_targets = np.zeros_like(targets)
+    to_targets[noise] = -(fooled.T @ predicted)
+    _add_rows(to_targets, symbols, missed * predicted)
+    return missed * true - fooled @ targets[noise], to_targets
+
+
+def _log_sums(predicted: np.ndarray, targets: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+    """The logarithm of a softmax's denominator for each predicted vector."""
+    columns, frequencies = targets.T.copy(), frequencies.astype(np.float32)
+    sums, rows = np.empty(len(predicted)), SOFTMAX_CELLS // len(targets) + 1
+    for first in range(0, len(predicted), rows):
+        products = predicted[first : first + rows] @ columns
+        sums[first : first + rows] = np.exp(products, out=products) @ frequencies
+    return np.log(sums)
+
+
 @dataclass(frozen=True)
 class Model:
-    """``state`` has two rows: all parameters end to end, and AdaGrad's sums of their squared gradients."""
+    """``state`` has two rows: the first softmax's parameters end to end, and AdaGrad's sums of squared gradients.
+
+    ``rare_vectors`` has what the rare symbols add to their common context vector, their target vectors and those of
+    their classes. A step touches few of them, and ``rare_squares`` keeps one sum per vector.
+    """
 
     vocabulary: Vocabulary
     settings: Settings
     state: np.ndarray
+    rare_vectors: np.ndarray
+    rare_squares: np.ndarray
 
     @classmethod
     def untrained(cls, vocabulary: Vocabulary, settings: Settings) -> Model:
         """A model that gives each symbol its frequency, whatever precedes it."""
         size = (2 * vocabulary.rare + 3 + settings.context * settings.dimensions) * settings.dimensions
-        weights = np.random.default_rng(settings.seed).normal(0, 0.1, size)
-        model = cls(vocabulary, settings, np.stack([weights, np.ones(size)]).astype(np.float32))
+        random, rare = np.random.default_rng(settings.seed), vocabulary.rare_symbols
+        state = np.stack([random.normal(0, 0.1, size), np.ones(size)]).astype(np.float32)
+        vectors = np.zeros((2 * len(rare) + len(rare.class_frequencies), settings.dimensions), np.float32)
+        vectors[: len(rare)] = 0.03 * random.standard_normal((len(rare), settings.dimensions), np.float32)
+        model = cls(vocabulary, settings, state, vectors, np.full((len(vectors), 1), 0.1, np.float32))
         model._parts(model.state[0])[-1][:] = 0
         return model
 
+    def copy(self) -> Model:
+        # An unpickled array has a dtype object of its own, which would keep numpy's scatter-add off its fast path.
+        values = (array.astype(np.float32) for array in (self.state, self.rare_vectors, self.rare_squares))
+        return Model(self.vocabulary, self.settings, *values)
+
+    def pieces(self) -> list[np.ndarray]:
+        """Views of all that training changes, as tables of bounded size."""
+        cuts = range(AVERAGED_ROWS, len(self.rare_vectors), AVERAGED_ROWS)
+        return [self.state, *np.split(self.rare_vectors, cuts), *np.split(self.rare_squares, cuts)]
+
     @cached_property
     def _frequencies(self) -> np.ndarray:
         return self.vocabulary.symbol_counts / self.vocabulary.symbol_counts.sum()
@@ -130,81 +262,142 @@ class Model:
         rare = self.vocabulary.rare
         return np.split(values.reshape(-1, self.settings.dimensions), [rare + 2, -rare - 1])
 
+    def _seen(self, contexts: np.ndarray) -> np.ndarray:
+        """The vectors of each context's symbols, end to end."""
+        seen = self._parts(self.state[0])[0].take(self.vocabulary.general(contexts), axis=0)
+        special = contexts - self.vocabulary.first_rare
+        seen[special >= 0] += self.rare_vectors.take(special[special >= 0], axis=0)
+        return seen.reshape(len(contexts), -1)
+
+    def _move_rare(self, rows: np.ndarray, gradients: np.ndarray) -> None:
+        _add_rows(self.rare_squares, rows, np.einsum("ij,ij->i", gradients, gradients) / self.settings.dimensions)
+        rates = self.settings.learning_rate / np.sqrt(self.rare_squares.take(rows, axis=0))
+        _add_rows(self.rare_vectors, rows, rates * gradients)
+
+    def _descend_rare(self, predicted: np.ndarray, symbols: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """Move the target vectors of rare symbols and classes, and return the gradient for the predicted vectors."""
+        rare, samples = self.vocabulary.rare_symbols, self.settings.noise_within_class
+        classes, class_vectors = rare.classes(symbols), self.rare_vectors[2 * len(rare) :]
+        to_predicted, to_classes = _contrast(
+            predicted, classes, class_vectors, rare.class_frequencies, self.settings.noise_samples, random
+        )
+        rows = len(rare) + np.stack([symbols, *(rare.draw(classes, random) for _ in range(samples))])
+        targets = self.rare_vectors.take(rows, axis=0)
+        odds = np.exp(np.einsum("kij,ij->ki", targets, predicted).clip(max=30))
+        errors = -odds / (odds + samples)
+        errors[0] += 1
+        self._move_rare(2 * len(rare) + np.arange(len(class_vectors)), to_classes)
+        self._move_rare(rows.ravel(), (errors[:, :, None] * predicted).reshape(rows.size, -1))
+        return to_predicted + np.einsum("ki,kij->ij", errors, targets)
+
     def descend(self, contexts: np.ndarray, symbols: np.ndarray, random: np.random.Generator) -> None:
-        """One step towards telling the true symbols from noise, which the batch shares and which is drawn evenly."""
-        samples, (inputs, positions, targets) = self.settings.noise_samples, self._parts(self.state[0])
-        quantiles = (np.arange(samples) + random.random(samples)) / samples
-        noise, repeats = np.unique(np.searchsorted(np.cumsum(self._frequencies[:-1]), quantiles), return_counts=True)
-        seen = inputs.take(contexts, axis=0).reshape(len(symbols), -1)
-        predicted, true = seen @ positions, targets.take(symbols, axis=0)
-        # The noise follows the frequencies that are the biases too, so the odds of a true symbol are exp(product) / k.
-        missed = samples / (samples + np.exp(np.einsum("ij,ij->i", predicted, true).clip(max=30)))[:, None]
-        odds = np.exp((predicted @ targets[noise].T).clip(max=30))
-        fooled = odds / (odds + samples) * repeats.astype(np.float32)
-
-        gradient = np.zeros_like(self.state[0])
-        to_inputs, to_positions, to_targets = self._parts(gradient)
-        to_predicted = missed * true - fooled @ targets[noise]
-        to_targets[noise] = -fooled.T @ predicted
-        _add_rows(to_targets, symbols, missed * predicted)
+        """One step towards telling the true symbols from noise, in each factor of the softmax."""
+        vocabulary, (_, positions, targets) = self.vocabulary, self._parts(self.state[0])
+        seen, gradient = self._seen(contexts), np.zeros_like(self.state[0])
+        predicted, (to_inputs, to_positions, to_targets) = seen @ positions, self._parts(gradient)
+        to_predicted, to_targets[:] = _contrast(
+            predicted, vocabulary.general(symbols), targets, self._frequencies, self.settings.noise_samples, random
+        )
+        rare = np.flatnonzero(symbols >= vocabulary.first_rare)
+        if len(rare):
+            to_predicted[rare] += self._descend_rare(predicted[rare], symbols[rare] - vocabulary.first_rare, random)
+
         to_positions[:] = seen.T @ to_predicted
-        _add_rows(to_inputs, contexts, to_predicted @ positions.T)
+        to_seen = (to_predicted @ positions.T).reshape(contexts.size, -1)
+        _add_rows(to_inputs, vocabulary.general(contexts), to_seen)
+        rare = np.flatnonzero(contexts >= vocabulary.first_rare)
+        self._move_rare(contexts.take(rare) - vocabulary.first_rare, to_seen.take(rare, axis=0))
         self.state[1] += gradient * gradient
         self.state[0] += self.settings.learning_rate * gradient / np.sqrt(self.state[1])
 
+    def _log_gains(self, predicted: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The logarithm of what the context multiplies each rare symbol's share by. The symbols must ascend."""
+        rare = self.vocabulary.rare_symbols
+        _, targets, class_vectors = np.split(self.rare_vectors, [len(rare), 2 * len(rare)])
+        gains = -_log_sums(predicted, class_vectors, rare.class_frequencies)
+        spans = pairwise(np.searchsorted(symbols, rare.class_offsets))
+        for class_vector, (low, high), (first, last) in zip(class_vectors, pairwise(rare.class_offsets), spans):
+            some, counts = predicted[first:last], np.diff(rare.running_counts[low : high + 1])
+            products = np.einsum("ij,ij->i", some, targets.take(symbols[first:last], axis=0) + class_vector)
+            gains[first:last] += products - _log_sums(some, targets[low:high], counts / counts.sum())
+        return gains
+
     def log_probabilities(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each symbol's probability. The softmax is summed once per different context."""
-        inputs, positions, targets = self._parts(self.state[0])
-        places = np.zeros(len(symbols), np.int64)
+        """The natural logarithm of each symbol's probability. The first softmax is summed once per different context.
+
+        A rare token's probability is still to be multiplied by its share in the count of all rare tokens.
+        """
+        vocabulary, (_, positions, targets) = self.vocabulary, self._parts(self.state[0])
+        places, general = np.zeros(len(symbols), np.int64), vocabulary.general(symbols)
         for column in contexts.T:
-            distinct, places = arrays.factorized(places * len(inputs) + column)
+            distinct, places = arrays.factorized(places * (column.max() + 1) + column)
         examples = np.empty(len(distinct), np.int64)
         examples[places] = np.arange(len(places))
-        predicted = inputs.take(contexts[examples], axis=0).reshape(len(examples), -1) @ positions
-
-        columns, frequencies = targets.T.copy(), self._frequencies.astype(np.float32)
-        sums = np.empty(len(examples))
-        for first in range(0, len(examples), SOFTMAX_ROWS):
-            products = predicted[first : first + SOFTMAX_ROWS] @ columns
-            sums[first : first + SOFTMAX_ROWS] = np.exp(products, out=products) @ frequencies
-        products = np.einsum("ij,ij->i", predicted.take(places, axis=0), targets.take(symbols, axis=0))
-        return products + np.log(self._frequencies)[symbols] - np.log(sums)[places]
-
-
-def _trained_further(model: Model, texts: DataFrame, turn: int) -> Model:
-    """Let every task train a copy on its partition, and average the copies by their numbers of tokens."""
+        batches = np.array_split(examples, len(examples) // self.settings.batch_tokens + 1)
+        predicted = np.concatenate([self._seen(contexts[batch]) @ positions for batch in batches])
+
+        logs = np.log(self._frequencies)[general] - _log_sums(predicted, targets, self._frequencies)[places]
+        for batch in np.array_split(np.arange(len(symbols)), len(batches)):
+            logs[batch] += np.einsum("ij,ij->i", predicted[places[batch]], targets[general[batch]])
+        rare = np.flatnonzero(symbols >= vocabulary.first_rare)
+        if len(rare):
+            rare = rare[np.argsort(symbols[rare])]
+            logs[rare] += self._log_gains(predicted.take(places[rare], axis=0), symbols[rare] - vocabulary.first_rare)
+        return logs
+
+
+def _halved(values: np.ndarray) -> np.ndarray:
+    """32-bit floats rounded to their upper 16 bits, which keep their whole range."""
+    return ((values.view(np.uint32) + 0x8000) >> 16).astype(np.uint16)
+
+
+def _averaged(changes: pa.Table) -> Iterator[Columns]:
+    """For each piece, the rows that any task changed and their mean changes over those tasks, weighted by tokens."""
+    for first, last in pairwise(arrays.run_offsets(arrays.run_heads(changes["piece"].to_numpy()))):
+        its = changes.slice(first, last - first)
+        rows, offsets = unpacked(its["rows"], np.int32)
+        halves = unpacked(its["values"], np.uint16)[0].reshape(len(rows), -1)
+        values = (halves.astype(np.uint32) << 16).view(np.float32)
+        weights = np.repeat(its["tokens"].to_numpy(), np.diff(offsets))
+        changed, places = np.unique(rows, return_inverse=True)
+        means = np.zeros((len(changed), values.shape[1]))
+        _add_rows(means, places, values * (weights / np.bincount(places, weights)[places])[:, None])
+        yield [its["piece"][:1], [changed.tobytes()], [means.astype(np.float32).tobytes()]]
+
+
+def _train_further(model: Model, texts: DataFrame, turn: int) -> None:
+    """Let every task train a copy on its partition, and average each vector over the copies that changed it."""
     settings, shared = model.settings, texts.sparkSession.sparkContext.broadcast(model)
 
     def descend(batches: Batches) -> Iterator[Columns]:
-        # An unpickled array has a dtype object of its own, which would keep numpy's scatter-add off its fast path.
-        own, seen = replace(shared.value, state=shared.value.state.astype(np.float32)), 0
+        own, seen = shared.value.copy(), 0
         for _, some in slices(batches, "text"):
             contexts, symbols = own.vocabulary.examples(Tokens(some), settings.context)
             random = np.random.default_rng([settings.seed, turn, seen, len(some.data)])
             for batch in np.array_split(random.permutation(len(symbols)), -(-len(symbols) // settings.batch_tokens)):
                 own.descend(contexts.take(batch, axis=0), symbols[batch], random)
             seen += len(symbols)
-        if seen:
-            yield [[seen], pa.ListArray.from_arrays([0, own.state.size], own.state.ravel())]
-
-    means = (
-        map_batches(texts, descend, "tokens long, state array<float>")
-        .select("tokens", F.posexplode("state").alias("place", "value"))
-        .groupBy("place")
-        .agg((F.sum(F.col("value").cast("double") * F.col("tokens")) / F.sum("tokens")).alias("mean"))
-        .toArrow()
-    )
-    shared.unpersist()
-    state = model.state.copy()
-    state.ravel()[means["place"].to_numpy()] = means["mean"].to_numpy()
-    return replace(model, state=state)
+        for piece, (before, after) in enumerate(zip(shared.value.pieces(), own.pieces())):
+            rows = np.flatnonzero((before != after).any(axis=1)).astype(np.int32)
+            if len(rows):
+                yield [[piece], [seen], [rows.tobytes()], [_halved((after - before)[rows]).tobytes()]]
+
+    # Each task copies the model and sends most of it back, so there are no more tasks than can run at once.
+    texts = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    changes = map_batches(texts, descend, "piece long, tokens long, rows binary, values binary")
+    means, pieces = map_groups(changes, "piece", _averaged, "piece long, rows binary, values binary"), model.pieces()
+    with Scratch(texts.sparkSession) as scratch:
+        for piece, rows, values in scratch.store(means).toLocalIterator():
+            rows = np.frombuffer(rows, np.int32)
+            pieces[piece][rows] += np.frombuffer(values, np.float32).reshape(len(rows), -1)
+    shared.destroy()
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, settings: Settings = Settings()) -> Model:
-    """Fit the vectors on every token of the given documents. The model's size depends on the settings alone."""
+    """Fit the vectors on every token of the given documents. Every task holds the whole model."""
     model, percentile = Model.untrained(vocabulary, settings), F.pmod(F.xxhash64("doc_id"), F.lit(100))
     for turn, (low, high) in enumerate(list(pairwise(AVERAGING_POINTS)) * settings.epochs):
-        model = _trained_further(model, docs.where(percentile.between(low, high - 1)).select("text"), turn)
+        _train_further(model, docs.where(percentile.between(low, high - 1)).select("text"), turn)
     return model
 
 
@@ -219,8 +412,8 @@ def _scores(block: Block, model: Model) -> Columns:
     counts = block.totals(tokens.distinct)
     base = np.log10((counts + 1) / (vocabulary.tokens + vocabulary.types + 1))
     within_rare = np.log(np.where(counts, counts, vocabulary.unknown_count) / vocabulary.symbol_counts[-1])
-    contexts, symbols = vocabulary.examples(tokens, model.settings.context)
-    logs = model.log_probabilities(contexts, symbols) + (symbols == vocabulary.rare) * within_rare[tokens.places]
+    contexts, symbols = vocabulary.examples(tokens, model.settings.context, counts > 0)
+    logs = model.log_probabilities(contexts, symbols) + (symbols >= vocabulary.rare) * within_rare[tokens.places]
     return [
         block.rows.field("doc_id"),
         block.rows.field("trained"),
@@ -245,6 +438,7 @@ def score(docs: DataFrame, learn_from: Column, settings: Settings = Settings())
     rows = docs.select("doc_id", "text", F.coalesce(learn_from, F.lit(False)).alias("trained"))
     with Scratch(docs.sparkSession) as scratch:
         blocks = Blocks(rows, scratch, settings.block_bytes)
-        census = blocks.census(_training_counts, leaders=settings.shortlist)
-        model = docs.sparkSession.sparkContext.broadcast(train(rows.where("trained"), Vocabulary.of(census), settings))
+        census = blocks.census(_training_counts, leaders=sys.maxsize)
+        vocabulary = Vocabulary.of(census, settings)
+        model = docs.sparkSession.sparkContext.broadcast(train(rows.where("trained"), vocabulary, settings))
         return stored(blocks.visit(lambda block: _scores(block, model.value), SCORES, census.notes))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.llm import plans
-from farebox.llm.log_bilinear import Model, Settings, Vocabulary, score
+from farebox.llm.log_bilinear import Model, RareSymbols, Settings, Vocabulary, score
 from tests.llm.corpora import Docs, frame, odd_docs, same_rows, with_clashing_columns
 
 
@@ -62,6 +62,29 @@ def test_word_order_is_learned_and_carries_over_to_held_out_texts(spark):
     assert 10 ** (-ordered.score / ordered.n_tokens) < 4 and scrambled.score < scrambled.base_score
 
 
+def test_word_order_is_learned_outside_the_shortlist(spark):
+    ordered = chain(1000)
+    docs = [*((seed, " ".join(chain(seed))) for seed in range(300)), (999, "the " * 3000)]
+    docs += [(1000, " ".join(ordered)), (1001, " ".join(random.Random(0).sample(ordered, 120)))]
+    scores = score(frame(spark, docs), F.col("doc_id") < 1000, Settings(shortlist=1, batch_tokens=64))
+    ordered, scrambled = scores.where("NOT trained").orderBy("doc_id").collect()
+    assert 10 ** (-ordered.score / ordered.n_tokens) < 4 and scrambled.score < scrambled.base_score
+
+
+def test_the_factored_softmax_sums_to_one_over_own_hashed_and_unknown_symbols():
+    rare = RareSymbols(np.arange(100, 120), np.arange(5, 25), np.array([7, 0, 3]))
+    assert rare.find(np.array([119, 2, 5, 1])).tolist() == [0, 21, 21, -1]
+    vocabulary = Vocabulary(np.arange(2), np.array([60, 40]), 400, 27, rare)
+    model, rng = Model.untrained(vocabulary, Settings(dimensions=4)), np.random.default_rng(0)
+    model.state[0] = rng.normal(0, 0.7, model.state.shape[1])
+    model.rare_vectors[:] = rng.normal(0, 0.7, model.rare_vectors.shape)
+    symbols = np.array([0, 1, vocabulary.rare, *(vocabulary.first_rare + np.arange(len(rare)))])
+    shares = np.append(vocabulary.unknown_count, np.diff(rare.running_counts)) / vocabulary.symbol_counts[-1]
+    for context in ([0, 3], [4, 25], [2, 10]):
+        found = np.exp(model.log_probabilities(np.tile(context, (len(symbols), 1)), symbols))
+        assert found @ [1, 1, *shares] == pytest.approx(1, rel=1e-4)
+
+
 def test_rare_and_unknown_tokens_share_one_symbols_probability(spark):
     docs = [(0, "a a a a a b b b c d"), (0, ""), (0, ""), (0, ""), *enumerate(["", *"abcd", "unseen"], start=1)]
     scores = score(frame(spark, docs), F.col("doc_id") == 0, Settings(shortlist=2, learning_rate=0))
