@@ -7,7 +7,6 @@ shuffle key, so no machine holds the tree. Only 16-bit codes of the tokens are s
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -20,12 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farebox.llm import arrays
+from farebox.llm import arrays, components
 from farebox.llm.arrays import Texts, Words, packed, unpacked
 from farebox.llm.tasks import Batches, Columns, Scratch, map_batches, map_groups, nested, slices, stored
 
 WILDCARD, NUMBER = 0, 1
 CODE_BYTES = 2
+# Comparing sends a line's codes to each of its rare tokens, which costs the square of its length.
+COMPARED_TOKENS = 64
 VARIABLE_FIELD = "<*>"
 ADDED = "n_lines long, dropped array<struct<line: long, template: string>>"
 
@@ -37,9 +38,8 @@ class Settings:
     A template recurs once ``min_documents`` different texts have it. With ``keep_first``, the smallest id keeps its
     lines, so that what a family of near copies has in common is not lost altogether.
 
-    A leaf with over ``leaf_lines`` different lines is parsed in parts, and equal templates of all parts count
-    together. So that a rare template is not scattered over them, such a leaf also branches by pairs of adjacent
-    tokens. A line goes if its template recurs in the leaf or in one of its branches.
+    ``leaf_lines`` only shapes the work. A leaf with more different lines is parsed in parts, cut only between lines
+    that are too unlike to share a template, so the templates are those of the whole leaf.
     """
 
     leading_tokens: int = 2
@@ -111,39 +111,70 @@ def _leaf_templates(parts: pa.Table, similarity: float) -> Iterator[Columns]:
     yield [parts["shape"], parts["leaf"], packed(templates, offsets), fields]
 
 
-def _branches(crowded: DataFrame, scratch: Scratch, leaf_lines: int) -> DataFrame:
-    """The lines of crowded leaves, each under up to two ``node``s that stand for a pair of tokens at a position.
+def _rare_tokens(crowded: DataFrame, scratch: Scratch, similarity: float) -> DataFrame:
+    """Each ``shape`` with so many of its rarest tokens that it has one ``token`` in common with any similar line.
 
-    A template's constant pairs are on all its lines and its variable ones on fewer. So the commonest pair that fits
-    into one part unites a small template, and the rarest pair that does not fit gathers a large one. A pair that
-    most of the leaf has would tell nothing new.
+    Tokens count by leaf and position. Two lines that agree in a tokens have the rarest of those before their a - 1
+    commonest. The line's end is a further token, on which a whole leaf agrees.
     """
 
-    def pair(start: Column) -> Column:
-        return F.xxhash64("leaf", start, F.substring("codes", start, 2 * CODE_BYTES))
-
-    starts = F.sequence(F.lit(1), F.length("codes"), F.lit(CODE_BYTES))
-    pairs = crowded.select("shape", "shapes", F.explode(F.transform(starts, pair)).alias("node"))
-    sizes = pairs.groupBy("node", "shapes").count().where("count > 1 AND 2 * count <= shapes")
-    nearest = F.min(F.struct(F.abs(F.col("shapes") - leaf_lines), "node", "shapes"))
-    chosen = (
-        pairs.drop("shapes")
-        .join(scratch.store(sizes.select("node", F.col("count").alias("shapes"))), "node")
-        .groupBy("shape", F.col("shapes") > leaf_lines)
-        .agg(nearest.alias("nearest"))
+    def token(start: Column) -> Column:
+        return F.xxhash64("leaf", start, F.substring("codes", start, CODE_BYTES))
+
+    starts = F.sequence(F.lit(1), F.length("codes") + 1, F.lit(CODE_BYTES))
+    needed = F.ceil(F.length("codes") / CODE_BYTES * similarity).cast("int").alias("needed")
+    tokens = crowded.select("shape", needed, F.explode(F.transform(starts, token)).alias("token"))
+    return (
+        tokens.join(scratch.store(tokens.groupBy("token").count().where("count > 1")), "token")
+        .groupBy("shape", "needed")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("shared"))
+        .selectExpr("shape", "explode(slice(shared.token, 1, greatest(size(shared) - needed, 0))) AS token")
     )
-    return crowded.drop("shapes").join(chosen.select("shape", "nearest.node", "nearest.shapes"), "shape")
+
+
+def _similar_lines(groups: pa.Table, similarity: float) -> Iterator[Columns]:
+    """For the lines of each token, at most one link per line that together connect all similar ones."""
+    (codes, offsets), shapes = unpacked(groups["codes"], np.uint16), groups["shape"].to_numpy()
+    roots = np.arange(len(shapes))
+    for first, last in pairwise(arrays.run_offsets(arrays.run_heads(groups["token"].to_numpy())).tolist()):
+        columns = codes[offsets[first] : offsets[last]].reshape(last - first, -1).T.copy()
+        labels = roots[first:last]
+        for line in range(1, last - first):
+            agreeing = (columns[:, :line] == columns[:, line, None]).sum(axis=0, dtype=np.uint16)
+            met = labels[:line][agreeing >= similarity * len(columns)]
+            if len(met):
+                labels[line] = met[0]
+                labels[np.isin(labels, met[met != met[0]])] = met[0]
+    yield [shapes, shapes[roots]]
+
+
+def _parts(crowded: DataFrame, scratch: Scratch, settings: Settings) -> DataFrame:
+    """The lines of crowded leaves, each with a ``part`` that holds all lines similar to it.
+
+    A line that joins a template is similar to all its lines, so the parts cannot affect each other. Lines of one token
+    that are too many or too long to compare stay together, which makes a part larger but changes no template.
+    """
+    rare = scratch.store(_rare_tokens(crowded, scratch, settings.similarity))
+    groups = rare.groupBy("token").agg(F.count("*").alias("lines"), F.max("shape").alias("root")).where("lines > 1")
+    members = rare.join(scratch.store(groups), "token")
+    few, short = F.col("lines") <= settings.leaf_lines, F.length("codes") <= COMPARED_TOKENS * CODE_BYTES
+    compared = members.where(few).join(crowded.where(short), "shape").select("token", "shape", "codes")
+    others = members.where(~few).unionByName(members.where(few).join(crowded.where(~short), "shape", "left_semi"))
+    compare = partial(_similar_lines, similarity=settings.similarity)
+    links = map_groups(compared, "token", compare, "shape long, root long").unionByName(others.select("shape", "root"))
+    roots = components.roots(links, scratch).withColumnRenamed("node", "shape")
+    return crowded.join(roots, "shape", "left").withColumn("part", F.coalesce("root", "shape")).drop("root")
 
 
 def _templates(lines: DataFrame, scratch: Scratch, settings: Settings) -> DataFrame:
-    """For each ``shape`` of a line and each node that parses it, its ``template`` and the variable ``fields``."""
+    """For each ``shape`` of a line, its ``template`` and the variable ``fields``."""
     shapes = lines.select("shape", "leaf", "codes")
-    sizes = scratch.store(lines.groupBy("leaf").agg(F.count_distinct("shape").alias("shapes")))
-    crowded = scratch.store(shapes.join(sizes.where(F.col("shapes") > settings.leaf_lines), "leaf").distinct())
-    leaves = shapes.distinct().join(sizes, "leaf").withColumn("node", F.col("leaf"))
-    nodes = leaves.unionByName(_branches(crowded, scratch, settings.leaf_lines))
-    part = F.xxhash64("node", F.pmod("shape", F.ceil(F.col("shapes") / settings.leaf_lines)))
-    parts = nodes.select("shape", "leaf", "codes", part.alias("part"))
+    sizes = lines.groupBy("leaf").agg(F.count_distinct("shape").alias("shapes"))
+    large = scratch.store(sizes.where(F.col("shapes") > settings.leaf_lines))
+    parts = shapes.join(large, "leaf", "left_anti").distinct().withColumn("part", F.col("leaf"))
+    if not large.isEmpty():
+        crowded = scratch.store(shapes.join(large, "leaf", "left_semi").distinct())
+        parts = parts.unionByName(_parts(crowded, scratch, settings))
     parse = partial(_leaf_templates, similarity=settings.similarity)
     found = map_groups(parts, "part", parse, "shape long, leaf long, codes binary, fields array<int>")
     return found.select("shape", F.xxhash64("leaf", "codes").alias("template"), "fields")
@@ -169,11 +200,8 @@ def _recurring_lines(rows: DataFrame, scratch: Scratch, settings: Settings) -> D
 
 
 def _without(text: bytes, lines: list[dict]) -> tuple[bytes, list[tuple[int, str]]]:
-    """A line that has several templates is reported with the variable fields of them all."""
-    parts, fields, dropped = dict(enumerate(text.split(b"\n"))), defaultdict(list), []
-    for line in lines:
-        fields[line["line"]] += line["fields"]
-    for number, positions in sorted(fields.items()):
+    parts, dropped = dict(enumerate(text.split(b"\n"))), []
+    for number, positions in sorted((line["line"], line["fields"]) for line in lines):
         tokens = [token.decode(errors="replace") for token in parts.pop(number).split()]
         for position in positions:
             tokens[position] = VARIABLE_FIELD

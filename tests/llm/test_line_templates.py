@@ -56,6 +56,22 @@ def test_a_rare_template_is_found_in_a_crowded_leaf(spark, count, leaf_lines):
     assert same_rows(found, [*((*row, ()) for row in crowd(3000)), *((n, "", dropped) for n in range(count))])
 
 
+def test_splitting_a_leaf_changes_nothing_where_variable_values_are_shared(spark):
+    docs = notices(5)
+    for n, (doc_id, text) in enumerate(crowd(600)):
+        words = text.split()
+        words[2] = NAMES[n % 5] if n < 40 else words[2]
+        docs.append((doc_id, " ".join(words)))
+    rng = np.random.default_rng(0)
+    for names, length, count in [(12, 7, 300), (2, 70, 40)]:
+        docs += [(length * 1000 + n, "Seen by " + " ".join(rng.choice(NAMES[:names], length))) for n in range(count)]
+    whole, split = (
+        sorted(drop_recurring_lines(frame(spark, docs), Settings(leaf_lines=lines)).collect()) for lines in (4096, 16)
+    )
+    assert [row.text for row in split[:5]] == [""] * 5
+    assert split == whole
+
+
 def test_a_line_that_is_parsed_several_times_counts_once(spark):
     cleaned = drop_recurring_lines(frame(spark, crowd(20) + notices(4)), Settings(leaf_lines=16))
     assert cleaned.where("size(dropped) > 0").isEmpty()
