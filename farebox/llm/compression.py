@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.arrays import Texts, Words, count_per_run, factorized, offsets_of, owners
+from farebox.llm.arrays import Texts, Words, count_per_run, factorized, offsets_of, owners, run_heads
 from farebox.llm.tasks import Batches, Columns, annotate, map_batches, slices
 
 LEVEL = 3
@@ -22,6 +22,9 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 CLASSES_PER_DOUBLING = 4
+CHUNK_BYTES = 1024
+# While calibrating, chunks are a length class of their own.
+CHUNK_CLASS = -1
 
 # (bytes, ratio): limits that prose in Latin, Cyrillic or Chinese script stays within. Base64 lies above the ceilings.
 PROSE_FLOORS = ((128, 0.45), (256, 0.40), (512, 0.35), (1024, 0.30), (4096, 0.24), (65536, 0.17), (1 << 20, 0.12))
@@ -49,47 +52,79 @@ def _along(curve: Curve, sizes: np.ndarray | int) -> np.ndarray:
 class Bands:
     """The lowest and highest ratio allowed at each length, interpolated on a logarithmic scale.
 
-    ``corpus_floors`` raises the floor for whole documents, by length class; see ``calibrate``.
+    ``corpus_floors`` and ``corpus_ceilings`` narrow the band for whole documents, by length class, and
+    ``chunk_ceilings`` lowers the ceiling for chunks, by their bytes; see ``calibrate``.
     """
 
     floors: Curve = PROSE_FLOORS
     ceilings: Curve = PROSE_CEILINGS
     corpus_floors: Curve = ()
+    corpus_ceilings: Curve = ()
+    chunk_ceilings: Curve = ()
 
     def document_floor(self, sizes: np.ndarray) -> np.ndarray:
         raised = dict(self.corpus_floors)
         return np.maximum(_along(self.floors, sizes), [raised.get(kind, 0.0) for kind in _length_class(sizes)])
 
+    def document_ceiling(self, sizes: np.ndarray) -> np.ndarray:
+        lowered = dict(self.corpus_ceilings)
+        return np.minimum(_along(self.ceilings, sizes), [lowered.get(kind, np.inf) for kind in _length_class(sizes)])
+
+    def chunk_ceiling(self, size: int) -> float:
+        return min(_along(self.ceilings, size), dict(self.chunk_ceilings).get(size, np.inf))
+
 
 def _ratios(texts: Texts) -> np.ndarray:
     compress = zstandard.ZstdCompressor(level=LEVEL).compress
     return np.array([len(compress(text)) / len(text) if text else 1.0 for text in texts])
 
 
-def calibrate(docs: DataFrame, bands: Bands = Bands(), fence: float = 3.0, min_documents: int = 30) -> Bands:
-    """Raise the floors to what this corpus shows, from the ratios of all its documents.
+def _chunk_ratios(texts: Texts, chunk_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ratios of all chunks, and their offsets by text.
 
-    A length class gets the floor ``fence`` interquartile ranges below its lower quartile, and at least a tenth below
-    its median. A class of fewer than ``min_documents`` keeps the given floor. One row per class is collected.
+    A text's last chunk reaches back into the one before, so that all have one length and every byte is seen.
+    """
+    compress = zstandard.ZstdCompressor(level=LEVEL).compress
+    offsets = offsets_of(np.where(texts.sizes >= chunk_bytes, -(-texts.sizes // chunk_bytes), 0))
+    text = owners(offsets)
+    starts = texts.offsets[text] + (np.arange(len(text)) - offsets[text]) * chunk_bytes
+    starts = np.minimum(starts, texts.offsets[text + 1] - chunk_bytes)
+    return np.array([len(compress(texts.data[at : at + chunk_bytes])) for at in starts.tolist()]) / chunk_bytes, offsets
+
+
+def calibrate(
+    docs: DataFrame, bands: Bands = Bands(), fence: float = 3.0, min_documents: int = 30, chunk_bytes: int = CHUNK_BYTES
+) -> Bands:
+    """Narrow the bands to what this corpus shows, from the ratios of all its documents and chunks.
+
+    A length class gets the floor ``fence`` interquartile ranges below its lower quartile and the ceiling as far above
+    its upper one, both at least a tenth away from its median. Chunks of ``chunk_bytes`` get such a ceiling too. A class
+    of fewer than ``min_documents`` keeps the given limits. One row per class is collected. A rare script that
+    compresses much worse than the rest of the corpus needs bands calibrated on its own texts.
     """
 
     def measure(batches: Batches) -> Iterator[Columns]:
         for _, texts in slices(batches, "text"):
-            yield [_length_class(texts.sizes), _ratios(texts)]
+            yield [_length_class(texts.sizes), _ratios(texts), np.ones(len(texts), bool)]
+            ratios, offsets = _chunk_ratios(texts, chunk_bytes)
+            yield [np.full(len(ratios), CHUNK_CLASS), ratios, run_heads(owners(offsets))]
 
     classes = (
-        map_batches(docs.select("text"), measure, "length_class long, ratio double")
+        map_batches(docs.select("text"), measure, "length_class long, ratio double, starts_document boolean")
         .groupBy("length_class", F.round("ratio", 3).alias("ratio"))
-        .agg(F.count("*").alias("documents"))
+        .agg(F.count("*").alias("ratios"), F.count_if("starts_document").alias("documents"))
         .groupBy("length_class")
-        .agg(F.percentile("ratio", [0.25, 0.5, 0.75], F.col("documents")), F.sum("documents"))
+        .agg(F.percentile("ratio", [0.25, 0.5, 0.75], F.col("ratios")), F.sum("documents"))
     )
-    floors = [
-        (length_class, min(lower - fence * (upper - lower), 0.9 * median))
-        for length_class, (lower, median, upper), documents in classes.collect()
-        if documents >= min_documents
-    ]
-    return replace(bands, corpus_floors=tuple(sorted(floors)))
+    floors, ceilings = {}, {}
+    for length_class, (lower, median, upper), documents in sorted(classes.collect()):
+        if documents >= min_documents:
+            floors[length_class] = min(lower - fence * (upper - lower), 0.9 * median)
+            ceilings[length_class] = max(upper + fence * (upper - lower), 1.1 * median)
+    floors.pop(CHUNK_CLASS, None)
+    chunk_ceilings = ((chunk_bytes, ceilings.pop(CHUNK_CLASS)),) if CHUNK_CLASS in ceilings else ()
+    floors, ceilings = tuple(floors.items()), tuple(ceilings.items())
+    return replace(bands, corpus_floors=floors, corpus_ceilings=ceilings, chunk_ceilings=chunk_ceilings)
 
 
 def _repeated_words(words: Words) -> np.ndarray:
@@ -124,20 +159,13 @@ def _word_measures(texts: Texts) -> Columns:
 
 
 def _chunk_measures(texts: Texts, bands: Bands, chunk_bytes: int) -> Columns:
-    """A text's last chunk reaches back into the one before, so that all have one length and every byte is seen."""
-    compress = zstandard.ZstdCompressor(level=LEVEL).compress
-    chunks = np.where(texts.sizes >= chunk_bytes, -(-texts.sizes // chunk_bytes), 0)
-    offsets = offsets_of(chunks)
-    text = owners(offsets)
-    starts = texts.offsets[text] + (np.arange(len(text)) - offsets[text]) * chunk_bytes
-    starts = np.minimum(starts, texts.offsets[text + 1] - chunk_bytes)
-    ratios = np.array([len(compress(texts.data[at : at + chunk_bytes])) for at in starts.tolist()]) / chunk_bytes
+    ratios, offsets = _chunk_ratios(texts, chunk_bytes)
     repetitive = count_per_run(ratios < _along(bands.floors, chunk_bytes), offsets)
-    return [chunks, repetitive, count_per_run(ratios > _along(bands.ceilings, chunk_bytes), offsets)]
+    return [np.diff(offsets), repetitive, count_per_run(ratios > bands.chunk_ceiling(chunk_bytes), offsets)]
 
 
 def judge(
-    docs: DataFrame, bands: Bands = Bands(), chunk_bytes: int = 1024, max_chunk_share: float = 0.25
+    docs: DataFrame, bands: Bands = Bands(), chunk_bytes: int = CHUNK_BYTES, max_chunk_share: float = 0.25
 ) -> DataFrame:
     """Add word counts, compression ratios, ``base_failed``, ``kept`` and the first ``reason`` for not keeping.
 
@@ -151,7 +179,7 @@ def judge(
     """
 
     def measure(texts: Texts) -> Columns:
-        whole = [_ratios(texts), bands.document_floor(texts.sizes), _along(bands.ceilings, texts.sizes)]
+        whole = [_ratios(texts), bands.document_floor(texts.sizes), bands.document_ceiling(texts.sizes)]
         return [*_word_measures(texts), *whole, *_chunk_measures(texts, bands, chunk_bytes)]
 
     too_short = F.col("n_words") < MIN_WORDS

@@ -5,8 +5,11 @@ from __future__ import annotations
 import base64
 import random
 import re
+import string
 from collections import Counter
 
+import pytest
+
 from farebox.llm import compression, plans
 from tests.llm.corpora import frame, odd_docs, prose, same_rows, with_clashing_columns
 
@@ -71,6 +74,17 @@ def test_calibration_raises_the_floors_of_well_filled_lengths_only(spark):
     assert len(calibrated) == 41 and calibrated[0] > plain[0] and calibrated[99] == plain[99]
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, "0123456789abcdef"])
+def test_calibrated_ceilings_reject_random_words_whole_and_by_chunk(spark, alphabet):
+    # Random junk, made up for the test.
+    rng = random.Random(0)
+    junk = " ".join("".join(rng.choices(alphabet, k=9)) for _ in range(420))
+    texts = [junk, f"{junk} {prose(99, 800)}", *(prose(number, 800)[:4200] for number in range(40))]
+    docs = frame(spark, list(enumerate(texts)))
+    judged = compression.judge(docs, compression.calibrate(docs)).orderBy("doc_id").collect()
+    assert [row.reason for row in judged] == ["incompressible", "odd_chunks", *[None] * 40]
+
+
 def test_an_empty_table(spark):
     docs = frame(spark, [])
     assert compression.judge(docs, compression.calibrate(docs)).collect() == []
