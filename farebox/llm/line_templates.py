@@ -60,7 +60,7 @@ def _parse(texts: Texts, leading_tokens: int) -> tuple[np.ndarray, np.ndarray, n
 
     numeric = np.zeros(len(words), bool)
     numeric[np.searchsorted(words.starts, np.flatnonzero(texts.data - np.uint8(ord("0")) < 10), "right") - 1] = True
-    numeric &= np.repeat(2 * arrays.count_per_run(numeric, offsets) <= lengths, lengths)
+    numeric &= np.repeat(arrays.count_per_run(numeric, offsets) < lengths, lengths)
     hashes = np.where(numeric, NUMBER, words.hashes())
     leaves = arrays.mix(lengths)
     for depth in range(leading_tokens):
@@ -221,7 +221,7 @@ def drop_recurring_lines(docs: DataFrame, settings: Settings = Settings()) -> Da
     """Take the lines of recurring templates out of ``text``; add the former ``n_lines`` and the ``dropped`` ones.
 
     A dropped line is given by its number from 0 and its template, with ``<*>`` for variable fields. Lines end at
-    line feeds and tokens at ASCII white space. A token with a digit is a variable field from the start, unless most of
+    line feeds and tokens at ASCII white space. A token with a digit is a variable field from the start, unless all of
     its line are such. Blank lines stay. Copies of one text count as one document, so they lose nothing to each other.
 
     Every row gives one row, repeated ones and null ids too. A null text stays null, and like an empty one has no

@@ -77,6 +77,13 @@ def test_a_line_that_is_parsed_several_times_counts_once(spark):
     assert cleaned.where("size(dropped) > 0").isEmpty()
 
 
+def test_numbers_are_variable_fields_even_if_they_are_most_of_a_line(spark):
+    # Log lines made up for the test.
+    docs = [(n, f"2024-01-0{n} 12:00:0{n} GET /item/{17 * n} 200") for n in range(1, 6)]
+    cleaned = drop_recurring_lines(frame(spark, docs)).select("text", "dropped.template").collect()
+    assert list(map(tuple, cleaned)) == [("", ["<*> <*> GET <*> <*>"])] * 5
+
+
 def test_the_first_document_may_keep_its_lines(spark):
     cleaned = drop_recurring_lines(frame(spark, posts()), Settings(keep_first=True))
     assert same_rows(cleaned.where("size(dropped) != 2").select("doc_id", "text").collect(), posts()[:1])
