@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -85,6 +86,22 @@ def test_the_factored_softmax_sums_to_one_over_own_hashed_and_unknown_symbols():
         assert found @ [1, 1, *shares] == pytest.approx(1, rel=1e-4)
 
 
+def test_a_model_and_its_copy_allocate_no_memory_for_the_rare_vectors():
+    rare = RareSymbols(np.arange(100, 200_100), np.full(200_000, 5), np.array([7]))
+    vocabulary = Vocabulary(np.arange(2), np.array([60, 40]), 1_000_107, 200_009, rare)
+    tracemalloc.start()
+    try:
+        model = Model.untrained(vocabulary, Settings())
+        own = model.copy()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < model.rare_vectors.nbytes / 10
+    assert all(np.array_equal(*pair) for pair in zip(model.pieces(), own.pieces()))
+    own.rare_vectors[:] = 1
+    assert model.rare_vectors.max() < 1
+
+
 def test_rare_and_unknown_tokens_share_one_symbols_probability(spark):
     docs = [(0, "a a a a a b b b c d"), (0, ""), (0, ""), (0, ""), *enumerate(["", *"abcd", "unseen"], start=1)]
     scores = score(frame(spark, docs), F.col("doc_id") == 0, Settings(shortlist=2, learning_rate=0))
