@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import timedelta
 from decimal import Decimal
 
@@ -10,12 +11,15 @@ from pyspark.sql import functions as F
 
 from farebox.errors import SchemaMismatch
 from farebox.jobs.landing import land_months
+from farebox.operators import checks
+from farebox.operators.lookup import broadcast_if_few
 from farebox.schemas import GREEN, YELLOW
+from farebox.session import configured
 from farebox.sinks.versioned import VersionedTable
 from farebox.warehouse import marts, trips
-from farebox.warehouse.incremental import IGNORED_ROWS, update_facts
-from tests.comparing import assert_rows
-from tests.made_up import at, failing_where, frame, write_gzip, yellow_line, yellow_trip
+from farebox.warehouse.incremental import IGNORED_ROWS, MISSED_TRIPS, refresh_facts, update_facts
+from tests.comparing import assert_rows, plan_of, rows_per_file
+from tests.made_up import at, failing_where, frame, rows_of, write_gzip, yellow_line, yellow_trip
 
 
 @pytest.fixture
@@ -109,3 +113,52 @@ def test_a_delivery_without_a_column_that_the_table_gained_is_still_taken(spark,
     update(frame(spark, "yellow_updates", [yellow_trip("2024-02-01", airport_fee=1.0)]))
     table = update(frame(spark, YELLOW.table, [yellow_trip("2024-02-02")]))
     assert_rows(table.read().select(F.day("pickup_datetime"), "airport_fee"), [(1, Decimal(1)), (2, None)])
+
+
+def test_trips_reach_their_month_folders_in_one_shuffle_and_few_files(spark, zones, payment_types, tmp_path):
+    plans = []
+
+    class Watched(VersionedTable):
+        def overwrite(self, rows, partition_by):
+            plans.append(plan_of(rows, "simple"))
+            return super().overwrite(rows, partition_by)
+
+    pickups = [f"2024-{month:02d}-{day:02d}" for month in range(1, 13) for day in range(1, 21)]
+    raw, table = frame(spark, YELLOW.table, [*map(yellow_trip, pickups * 2)]), Watched(spark, tmp_path / "facts")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        update_facts(table, {YELLOW: raw}, F.broadcast(zones), F.broadcast(payment_types))
+    assert re.findall(r"Exchange (\w+)partitioning", *plans) == ["range"]
+    assert_rows(table.read().select("pickup_datetime"), [(at(pickup),) for pickup in pickups])
+    assert 12 <= len(rows_per_file(tmp_path / "facts")) < 12 + 8
+
+
+def test_copies_in_a_crowded_hour_are_dropped_before_the_shuffle(spark, payment_types, monkeypatch):
+    monkeypatch.setattr(trips, "CROWDED_HOUR_ROWS", 3)
+    copies = {"2024-02-01T08:00": 5, "2024-02-01T08:30": 1, "2024-02-01T09:00": 2, None: 4}
+    rows = [yellow_trip(pickup, total_amount=9.0 - copy) for pickup, count in copies.items() for copy in range(count)]
+    raw = frame(spark, YELLOW.table, rows)
+    assert [part.count() for part in trips.in_pickup_ranges(raw, YELLOW)] == [2, 10]
+    found = trips.identified_trips({YELLOW: raw.repartition(2)}, payment_types)
+    steps = plan_of(found, "simple")
+    assert re.search(r"Exchange hashpartitioning\(tpep_pickup_datetime.*\n.*WindowGroupLimit .* 1, Partial", steps)
+    expected = [(pickup and at(pickup), Decimal(10 - count)) for pickup, count in copies.items()]
+    assert_rows(found.select("pickup_datetime", "total_amount"), expected)
+
+
+def test_stored_trips_with_null_key_parts_are_not_reported_as_missed(spark, zones, payment_types, tmp_path):
+    table = VersionedTable(spark, tmp_path / "facts")
+    first = [yellow_trip("2024-02-10"), yellow_trip(None), yellow_trip("2024-02-01", pulocationid=None)]
+    late = [yellow_trip("2024-02-01", pulocationid=0), yellow_trip(None, vendorid=7), yellow_trip("1970-01-01")]
+    for rows in (first, [*first, *late, yellow_trip("2024-03-01")]):
+        distinct = trips.identified_trips({YELLOW: frame(spark, YELLOW.table, rows)}, payment_types)
+        refresh_facts(table, marts.trip_facts(distinct, zones))
+    assert table.version().notes[MISSED_TRIPS] == 3 and table.read().count() == 4
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_keys_that_only_share_a_hash_pass_the_unique_test(spark, monkeypatch, few):
+    monkeypatch.setattr(checks, "broadcast_if_few", lambda rows: broadcast_if_few(rows, few))
+    # Spark's hashes skip nulls, so the first two keys collide.
+    rows = rows_of(spark, "a long, b long", [(1, None), (None, 1), (2, 3), (2, 3), (None, None), (None, None), (4, 5)])
+    outcome = checks.run_checks(spark, {"pairs": rows}, {"pairs": checks.Checks(unique=["a", "b"])})
+    assert_rows(outcome, [("pairs", "unique", "a, b", 4, False)])
