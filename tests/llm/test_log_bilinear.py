@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.llm import plans
+from farebox.llm import log_bilinear, plans
 from farebox.llm.log_bilinear import Model, RareSymbols, Settings, Vocabulary, score
 from tests.llm.corpora import Docs, frame, odd_docs, same_rows, with_clashing_columns
 
@@ -86,6 +86,55 @@ def test_the_factored_softmax_sums_to_one_over_own_hashed_and_unknown_symbols():
         assert found @ [1, 1, *shares] == pytest.approx(1, rel=1e-4)
 
 
+def random_model(settings: Settings) -> Model:
+    rare = RareSymbols(np.arange(100, 400), np.arange(5, 305), np.array([7, 0, 3]))
+    vocabulary = Vocabulary(np.arange(10), np.arange(1009, 999, -1), 56_405, 320, rare)
+    model, rng = Model.untrained(vocabulary, settings), np.random.default_rng(0)
+    model.state[0] = rng.normal(0, 0.5, model.state.shape[1])
+    model.rare_vectors[:] = rng.normal(0, 0.5, model.rare_vectors.shape)
+    return model
+
+
+@pytest.mark.parametrize("context", [1, 2, 3])
+def test_a_finished_model_scores_a_batch_as_the_plain_one_scores_each_token(context):
+    model, rng = random_model(Settings(context=context, dimensions=3)), np.random.default_rng(1)
+    contexts, symbols = rng.zipf(1.2, (200, context)) % 314, rng.integers(12, 314, 200)
+    symbols[::2] %= 11
+    alone = [model.log_probabilities(contexts[[row]], symbols[[row]])[0] for row in range(200)]
+    assert model.finished().log_probabilities(contexts, symbols) == pytest.approx(alone, abs=1e-5)
+
+
+def test_scoring_sums_no_likely_context_and_every_other_once_per_softmax(monkeypatch):
+    model, summed, log_sums = random_model(Settings(dimensions=4)).finished(), [], log_bilinear.log_sums
+
+    def counted(vectors, *softmax):
+        summed.append(len(vectors))
+        return log_sums(vectors, *softmax)
+
+    monkeypatch.setattr(log_bilinear, "log_sums", counted)
+    model.log_probabilities(np.array([[0, 1], [2, 300], [300, 2], [300, 301]] * 25), np.arange(12, 112))
+    # One sum within the class for each token, and the two above it for the one unlikely context.
+    assert sum(summed) == 100 + 2
+
+
+def test_levels_find_the_count_that_covers_each_point():
+    counts = 50_000 // np.arange(1, 3000)
+    found = log_bilinear.Levels(counts).find(np.arange(counts.sum()))
+    assert np.array_equal(found, np.repeat(np.arange(len(counts)), counts))
+
+
+@pytest.mark.parametrize("width", [1, 3, 16])
+@pytest.mark.parametrize("dtype", [np.float32, np.float64])
+def test_repeated_rows_are_added_in_order(width, dtype):
+    rng = np.random.default_rng(0)
+    rows, values = rng.integers(0, 5, 40), rng.normal(size=(40, width)).astype(dtype)
+    found, expected = np.zeros((2, 5, width), dtype)
+    log_bilinear._add_rows(found, rows, values)
+    for row, added in zip(rows, values):
+        expected[row] += added
+    assert np.array_equal(found, expected)
+
+
 def test_a_model_and_its_copy_allocate_no_memory_for_the_rare_vectors():
     rare = RareSymbols(np.arange(100, 200_100), np.full(200_000, 5), np.array([7]))
     vocabulary = Vocabulary(np.arange(2), np.array([60, 40]), 1_000_107, 200_009, rare)
