@@ -10,6 +10,7 @@ from farebox.errors import CheckFailed, SchemaMismatch
 from farebox.jobs import publishing
 from farebox.operators import checks
 from farebox.operators.expectations import Expectation, audit, enforce
+from farebox.operators.lookup import broadcast_if_few
 from farebox.schemas import INT, TEXT, record
 from tests.comparing import assert_rows
 from tests.made_up import at, frame, rows_of, yellow_trip
@@ -36,6 +37,37 @@ def test_declared_checks_count_their_failing_rows(spark):
     assert_rows(checks.run_checks(spark, tables, declared), expected)
 
 
+def test_row_tests_and_the_unique_test_read_a_table_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = rows_of(spark, "id int, kind string", [(1, "a"), (2, "z"), (3, None), (None, None)])
+    declared = checks.Checks(["id", "kind"], unique=["id"], accepted={"kind": ["a"]})
+    outcomes = checks.run_checks(spark, {"trips": rows.mapInArrow(counted, rows.schema)}, {"trips": declared})
+    assert [row.failing_rows for row in outcomes.collect()] == [1, 2, 1, 0]
+    assert read.value == 4
+
+
+@pytest.mark.parametrize("few", [0, 100])
+@pytest.mark.parametrize(
+    ("rows", "failing"),
+    [
+        ([], [0, 0, 0, 0]),
+        ([(-1, 1), (-2, 1), (0, 1)], [0, 0, 0, 0]),
+        ([(None, None), (None, None), (1, 9), (1, 9), (1, 1), (2, None)], [2, 3, 2, 5]),
+    ],
+)
+def test_empty_null_and_repeated_rows_count_alike_with_few_or_many_repeats(spark, monkeypatch, rows, failing, few):
+    monkeypatch.setattr(checks, "broadcast_if_few", lambda found: broadcast_if_few(found, few))
+    declared = checks.Checks(["count", "kind"], unique=["count"], accepted={"kind": [1]})
+    outcomes = checks.run_checks(spark, {"trips": rows_of(spark, "count int, kind int", rows)}, {"trips": declared})
+    assert [row.failing_rows for row in outcomes.collect()] == failing
+
+
 def test_freshness_changes_only_beyond_each_limit(spark):
     newest, day, second = at("2024-03-09T12:00"), timedelta(days=1), timedelta(seconds=1)
     rows = rows_of(spark, "time timestamp_ntz", [(newest,), (None,)])
