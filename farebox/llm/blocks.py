Count the language model's words without shuffling the texts

Symptom: log_bilinear_scores shuffled five times as many bytes as it read.
Evidence: Of 2569 MB on a 0.51 GB corpus, 569 MB moved the texts only to count their words, and 329 MB sent counts back to the blocks, mostly ones that the model already holds.
Fix: Words are counted where the texts are read, and a block is told only the counts under min_count; scoring takes the others from the model. The counts are added up in as many partitions as there are buckets, which grow with the corpus.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1702 -> 1702 s, shuffle 3.41 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 4.07 GB, longest task 46 -> 51 s, peak JVM execution memory of a task 102 -> 135 MB; at 6 GB of input CPU 16035 -> 14963 s, shuffle 25.25 -> 16.90 GB, spill 0.00 -> 0.00 GB, read 39.36 -> 38.18 GB, longest task 436 -> 408 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 0.6 GB of input CPU 770 -> 654 s, shuffle 1.20 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.28 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -23,13 +23,17 @@ from pyspark.sql.types import StructType
 from farebox.llm import arrays
 from farebox.llm.arrays import Texts, offsets_of, packed, unpacked
 from farebox.llm.spreading import indexed
-from farebox.llm.tasks import Columns, Scratch, as_batch, map_groups, nested, supply_package
+from farebox.llm.tasks import Columns, Scratch, as_batch, map_batches, map_groups, nested, slices, supply_package
 
 BLOCK_BYTES = 2 << 20
 BLOCKS_PER_BUCKET = 4
+# Rows that are counted as they are read give more and wider entries, so a bucket takes those of fewer blocks.
+UNDEALT_BLOCKS_PER_BUCKET = 2
 # Where ids decide which document is the earlier one, a null id comes last.
 LAST_ID = np.iinfo(np.int64).max
 
+PARTS_SCHEMA = "bucket long, block long, features binary, counts binary"
+UNDEALT_PARTS_SCHEMA = "bucket long, blocks array<int>, features binary, counts binary"
 CENSUS_SCHEMA = (
     "block long, features binary, totals binary, "
     "bucket struct<total: long, distinct: long, leaders: array<struct<feature: long, total: long>>>"
@@ -38,9 +42,12 @@ CENSUS_SCHEMA = (
 
 @dataclass
 class Block:
-    """The rows of one block, in an order that is the same on every visit, and the notes addressed to it."""
+    """The rows of one block, in an order that is the same on every visit, and the notes addressed to it.
 
-    number: int
+    Without a ``number``, they are a block's worth of rows that have not been dealt out.
+    """
+
+    number: int | None
     rows: pa.StructArray
     notes: pa.Table | None
 
@@ -118,7 +125,7 @@ class Blocks:
         self._count = (self.index.agg(F.sum("size")).first()[0] or 0) // block_bytes + 1
         self._block = F.pmod("hash", F.lit(self._count)).alias("block")
         self._rows = rows.select("*", self._block)
-        self._scratch = scratch
+        self._scratch, self._block_bytes = scratch, block_bytes
 
     def with_rows(self, added: str) -> StructType:
         """The schema of a visit that returns ``Block.rows`` and then further columns."""
@@ -150,44 +157,90 @@ class Blocks:
 
     def census(
         self,
-        count: Callable[[Block], tuple[np.ndarray, np.ndarray]],
+        count: Callable[[Block], tuple[np.ndarray, ...]],
         notes: Iterable[DataFrame] = (),
         least: int = 1,
         leaders: int = 0,
         least_leader: int = 1,
+        below: int | None = None,
     ) -> Census:
         """Add up the counts that each block gives for its distinct features, which must be uniform 64-bit hashes.
 
         A block is told the totals of ``least`` or more. The ``leaders`` largest from ``least_leader`` are kept apart.
+
+        With ``below``, a block is told only the totals under it, and rows are counted where they are read, without a
+        shuffle and so without ``notes``. ``count`` must then also give each occurrence's place among the features, and
+        the offsets of each row's occurrences.
         """
-        buckets = -(-self._count // BLOCKS_PER_BUCKET)
+        if below is not None and notes:
+            raise ValueError("rows that are counted where they are read cannot be given notes")
+        buckets = -(-self._count // (BLOCKS_PER_BUCKET if below is None else UNDEALT_BLOCKS_PER_BUCKET))
+        block_bytes = self._block_bytes
 
         def scatter(block: Block) -> Columns:
             features, counts = count(block)
-            bucket, order = arrays.distinct_pairs(features % buckets, np.arange(len(features)))
-            offsets = arrays.run_offsets(arrays.run_heads(bucket))
+            bucket, order, offsets = _by_bucket(features, buckets)
             content = packed(features[order], offsets), packed(counts[order].astype(np.int32), offsets)
-            return [bucket[offsets[:-1]], np.full(len(offsets) - 1, block.number), *content]
+            return [bucket, np.full(len(bucket), block.number), *content]
+
+        def scatter_undealt(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch, _ in slices(batches, "row", "text", size=block_bytes):
+                counted = count(Block(None, batch["row"], None))
+                features, counts, blocks = _addressed(*counted, batch["block"].to_numpy(), below)
+                bucket, order, offsets = _by_bucket(features, buckets)
+                content = packed(features[order], offsets), packed(counts[order].astype(np.int32), offsets)
+                yield [bucket, pa.ListArray.from_arrays(offsets, blocks[order]), *content]
 
         def add_up(parts: pa.Table) -> Iterator[Columns]:
             for start, end in pairwise(arrays.run_offsets(arrays.run_heads(parts["bucket"].to_numpy()))):
-                yield from _add_up(parts.slice(start, end - start), least, leaders, least_leader)
+                yield from _add_up(parts.slice(start, end - start), least, below, leaders, least_leader)
+
+        if below is None:
+            totals = map_groups(self.visit(scatter, PARTS_SCHEMA, *notes), "bucket", add_up, CENSUS_SCHEMA)
+        else:
+            scattered = map_batches(self._rows.select("row", "block"), scatter_undealt, UNDEALT_PARTS_SCHEMA)
+            totals = map_groups(scattered, "bucket", add_up, CENSUS_SCHEMA, tasks=buckets)
+        return Census(self._scratch.store(totals), leaders)
 
-        scattered = self.visit(scatter, "bucket long, block long, features binary, counts binary", *notes)
-        return Census(self._scratch.store(map_groups(scattered, "bucket", add_up, CENSUS_SCHEMA)), leaders)
+
+def _by_bucket(features: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets that features fall into, the order that brings each one's features together, and its offsets."""
+    bucket, order = arrays.distinct_pairs(features % buckets, np.arange(len(features)))
+    offsets = arrays.run_offsets(arrays.run_heads(bucket))
+    return bucket[offsets[:-1]], order, offsets
+
+
+def _addressed(
+    features: np.ndarray, counts: np.ndarray, places: np.ndarray, offsets: np.ndarray, blocks: np.ndarray, below: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Entries of feature, count and block for rows of many ``blocks``: one for each block that may need the total.
+
+    A feature's first entry has its whole count. One that reaches ``below`` in these rows alone is told to no block,
+    so it has a single entry however many blocks hold it.
+    """
+    asking = np.where((counts < below)[places], np.repeat(blocks, np.diff(offsets)), 0)
+    places, asking = arrays.distinct_pairs(places, asking)
+    return features[places], counts[places] * arrays.run_heads(places), asking
 
 
-def _add_up(parts: pa.Table, least: int, leaders: int, least_leader: int) -> Iterator[Columns]:
+def _add_up(parts: pa.Table, least: int, below: int | None, leaders: int, least_leader: int) -> Iterator[Columns]:
     """From all blocks' parts of one bucket, an answer to each block and then the bucket's own summary."""
     features, offsets = unpacked(parts["features"], np.int64)
     # Most features differ, and a hash table of them would take several times the room of a sort.
     distinct, places = np.unique(features, return_inverse=True)
     totals = np.bincount(places, unpacked(parts["counts"], np.int32)[0]).astype(np.int64)
     told = totals[places] >= least
-    lengths = arrays.count_per_run(told, offsets)
-    offsets = offsets_of(lengths[lengths > 0])
-    answers = packed(features[told], offsets), packed(totals[places[told]], offsets)
-    yield [parts["block"].filter(lengths > 0), *answers, [None] * (len(offsets) - 1)]
+    if below is None:
+        lengths = arrays.count_per_run(told, offsets)
+        blocks, places, offsets = parts["block"].filter(lengths > 0), places[told], offsets_of(lengths[lengths > 0])
+    else:
+        told &= totals[places] < below
+        asking, places = arrays.distinct_pairs(
+            pc.list_flatten(parts["blocks"]).to_numpy()[told].astype(np.int64), places[told]
+        )
+        offsets = arrays.run_offsets(arrays.run_heads(asking))
+        blocks = asking[offsets[:-1]]
+    yield [blocks, packed(distinct[places], offsets), packed(totals[places], offsets), [None] * len(blocks)]
 
     frequent = np.flatnonzero(totals >= least_leader) if leaders else np.empty(0, np.int64)
     frequent = frequent[np.lexsort((distinct[frequent], -totals[frequent]))[:leaders]]

@@ -138,12 +138,24 @@ class RareSymbols:
     def __len__(self) -> int:
         return len(self.running_counts) - 1
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Each token's symbol, or -1 if it falls into an empty bucket."""
+    def _search(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each token has a symbol of its own and, if so, its place among those that do."""
         places, order = np.empty(len(hashes), np.int64), np.argsort(hashes)
         places[order] = np.searchsorted(self._hashes, hashes[order])
         own = places < len(self._hashes)
         own[own] = self._hashes[places[own]] == hashes[own]
+        return own, places
+
+    def own_counts(self, hashes: np.ndarray) -> np.ndarray:
+        """The count of each token that has a symbol of its own, and 0 for the others."""
+        (own, places), counts = self._search(hashes), np.zeros(len(hashes), np.int64)
+        symbols = self._symbols[places[own]]
+        counts[own] = self.running_counts[symbols + 1] - self.running_counts[symbols]
+        return counts
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Each token's symbol, or -1 if it falls into an empty bucket."""
+        own, places = self._search(hashes)
         buckets = len(self._symbols) - len(self._hashes)
         return self._symbols[np.where(own, places, len(self._hashes) + hashes % buckets)]
 
@@ -200,6 +212,10 @@ class Vocabulary:
     def symbol_counts(self) -> np.ndarray:
         return np.append(self.counts, self.tokens - int(self.counts.sum()) + self.unknown_count)
 
+    def own_counts(self, hashes: np.ndarray) -> np.ndarray:
+        """The count of each token that has vectors of its own, and 0 for the others."""
+        return arrays.look_up(hashes, self.hashes, self.counts, 0) + self.rare_symbols.own_counts(hashes)
+
     def examples(self, tokens: Tokens, context: int, known: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray]:
         """For each token, the symbols before it, nearest first, and its own. ``known`` goes by distinct token."""
         symbols = arrays.look_up(tokens.distinct, self.hashes, np.arange(self.rare), self.rare)
@@ -483,15 +499,16 @@ def train(docs: DataFrame, vocabulary: Vocabulary, settings: Settings = Settings
     return model
 
 
-def _training_counts(block: Block) -> tuple[np.ndarray, np.ndarray]:
+def _training_counts(block: Block) -> tuple[np.ndarray, ...]:
     tokens = Tokens(block.texts)
     trained = np.repeat(block.rows.field("trained").to_numpy(zero_copy_only=False), np.diff(tokens.offsets))
-    return tokens.distinct, np.bincount(tokens.places[trained], minlength=len(tokens.distinct))
+    counts = np.bincount(tokens.places[trained], minlength=len(tokens.distinct))
+    return tokens.distinct, counts, tokens.places, tokens.offsets
 
 
 def _scores(block: Block, model: Model) -> Columns:
     tokens, vocabulary = Tokens(block.texts), model.vocabulary
-    counts = block.totals(tokens.distinct)
+    counts = np.maximum(vocabulary.own_counts(tokens.distinct), block.totals(tokens.distinct))
     base = np.log10((counts + 1) / (vocabulary.tokens + vocabulary.types + 1))
     within_rare = np.log(np.where(counts, counts, vocabulary.unknown_count) / vocabulary.symbol_counts[-1])
     contexts, symbols = vocabulary.examples(tokens, model.settings.context, counts > 0)
@@ -520,7 +537,8 @@ def score(docs: DataFrame, learn_from: Column, settings: Settings = Settings())
     rows = docs.select("doc_id", "text", F.coalesce(learn_from, F.lit(False)).alias("trained"))
     with Scratch(docs.sparkSession) as scratch:
         blocks = Blocks(rows, scratch, settings.block_bytes)
-        census = blocks.census(_training_counts, leaders=sys.maxsize)
+        # The model holds every count from ``min_count`` on, so the blocks need to be told only the smaller ones.
+        census = blocks.census(_training_counts, leaders=sys.maxsize, below=settings.min_count)
         vocabulary = Vocabulary.of(census, settings)
         model = scratch.share(train(rows.where("trained"), vocabulary, settings).finished())
         return stored(blocks.visit(lambda block: _scores(block, model.value), SCORES, census.notes))

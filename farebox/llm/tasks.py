@@ -141,8 +141,10 @@ def annotate(rows: DataFrame, compute: Callable[[Texts], Columns], added: str, c
     return map_batches(source, run, StructType([*source.schema, *fields])).select("row.*", *fields.names)
 
 
-def map_groups(rows: DataFrame, key: str, compute: Callable[[pa.Table], Iterable[Columns]], schema: str) -> DataFrame:
-    """Shuffle by an integer key and hand over tables of whole groups, in key order.
+def map_groups(
+    rows: DataFrame, key: str, compute: Callable[[pa.Table], Iterable[Columns]], schema: str, tasks: int | None = None
+) -> DataFrame:
+    """Shuffle by an integer key, to so many ``tasks`` if given, and hand over tables of whole groups, in key order.
 
     Unlike a call per group, this stays fast with millions of tiny groups. The caller must bound each group's size.
     """
@@ -158,4 +160,5 @@ def map_groups(rows: DataFrame, key: str, compute: Callable[[pa.Table], Iterable
         if waiting:
             yield from compute(pa.Table.from_batches(waiting))
 
-    return map_batches(rows.repartition(key).sortWithinPartitions(key), run, schema)
+    grouped = rows.repartition(tasks, key) if tasks else rows.repartition(key)
+    return map_batches(grouped.sortWithinPartitions(key), run, schema)

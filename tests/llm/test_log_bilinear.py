@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import tracemalloc
 import zlib
 from collections import Counter
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from farebox.llm import log_bilinear, plans
 from farebox.llm.log_bilinear import Model, RareSymbols, Settings, Vocabulary, score
+from farebox.llm.tasks import Scratch
+from tests.comparing import plan_of
 from tests.llm.corpora import Docs, frame, odd_docs, same_rows, with_clashing_columns
 
 
@@ -165,6 +168,23 @@ def test_odd_rows_are_counted_and_scored(spark):
     assert all(-math.inf < row.score < 0 for row in rows)
 
 
+@pytest.mark.parametrize("min_count", [1, 3, 1000])
+def test_texts_are_shuffled_once_and_counts_are_exact_around_the_minimum(spark, monkeypatch, min_count):
+    steps, store = [], Scratch.store
+
+    def watched(scratch, rows):
+        steps.append(plan_of(rows, "simple"))
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "store", watched)
+    docs = [(number, " ".join(f"w{word}" for word in range(number))) for number in range(20)]
+    docs += [(None, "w18 unseen"), (1, None), (3, ""), (5, "twice"), (5, "twice"), (6, "twice"), (None, None)]
+    settings = Settings(shortlist=2, block_bytes=300, min_count=min_count)
+    rows = score(frame(spark, docs), F.col("doc_id") % 2 != 0, settings)
+    assert same_rows(base_of(rows.collect()), base_scores(docs, lambda doc_id: doc_id is not None and doc_id % 2))
+    assert sum(bool(re.search(r"Exchange hashpartitioning\(block", step)) for step in steps) == 1
+
+
 def test_nothing_to_learn_from(spark):
     assert score(frame(spark, []), F.lit(True)).collect() == []
     assert same_rows(score(frame(spark, [(1, "a b")]), F.lit(False)).collect(), [(1, False, 3, 0, 0, 0.0, 0.0)])
