@@ -88,8 +88,10 @@ def build_warehouse(
     logs how many others they lack; a full refresh takes those too.
     """
     chosen = build.Target.named(target, prefix, root, (dev_start, dev_end))
-    build.build_warehouse(spark, raw_schema, lookups, chosen, run_id, full_refresh).show(truncate=False)
-    require_none(build.check_warehouse(spark, chosen).where("NOT passed"), "tests fail")
+    counts = build.build_warehouse(spark, raw_schema, lookups, chosen, run_id, full_refresh)
+    outcomes = build.check_warehouse(spark, chosen, sized=True)
+    build.with_checked_sizes(counts, outcomes).show(truncate=False)
+    require_none(outcomes.drop("checked_rows").where("NOT passed"), "tests fail")
 
 
 def update_facts(

@@ -94,8 +94,7 @@ def fct_monthly_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the production warehouse; reports each model's rows. Failing tests are logged."""
     target, counts = _build(spark, data_dir, "prod")
-    _test(spark, target)
-    return counts
+    return build.with_checked_sizes(counts, _test(spark, target, sized=True))
 
 
 def warehouse_incremental_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +163,8 @@ def _build(spark: SparkSession, data_dir: str, target_name: str) -> tuple[build.
     return target, build.build_warehouse(spark, workspace.schema, workspace.path("lookups"), target, workspace.name)
 
 
-def _test(spark: SparkSession, target: build.Target) -> None:
-    for failure in build.check_warehouse(spark, target).where("NOT passed").collect():
+def _test(spark: SparkSession, target: build.Target, sized: bool = False) -> DataFrame:
+    outcomes = build.check_warehouse(spark, target, sized)
+    for failure in outcomes.where("NOT passed").collect():
         log.warning("%s: test %s of %s fails for %d rows", *failure[:4])
+    return outcomes

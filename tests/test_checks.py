@@ -68,6 +68,17 @@ def test_empty_null_and_repeated_rows_count_alike_with_few_or_many_repeats(spark
     assert [row.failing_rows for row in outcomes.collect()] == failing
 
 
+@pytest.mark.parametrize("few", [0, 100])
+@pytest.mark.parametrize("keys", [[], [None, None, 1, 1, 2]])
+def test_sized_checks_count_every_row_and_keep_their_outcomes(spark, monkeypatch, keys, few):
+    monkeypatch.setattr(checks, "broadcast_if_few", lambda found: broadcast_if_few(found, few))
+    declared = {"keyed": checks.Checks(unique=["id"]), "filled": checks.Checks(not_null=["id"])}
+    tables = dict.fromkeys(declared, rows_of(spark, "id int", [(key,) for key in keys]))
+    outcomes = checks.run_checks(spark, tables, declared, sized=True)
+    assert_rows(outcomes.select("model", "checked_rows"), [(model, len(keys)) for model in declared])
+    assert_rows(outcomes.drop("checked_rows"), checks.run_checks(spark, tables, declared).collect())
+
+
 def test_freshness_changes_only_beyond_each_limit(spark):
     newest, day, second = at("2024-03-09T12:00"), timedelta(days=1), timedelta(seconds=1)
     rows = rows_of(spark, "time timestamp_ntz", [(newest,), (None,)])

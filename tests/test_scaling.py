@@ -15,7 +15,7 @@ from farebox.session import configured
 from farebox.sinks.versioned import VersionedTable
 from farebox.sources.csv_files import read_lenient, read_strict
 from farebox.workspace import SHARED_FOLDER_SETTING, Workspace, shared_folder
-from tests.comparing import assert_rows, plan_of
+from tests.comparing import assert_matches_sql, assert_rows, plan_of, sql_of
 from tests.made_up import write_gzip
 
 PLANS = all_plans()
@@ -50,6 +50,12 @@ def test_copies_of_a_trip_are_dropped_before_the_shuffle(spark, small_dir):
     assert re.search(r"Exchange hashpartitioning\(lpep_pickup_datetime.*\n.*WindowGroupLimit .* 1, Partial", steps)
 
 
+def test_a_tested_build_scans_only_its_untested_model_for_the_row_counts(spark, small_dir):
+    counts = PLANS["warehouse_build"](spark, small_dir)
+    assert re.findall(r"(?m)^\(\d+\) Scan parquet .*\.(\w+)$", plan_of(counts)) == ["int_trips_unioned"]
+    assert_matches_sql(counts, sql_of(PLANS["warehouse_build"]), small_dir)
+
+
 def test_wide_conversions_stay_small_enough_to_be_compiled(spark, small_dir, tmp_path):
     write_gzip(tmp_path / "2021/01/trips.csv.gz", ["header", "1"])
     conversions = [read(spark, str(tmp_path), GREEN.file_schema) for read in (read_lenient, read_strict)]
